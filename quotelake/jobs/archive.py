@@ -1,0 +1,56 @@
+"""Jobs on the raw archive: filling its holes, and rebuilding quotes from it."""
+
+from __future__ import annotations
+
+import uuid
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from quotelake.operators.payloads import archive_records, check_records, dollar_quotes, priced_records
+from quotelake.sources.layouts import quote_table
+from quotelake.sources.quarantine import Quarantine
+from quotelake.sources.raw_archive import RawArchive
+from quotelake.sources.scratch import cached
+from quotelake.sources.table import Table
+
+
+def catch_up(records: DataFrame, archive: RawArchive, older_lines: DataFrame | None = None) -> DataFrame:
+    """Archive each priced record whose sequence number no archive line holds, and return those added.
+
+    ``older_lines`` are lines archived elsewhere, which count as well. The records go into a part
+    of their own, so no existing object changes, and a second run finds nothing left to add.
+    """
+    spark = records.sparkSession
+    lines = archive.read_lines(spark)
+    if older_lines is not None:
+        lines = lines.unionByName(older_lines)
+    archived = archive_records(lines).select("sequence_number").dropna().distinct()
+    missing = priced_records(records).distinct().join(archived, "sequence_number", "left_anti")
+    part = f"catch-up-{uuid.uuid4().hex}"
+    archive.write(missing, part)
+    return archive.read_records(spark, part)
+
+
+def replayed_quotes_table(path: str) -> Table:
+    """Quotes rebuilt from the archive, each with the number of lines that held its record."""
+    return quote_table(path, "sequence_number string, copies bigint")
+
+
+def replay(lines: DataFrame, table: Table, quarantine: Quarantine) -> None:
+    """Rebuild the dollar quotes of the archive ``lines`` into ``table``, once per distinct record.
+
+    Archive objects overlap, so records are counted first and each payload is parsed only once.
+    """
+    whole = F.col("sequence_number").isNotNull() & F.col("payload").isNotNull()
+    entries = archive_records(lines.where(F.trim("line") != "")).select(
+        whole.alias("is_record"),
+        F.when(whole, F.col("sequence_number")).otherwise(F.col("object_key")).alias("sequence_number"),
+        F.when(whole, F.col("payload")).otherwise(F.col("line")).alias("payload"),
+    )
+    records = entries.groupBy(*entries.columns).agg(F.count("*").alias("copies"))
+    reason = F.when(F.col("is_record"), F.col("reason")).otherwise("not_a_record")
+    with cached(check_records(records).withColumn("reason", reason)) as checked:
+        rejects = checked.where(F.col("reason").isNotNull())
+        quarantine.put(rejects, "replay", origin="sequence_number", content="payload", copies="copies")
+        table.replace_partitions(dollar_quotes(checked))

@@ -1,0 +1,77 @@
+"""Jobs that maintain the stored dollar quotes."""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from quotelake.functions.prices import SIDES, is_usable_quote
+from quotelake.operators.csv_lines import parse_lines
+from quotelake.operators.payloads import check_records, dollar_quotes, without_valid_payloads
+from quotelake.operators.quotes import QUOTE_COLUMNS, usable_quotes
+from quotelake.sources.csv_store import CsvStore
+from quotelake.sources.layouts import quote_table
+from quotelake.sources.quarantine import Quarantine
+from quotelake.sources.scratch import cached, pin
+from quotelake.sources.table import Table
+
+
+def merged_quotes_table(path: str) -> Table:
+    """One quote per ticker and time; ``outcome`` says what the last merge into its date did to it."""
+    return quote_table(path, "arrived_at timestamp_ntz, outcome string")
+
+
+def newest_quotes(stored: DataFrame, new: DataFrame) -> DataFrame:
+    """Per ticker and time the quote that arrived last; on a tie the stored one, then the highest."""
+    columns = (*QUOTE_COLUMNS, "arrived_at")
+    both = stored.select(*columns, F.lit(True).alias("is_stored")).union(new.select(*columns, F.lit(False)))
+    contests = both.groupBy("rate_time", "ticker").agg(
+        F.max(F.struct("arrived_at", "is_stored", *SIDES)).alias("winner"), F.max("is_stored").alias("was_stored")
+    )
+    outcome = F.when(F.col("winner.is_stored"), "kept").when(F.col("was_stored"), "updated").otherwise("inserted")
+    return contests.select("ticker", "rate_time", "winner.bid", "winner.ask", "winner.arrived_at", outcome.alias("outcome"))
+
+
+def import_quotes(quotes: DataFrame, table: Table, quarantine: Quarantine) -> None:
+    """Fill ``table`` from an unchecked quote table; its unusable rows are set aside as JSON."""
+    quarantine.put(
+        quotes.where(~F.coalesce(is_usable_quote(), F.lit(False))),
+        "import-quotes",
+        origin="ticker",
+        arrived_at="arrived_at",
+        content=F.to_json(F.struct(F.col("rate_time").cast("string").alias("rate_time"), *SIDES)),
+        reason=F.when(F.col("rate_time").isNull(), "bad_time").otherwise("bad_price"),
+    )
+    usable = usable_quotes(quotes)
+    table.replace_partitions(newest_quotes(usable, usable.limit(0)))
+
+
+def merge_records(records: DataFrame, table: Table, quarantine: Quarantine, load: str = "merge-records") -> None:
+    """Upsert the valid stream records into ``table``. Only the dates that they touch are rewritten."""
+    with cached(without_valid_payloads(check_records(records))) as checked:
+        quarantine.put_records(checked, load)
+        table.merge(dollar_quotes(checked), newest_quotes)
+
+
+def compact_files(lines: DataFrame, target: CsvStore, quarantine: Quarantine) -> DataFrame:
+    """Write each day file's distinct good lines to ``target`` in time order, and report on each file.
+
+    The files that are read are never touched, so a run that breaks off loses nothing; ``target`` must
+    be another store than theirs. Copies are counted before parsing, as half of the lines are copies.
+    """
+    counted = lines.groupBy("object_key", "csv_line").agg(F.count("*").alias("copies"))
+    good = F.col("quote_minute").isNotNull()
+    with cached(parse_lines(counted).select("object_key", "csv_line", "copies", "quote_minute")) as parsed:
+        quarantine.put(
+            parsed.where(~good), "compaction", origin="object_key", content="csv_line", reason=F.lit("bad_line"), copies="copies"
+        )
+        target.write_files(parsed.where(good))
+        report = parsed.groupBy("object_key").agg(
+            F.sum("copies").alias("lines_read"),
+            F.sum(F.when(good, 0).otherwise(F.col("copies"))).alias("bad_lines"),
+            F.sum(F.when(good, F.col("copies") - 1).otherwise(0)).alias("repeats_dropped"),
+            F.count("quote_minute").alias("lines_kept"),
+            F.min("quote_minute").alias("first_minute"),
+            F.max("quote_minute").alias("last_minute"),
+        )
+        return pin(report)

@@ -1,0 +1,43 @@
+"""Window functions over a ticker's series that never put the whole series into one task."""
+
+from __future__ import annotations
+
+from collections.abc import Callable, Mapping
+from datetime import timedelta
+
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
+from pyspark.sql import functions as F
+
+from quotelake.functions.times import floor_time
+
+# Single quotes are handled in blocks of this length: a two-thousandth of two weeks.
+QUOTE_BLOCK = timedelta(minutes=10)
+
+
+def with_neighbours(
+    series: DataFrame,
+    time: str,
+    block: timedelta,
+    reach: int,
+    columns: Callable[[WindowSpec], Mapping[str, Column]],
+) -> DataFrame:
+    """Add ``columns(window)`` as if the window were each ticker's whole series in ``time`` order.
+
+    The columns may look ``reach`` rows back and ahead, and times must be unique per ticker. The
+    series is cut into blocks of time. Rows deep inside a block are finished there; only the few at
+    its rims meet those of the ticker's other blocks, however long the silence between them.
+    """
+    in_block = Window.partitionBy("ticker", "block").orderBy(time)
+    position = F.row_number().over(in_block)
+    size = F.count("*").over(in_block.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing))
+    blocks = series.withColumn("block", floor_time(time, block))
+    depth = {"depth": F.least(position - 1, size - position)}
+
+    inner = blocks.withColumns({**depth, **columns(in_block)}).where(F.col("depth") >= reach)
+    rims = (
+        blocks.withColumns(depth)
+        .where(F.col("depth") < 2 * reach)
+        .withColumns(dict(columns(Window.partitionBy("ticker").orderBy(time))))
+        .where(F.col("depth") < reach)
+    )
+    return inner.unionByName(rims).drop("block", "depth")

@@ -1,0 +1,35 @@
+"""The typed tables that the jobs maintain."""
+
+from __future__ import annotations
+
+from pyspark.sql import functions as F
+
+from quotelake.functions.times import date_of
+from quotelake.sources import schemas
+from quotelake.sources.table import Table
+
+QUOTE = "ticker string, rate_time timestamp_ntz, bid double, ask double"
+
+
+def daily_table(path: str, by_year: bool = False) -> Table:
+    """The daily metrics of all currencies: lower-case tickers, decimal prices, one folder per date.
+
+    Years of history would be thousands of tiny folders; ``by_year`` keeps one folder per year
+    instead, sorted by date.
+    """
+    if by_year:
+        year = {"trade_year": F.year("trade_date")}
+        return Table(path, f"{schemas.DAILY_HISTORY}, trade_year int", ("trade_year",), ("trade_date", "ticker"), year)
+    return Table(path, schemas.DAILY_HISTORY, ("trade_date",), ("ticker",))
+
+
+def quote_table(path: str, extra_columns: str) -> Table:
+    """Dollar quotes with some further columns, one folder per quote date."""
+    schema = f"{QUOTE}, {extra_columns}, quote_date date"
+    return Table(path, schema, ("quote_date",), ("ticker",), {"quote_date": date_of("rate_time")})
+
+
+def quote_log(path: str, extra_columns: str | None = None) -> Table:
+    """Dollar quotes that a stream appends: one folder per quote date and, inside it, per batch."""
+    schema = ", ".join(filter(None, (QUOTE, extra_columns, "quote_date date, batch_id bigint")))
+    return Table(path, schema, ("quote_date", "batch_id"), ("ticker",), {"quote_date": date_of("rate_time")})
