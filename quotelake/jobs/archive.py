@@ -26,7 +26,8 @@ def catch_up(records: DataFrame, archive: RawArchive, older_lines: DataFrame | N
     if older_lines is not None:
         lines = lines.unionByName(older_lines)
     archived = archive_records(lines).select("sequence_number").dropna().distinct()
-    missing = priced_records(records).distinct().join(archived, "sequence_number", "left_anti")
+    due = priced_records(records).dropDuplicates(["sequence_number"])
+    missing = due.join(archived, "sequence_number", "left_anti")
     part = f"catch-up-{uuid.uuid4().hex}"
     archive.write(missing, part)
     return archive.read_records(spark, part)

@@ -4,15 +4,14 @@ from __future__ import annotations
 
 from datetime import date
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from quotelake.functions.form_fields import within_bounds
 from quotelake.functions.prices import METRICS
-from quotelake.functions.times import DAY
-from quotelake.operators.bars import bars_of_deciding_quotes, daily_bars, day_outlines, deciding_quotes
+from quotelake.functions.times import DAY, date_of
+from quotelake.operators.bars import EXTREMES, bars_of_deciding_quotes, daily_bars, day_outlines, deciding_quotes
 from quotelake.operators.csv_lines import good_quotes, parse_lines
-from quotelake.operators.day_prices import late_day_bars
 from quotelake.operators.quotes import TICKER_DAY, lower_tickers, with_trade_date
 from quotelake.sources.csv_store import is_file_of
 from quotelake.sources.quarantine import Quarantine
@@ -46,10 +45,19 @@ def backfill(
 
 def _load(quotes: DataFrame, daily: Table) -> DataFrame:
     outlines = pin(day_outlines(quotes, F.count("*").alias("line_count")))
+    rows, report = _rows_and_report(quotes, outlines)
+    replace_dates(daily, rows)
+    return report.select(*TICKER_DAY, *METRICS, "line_count")
+
+
+def _rows_and_report(quotes: DataFrame, outlines: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """The outlined days' metrics twice: per lower-case ticker for the table, and per ticker as spelled.
+
+    Spellings that differ only in case are one currency to the daily table, so the two can differ.
+    """
     deciding = pin(deciding_quotes(quotes, outlines))
-    # Tickers that differ only in case are one currency to the daily table.
-    replace_dates(daily, bars_of_deciding_quotes(lower_tickers(deciding)))
-    return bars_of_deciding_quotes(deciding).join(outlines.select(*TICKER_DAY, "line_count"), list(TICKER_DAY))
+    report = bars_of_deciding_quotes(deciding).join(outlines.drop(*EXTREMES), list(TICKER_DAY))
+    return bars_of_deciding_quotes(lower_tickers(deciding)), report
 
 
 def replace_dates(daily: Table, rows: DataFrame) -> None:
@@ -81,15 +89,12 @@ def repair_late_days(quotes: DataFrame, daily: Table) -> DataFrame:
 
     Returns those days with their metrics, the number of late rows and the last arrival.
     """
-    late = pin(late_day_bars(quotes))
-    with cached(_one_per_currency(late, quotes)) as rows:
+    dated = with_trade_date(quotes)
+    late_arrival = F.when(date_of("arrived_at") > F.col("trade_date"), F.col("arrived_at"))
+    lateness = F.count(late_arrival).alias("late_rows"), F.max(late_arrival).alias("last_arrival")
+    currency_day = Window.partitionBy(F.lower("ticker"), "trade_date")
+    outlines = day_outlines(dated, *lateness).withColumn("is_due", F.sum("late_rows").over(currency_day) > 0)
+    rows, report = _rows_and_report(dated, pin(outlines.where("is_due")))
+    with cached(rows):
         daily.merge(rows, replace_keys(*TICKER_DAY))
-    return late.select(*TICKER_DAY, "late_rows", "last_arrival", *METRICS)
-
-
-def _one_per_currency(late: DataFrame, quotes: DataFrame) -> DataFrame:
-    """The late days under lower-case tickers, recomputed only if the quotes spell a ticker in two ways."""
-    spellings = quotes.select("ticker").distinct().groupBy(F.lower("ticker")).count()
-    if spellings.where(F.col("count") > 1).isEmpty():
-        return lower_tickers(late)
-    return late_day_bars(lower_tickers(quotes))
+    return report.where(F.col("late_rows") > 0).select(*TICKER_DAY, "late_rows", "last_arrival", *METRICS)

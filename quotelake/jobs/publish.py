@@ -2,11 +2,11 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from quotelake.operators.parsing import with_columns_once, with_json
-from quotelake.sources import files, schemas
+from quotelake.operators.payloads import as_single_lines
+from quotelake.sources.landing import Landing
 from quotelake.sources.quarantine import Quarantine
 from quotelake.sources.scratch import cached
 
@@ -14,41 +14,25 @@ from quotelake.sources.scratch import cached
 PARTITION_KEY = "filler"
 SEQUENCE_DIGITS = 24
 
-LANDING_SCHEMA = f"{schemas.STREAM_RECORDS}, response_id bigint, price_count int"
 
+def publish_responses(responses: DataFrame, landing: Landing, quarantine: Quarantine, load: str = "publish") -> None:
+    """Put each response that is JSON and isn't in ``landing`` yet there as one stream record.
 
-def read_landing(spark: SparkSession, landing: str) -> DataFrame:
-    """The records that have been published so far."""
-    if not files.exists(spark, landing):
-        return spark.createDataFrame([], LANDING_SCHEMA).limit(0)
-    return spark.read.schema(LANDING_SCHEMA).parquet(landing)
-
-
-def publish_responses(responses: DataFrame, landing: str, quarantine: Quarantine) -> None:
-    """Append each response that is JSON and isn't in ``landing`` yet, as one stream record.
-
-    Error objects are published too; judging prices is the consumers' work. In valid JSON, tabs and
-    line breaks stand only between tokens, so dropping them leaves every value as it was written.
+    Error objects are published too; judging prices is the consumers' work. Texts that aren't JSON go
+    to the quarantine as the load named ``load``.
     """
-    published = read_landing(responses.sparkSession, landing).select("response_id")
-    fresh = with_json(responses.join(published, "response_id", "left_anti"), "response_text", "answer")
-    prices = F.try_variant_get("answer", "$.prices", "array<variant>")
-    checked = with_columns_once(fresh, is_json=F.col("answer").isNotNull(), price_count=F.array_size(prices))
-    with cached(checked.drop("answer")) as checked:
-        quarantine.put(
-            checked.where(~F.col("is_json")),
-            "publish",
-            origin="response_id",
-            arrived_at="polled_at",
-            content="response_text",
-            reason=F.lit("not_json"),
-        )
-        records = checked.where("is_json").select(
+    published = landing.read(responses.sparkSession).select("response_id")
+    is_json = F.col("payload").isNotNull()
+    lines = as_single_lines(responses.join(published, "response_id", "left_anti"))
+    with cached(lines.withColumn("response_text", F.when(~is_json, F.col("response_text")))) as checked:
+        rejects = checked.where(~is_json).withColumn("reason", F.lit("not_json"))
+        quarantine.put(rejects, load, origin="response_id", arrived_at="polled_at", content="response_text")
+        records = checked.where(is_json).select(
             F.lpad(F.col("response_id").cast("string"), SEQUENCE_DIGITS, "0").alias("sequence_number"),
             F.lit(PARTITION_KEY).alias("partition_key"),
             F.col("polled_at").alias("arrived_at"),
-            F.regexp_replace("response_text", r"[\t\r\n][\t\r\n ]*", "").alias("payload"),
+            "payload",
             "response_id",
             "price_count",
         )
-        records.write.mode("append").parquet(landing)
+        landing.put(records)

@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 
 from quotelake.functions.prices import METRICS, SIDES
 from quotelake.functions.times import MINUTE, PACIFIC, floor_time, to_zone, units_between
-from quotelake.operators.quotes import QUOTE_COLUMNS, TICKER_DAY, with_trade_date
+from quotelake.operators.quotes import QUOTE_COLUMNS, TICKER_DAY, distinct_quotes, with_trade_date
 from quotelake.sources.scratch import pin
 
 EXTREMES = ("max_bid", "max_ask", "min_bid", "min_ask")
@@ -74,12 +74,6 @@ def intraday_bars(quotes: DataFrame, lengths: Sequence[int] = (5, 15, 60)) -> Da
     return roll_up(members, ["ticker", "bar_minutes", "bar_start"], "start")
 
 
-def local_day_bars(quotes: DataFrame, zone: str = PACIFIC) -> DataFrame:
-    """Bars per ticker and calendar day in ``zone``. UTC orders the quotes, so a repeated hour is safe."""
-    instants = instant_bars(quotes, ["ticker"]).withColumn("local_date", to_zone("rate_time", zone).cast("date"))
-    return roll_up(instants, ["ticker", "local_date"], "rate_time")
-
-
 def day_outlines(quotes: DataFrame, *extras: Column) -> DataFrame:
     """Per ticker and ``trade_date``: the first and last time, the extremes and any ``extras``."""
     ends = F.min("rate_time").alias("first_time"), F.max("rate_time").alias("last_time")
@@ -115,6 +109,18 @@ def daily_bars(quotes: DataFrame) -> DataFrame:
     return complete_outlines(dated, pin(day_outlines(dated)))
 
 
+def local_day_bars(quotes: DataFrame, zone: str = PACIFIC) -> DataFrame:
+    """The metrics and ``quote_count`` per ticker and calendar day in ``zone``.
+
+    UTC orders the quotes, so the hour that a clock change repeats is safe.
+    """
+    local_date = to_zone("rate_time", zone).cast("date")
+    distinct = distinct_quotes(quotes).withColumn("trade_date", local_date)
+    outlines = pin(day_outlines(distinct, F.count("*").alias("quote_count")))
+    days = complete_outlines(quotes.withColumn("trade_date", local_date), outlines)
+    return days.withColumnRenamed("trade_date", "local_date")
+
+
 def deciding_quotes(quotes: DataFrame, outlines: DataFrame) -> DataFrame:
     """The few rows from which :func:`bars` gives the same daily metrics as from all ``quotes``.
 

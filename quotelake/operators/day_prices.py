@@ -7,10 +7,8 @@ from pyspark.sql import functions as F
 
 from quotelake.functions.prices import SIDES, mid_price
 from quotelake.functions.times import date_of, floor_time, start_of, units_between
-from quotelake.operators.bars import complete_outlines, day_outlines
 from quotelake.operators.neighbours import QUOTE_BLOCK
 from quotelake.operators.quotes import TICKER_DAY, with_trade_date
-from quotelake.sources.scratch import pin
 
 
 def timed_extremes(quotes: DataFrame) -> DataFrame:
@@ -80,11 +78,3 @@ def time_weighted_mids(quotes: DataFrame) -> DataFrame:
     mean = F.least(F.greatest(F.sum("area") / held, F.min("low")), F.max("high"))
     days = blocks.withColumn("area", F.col("area") + tail).groupBy(*TICKER_DAY)
     return days.agg(held.alias("held_micros"), mean.alias("weighted_mid"))
-
-
-def late_day_bars(quotes: DataFrame) -> DataFrame:
-    """The daily metrics of just those ticker days that got a quote after their midnight."""
-    dated = with_trade_date(quotes)
-    late_arrival = F.when(date_of("arrived_at") > F.col("trade_date"), F.col("arrived_at"))
-    outlines = day_outlines(dated, F.count(late_arrival).alias("late_rows"), F.max(late_arrival).alias("last_arrival"))
-    return complete_outlines(dated, pin(outlines.where(F.col("late_rows") > 0)))

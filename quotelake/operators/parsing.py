@@ -16,8 +16,8 @@ def with_columns_once(rows: DataFrame, **columns: Column) -> DataFrame:
     return rows.select("*", F.inline(F.array(named)))
 
 
-def with_json(rows: DataFrame, text: str, name: str) -> DataFrame:
-    """Add ``name``: the column ``text`` as a variant if it is one complete JSON value, else null.
+def with_json(rows: DataFrame, text: Column, name: str) -> DataFrame:
+    """Add ``name``: ``text`` as a variant if it is one complete JSON value, else null.
 
     Spark's parser stops after the first value and would take ``404 not found`` for a number. So the
     text is parsed as the first element of an array, and must be followed directly by its own hash.

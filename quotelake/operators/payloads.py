@@ -13,20 +13,40 @@ from quotelake.functions.prices import SIDES, is_price
 from quotelake.functions.times import from_epoch_micros
 from quotelake.operators.parsing import json_digits, json_number, json_string, with_columns_once, with_json
 
-DOLLAR_PAIR = r"\A(USD_[A-Z]{3}|[A-Z]{3}_USD)\z"
-EPOCH_MICROS = r"\A[0-9]{1,16}\z"
+DOLLAR_PAIR = r"(?:USD_[A-Z]{3}|[A-Z]{3}_USD)"
+EPOCH_MICROS = r"[0-9]{1,16}"
+PLAIN_NUMBER = r"(?:0|[1-9][0-9]*+)(?:\.[0-9]++)?+"
+
+# Nearly every answer has exactly these tokens. A match proves the text to be JSON with a sound pair
+# and time, and its fields can then be cut out at a quarter of the cost of parsing it.
+USUAL_TOKENS = (
+    rf'\A \{{ "prices" : \[ \{{ "instrument" : "{DOLLAR_PAIR}" , "time" : "{EPOCH_MICROS}" , '
+    rf'"bid" : {PLAIN_NUMBER} , "ask" : {PLAIN_NUMBER} \}} \] \}} \z'
+)
+JSON_BLANKS = " \t\r\n"
+USUAL_ANSWER = USUAL_TOKENS.replace(" ", f"[{JSON_BLANKS}]*+")
+# Where the fields stand once a usual answer is split at its quotation marks.
+USUAL_PLACES = {"instrument": 5, "time": 9, "bid": 12, "ask": 14}
+
+
+def with_answer(rows: DataFrame, text: str) -> DataFrame:
+    """Add ``is_usual`` and, for any other ``text`` that is JSON, the parsed ``answer`` and its first ``price``.
+
+    ``price`` is null unless the ``prices`` array starts with an object.
+    """
+    flagged = rows.withColumn("is_usual", F.coalesce(F.col(text).rlike(USUAL_ANSWER), F.lit(False)))
+    parsed = with_json(flagged, F.when(~F.col("is_usual"), F.col(text)), "answer")
+    members = "struct<instrument:variant, time:variant, bid:variant, ask:variant>"
+    return parsed.withColumn("price", F.try_variant_get("answer", "$.prices[0]", members))
 
 
-def first_price(answer: str) -> Column:
-    """The members of a parsed answer's first price, or null unless that is a JSON object."""
-    members = "struct<instrument:variant, time:variant, bid:variant, ask:variant>"
-    return F.try_variant_get(answer, "$.prices[0]", members)
+def _is_priced() -> Column:
+    return F.col("is_usual") | F.col("price").isNotNull()
 
 
 def priced_records(records: DataFrame) -> DataFrame:
     """The records whose ``payload`` holds a price object, whatever is in that object."""
-    answers = with_json(records, "payload", "answer")
-    flagged = with_columns_once(answers, is_priced=first_price("answer").isNotNull())
+    flagged = with_columns_once(with_answer(records, "payload"), is_priced=_is_priced())
     return flagged.where("is_priced").select(records.columns)
 
 
@@ -36,38 +56,37 @@ def check_records(records: DataFrame) -> DataFrame:
     The reason is the first that applies of ``not_json``, ``no_price``, ``bad_pair``, ``bad_time`` and
     ``bad_price``; it is null for a valid record. No payload raises an error.
     """
-    price = F.col("price")
+    usual, price, pieces = F.col("is_usual"), F.col("price"), F.col("pieces")
+
+    def text_field(name: str, parsed: Column, pattern: str) -> Column:
+        return F.when(usual, pieces[USUAL_PLACES[name]]).when(parsed.rlike(rf"\A{pattern}\z"), parsed)
+
+    def number_field(name: str) -> Column:
+        cut = F.btrim(pieces[USUAL_PLACES[name]], F.lit(f":,]}}{JSON_BLANKS}"))
+        return F.when(usual, cut.cast("double")).otherwise(json_number(price[name]))
+
     fields = (
-        with_json(records, "payload", "answer")
-        .withColumn("price", first_price("answer"))
+        with_answer(records, "payload")
+        .withColumn("pieces", F.when(usual, F.split("payload", '"')))
         .withColumns(
             {
-                "pair_text": price["instrument"].try_cast("string"),
-                "time_text": json_digits(price["time"]),
-                **{f"{side}_value": json_number(price[side]) for side in SIDES},
+                "pair": text_field("instrument", json_string(price["instrument"]), DOLLAR_PAIR),
+                "micros": text_field("time", json_digits(price["time"]), EPOCH_MICROS).cast("bigint"),
+                **{side: number_field(side) for side in SIDES},
             }
         )
     )
-
-    def fails(test: Column) -> Column:
-        return ~F.coalesce(test, F.lit(False))
-
     reason = (
-        F.when(F.col("answer").isNull(), "not_json")
-        .when(price.isNull(), "no_price")
-        .when(fails(F.col("pair_text").rlike(DOLLAR_PAIR)), "bad_pair")
-        .when(fails(F.col("time_text").rlike(EPOCH_MICROS)), "bad_time")
-        .when(fails(is_price(F.col("bid_value")) & is_price(F.col("ask_value"))), "bad_price")
+        F.when(~usual & F.col("answer").isNull(), "not_json")
+        .when(~_is_priced(), "no_price")
+        .when(F.col("pair").isNull(), "bad_pair")
+        .when(F.col("micros").isNull(), "bad_time")
+        .when(~F.coalesce(is_price(F.col("bid")) & is_price(F.col("ask")), F.lit(False)), "bad_price")
     )
+    checked = with_columns_once(fields, reason=reason).withColumn("rate_time", from_epoch_micros(F.col("micros")))
     valid = F.col("reason").isNull()
-    checked = with_columns_once(fields, reason=reason, pair=F.col("pair_text"))
-    return checked.select(
-        *records.columns,
-        "reason",
-        F.when(valid, F.col("pair")).alias("pair"),
-        F.when(valid, from_epoch_micros(F.col("time_text").cast("bigint"))).alias("rate_time"),
-        *[F.when(valid, F.col(f"{side}_value")).alias(side) for side in SIDES],
-    )
+    quote = [F.when(valid, F.col(name)).alias(name) for name in ("pair", "rate_time", *SIDES)]
+    return checked.select(*records.columns, "reason", *quote)
 
 
 def without_valid_payloads(checked: DataFrame) -> DataFrame:
@@ -107,19 +126,32 @@ def listed_quotes(records: DataFrame, instruments: DataFrame) -> DataFrame:
 def answer_kinds(responses: DataFrame) -> DataFrame:
     """Add ``kind``: ``priced``, ``refused`` (an error object with a ``code``) or ``broken``."""
     code = F.try_variant_get("answer", "$.code", "variant")
-    kind = (
-        F.when(first_price("answer").isNotNull(), "priced")
-        .when(code.isNotNull() & ~F.is_variant_null(code), "refused")
-        .otherwise("broken")
+    kind = F.when(_is_priced(), "priced").when(code.isNotNull() & ~F.is_variant_null(code), "refused")
+    return with_answer(responses, "response_text").select(*responses.columns, kind.otherwise("broken").alias("kind"))
+
+
+def as_single_lines(responses: DataFrame) -> DataFrame:
+    """Add ``payload``, the ``response_text`` on one line if it is JSON, and its ``price_count``.
+
+    In JSON, tabs and line breaks stand only between tokens, so dropping them leaves every value as it
+    was written.
+    """
+    usual = F.col("is_usual")
+    one_line = F.regexp_replace("response_text", r"[\t\r\n][\t\r\n ]*+", "")
+    prices = F.try_variant_get("answer", "$.prices", "array<variant>")
+    lines = with_columns_once(
+        with_answer(responses, "response_text"),
+        payload=F.when(usual | F.col("answer").isNotNull(), one_line),
+        price_count=F.when(usual, 1).otherwise(F.array_size(prices)),
     )
-    return with_columns_once(with_json(responses, "response_text", "answer"), kind=kind).drop("answer")
+    return lines.select(*responses.columns, "payload", "price_count")
 
 
 def archive_records(lines: DataFrame) -> DataFrame:
     """Add the ``sequence_number`` and ``payload`` of each archive ``line``; null where it has none."""
     record = F.try_variant_get("document", "$", "struct<SequenceNumber:variant, Data:variant>")
     parsed = with_columns_once(
-        with_json(lines, "line", "document").withColumn("record", record),
+        with_json(lines, F.col("line"), "document").withColumn("record", record),
         sequence_number=json_string(F.col("record.SequenceNumber")),
         payload=json_string(F.col("record.Data")),
     )

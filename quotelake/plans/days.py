@@ -42,7 +42,7 @@ def daily_time_weighted_price(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def upsert_daily_history(spark: SparkSession, data_dir: str) -> DataFrame:
     """Merge metrics recomputed from the quotes into a copy of the daily table; return all of it."""
-    table = daily_table(new_folder(spark, "daily"), by_year=True)
+    table = daily_table(new_folder(spark, "daily"), by_month=True)
     table.replace_partitions(inputs.history(spark, data_dir))
     outcomes = daily.upsert_from_quotes(inputs.stored_quotes(spark, data_dir), table)
     merged = table.read(spark).join(outcomes, list(TICKER_DAY), "left")

@@ -10,6 +10,7 @@ from quotelake.operators import feed_quality, payloads
 from quotelake.operators.quotes import QUOTE_COLUMNS, with_minute
 from quotelake.plans import inputs
 from quotelake.sources.lake import read_table
+from quotelake.sources.landing import Landing
 from quotelake.sources.quarantine import Quarantine
 from quotelake.sources.raw_archive import RawArchive, lines_of_objects
 from quotelake.sources.scratch import new_folder
@@ -18,9 +19,9 @@ from quotelake.sources.scratch import new_folder
 def publish_poll_responses(spark: SparkSession, data_dir: str) -> DataFrame:
     """Put every polled answer that is JSON on the stream as one line; return the landing folder's records."""
     folder = new_folder(spark, "publish")
-    responses = read_table(spark, data_dir, "poll_responses")
-    publish.publish_responses(responses, f"{folder}/landing", Quarantine(f"{folder}/quarantine"))
-    return publish.read_landing(spark, f"{folder}/landing").select("response_id", "partition_key", "payload", "price_count")
+    landing, quarantine = Landing(f"{folder}/landing"), Quarantine(f"{folder}/quarantine")
+    publish.publish_responses(read_table(spark, data_dir, "poll_responses"), landing, quarantine)
+    return landing.read(spark).select("response_id", "partition_key", "payload", "price_count")
 
 
 def normalize_usd(spark: SparkSession, data_dir: str) -> DataFrame:

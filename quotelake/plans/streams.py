@@ -92,7 +92,8 @@ def stream_cross_rates(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def stream_range_breakouts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Keep one alert per ticker, day and direction in which a bid left the previous day's range."""
-    return _caught_up(views.range_breakouts(new_folder(spark, "breakouts"), inputs.history(spark, data_dir)), spark, data_dir)
+    view = views.range_breakouts(new_folder(spark, "breakouts"), lambda session: inputs.history(session, data_dir))
+    return _caught_up(view, spark, data_dir)
 
 
 def stream_quote_sessions(spark: SparkSession, data_dir: str) -> DataFrame:

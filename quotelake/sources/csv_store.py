@@ -11,11 +11,12 @@ from pyspark.sql import functions as F
 
 from quotelake.functions.times import date_of, minute_text
 from quotelake.sources import files, schemas
-from quotelake.sources.table import partition_writer
+from quotelake.sources.lake import no_rows
+from quotelake.sources.table import write_partitions
 
 DAY_FILE = "TODAYS-DATA.csv"
 FOLDERS = ("ticker", "year", "month", "day", "part")
-KEY_PARTS = r"([^/]+)/(\d{4})/(\d{2})/(\d{2})/([^/]+)\z"
+DAY_KEY = r"\A[^/]++/\d{4}/\d\d/\d\d/[^/]++\z"
 APPENDED = "batch-"
 
 
@@ -50,21 +51,25 @@ class CsvStore:
             F.concat(F.lit(f"{APPENDED}{batch_id:08}-"), date_of("arrived_at")).alias("part"),
             F.concat_ws(",", "ticker", minute_text(time), "bid", "ask").alias("value"),
         )
-        partition_writer(lines.hint("rebalance", *FOLDERS), *FOLDERS).text(self.path)
+        write_partitions(lines.hint("rebalance", *FOLDERS), self.path, FOLDERS, "text")
 
     def write_files(self, lines: DataFrame) -> None:
         """Write ``csv_line`` in ``quote_minute`` order as the day files that ``object_key`` names.
 
         Ranges of key and time cut a large file into numbered pieces, so no task writes it alone.
         """
-        key, pattern = F.col("object_key"), rf"\A{KEY_PARTS}"
-        folders = {name: F.nullif(F.regexp_extract(key, pattern, n), F.lit("")) for n, name in enumerate(FOLDERS, 1)}
-        folders["ticker"] = F.coalesce(folders["ticker"], key)
-        filed = lines.join(lines.select("object_key").distinct().withColumns(folders), "object_key")
-        ordered = filed.repartitionByRange("object_key", "quote_minute", "csv_line").sortWithinPartitions(
-            *FOLDERS, "quote_minute", "csv_line"
+        key = F.col("object_key")
+        # A key of another shape goes whole into the first folder's name.
+        names = F.when(key.rlike(DAY_KEY), F.split(key, "/")).otherwise(F.array(key))
+        folders = {name: F.get(F.col("names"), position) for position, name in enumerate(FOLDERS)}
+        ordered = (
+            lines.select("object_key", "quote_minute", "csv_line")
+            .repartitionByRange("object_key", "quote_minute", "csv_line")
+            .withColumn("names", names)
+            .withColumns(folders)
+            .sortWithinPartitions(*FOLDERS, "quote_minute", "csv_line")
         )
-        partition_writer(ordered.select(*FOLDERS, "csv_line"), *FOLDERS).text(self.path)
+        write_partitions(ordered.select(*FOLDERS, "csv_line"), self.path, FOLDERS, "text")
 
     def read_lines(self, spark: SparkSession, day: date | None = None) -> DataFrame:
         """``object_key``, ``csv_line`` and, where known, ``ingest_date`` of all lines or one day's.
@@ -74,7 +79,7 @@ class CsvStore:
         year, month, dom = (f"{day.year:04}", f"{day:%m}", f"{day:%d}") if day else ("*", "*", "*")
         written = f"{self.path}/ticker=*" + (f"/year={year}/month={month}/day={dom}" if day else "")
         plain = f"{self.path}/[^_.]*/{year if day else '[0-9]*'}/{month}/{dom}/*"
-        layouts = [spark.createDataFrame([], f"{schemas.QUOTE_LINES}, ingest_date date").limit(0)]
+        layouts = [no_rows(spark, f"{schemas.QUOTE_LINES}, ingest_date date")]
         if files.any_match(spark, written):
             layouts.append(self._read_written(spark, written))
         if files.any_match(spark, plain):

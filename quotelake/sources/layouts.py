@@ -11,22 +11,26 @@ from quotelake.sources.table import Table
 QUOTE = "ticker string, rate_time timestamp_ntz, bid double, ask double"
 
 
-def daily_table(path: str, by_year: bool = False) -> Table:
+def daily_table(path: str, by_month: bool = False) -> Table:
     """The daily metrics of all currencies: lower-case tickers, decimal prices, one folder per date.
 
-    Years of history would be thousands of tiny folders; ``by_year`` keeps one folder per year
+    Years of history would be thousands of tiny folders; ``by_month`` keeps one folder per month
     instead, sorted by date.
     """
-    if by_year:
-        year = {"trade_year": F.year("trade_date")}
-        return Table(path, f"{schemas.DAILY_HISTORY}, trade_year int", ("trade_year",), ("trade_date", "ticker"), year)
-    return Table(path, schemas.DAILY_HISTORY, ("trade_date",), ("ticker",))
+    if not by_month:
+        return Table(path, schemas.DAILY_HISTORY, ("trade_date",), ("ticker",))
+    month = {"month": F.trunc("trade_date", "month")}
+    return Table(path, f"{schemas.DAILY_HISTORY}, month date", ("month",), ("trade_date", "ticker"), month)
 
 
 def quote_table(path: str, extra_columns: str) -> Table:
-    """Dollar quotes with some further columns, one folder per quote date."""
+    """Dollar quotes with some further columns, one folder per quote date.
+
+    The jobs that write it have just shuffled the quotes evenly, and every task has enough of each date
+    for a file, so they aren't shuffled again.
+    """
     schema = f"{QUOTE}, {extra_columns}, quote_date date"
-    return Table(path, schema, ("quote_date",), ("ticker",), {"quote_date": date_of("rate_time")})
+    return Table(path, schema, ("quote_date",), ("ticker",), {"quote_date": date_of("rate_time")}, rebalance=False)
 
 
 def quote_log(path: str, extra_columns: str | None = None) -> Table:

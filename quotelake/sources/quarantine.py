@@ -7,7 +7,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from quotelake.sources.table import partition_writer
+from quotelake.sources.table import write_partitions
 
 SCHEMA = "origin string, arrived_at timestamp_ntz, content string, reason string, copies bigint, load string"
 
@@ -46,7 +46,7 @@ class Quarantine:
             )
             .agg(F.sum("copies").alias("copies"))
         )
-        partition_writer(rows.withColumn("load", F.lit(load)), "load").parquet(self.path)
+        write_partitions(rows.withColumn("load", F.lit(load)), self.path, ["load"])
 
     def put_records(self, checked: DataFrame, load: str) -> None:
         """Store the stream records among ``checked`` that have a reason for rejection."""

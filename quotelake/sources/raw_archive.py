@@ -10,7 +10,8 @@ from pyspark.sql import functions as F
 
 from quotelake.functions.times import date_of, epoch_seconds, from_epoch_seconds
 from quotelake.sources import files, schemas
-from quotelake.sources.table import partition_writer
+from quotelake.sources.lake import no_rows
+from quotelake.sources.table import write_partitions
 
 # The members of an archive line.
 LINE_SCHEMA = "Data string, PartitionKey string, SequenceNumber string, ApproximateArrivalTimestamp decimal(18,6)"
@@ -40,13 +41,13 @@ class RawArchive:
             F.lit(part).alias("part"),
         )
         # Records come in arrival order, so each task meets few dates and no shuffle is needed.
-        partition_writer(lines, *FOLDERS).json(self.path)
+        write_partitions(lines, self.path, FOLDERS, "json")
 
     def read_records(self, spark: SparkSession, part: str = "*") -> DataFrame:
         """The records that :meth:`write` stored, all or one part's, with their ``ingest_date``."""
         pattern = f"{self.path}/year=*/month=*/day=*/part={part}"
         if not files.any_match(spark, pattern):
-            return spark.createDataFrame([], f"{schemas.STREAM_RECORDS}, ingest_date date")
+            return no_rows(spark, f"{schemas.STREAM_RECORDS}, ingest_date date")
         schema = f"{LINE_SCHEMA}, year int, month int, day int, part string"
         lines = spark.read.schema(schema).option("basePath", self.path).json(pattern)
         return lines.select(
@@ -59,7 +60,7 @@ class RawArchive:
 
     def read_lines(self, spark: SparkSession) -> DataFrame:
         """``object_key`` and ``line`` for every line, whoever wrote it and whatever it holds."""
-        layouts = [spark.createDataFrame([], "object_key string, line string").limit(0)]
+        layouts = [no_rows(spark, "object_key string, line string")]
         for pattern, depth in ((f"{self.path}/year=*", len(FOLDERS) + 1), (f"{self.path}/[0-9]*", len(FOLDERS))):
             if files.any_match(spark, pattern):
                 lines = spark.read.text(pattern, lineSep="\n", recursiveFileLookup=True)

@@ -5,12 +5,15 @@ from __future__ import annotations
 import tempfile
 import uuid
 from collections.abc import Iterator
-from contextlib import contextmanager
+from contextlib import ExitStack, contextmanager
+from contextvars import ContextVar
 
 from pyspark.sql import DataFrame, SparkSession
 
 from quotelake.sources import files
 
+_removals: ContextVar[ExitStack | None] = ContextVar("removals", default=None)
+
 
 def shared_folder(spark: SparkSession) -> str:
     """The folder that the cluster names in ``spark.checkpoint.dir``.
@@ -28,14 +31,26 @@ def shared_folder(spark: SparkSession) -> str:
 
 
 def new_folder(spark: SparkSession, purpose: str) -> str:
-    """Make a new, empty folder in the shared one. It is removed when the application ends."""
+    """Make a new, empty folder in the shared one. It lasts until its scope or the application ends."""
     path = f"{shared_folder(spark).rstrip('/')}/quotelake-{purpose}-{uuid.uuid4().hex}"
     system, location = files.locate(spark, path)
     system.mkdirs(location)
-    system.deleteOnExit(location)
+    removals = _removals.get()
+    if removals is None:
+        system.deleteOnExit(location)
+    else:
+        removals.callback(system.delete, location, True)
     return path
 
 
+@contextmanager
+def scope() -> Iterator[None]:
+    """Remove the folders made inside the block at its end, as a stream must after every batch."""
+    with ExitStack() as removals:
+        removals.callback(_removals.reset, _removals.set(removals))
+        yield
+
+
 def pin(rows: DataFrame) -> DataFrame:
     """Compute ``rows`` once into a table in the shared folder and return that table.
 
@@ -56,14 +71,3 @@ def cached(rows: DataFrame) -> Iterator[DataFrame]:
         yield rows
     finally:
         rows.unpersist()
-
-
-@contextmanager
-def measured(rows: DataFrame) -> Iterator[DataFrame]:
-    """Like :func:`cached`, but filled at once, so that joins are planned with its true size.
-
-    Streams use this in place of :func:`pin`, because it leaves nothing behind after a batch.
-    """
-    with cached(rows):
-        rows.count()
-        yield rows

@@ -3,21 +3,29 @@
 from __future__ import annotations
 
 import uuid
-from collections.abc import Callable, Collection, Mapping
+from collections.abc import Callable, Collection, Mapping, Sequence
 from dataclasses import dataclass, field
 
-from pyspark.sql import Column, DataFrame, DataFrameWriter, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from quotelake.sources import files
+from quotelake.sources.lake import no_rows
 
 Combine = Callable[[DataFrame, DataFrame], DataFrame]
 
 
-def partition_writer(rows: DataFrame, *partition_by: str) -> DataFrameWriter:
-    """A writer that replaces the partitions that ``rows`` fall into and leaves all others alone."""
-    return rows.write.partitionBy(*partition_by).mode("overwrite").option("partitionOverwriteMode", "dynamic")
+def write_partitions(rows: DataFrame, path: str, partition_by: Sequence[str], file_format: str = "parquet") -> None:
+    """Replace the partitions under ``path`` that ``rows`` fall into, and leave all others alone.
+
+    Replacing moves the folders into place one by one, so a first load, which has nothing to replace and
+    no failed write before it, is appended instead.
+    """
+    found = files.children(rows.sparkSession, path)
+    is_first = not any("=" in name or name == "_temporary" for name in found)
+    writer = rows.write.format(file_format).partitionBy(*partition_by).option("partitionOverwriteMode", "dynamic")
+    writer.mode("append" if is_first else "overwrite").save(path)
 
 
 @dataclass(frozen=True)
@@ -26,7 +34,8 @@ class Table:
 
     ``schema`` includes the partition columns. ``derived`` holds the expressions of those that
     follow from other columns, so writers need not supply them. Files are sorted by ``sort_by``,
-    which lets readers skip row groups.
+    which lets readers skip row groups. Unless ``rebalance`` is off, rows are shuffled before writing so
+    that small partitions become one file and large ones several.
     """
 
     path: str
@@ -34,6 +43,7 @@ class Table:
     partition_by: tuple[str, ...]
     sort_by: tuple[str, ...] = ()
     derived: Mapping[str, Column] = field(default_factory=dict)
+    rebalance: bool = True
 
     @property
     def columns(self) -> list[str]:
@@ -47,10 +57,9 @@ class Table:
         if partitions is None:
             paths = [self.path] if files.exists(spark, self.path) else []
         else:
-            folders = (f"{self.path}/{self.partition_by[0]}={value}" for value in partitions)
-            paths = [folder for folder in folders if files.exists(spark, folder)]
+            paths = self._folders(spark, partitions)
         if not paths:
-            return spark.createDataFrame([], self.schema).limit(0)
+            return no_rows(spark, self.schema)
         return spark.read.schema(self.schema).option("basePath", self.path).parquet(*paths).select(self.columns)
 
     def partitions_of(self, rows: DataFrame) -> list[str]:
@@ -60,7 +69,8 @@ class Table:
 
     def replace_partitions(self, rows: DataFrame) -> None:
         """Make ``rows`` the whole content of the partitions that they fall into."""
-        partition_writer(self._laid_out(rows), *self.partition_by).parquet(self.path)
+        self.recover(rows.sparkSession)
+        write_partitions(self._laid_out(rows), self.path, self.partition_by)
 
     def merge(self, changes: DataFrame, combine: Combine, change_id: str | None = None) -> list[str]:
         """Replace the partitions that ``changes`` touch with ``combine(their rows, changes)``.
@@ -76,8 +86,17 @@ class Table:
         change_id = change_id or uuid.uuid4().hex
         self.recover(spark)
         partitions = self.partitions_of(changes)
-        if not partitions or files.exists(spark, self._applied_marker(change_id)):
+        if not partitions or files.exists(spark, self._marker("applied", change_id)):
+            return partitions
+
+        # Where there are no old rows to lose, staging is skipped; a marker tells a retry that it is so.
+        opening = self._marker("opening", change_id)
+        if files.exists(spark, opening) or not self._folders(spark, partitions):
+            files.touch(spark, opening)
+            self.replace_partitions(combine(no_rows(spark, self.schema).drop(*self.derived), changes))
+            files.touch(spark, self._marker("applied", change_id))
             return partitions
+
         merged = combine(self.read(spark, partitions).drop(*self.derived), changes)
         staged = f"{self._staging}/{change_id}.{uuid.uuid4().hex}"
         self._laid_out(merged).write.partitionBy(*self.partition_by).parquet(f"{staged}/rows")
@@ -91,28 +110,33 @@ class Table:
         """Complete a merge that broke off after its rows were staged."""
         for name in files.children(spark, self._staging):
             staged, change_id = f"{self._staging}/{name}", name.rpartition(".")[0]
-            if files.exists(spark, f"{staged}/complete") and not files.exists(spark, self._applied_marker(change_id)):
+            is_applied = files.exists(spark, self._marker("applied", change_id))
+            if not is_applied and files.exists(spark, f"{staged}/complete"):
                 self._publish(spark, staged, change_id)
 
     @property
     def _staging(self) -> str:
         return f"{self.path}/_merges/staged"
 
-    def _applied_marker(self, change_id: str) -> str:
-        return f"{self.path}/_merges/applied/{change_id}"
+    def _marker(self, kind: str, change_id: str) -> str:
+        return f"{self.path}/_merges/{kind}/{change_id}"
+
+    def _folders(self, spark: SparkSession, partitions: Collection[str]) -> list[str]:
+        wanted = {f"{self.partition_by[0]}={value}" for value in partitions}
+        return [f"{self.path}/{name}" for name in files.children(spark, self.path) if name in wanted]
 
     def _publish(self, spark: SparkSession, staged: str, change_id: str) -> None:
-        rows = spark.read.schema(self.schema).parquet(f"{staged}/rows")
-        partition_writer(rows, *self.partition_by).parquet(self.path)
-        files.touch(spark, self._applied_marker(change_id))
+        write_partitions(spark.read.schema(self.schema).parquet(f"{staged}/rows"), self.path, self.partition_by)
+        files.touch(spark, self._marker("applied", change_id))
 
     def _laid_out(self, rows: DataFrame) -> DataFrame:
-        """``rows`` in the table's types, with small partitions gathered and large ones split."""
+        """``rows`` in the table's types and order. A value too large for its type is stored as null."""
         fields = StructType.fromDDL(self.schema)
         typed = rows.withColumns(dict(self.derived)).select(
             [F.col(column.name).try_cast(column.dataType).alias(column.name) for column in fields]
         )
-        return typed.hint("rebalance", *self.partition_by).sortWithinPartitions(*self.partition_by, *self.sort_by)
+        balanced = typed.hint("rebalance", *self.partition_by) if self.rebalance else typed
+        return balanced.sortWithinPartitions(*self.partition_by, *self.sort_by)
 
 
 def replace_keys(*keys: str) -> Combine:

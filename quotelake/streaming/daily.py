@@ -2,8 +2,6 @@
 
 from __future__ import annotations
 
-from contextlib import ExitStack
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -14,7 +12,7 @@ from quotelake.operators.payloads import check_records, dollar_quotes, without_v
 from quotelake.operators.quotes import QUOTE_COLUMNS, usable_quotes, with_trade_date
 from quotelake.sources.layouts import QUOTE, quote_log
 from quotelake.sources.quarantine import Quarantine
-from quotelake.sources.scratch import cached, measured
+from quotelake.sources.scratch import cached, pin
 from quotelake.sources.table import Table
 from quotelake.streaming.runner import start_batches
 
@@ -36,17 +34,14 @@ def update_days(daily: Table, quotes: DataFrame, batch_id: int) -> None:
     Beside the table, a few deciding quotes are kept per ticker and day. A batch is merged into those,
     so its cost doesn't depend on how many quotes its dates already have.
     """
-    spark = quotes.sparkSession
-    kept = Table(f"{daily.path}/_state/deciding_quotes", f"{QUOTE}, trade_date date", ("trade_date",))
-    dated = with_trade_date(quotes.select(*QUOTE_COLUMNS))
-    with ExitStack() as held:
 
-        def reduce_again(stored: DataFrame, new: DataFrame) -> DataFrame:
-            both = stored.unionByName(new)
-            return deciding_quotes(both, held.enter_context(measured(day_outlines(both))))
+    def reduce_again(stored: DataFrame, new: DataFrame) -> DataFrame:
+        both = stored.unionByName(new)
+        return deciding_quotes(both, pin(day_outlines(both)))
 
-        dates = kept.merge(dated, reduce_again, f"batch-{batch_id}")
-    daily.replace_partitions(bars_of_deciding_quotes(kept.read(spark, dates)))
+    kept = Table(f"{daily.path}/_state/deciding_quotes", f"{QUOTE}, trade_date date", ("trade_date",))
+    dates = kept.merge(with_trade_date(quotes.select(*QUOTE_COLUMNS)), reduce_again, f"batch-{batch_id}")
+    daily.replace_partitions(bars_of_deciding_quotes(kept.read(quotes.sparkSession, dates)))
 
 
 def start_daily_metrics(quotes: DataFrame, daily: Table, *, run_on: bool = False) -> StreamingQuery:

@@ -8,6 +8,8 @@ from pyspark.errors import StreamingQueryException
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
+from quotelake.sources import scratch
+
 # The feed is polled once a minute, so a running stream takes one batch a minute.
 BATCH_INTERVAL = "1 minute"
 
@@ -26,8 +28,13 @@ def start_batches(
     that harmless. Progress is kept inside the ``output`` folder: the ids belong to what was written
     under them, and neither is of use without the other.
     """
+
+    def write_and_tidy(batch: DataFrame, batch_id: int) -> None:
+        with scratch.scope():
+            write_batch(batch, batch_id)
+
     trigger = {"processingTime": BATCH_INTERVAL} if run_on else {"availableNow": True}
-    writer = stream.writeStream.outputMode(output_mode).foreachBatch(write_batch)
+    writer = stream.writeStream.outputMode(output_mode).foreachBatch(write_and_tidy)
     return writer.option("checkpointLocation", f"{output}/_checkpoint").trigger(**trigger).start()
 
 

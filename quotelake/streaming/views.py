@@ -20,7 +20,7 @@ from quotelake.functions.times import HOUR, date_of, floor_time
 from quotelake.operators.payloads import answer_kinds
 from quotelake.operators.quotes import TICKER_DAY, TICKER_MINUTE, upper_tickers, usable_quotes, with_minute, with_trade_date
 from quotelake.sources.layouts import QUOTE
-from quotelake.sources.scratch import cached
+from quotelake.sources.scratch import cached, pin
 from quotelake.sources.table import Combine, Table, replace_keys
 from quotelake.streaming.runner import start_batches
 
@@ -157,29 +157,41 @@ def latest_quotes(path: str, instruments: DataFrame) -> LiveView:
     )
 
 
-def range_breakouts(path: str, history: DataFrame, lower: float = 0.9995, upper: float = 1.0005) -> LiveView:
-    """One alert per ticker, day and direction in which a bid left the previous day's stored range."""
+def range_breakouts(
+    path: str, read_history: Callable[[SparkSession], DataFrame], lower: float = 0.9995, upper: float = 1.0005
+) -> LiveView:
+    """One alert per ticker, day and direction in which a bid left the previous day's stored range.
+
+    The daily table is read anew for each batch, so a running stream sees what the nightly job loads.
+    """
     keys = (*TICKER_DAY, "direction")
     bid, rising = F.col("bid"), F.col("direction") == "up"
-    limits = upper_tickers(history).groupBy("ticker", F.date_add("trade_date", 1).alias("trade_date")).agg(
-        F.max(F.when(F.col("max_bid") > 0, F.col("max_bid"))).cast("double").alias("high"),
-        F.min(F.when(F.col("min_bid") > 0, F.col("min_bid"))).cast("double").alias("low"),
-    )
 
     def furthest(name: str) -> Column:
         return F.when(rising, F.max(name)).otherwise(F.min(name))
 
     merges = {"limit_price": furthest, "first_time": F.min, "furthest_bid": furthest}
 
+    def limits_for(dated: DataFrame) -> DataFrame:
+        days_before = dated.select(F.date_sub("trade_date", 1).alias("trade_date")).distinct()
+        stored = upper_tickers(read_history(dated.sparkSession)).join(pin(days_before), "trade_date", "left_semi")
+        return stored.groupBy("ticker", F.date_add("trade_date", 1).alias("trade_date")).agg(
+            F.max(F.when(F.col("max_bid") > 0, F.col("max_bid"))).cast("double").alias("high"),
+            F.min(F.when(F.col("min_bid") > 0, F.col("min_bid"))).cast("double").alias("low"),
+        )
+
     def summarise(quotes: DataFrame) -> DataFrame:
         dated = with_trade_date(upper_tickers(quotes))
-        relevant = limits.join(dated.select("trade_date").distinct(), "trade_date", "left_semi")
         tests = F.array(F.when(bid > upper * F.col("high"), "up"), F.when(bid < lower * F.col("low"), "down"))
-        breakouts = dated.join(relevant, list(TICKER_DAY)).withColumn("direction", F.explode(tests)).dropna(subset="direction")
+        tested = dated.join(pin(limits_for(dated)), list(TICKER_DAY)).withColumn("direction", F.explode(tests))
         limit = F.when(rising, F.col("high")).otherwise(F.col("low"))
-        return _totals(breakouts.withColumns({"limit_price": limit, "first_time": F.col("rate_time"), "furthest_bid": bid}), keys, merges)
+        values = {"limit_price": limit, "first_time": F.col("rate_time"), "furthest_bid": bid}
+        return _totals(tested.dropna(subset="direction").withColumns(values), keys, merges)
 
-    schema = "ticker string, trade_date date, direction string, limit_price double, first_time timestamp_ntz, furthest_bid double"
+    schema = (
+        "ticker string, trade_date date, direction string, "
+        "limit_price double, first_time timestamp_ntz, furthest_bid double"
+    )
     return LiveView(Table(path, schema, ("trade_date",), ("ticker",)), summarise, _add_up(keys, merges))
 
 
