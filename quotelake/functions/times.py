@@ -1,6 +1,6 @@
 """Time arithmetic on UTC instants held as ``timestamp_ntz``.
 
-Nothing here goes through Spark's zoned timestamp type, so no result depends on the session's
+Nothing here is cast to or from Spark's zoned timestamp type, so no result depends on the session's
 time zone or on its clock changes.
 """
 
@@ -12,6 +12,7 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 MICROSECOND = timedelta(microseconds=1)
+SECOND = timedelta(seconds=1)
 MINUTE = timedelta(minutes=1)
 HOUR = timedelta(hours=1)
 DAY = timedelta(days=1)
@@ -68,9 +69,18 @@ def start_of(date: Column) -> Column:
     return date.cast("timestamp_ntz")
 
 
-def to_zone(time: Column | str, zone: str = PACIFIC, source_zone: str = "UTC") -> Column:
-    """What a wall clock in ``zone`` shows at ``time``, daylight saving observed."""
-    return F.convert_timezone(F.lit(source_zone), F.lit(zone), time)
+def as_instant(time: str) -> Column:
+    """A time column in Spark's zoned timestamp type, which watermarks and zone functions insist on."""
+    return F.timestamp_micros(units_between(utc_literal(EPOCH), F.col(time)))
+
+
+def to_zone(time: str, zone: str = PACIFIC, source_zone: str = "UTC") -> Column:
+    """What a wall clock in ``zone`` shows when one in ``source_zone`` shows ``time``, daylight saving observed.
+
+    ``convert_timezone`` gives the same, but looks both zones up by name for every row.
+    """
+    instant = as_instant(time) if source_zone == "UTC" else F.to_utc_timestamp(as_instant(time), source_zone)
+    return from_epoch_micros(F.unix_micros(F.from_utc_timestamp(instant, zone)))
 
 
 def minute_text(time: Column) -> Column:
@@ -78,6 +88,12 @@ def minute_text(time: Column) -> Column:
     return F.substring(time.cast("string"), 1, len("yyyy-MM-dd HH:mm"))
 
 
+def date_folders(time: str) -> list[Column]:
+    """``year``, ``month`` and ``day`` of a time column as zero-padded texts."""
+    parts = F.split(date_of(time).cast("string"), "-")
+    return [parts[position].alias(name) for position, name in enumerate(("year", "month", "day"))]
+
+
 def weekdays_before(date: Column) -> Column:
     """How many Monday-to-Friday dates precede ``date``; differences count a range's weekdays."""
     days = F.datediff(date, F.lit("0001-01-01").cast("date"))

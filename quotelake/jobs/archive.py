@@ -8,7 +8,6 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from quotelake.operators.payloads import archive_records, check_records, dollar_quotes, priced_records
-from quotelake.sources.layouts import quote_table
 from quotelake.sources.quarantine import Quarantine
 from quotelake.sources.raw_archive import RawArchive
 from quotelake.sources.scratch import cached
@@ -27,17 +26,12 @@ def catch_up(records: DataFrame, archive: RawArchive, older_lines: DataFrame | N
         lines = lines.unionByName(older_lines)
     archived = archive_records(lines).select("sequence_number").dropna().distinct()
     due = priced_records(records).dropDuplicates(["sequence_number"])
-    missing = due.join(archived, "sequence_number", "left_anti")
+    missing = due.join(archived, "sequence_number", "anti")
     part = f"catch-up-{uuid.uuid4().hex}"
     archive.write(missing, part)
     return archive.read_records(spark, part)
 
 
-def replayed_quotes_table(path: str) -> Table:
-    """Quotes rebuilt from the archive, each with the number of lines that held its record."""
-    return quote_table(path, "sequence_number string, copies bigint")
-
-
 def replay(lines: DataFrame, table: Table, quarantine: Quarantine) -> None:
     """Rebuild the dollar quotes of the archive ``lines`` into ``table``, once per distinct record.
 

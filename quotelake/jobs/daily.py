@@ -4,14 +4,14 @@ from __future__ import annotations
 
 from datetime import date
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from quotelake.functions.form_fields import within_bounds
 from quotelake.functions.prices import METRICS
 from quotelake.functions.times import DAY, date_of
-from quotelake.operators.bars import EXTREMES, bars_of_deciding_quotes, daily_bars, day_outlines, deciding_quotes
-from quotelake.operators.csv_lines import good_quotes, parse_lines
+from quotelake.operators import bars
+from quotelake.operators.csv_lines import parse_lines, quotes_at
 from quotelake.operators.quotes import TICKER_DAY, lower_tickers, with_trade_date
 from quotelake.sources.csv_store import is_file_of
 from quotelake.sources.quarantine import Quarantine
@@ -25,9 +25,9 @@ def load_yesterday(lines: DataFrame, run_date: date, daily: Table, quarantine: Q
     Returns the metrics with the tickers as the files spell them.
     """
     yesterday = run_date - DAY
-    with cached(parse_lines(lines.where(is_file_of(yesterday)))) as parsed:
-        quarantine.put_lines(parsed, f"nightly-{yesterday}")
-        return _load(good_quotes(parsed).withColumn("trade_date", F.lit(yesterday)), daily).drop("line_count")
+    day_lines = lines.where(is_file_of(yesterday))
+    outlines = _outline_lines(day_lines, F.lit(yesterday), quarantine, f"nightly-{yesterday}")
+    return _load(day_lines, F.lit(yesterday), outlines, daily).drop("line_count")
 
 
 def backfill(
@@ -37,27 +37,37 @@ def backfill(
 
     Returns the metrics and ``line_count`` with the tickers as the files spell them.
     """
+    own_date = date_of("rate_time")
     wanted = within_bounds(F.col("trade_date"), F.lit(first).cast("date"), F.lit(last).cast("date"))
-    with cached(parse_lines(lines)) as parsed:
-        quarantine.put_lines(parsed, "backfill")
-        return _load(with_trade_date(good_quotes(parsed)).where(wanted), daily)
+    return _load(lines, own_date, _outline_lines(lines, own_date, quarantine, "backfill").where(wanted), daily)
 
 
-def _load(quotes: DataFrame, daily: Table) -> DataFrame:
-    outlines = pin(day_outlines(quotes, F.count("*").alias("line_count")))
-    rows, report = _rows_and_report(quotes, outlines)
+def _outline_lines(lines: DataFrame, trade_date: Column, quarantine: Quarantine, load: str) -> DataFrame:
+    """Outline each ticker day and set the bad lines aside, in one pass that neither caches nor shuffles quotes."""
+    is_bad = F.col("ticker").isNull()
+    parsed = parse_lines(lines).withColumnRenamed("quote_minute", "rate_time")
+    origin = F.when(is_bad, F.col("object_key")).alias("object_key")
+    groups = parsed.groupBy("ticker", trade_date.alias("trade_date"), origin, F.col("corrupt_line").alias("csv_line"))
+    summary = pin(groups.agg(*bars.outline(), F.count("*").alias("copies")))
+    quarantine.put_lines(summary.where(is_bad), load)
+    return summary.where(~is_bad).drop("object_key", "csv_line").withColumnRenamed("copies", "line_count")
+
+
+def _load(lines: DataFrame, trade_date: Column, outlines: DataFrame, daily: Table) -> DataFrame:
+    edges = quotes_at(lines, bars.with_edge_times(outlines)).withColumn("trade_date", trade_date)
+    rows, report = _rows_and_report(edges, outlines)
     replace_dates(daily, rows)
     return report.select(*TICKER_DAY, *METRICS, "line_count")
 
 
-def _rows_and_report(quotes: DataFrame, outlines: DataFrame) -> tuple[DataFrame, DataFrame]:
+def _rows_and_report(edges: DataFrame, outlines: DataFrame) -> tuple[DataFrame, DataFrame]:
     """The outlined days' metrics twice: per lower-case ticker for the table, and per ticker as spelled.
 
     Spellings that differ only in case are one currency to the daily table, so the two can differ.
     """
-    deciding = pin(deciding_quotes(quotes, outlines))
-    report = bars_of_deciding_quotes(deciding).join(outlines.drop(*EXTREMES), list(TICKER_DAY))
-    return bars_of_deciding_quotes(lower_tickers(deciding)), report
+    deciding = pin(bars.deciding_quotes(edges, outlines))
+    report = bars.bars_of_deciding_quotes(deciding).join(outlines.drop(*bars.EXTREMES), list(TICKER_DAY))
+    return bars.bars_of_deciding_quotes(lower_tickers(deciding)), report
 
 
 def replace_dates(daily: Table, rows: DataFrame) -> None:
@@ -75,7 +85,7 @@ def upsert_from_quotes(quotes: DataFrame, daily: Table) -> DataFrame:
     Returns those ticker days with the ``outcome`` ``replaced`` or ``inserted``.
     """
     spark = quotes.sparkSession
-    fresh = pin(daily_bars(lower_tickers(quotes)))
+    fresh = pin(bars.daily_bars(lower_tickers(quotes)))
     daily.recover(spark)
     stored = daily.read(spark, daily.partitions_of(fresh)).select(*TICKER_DAY).distinct()
     matched = fresh.join(stored.withColumn("outcome", F.lit("replaced")), list(TICKER_DAY), "left")
@@ -89,12 +99,11 @@ def repair_late_days(quotes: DataFrame, daily: Table) -> DataFrame:
 
     Returns those days with their metrics, the number of late rows and the last arrival.
     """
-    dated = with_trade_date(quotes)
     late_arrival = F.when(date_of("arrived_at") > F.col("trade_date"), F.col("arrived_at"))
     lateness = F.count(late_arrival).alias("late_rows"), F.max(late_arrival).alias("last_arrival")
-    currency_day = Window.partitionBy(F.lower("ticker"), "trade_date")
-    outlines = day_outlines(dated, *lateness).withColumn("is_due", F.sum("late_rows").over(currency_day) > 0)
-    rows, report = _rows_and_report(dated, pin(outlines.where("is_due")))
+    is_due = F.sum("late_rows").over(Window.partitionBy(F.lower("ticker"), "trade_date")) > 0
+    outlines = pin(bars.day_outlines(with_trade_date(quotes), *lateness).withColumn("is_due", is_due).where("is_due"))
+    rows, report = _rows_and_report(bars.edge_quotes(quotes, outlines), outlines)
     with cached(rows):
         daily.merge(rows, replace_keys(*TICKER_DAY))
     return report.where(F.col("late_rows") > 0).select(*TICKER_DAY, "late_rows", "last_arrival", *METRICS)

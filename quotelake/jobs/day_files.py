@@ -1,0 +1,48 @@
+"""Jobs that maintain the CSV store: dropping its re-sent lines, and filling its holes."""
+
+from __future__ import annotations
+
+import uuid
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from quotelake.operators.csv_lines import parse_lines, quotes_of_lines
+from quotelake.operators.feed_quality import of_missing_minutes
+from quotelake.operators.payloads import check_records, dollar_quotes
+from quotelake.operators.quotes import QUOTE_COLUMNS, with_minute
+from quotelake.sources.csv_store import CsvStore
+from quotelake.sources.quarantine import Quarantine
+from quotelake.sources.scratch import cached, pin
+
+
+def compact_files(lines: DataFrame, target: CsvStore, quarantine: Quarantine, load: str = "compaction") -> DataFrame:
+    """Write each day file's distinct good lines to ``target`` in time order, and report on each file.
+
+    The files that are read are never touched, so a run that breaks off loses nothing; ``target`` must
+    be another store than theirs. Copies are counted before parsing, as half of the lines are copies.
+    """
+    counted = lines.groupBy("object_key", "csv_line").agg(F.count("*").alias("copies"))
+    good = F.col("quote_minute").isNotNull()
+    with cached(parse_lines(counted).select(*counted.columns, "quote_minute")) as parsed:
+        quarantine.put_lines(parsed.where(~good), load)
+        target.write_files(parsed.where(good))
+        report = parsed.groupBy("object_key").agg(
+            F.sum("copies").alias("lines_read"),
+            F.sum(F.when(good, 0).otherwise(F.col("copies"))).alias("bad_lines"),
+            F.sum(F.when(good, F.col("copies") - 1).otherwise(0)).alias("repeats_dropped"),
+            F.count("quote_minute").alias("lines_kept"),
+            F.min("quote_minute").alias("first_minute"),
+            F.max("quote_minute").alias("last_minute"),
+        )
+        return pin(report)
+
+
+def reprocess_missed(records: DataFrame, store: CsvStore) -> None:
+    """Append the valid records of every ticker minute that ``store`` has no good line for, each once.
+
+    Those minutes then have lines, so a second run adds nothing.
+    """
+    quotes = dollar_quotes(check_records(records)).select("sequence_number", *QUOTE_COLUMNS).distinct()
+    missed = of_missing_minutes(with_minute(quotes), quotes_of_lines(store.read_lines(records.sparkSession)))
+    store.append(missed, f"reprocessed-{uuid.uuid4().hex}")

@@ -6,8 +6,10 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from quotelake.functions.prices import BASIS_POINTS, spread_in_basis_points
+from quotelake.operators.blocks import points_in_blocks
 from quotelake.operators.distributions import arrival_delay
 from quotelake.operators.feed_quality import with_median_bid
+from quotelake.operators.joins import broadcast_if_small
 from quotelake.operators.quotes import TICKER_DAY, with_trade_date
 from quotelake.sources.scratch import pin
 
@@ -15,6 +17,7 @@ from quotelake.sources.scratch import pin
 TRAITS = {"move": ("move_bp", 1.0), "spread": ("spread_bp", 0.5), "delay": ("delay_seconds", 0.5)}
 # What lies between these quantiles of a ticker's values is usual for it.
 USUAL = (0.01, 0.5, 0.99)
+SKETCH_ACCURACY = 2000
 NEIGHBOURS = 2
 
 
@@ -24,14 +27,12 @@ def quote_traits(quotes: DataFrame) -> DataFrame:
     Of different prices at one time the oddest counts, and of repeated rows the first to arrive. The
     median, unlike the previous price, doesn't blame a spike on the sound quote that follows it.
     """
-    instants = quotes.groupBy("rate_time", "ticker").agg(
-        F.max("bid").alias("bid"),
-        F.min("bid").alias("lowest_bid"),
-        F.max(spread_in_basis_points()).alias("spread_bp"),
-        F.min(arrival_delay()).alias("delay_seconds"),
+    measured = quotes.withColumns(
+        {"lowest_bid": F.col("bid"), "spread_bp": spread_in_basis_points(), "delay_seconds": arrival_delay()}
     )
+    merges = {"bid": F.max, "lowest_bid": F.min, "spread_bp": F.max, "delay_seconds": F.min}
     above, below = (F.abs(F.log(name) - F.log("median_bid")) for name in ("bid", "lowest_bid"))
-    return with_median_bid(instants, NEIGHBOURS).select(
+    return with_median_bid(points_in_blocks(measured, merges), NEIGHBOURS).select(
         "ticker",
         "rate_time",
         F.when(below > above, F.col("lowest_bid")).otherwise(F.col("bid")).alias("bid"),
@@ -54,7 +55,8 @@ def score_quotes(traits: DataFrame) -> DataFrame:
     length of the vector of the three. Quantiles are learned well even though the data hold the
     anomalies themselves. ``traits`` is read twice.
     """
-    normal = traits.groupBy("ticker").agg(*[F.percentile_approx(_level(trait), USUAL, 2000).alias(trait) for trait in TRAITS])
+    quantiles = [F.percentile_approx(_level(trait), USUAL, SKETCH_ACCURACY).alias(trait) for trait in TRAITS]
+    normal = broadcast_if_small(pin(traits.groupBy("ticker").agg(*quantiles)))
 
     def deviation(trait: str) -> Column:
         low, median, high = (F.col(trait)[position] for position in range(3))
@@ -65,9 +67,10 @@ def score_quotes(traits: DataFrame) -> DataFrame:
         return F.greatest(upwards, downwards, F.lit(0.0))
 
     deviations = {trait: deviation(trait) for trait in TRAITS}
-    cause = F.greatest(*[F.struct(size.alias("size"), F.lit(trait).alias("trait")) for trait, size in deviations.items()])
+    named = [F.struct(size.alias("size"), F.lit(trait).alias("trait")) for trait, size in deviations.items()]
+    cause = F.greatest(*named)["trait"]
     score = F.sqrt(sum(size * size for size in deviations.values()))
-    return traits.join(pin(normal), "ticker").select(*traits.columns, score.alias("score"), cause["trait"].alias("cause"))
+    return traits.join(normal, "ticker").select(*traits.columns, score.alias("score"), cause.alias("cause"))
 
 
 def most_unusual(quotes: DataFrame, per_day: int = 10) -> DataFrame:

@@ -47,9 +47,11 @@ def co_moving_groups(
     roots = component_roots(found.select("ticker", "local_root")).toDF("ticker", "root")
     link_counts = found.groupBy("ticker").agg(F.sum("links").alias("links"))
     followers = roots.groupBy(F.col("root").alias("group_ticker")).agg(F.count("*").alias("followers"))
-    members = vectors.select("ticker").join(roots, "ticker", "left").withColumn("group_ticker", F.coalesce("root", "ticker"))
     return (
-        members.join(followers, "group_ticker", "left")
+        vectors.select("ticker")
+        .join(roots, "ticker", "left")
+        .withColumn("group_ticker", F.coalesce("root", "ticker"))
+        .join(followers, "group_ticker", "left")
         .join(link_counts, "ticker", "left")
         .select(
             "ticker",

@@ -25,7 +25,8 @@ def day_profiles(quotes: DataFrame) -> DataFrame:
     move, part = F.abs("log_return"), F.floor(F.hour("quote_minute") / PART_HOURS)
     sums = [F.sum(F.when(part == number, move).otherwise(0)).alias(name) for number, name in enumerate(SHARES)]
     days = minute_returns(quotes).groupBy(*TICKER_DAY).agg(*sums).withColumn("total", sum(map(F.col, SHARES)))
-    return days.where(F.col("total") > 0).select(*TICKER_DAY, *[(F.col(name) / F.col("total")).alias(name) for name in SHARES])
+    shares = [(F.col(name) / F.col("total")).alias(name) for name in SHARES]
+    return days.where(F.col("total") > 0).select(*TICKER_DAY, *shares)
 
 
 def cluster_profiles(profiles: DataFrame, clusters: int = 4) -> DataFrame:
@@ -49,7 +50,8 @@ def _grid_summary(profiles: DataFrame) -> tuple[np.ndarray, np.ndarray]:
     if bounds[0][0] is None:
         return np.empty((0, len(SHARES))), np.empty(0)
     # The last share follows from the others.
-    cell = [F.floor((F.col(name) - low) / ((high - low) or 1) * GRID) for name, (low, high) in zip(SHARES[:-1], bounds)]
+    ranges = zip(SHARES[:-1], bounds)
+    cell = [F.floor((F.col(name) - low) / ((high - low) or 1) * GRID) for name, (low, high) in ranges]
     summary = profiles.groupBy(*cell).agg(*[F.avg(name).alias(name) for name in SHARES], F.count("*").alias("days"))
     cells = summary.select(*SHARES, "days").toArrow().to_pandas().sort_values(list(SHARES))
     return cells[list(SHARES)].to_numpy(), cells["days"].to_numpy()

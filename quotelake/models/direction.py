@@ -9,9 +9,8 @@ from pyspark.ml.functions import array_to_vector, vector_to_array
 from pyspark.sql import Column, DataFrame, WindowSpec
 from pyspark.sql import functions as F
 
-from quotelake.functions.times import DAY, MINUTE, utc_literal
-from quotelake.operators.minutes import bid_minutes_away
-from quotelake.operators.neighbours import with_neighbours
+from quotelake.functions.times import MINUTE, utc_literal
+from quotelake.operators.minutes import bid_minutes_away, with_nearby_minutes
 from quotelake.operators.quotes import TICKER_MINUTE, minute_prices
 from quotelake.sources.scratch import pin
 
@@ -32,14 +31,15 @@ def direction_examples(quotes: DataFrame) -> DataFrame:
         return {**earlier, "next_bid": bid_minutes_away(1, window)}
 
     prices = minute_prices(quotes).select(*TICKER_MINUTE, "bid")
-    minutes = with_neighbours(prices, "quote_minute", DAY, MOVES_SEEN, nearby_bids)
+    minutes = with_nearby_minutes(prices, MOVES_SEEN, nearby_bids)
     bids = [F.col("bid"), *[F.col(f"bid_{age}") for age in range(1, MOVES_SEEN + 1)]]
     moves = [F.coalesce(F.log(later) - F.log(earlier), F.lit(0.0)) for later, earlier in zip(bids, bids[1:])]
     total = sum(map(F.abs, moves))
     shares = [F.coalesce(F.try_divide(move, total), F.lit(0.0)) for move in moves]
     features = F.array((bids[0] > bids[1]).cast("double"), (bids[0] < bids[1]).cast("double"), *shares)
     examples = minutes.where(bids[1].isNotNull() & (F.col("next_bid") != F.col("bid")))
-    return examples.select(*TICKER_MINUTE, (F.col("next_bid") > F.col("bid")).alias("went_up"), features.alias("features"))
+    went_up = F.col("next_bid") > F.col("bid")
+    return examples.select(*TICKER_MINUTE, went_up.alias("went_up"), features.alias("features"))
 
 
 def score_directions(quotes: DataFrame, cutoff: datetime) -> DataFrame:

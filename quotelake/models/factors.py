@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Callable, Iterator
+from functools import partial
 
 import numpy as np
 import pandas as pd
@@ -37,7 +38,7 @@ def principal_factors(history: DataFrame, factors: int = 3) -> DataFrame:
     factors = min(factors, ticker_count)
     calendar = np.sort(vectors.select(F.explode("days").alias("day")).distinct().toArrow()["day"].to_numpy())
 
-    values, directions = _leading_eigenpairs(lambda block: _gram_product(vectors, calendar, block), len(calendar), factors)
+    values, directions = _leading_eigenpairs(partial(_gram_product, vectors, calendar), len(calendar), factors)
     weights = directions / np.sqrt(values)
     spare = _spare_loadings(vectors, calendar, weights, factors)
     shares = np.pad(values, (0, factors - len(values))) / ticker_count
@@ -74,7 +75,9 @@ def _gram_product(vectors: DataFrame, calendar: np.ndarray, block: np.ndarray) -
     return sums.toArrow().to_pandas().sort_values("position")[names].to_numpy()
 
 
-def _leading_eigenpairs(multiply: Callable[[np.ndarray], np.ndarray], size: int, count: int) -> tuple[np.ndarray, np.ndarray]:
+def _leading_eigenpairs(
+    multiply: Callable[[np.ndarray], np.ndarray], size: int, count: int
+) -> tuple[np.ndarray, np.ndarray]:
     """Up to ``count`` largest non-zero eigenvalues, with their vectors, of the matrix behind ``multiply``."""
     basis = images = np.empty((size, 0))
     block = np.linalg.qr(np.random.default_rng(0).standard_normal((size, min(size, max(BLOCK_WIDTH, count)))))[0]
@@ -97,7 +100,9 @@ def _new_directions(candidates: np.ndarray, basis: np.ndarray) -> np.ndarray:
     return np.linalg.qr(directions - basis @ (basis.T @ directions))[0]
 
 
-def _spare_loadings(vectors: DataFrame, calendar: np.ndarray, weights: np.ndarray, factors: int) -> dict[str, np.ndarray]:
+def _spare_loadings(
+    vectors: DataFrame, calendar: np.ndarray, weights: np.ndarray, factors: int
+) -> dict[str, np.ndarray]:
     """Loadings for the factors that explain nothing, where the returns have too few dimensions.
 
     Any unit vectors at right angles to the real factors will do, so they are sought among as many

@@ -28,7 +28,8 @@ def fit_garch(history: DataFrame, min_returns: int = 15) -> DataFrame:
 
     def fit_all(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
-            yield pd.DataFrame([(ticker, len(returns), *_fit(returns)) for ticker, returns in batch.itertuples(index=False)])
+            rows = batch.itertuples(index=False)
+            yield pd.DataFrame([(ticker, len(returns), *_fit(returns)) for ticker, returns in rows])
 
     series = return_vectors(history).where((F.size("returns") >= min_returns) & moves_at_all())
     return series.select("ticker", "returns").mapInPandas(fit_all, SCHEMA)

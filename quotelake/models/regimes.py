@@ -13,8 +13,9 @@ from pyspark.sql import functions as F
 from quotelake.models.vectors import in_slices, moves_at_all, return_vectors
 from quotelake.sources.scratch import pin
 
-# What each partition reports after a pass. Names that end in a digit exist once per state.
-STATISTICS = ("log_likelihood", "days_0", "days_1", "squares_0", "squares_1", "stays_0", "stays_1", "leaves_0", "leaves_1")
+# What each partition reports after a pass.
+PER_STATE = ("days", "squares", "stays", "leaves")
+STATISTICS = ("log_likelihood", *(f"{name}_{state}" for name in PER_STATE for state in ("calm", "turbulent")))
 
 # Returns are measured in each ticker's own root mean square. Beyond this many they count as this
 # many, so that one wrong close can't claim a state for itself.
@@ -57,15 +58,17 @@ def label_regimes(history: DataFrame) -> DataFrame:
             yield rows.assign(scale=scales, chances=[path[days] for path, days in zip(chances.T, present.T)])
 
     schema = "ticker string, days array<int>, returns array<double>, scale double, chances array<double>"
-    days = vectors.mapInPandas(label, schema).select("ticker", "scale", F.inline(F.arrays_zip("days", "returns", "chances")))
+    labelled = vectors.mapInPandas(label, schema)
+    days = labelled.select("ticker", "scale", F.inline(F.arrays_zip("days", "returns", "chances")))
     turbulent = F.col("chances") > 0.5
+    variance = F.when(turbulent, model.variances[1]).otherwise(model.variances[0])
     return days.select(
         "ticker",
         F.date_from_unix_date("days").alias("trade_date"),
         F.col("returns").alias("log_return"),
         F.when(turbulent, "turbulent").otherwise("calm").alias("regime"),
         F.col("chances").alias("p_turbulent"),
-        (F.col("scale") * F.sqrt(F.when(turbulent, model.variances[1]).otherwise(model.variances[0]))).alias("regime_volatility"),
+        (F.col("scale") * F.sqrt(variance)).alias("regime_volatility"),
     )
 
 

@@ -3,20 +3,21 @@
 The rule is the same everywhere: quotes equal in time, bid and ask count once; open and close are
 each side's mean at the earliest and the latest time; maximum and minimum are numeric extremes.
 
-There are two routes to it. :func:`bars` shuffles the distinct quotes, which is needed to count
-them or to cut them finely. :func:`daily_bars` reads the quotes twice and shuffles next to nothing.
+There are two routes to it. :func:`bars` shuffles the distinct quotes, which is needed to count them or
+to cut them finely. :func:`daily_bars` shuffles next to nothing: one scan finds each day's outline, that
+is its first and last time and its extremes, and a second fetches the quotes at those two times.
 """
 
 from __future__ import annotations
 
 from collections.abc import Sequence
-from datetime import timedelta
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from quotelake.functions.prices import METRICS, SIDES
-from quotelake.functions.times import MINUTE, PACIFIC, floor_time, to_zone, units_between
+from quotelake.functions.times import DAY, MINUTE, PACIFIC, date_of, floor_time, start_of, to_zone, units_between
+from quotelake.operators.joins import broadcast_if_small
 from quotelake.operators.quotes import QUOTE_COLUMNS, TICKER_DAY, distinct_quotes, with_trade_date
 from quotelake.sources.scratch import pin
 
@@ -24,7 +25,8 @@ EXTREMES = ("max_bid", "max_ask", "min_bid", "min_ask")
 
 
 def _extremes() -> list[Column]:
-    return [*(F.max(side).alias(f"max_{side}") for side in SIDES), *(F.min(side).alias(f"min_{side}") for side in SIDES)]
+    highs = [F.max(side).alias(f"max_{side}") for side in SIDES]
+    return highs + [F.min(side).alias(f"min_{side}") for side in SIDES]
 
 
 def _mean_within(price: Column, low: Column, high: Column) -> Column:
@@ -35,10 +37,8 @@ def _mean_within(price: Column, low: Column, high: Column) -> Column:
 def instant_bars(quotes: DataFrame, keys: Sequence[str]) -> DataFrame:
     """A bar for each single time of each key: the finest that there is, with its ``quote_count``."""
     distinct = quotes.select(*keys, "rate_time", *SIDES).distinct()
-    means = {side: _mean_within(F.col(side), F.min(side), F.max(side)) for side in SIDES}
-    instants = distinct.groupBy(*keys, "rate_time").agg(
-        *[mean.alias(f"open_{side}") for side, mean in means.items()], *_extremes(), F.count("*").alias("quote_count")
-    )
+    means = [_mean_within(F.col(side), F.min(side), F.max(side)).alias(f"open_{side}") for side in SIDES]
+    instants = distinct.groupBy(*keys, "rate_time").agg(*means, *_extremes(), F.count("*").alias("quote_count"))
     return instants.withColumns({f"close_{side}": F.col(f"open_{side}") for side in SIDES})
 
 
@@ -61,40 +61,46 @@ def bars(quotes: DataFrame, keys: Sequence[str]) -> DataFrame:
 def intraday_bars(quotes: DataFrame, lengths: Sequence[int] = (5, 15, 60)) -> DataFrame:
     """Bars of several lengths in minutes. The longer ones are rolled up from the shortest."""
     shortest = min(lengths)
-    if any(length % shortest or 1440 % length for length in lengths):
+    if any(length % shortest or DAY % (length * MINUTE) for length in lengths):
         raise ValueError(f"Bar lengths must divide a day and be multiples of the shortest: {lengths}")
-    instants = instant_bars(quotes, ["ticker"]).withColumn("start", floor_time("rate_time", timedelta(minutes=shortest)))
-    start = F.col("start")
-    minute_of_day = units_between(start.cast("date").cast("timestamp_ntz"), start, MINUTE)
+    instants = instant_bars(quotes, ["ticker"]).withColumn("start", floor_time("rate_time", shortest * MINUTE))
+    minute_of_day = units_between(start_of(date_of("start")), F.col("start"), MINUTE)
     members = (
         roll_up(instants, ["ticker", "start"], "rate_time")
         .withColumn("bar_minutes", F.explode(F.lit(sorted(set(lengths)))))
-        .withColumn("bar_start", start - F.lit(MINUTE) * (minute_of_day % F.col("bar_minutes")))
+        .withColumn("bar_start", F.col("start") - F.lit(MINUTE) * (minute_of_day % F.col("bar_minutes")))
     )
     return roll_up(members, ["ticker", "bar_minutes", "bar_start"], "start")
 
 
+def outline() -> list[Column]:
+    """The aggregates that outline a group of quotes: its first and last time and its extremes."""
+    return [F.min("rate_time").alias("first_time"), F.max("rate_time").alias("last_time"), *_extremes()]
+
+
 def day_outlines(quotes: DataFrame, *extras: Column) -> DataFrame:
-    """Per ticker and ``trade_date``: the first and last time, the extremes and any ``extras``."""
-    ends = F.min("rate_time").alias("first_time"), F.max("rate_time").alias("last_time")
-    return quotes.groupBy(*TICKER_DAY).agg(*ends, *_extremes(), *extras)
+    """The :func:`outline` and any ``extras`` per ticker and ``trade_date``. Pin it: it is read repeatedly."""
+    return quotes.groupBy(*TICKER_DAY).agg(*outline(), *extras)
+
+
+def with_edge_times(outlines: DataFrame) -> DataFrame:
+    """Each outline once for its first and once for its last time, as ``rate_time``."""
+    return outlines.withColumn("rate_time", F.explode(F.array_distinct(F.array("first_time", "last_time"))))
 
 
-def _edge_quotes(quotes: DataFrame, outlines: DataFrame) -> DataFrame:
-    """The distinct quotes at each outline's first and last time, with the outline's columns."""
-    edges = outlines.withColumn("rate_time", F.explode(F.array_distinct(F.array("first_time", "last_time"))))
-    keys = [*TICKER_DAY, "rate_time"]
-    return quotes.select(*keys, *SIDES).join(edges, keys).distinct()
+def edge_quotes(quotes: DataFrame, outlines: DataFrame) -> DataFrame:
+    """The quotes at each outline's first and last time, with the outline's columns."""
+    return quotes.select(*QUOTE_COLUMNS).join(broadcast_if_small(with_edge_times(outlines)), ["ticker", "rate_time"])
 
 
 def complete_outlines(quotes: DataFrame, outlines: DataFrame) -> DataFrame:
-    """Add open and close to ``outlines``, which should be pinned so that Spark knows their size."""
+    """``outlines`` with open and close, fetched from ``quotes``, in the place of the two times."""
 
     def mean_at(time: str, side: str) -> Column:
         price = F.when(F.col("rate_time") == F.col(time), F.col(side))
         return _mean_within(price, F.col(f"min_{side}"), F.col(f"max_{side}"))
 
-    days = _edge_quotes(quotes, outlines).groupBy(*outlines.columns)
+    days = edge_quotes(quotes, outlines).distinct().groupBy(*outlines.columns)
     completed = days.agg(
         *[mean_at("first_time", side).alias(f"open_{side}") for side in SIDES],
         *[mean_at("last_time", side).alias(f"close_{side}") for side in SIDES],
@@ -105,8 +111,7 @@ def complete_outlines(quotes: DataFrame, outlines: DataFrame) -> DataFrame:
 
 def daily_bars(quotes: DataFrame) -> DataFrame:
     """The eight metrics per ticker and UTC day."""
-    dated = with_trade_date(quotes)
-    return complete_outlines(dated, pin(day_outlines(dated)))
+    return complete_outlines(quotes, pin(day_outlines(with_trade_date(quotes))))
 
 
 def local_day_bars(quotes: DataFrame, zone: str = PACIFIC) -> DataFrame:
@@ -114,24 +119,21 @@ def local_day_bars(quotes: DataFrame, zone: str = PACIFIC) -> DataFrame:
 
     UTC orders the quotes, so the hour that a clock change repeats is safe.
     """
-    local_date = to_zone("rate_time", zone).cast("date")
-    distinct = distinct_quotes(quotes).withColumn("trade_date", local_date)
+    distinct = distinct_quotes(quotes).withColumn("trade_date", to_zone("rate_time", zone).cast("date"))
     outlines = pin(day_outlines(distinct, F.count("*").alias("quote_count")))
-    days = complete_outlines(quotes.withColumn("trade_date", local_date), outlines)
-    return days.withColumnRenamed("trade_date", "local_date")
+    return complete_outlines(quotes, outlines).withColumnRenamed("trade_date", "local_date")
 
 
-def deciding_quotes(quotes: DataFrame, outlines: DataFrame) -> DataFrame:
-    """The few rows from which :func:`bars` gives the same daily metrics as from all ``quotes``.
+def deciding_quotes(edges: DataFrame, outlines: DataFrame) -> DataFrame:
+    """The few rows from which :func:`bars` gives the same daily metrics as from all quotes.
 
-    They are the distinct quotes at each day's first and last time, and two rows without a time that
-    hold its highs and its lows. Together with more quotes they can be reduced again, so they are
-    all that has to be kept of a day to take in late and repeated quotes exactly.
+    They are the distinct ``edges``, the quotes at each day's first and last time, and two rows without a
+    time that hold its highs and its lows. Together with more quotes they can be reduced again, so they
+    are all that has to be kept of a day to take in late and repeated quotes exactly.
     """
-    edges = _edge_quotes(quotes, outlines.select(*TICKER_DAY, "first_time", "last_time"))
     highs_and_lows = [F.struct(*[F.col(f"{end}_{side}").alias(side) for side in SIDES]) for end in ("max", "min")]
     extremes = outlines.select(*TICKER_DAY, F.inline(F.array(*highs_and_lows)))
-    return edges.select("trade_date", *QUOTE_COLUMNS).unionByName(extremes, allowMissingColumns=True)
+    return edges.select("trade_date", *QUOTE_COLUMNS).distinct().unionByName(extremes, allowMissingColumns=True)
 
 
 def bars_of_deciding_quotes(deciding: DataFrame) -> DataFrame:

@@ -11,8 +11,10 @@ from pyspark.sql import functions as F
 from quotelake.functions.form_fields import chosen_metrics, chosen_ticker, parse_date_text, within_bounds
 from quotelake.functions.prices import METRICS, SIDES, metrics_as_doubles
 from quotelake.functions.times import DAY, MINUTE, PACIFIC, as_utc, date_of, to_zone, units_between, utc_literal
-from quotelake.operators.joins import join_greatest_known, join_in_lanes
-from quotelake.operators.quotes import highest_bids, minute_means, upper_tickers
+from quotelake.operators.as_of import join_greatest_known
+from quotelake.operators.joins import broadcast_if_small, prefilter, serve_series
+from quotelake.operators.quotes import minute_means, upper_tickers
+from quotelake.session import MAX_SERIES_POINTS
 from quotelake.sources.scratch import pin
 
 
@@ -50,7 +52,7 @@ def route_requests(requests: DataFrame, instruments: DataFrame) -> DataFrame:
     for field in ("one", "two"):
         known = listed.select(F.col("ticker").alias(f"listed_{field}"))
         routed = routed.join(known, F.col(f"ticker_{field}") == F.col(f"listed_{field}"), "left")
-    all_listed = F.col("ticker_one").eqNullSafe(F.col("listed_one")) & F.col("ticker_two").eqNullSafe(F.col("listed_two"))
+    all_listed = F.equal_null("ticker_one", "listed_one") & F.equal_null("ticker_two", "listed_two")
     status = (
         F.when(F.col("chart").isNull(), "bad_range")
         .when(F.coalesce("ticker_one", "ticker_two").isNull(), "no_instrument")
@@ -77,41 +79,53 @@ def _tickers_wanted(requests: DataFrame, chart: str) -> DataFrame:
 
 
 def historical_series(requests: DataFrame, history: DataFrame) -> DataFrame:
-    """For each historical request, the stored values of its tickers and metrics, each series by date."""
-    wanted = _tickers_wanted(requests, "historical").where(F.size("metrics") > 0)
+    """For each historical request, the stored values of its tickers and metrics, each series by date.
+
+    A ticker has a few hundred rows a year. Should reruns have left one with too many for an array, the
+    rows are joined one by one, which lets Spark split that ticker, and the result is sorted.
+    """
+    wanted = _tickers_wanted(requests, "historical").withColumn("metric", F.explode("metrics"))
+    place = F.array_position(F.lit(list(METRICS)), F.col("metric")).alias("place")
+    wanted = wanted.select("request_id", "ticker", _series_label("metric"), place, "from_date", "to_date")
     stored = upper_tickers(history).select("ticker", "trade_date", *metrics_as_doubles())
-    days = join_in_lanes(
-        wanted.select("request_id", "ticker", "from_date", "to_date", "metrics"),
-        stored,
-        ["ticker"],
-        within_bounds(F.col("trade_date"), F.col("from_date"), F.col("to_date")),
-    )
-    price = F.coalesce(*[F.when(F.col("metric") == metric, F.col(metric)) for metric in METRICS])
-    points = days.withColumn("metric", F.explode("metrics")).select(
-        "request_id", _series_label("metric"), "trade_date", price.alias("price")
-    )
-    return points.sortWithinPartitions("request_id", "series", "trade_date")
+
+    def points(days: DataFrame) -> DataFrame:
+        price = F.coalesce(*[F.when(F.col("place") == n, F.col(metric)) for n, metric in enumerate(METRICS, 1)])
+        in_range = days.where(within_bounds(F.col("trade_date"), F.col("from_date"), F.col("to_date")))
+        return in_range.select("request_id", "series", "trade_date", price.alias("price"))
+
+    longest = stored.groupBy("ticker").count().agg(F.max("count")).first()[0] or 0
+    if longest <= MAX_SERIES_POINTS.get(history.sparkSession):
+        return points(serve_series(wanted, stored, ["ticker"], "trade_date"))
+    return points(wanted.join(stored, "ticker")).orderBy("request_id", "series", "trade_date")
 
 
 def last_day_series(requests: DataFrame, quotes: DataFrame, zone: str = PACIFIC) -> DataFrame:
     """For each last-24-hours request, its tickers' mean bid and ask per minute, each series by time.
 
-    A minute is filed under its own date and the next, so a request finds all of its 24 hours under
-    its own date and never looks at the rest of the history.
+    A minute is filed under its own date and the next, so a request finds all of its 24 hours among the
+    2880 minutes under its own date and never looks at the rest of the history.
     """
-    wanted = _tickers_wanted(requests, "last_24h").select("request_id", "ticker", "requested_at")
-    wanted = wanted.withColumn("request_date", date_of("requested_at"))
+    wanted = _tickers_wanted(requests, "last_24h")
     minute, own_date = F.col("quote_minute"), date_of("quote_minute")
     minutes = (
-        minute_means(quotes)
-        .withColumn("local_minute", to_zone(minute, zone))
+        minute_means(prefilter(quotes, wanted.select("ticker").distinct()))
+        .select("ticker", minute, to_zone("quote_minute", zone).alias("local_minute"), *SIDES)
         .withColumn("request_date", F.explode(F.array(own_date, F.date_add(own_date, 1))))
     )
-    in_last_day = (minute > F.col("requested_at") - F.lit(DAY)) & (minute <= F.col("requested_at"))
-    served = join_in_lanes(wanted, minutes, ["ticker", "request_date"], in_last_day)
-    points = served.unpivot(["request_id", "ticker", "quote_minute", "local_minute"], list(SIDES), "side", "price")
-    labelled = points.select("request_id", _series_label("side"), minute.alias("utc_minute"), "local_minute", "price")
-    return labelled.sortWithinPartitions("request_id", "series", "utc_minute")
+    series = wanted.withColumn("side", F.explode(F.lit(list(SIDES)))).select(
+        "request_id",
+        "ticker",
+        _series_label("side"),
+        (F.col("side") == "bid").alias("is_bid"),
+        date_of("requested_at").alias("request_date"),
+        (F.col("requested_at") - F.lit(DAY)).alias("day_before"),
+        "requested_at",
+    )
+    served = serve_series(series, minutes, ["ticker", "request_date"], "quote_minute")
+    price = F.when(F.col("is_bid"), F.col("bid")).otherwise(F.col("ask"))
+    in_last_day = served.where((minute > F.col("day_before")) & (minute <= F.col("requested_at")))
+    return in_last_day.select("request_id", "series", minute.alias("utc_minute"), "local_minute", price.alias("price"))
 
 
 def date_range(
@@ -154,8 +168,8 @@ def overlay_last_day(quotes: DataFrame, tickers: Sequence[str], moment: datetime
     """The minute series of ``tickers`` for the 1440 minutes that end with the one holding ``moment``."""
     end = as_utc(moment).replace(second=0, microsecond=0) + MINUTE
     time = F.col("rate_time")
-    recent = quotes.where(F.col("ticker").isin(list(tickers)) & (time >= utc_literal(end - DAY)) & (time < utc_literal(end)))
-    return minute_series(recent, zone).drop("row_count")
+    recent = quotes.where((time >= utc_literal(end - DAY)) & (time < utc_literal(end)))
+    return minute_series(recent.where(F.col("ticker").isin(list(tickers))), zone).drop("row_count")
 
 
 def labelled_series(history: DataFrame) -> DataFrame:
@@ -184,18 +198,24 @@ def downsample(quotes: DataFrame, buckets: int = 200) -> DataFrame:
     """
     time, bid = F.col("rate_time"), F.col("bid")
     spans = pin(quotes.groupBy("ticker").agg(F.min(time).alias("first_time"), F.max(time).alias("last_time")))
-    elapsed = units_between(F.col("first_time"), time).cast("decimal(18,0)")
-    bucket = F.call_function("div", elapsed * buckets, units_between(F.col("first_time"), F.col("last_time")) + 1)
-    points = highest_bids(quotes).join(spans, "ticker").withColumn("bucket_no", bucket.cast("int"))
+    spans = spans.withColumn("span", units_between(F.col("first_time"), F.col("last_time")) + 1)
+    elapsed = units_between(F.col("first_time"), time)
+    # Only a span of centuries overflows a bigint and needs the far slower decimals.
+    products = F.try_multiply(elapsed, F.lit(buckets)), elapsed.cast("decimal(20,0)") * buckets
+    bucket = F.coalesce(*[F.call_function("div", product, F.col("span")) for product in products])
+    points = quotes.groupBy(time, "ticker").agg(F.max(bid).alias("bid")).join(broadcast_if_small(spans), "ticker")
     point = F.struct(time, bid)
-    kept = F.array(F.min(point), F.max(point), F.min_by(point, F.struct(bid, time)), F.min_by(point, F.struct(-bid, time)))
-    outlines = points.groupBy("ticker", "bucket_no").agg(F.array_distinct(kept).alias("kept"))
+    lowest, highest = (F.min_by(point, F.struct(rank, time)) for rank in (bid, -bid))
+    kept = F.array_distinct(F.array(F.min(point), F.max(point), lowest, highest))
+    outlines = points.groupBy(bucket.cast("int").alias("bucket_no"), "ticker").agg(kept.alias("kept"))
     return outlines.select("ticker", "bucket_no", F.inline("kept")).select("ticker", "rate_time", "bucket_no", "bid")
 
 
 def quotes_known_at_requests(requests: DataFrame, quotes: DataFrame) -> DataFrame:
     """For each request, the newest quote of its first currency that had been made and stored by then."""
-    asked = requests.select("request_id", F.upper("instrument_one").alias("ticker"), F.col("requested_at").alias("moment"))
+    asked = requests.select(
+        "request_id", F.upper("instrument_one").alias("ticker"), F.col("requested_at").alias("moment")
+    )
     known = quotes.select(
         "ticker", F.greatest("rate_time", "arrived_at").alias("moment"), F.struct("rate_time", *SIDES).alias("quote")
     )

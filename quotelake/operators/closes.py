@@ -84,7 +84,8 @@ def deepest_drawdowns(history: DataFrame) -> DataFrame:
         daily_closes(history)
         .withColumns({"peak": F.max(close).over(so_far), "below_record": close <= earlier_peak})
         .withColumn("peak_date", F.max(F.when(F.col("below_record"), None).otherwise(date)).over(so_far))
-        .withColumn("worst", F.min(F.struct((close / F.col("peak")).alias("ratio"), date, "peak", "peak_date")).over(whole))
+        .withColumn("ratio", close / F.col("peak"))
+        .withColumn("worst", F.min(F.struct("ratio", date, "peak", "peak_date")).over(whole))
     )
     recovered = (date > F.col("worst.trade_date")) & (close >= F.col("worst.peak"))
     return days.groupBy("ticker").agg(
@@ -98,8 +99,8 @@ def deepest_drawdowns(history: DataFrame) -> DataFrame:
 def largest_movers(history: DataFrame, places: int = 5) -> DataFrame:
     """The tickers with the largest absolute return on each date. Each task forwards only its own best."""
     ranking = Window.partitionBy("trade_date").orderBy(F.abs("log_return").desc(), "ticker")
-    ranked = log_returns(history).select("trade_date", F.row_number().over(ranking).alias("place"), "ticker", "log_return")
-    return ranked.where(F.col("place") <= places)
+    ranked = log_returns(history).withColumn("place", F.row_number().over(ranking))
+    return ranked.where(F.col("place") <= places).select("trade_date", "place", "ticker", "log_return")
 
 
 def basket_index(history: DataFrame, instruments: DataFrame) -> DataFrame:
@@ -149,7 +150,9 @@ def calendar_bars(history: DataFrame, kinds: Sequence[str] = ("week", "month", "
         .groupBy(*TICKER_DAY)
         .agg(*[merge[metric.split("_")[0]](metric).alias(metric) for metric in METRICS], F.lit(1).alias("day_count"))
     )
-    periods = [F.struct(F.lit(kind).alias("period_kind"), F.trunc("trade_date", kind).alias("period_start")) for kind in kinds]
+    periods = [
+        F.struct(F.lit(kind).alias("period_kind"), F.trunc("trade_date", kind).alias("period_start")) for kind in kinds
+    ]
     members = days.select("*", F.inline(F.array(*periods)))
     rolled = roll_up(members, ["ticker", "period_kind", "period_start"], "trade_date", "day_count")
     return rolled.withColumn("day_count", F.col("day_count").cast("int"))

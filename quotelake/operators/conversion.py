@@ -7,9 +7,10 @@ from datetime import timedelta
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from quotelake.functions.prices import SIDES, mid_price
-from quotelake.operators.joins import join_recent
-from quotelake.operators.quotes import best_quotes, minute_mids, of_listed_tickers
+from quotelake.functions.prices import SIDES
+from quotelake.functions.times import MINUTE
+from quotelake.operators.as_of import with_basis_quote
+from quotelake.operators.quotes import minute_mids, of_listed_tickers
 
 
 def listed_cross_rates(quotes: DataFrame, instruments: DataFrame) -> DataFrame:
@@ -24,14 +25,13 @@ def listed_cross_rates(quotes: DataFrame, instruments: DataFrame) -> DataFrame:
     return pairs.select("quote_minute", "base_ticker", "counter_ticker", rate.alias("cross_rate"))
 
 
-def restate_in(quotes: DataFrame, currency: str, tolerance: timedelta = timedelta(minutes=5)) -> DataFrame:
+def restate_in(quotes: DataFrame, currency: str, tolerance: timedelta = 5 * MINUTE) -> DataFrame:
     """The other tickers' quotes in units of ``currency``, at its mid price in force at their time.
 
     ``basis_time`` is when that price was quoted. It and both prices are null where the currency has
     no quote within ``tolerance``.
     """
-    is_basis = F.col("ticker") == currency
-    basis = best_quotes(quotes.where(is_basis)).withColumn("basis", F.struct("rate_time", mid_price().alias("mid")))
-    joined = join_recent(best_quotes(quotes.where(~is_basis)), basis, "rate_time", "basis", tolerance)
-    prices = [(F.col(side) / F.col("basis.mid")).alias(side) for side in SIDES]
+    basis_mid = (F.col("basis.bid") + F.col("basis.ask")) / 2
+    prices = [(F.col(side) / basis_mid).alias(side) for side in SIDES]
+    joined = with_basis_quote(quotes, currency, tolerance)
     return joined.select("ticker", "rate_time", F.col("basis.rate_time").alias("basis_time"), *prices)

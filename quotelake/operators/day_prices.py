@@ -6,8 +6,8 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from quotelake.functions.prices import SIDES, mid_price
-from quotelake.functions.times import date_of, floor_time, start_of, units_between
-from quotelake.operators.neighbours import QUOTE_BLOCK
+from quotelake.functions.times import date_of, start_of, units_between
+from quotelake.operators.blocks import points_in_blocks, within_block
 from quotelake.operators.quotes import TICKER_DAY, with_trade_date
 
 
@@ -51,16 +51,13 @@ def prices_in_force(quotes: DataFrame) -> DataFrame:
 def time_weighted_mids(quotes: DataFrame) -> DataFrame:
     """Each day's mean mid price, weighted by how long it stood before the next quote or midnight.
 
-    Standing times are summed within short blocks; only each block's last price waits for the next.
+    Standing times are summed within blocks; only each block's last price waits for the next.
     """
     time, mid = F.col("rate_time"), F.col("mid")
-    next_time = F.lead(time).over(Window.partitionBy("ticker", "block").orderBy(time))
     blocks = (
-        quotes.groupBy("rate_time", "ticker")
-        .agg(F.max(mid_price()).alias("mid"))
-        .withColumn("block", floor_time(time, QUOTE_BLOCK))
-        .withColumn("held", units_between(time, next_time))
-        .groupBy("ticker", "block")
+        points_in_blocks(quotes.withColumn("mid", mid_price()), {"mid": F.max})
+        .withColumn("held", units_between(time, F.lead(time).over(within_block())))
+        .groupBy("block", "ticker")
         .agg(
             F.coalesce(F.sum(mid * F.col("held")), F.lit(0.0)).alias("area"),
             F.min(time).alias("first_time"),

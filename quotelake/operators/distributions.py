@@ -36,9 +36,8 @@ def hourly_spreads(quotes: DataFrame) -> DataFrame:
     summary = summarise_with_median(
         spreads, keys, "spread", F.avg("spread").alias("mean_spread"), F.max("spread").alias("max_spread")
     )
-    return summary.select(
-        *keys, F.col("value_count").alias("quote_count"), "mean_spread", F.col("median").alias("median_spread"), "max_spread"
-    )
+    named = summary.withColumnsRenamed({"value_count": "quote_count", "median": "median_spread"})
+    return named.select(*keys, "quote_count", "mean_spread", "median_spread", "max_spread")
 
 
 def daily_spread_percentiles(quotes: DataFrame, rank_error: float = 0.001) -> DataFrame:

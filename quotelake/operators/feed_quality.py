@@ -2,15 +2,16 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from datetime import timedelta
 
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from quotelake.functions.prices import SIDES, is_usable_quote
-from quotelake.functions.times import floor_time, units_between
-from quotelake.operators.neighbours import QUOTE_BLOCK, with_neighbours
-from quotelake.operators.quotes import TICKER_DAY, TICKER_MINUTE, best_quotes, highest_bids, with_minute
+from quotelake.functions.times import MINUTE, SECOND, date_of, units_between
+from quotelake.operators.blocks import points_in_blocks, with_block, with_neighbours, within_block
+from quotelake.operators.quotes import TICKER_DAY, TICKER_MINUTE, with_minute
 
 
 def daily_coverage(quotes: DataFrame) -> DataFrame:
@@ -30,86 +31,113 @@ def daily_coverage(quotes: DataFrame) -> DataFrame:
     )
     sums = [F.sum(name).alias(name) for name in ("row_count", "unusable_rows", "quote_count", "conflicting_times")]
     minutes = with_minute(instants).groupBy(*TICKER_MINUTE).agg(*sums)
-    days = minutes.withColumn("trade_date", F.col("quote_minute").cast("date")).groupBy(*TICKER_DAY)
+    days = minutes.withColumn("trade_date", date_of("quote_minute")).groupBy(*TICKER_DAY)
     return days.agg(*sums, F.count_if(F.col("quote_count") > 0).cast("int").alias("minutes_covered"))
 
 
-def silences(quotes: DataFrame, longer_than: timedelta = timedelta(minutes=15)) -> DataFrame:
+def silences(quotes: DataFrame, longer_than: timedelta = 15 * MINUTE) -> DataFrame:
     """The gaps between a ticker's successive quotes, with the highest bid on either side.
 
     No gap fits inside a block of its own length, so each block is first reduced to its two ends.
     """
     time, bid = F.col("rate_time"), F.col("bid")
-    blocks = quotes.groupBy("ticker", floor_time(time, longer_than).alias("block")).agg(
-        F.min(F.struct(time, (-bid).alias("negated_bid"))).alias("first"), F.max(F.struct(time, bid)).alias("last")
-    )
+    first, last = F.min(F.struct(time, (-bid).alias("negated_bid"))), F.max(F.struct(time, bid))
+    blocks = with_block(quotes, longer_than).groupBy("block", "ticker").agg(first.alias("first"), last.alias("last"))
     steps = blocks.withColumn("before", F.lag("last").over(Window.partitionBy("ticker").orderBy("block")))
     start, end = F.col("before.rate_time"), F.col("first.rate_time")
     return steps.where(end - start > F.lit(longer_than)).select(
         "ticker",
         start.alias("gap_start"),
         end.alias("gap_end"),
-        units_between(start, end, timedelta(seconds=1)).alias("gap_seconds"),
+        units_between(start, end, SECOND).alias("gap_seconds"),
         F.col("before.bid").alias("bid_before"),
         (-F.col("first.negated_bid")).alias("bid_after"),
     )
 
 
-def _price_changes(order: WindowSpec) -> Column:
-    """1 where a row's price is not that of the row before, else 0; the first row counts as a change."""
-    same = (F.col("bid") == F.lag("bid").over(order)) & (F.col("ask") == F.lag("ask").over(order))
-    return F.when(same, 0).otherwise(1)
-
+def frozen_prices(quotes: DataFrame, min_duration: timedelta = 10 * MINUTE, min_quotes: int = 3) -> DataFrame:
+    """The stretches of two or more successive quotes of a ticker that all had the same bid and ask.
 
-def frozen_prices(quotes: DataFrame, min_duration: timedelta = QUOTE_BLOCK, min_quotes: int = 3) -> DataFrame:
-    """The stretches in which a ticker's successive quotes all had the same bid and ask.
-
-    Quotes are compared within blocks of ``min_duration``. A stretch that long must reach its block's
-    edge, so only each block's first and last stretch go on to be joined with their neighbours.
+    Of several prices at one time, that with the highest bid and then the highest ask counts. Stretches
+    are found block by block; those at a block's ends may go on in its neighbours and are joined up.
     """
-    in_block = Window.partitionBy("ticker", "block").orderBy("rate_time")
-    so_far = in_block.rowsBetween(Window.unboundedPreceding, 0)
-    whole = in_block.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
-    pieces = (
-        best_quotes(quotes)
-        .withColumn("block", floor_time("rate_time", min_duration))
-        .withColumn("changed", _price_changes(in_block))
-        .withColumns({"piece": F.sum("changed").over(so_far), "last_piece": F.sum("changed").over(whole)})
-        .where((F.col("piece") == 1) | (F.col("piece") == F.col("last_piece")))
-        .groupBy("ticker", "block", "piece", *SIDES)
-        .agg(F.min("rate_time").alias("start"), F.max("rate_time").alias("end"), F.count("*").alias("quotes"))
+    duration = F.col("run_end") - F.col("run_start")
+    long_enough = (F.col("quote_count") >= max(min_quotes, 2)) & (duration >= F.lit(min_duration))
+    points = points_in_blocks(quotes.withColumn("price", F.struct(*SIDES)), {"price": F.max})
+    pieces = _stretches_in_blocks(points).where(long_enough | F.col("opens_block") | F.col("closes_block"))
+
+    in_series = Window.partitionBy("ticker").orderBy("run_start")
+    goes_on = F.col("opens_block") & F.col("price").eqNullSafe(F.lag("price").over(in_series))
+    runs = pieces.withColumn("is_new", ~goes_on).withColumn("run", F.count_if("is_new").over(in_series))
+    joined = runs.groupBy("ticker", "run", "price").agg(
+        F.min("run_start").alias("run_start"),
+        F.max("run_end").alias("run_end"),
+        F.sum("quote_count").alias("quote_count"),
     )
-    in_series = Window.partitionBy("ticker").orderBy("start")
-    runs = (
-        pieces.withColumn("changed", F.when(F.col("piece") == 1, _price_changes(in_series)).otherwise(1))
-        .withColumn("run", F.sum("changed").over(in_series.rowsBetween(Window.unboundedPreceding, 0)))
-        .groupBy("ticker", "run", *SIDES)
-        .agg(F.min("start").alias("run_start"), F.max("end").alias("run_end"), F.sum("quotes").alias("quote_count"))
+    return joined.where(long_enough).select("ticker", "run_start", "run_end", "quote_count", "price.*")
+
+
+def _stretches_in_blocks(points: DataFrame) -> DataFrame:
+    """Each block's stretches of one ``price``, but for single quotes between two different prices."""
+    order, price = within_block(), F.col("price")
+    # These two are null at the block's ends.
+    new, changes = F.col("is_new"), F.col("changes")
+    marked = points.withColumns(
+        {
+            "position": F.row_number().over(order),
+            "is_new": price != F.lag(price).over(order),
+            "changes": price != F.lead(price).over(order),
+        }
     )
-    long_enough = (F.col("quote_count") >= min_quotes) & (F.col("run_end") - F.col("run_start") >= F.lit(min_duration))
-    return runs.where(long_enough).select("ticker", "run_start", "run_end", "quote_count", *SIDES)
+    starts, ends = F.coalesce(new, F.lit(True)), F.coalesce(changes, F.lit(True))
+    borders = marked.where((starts | ends) & ~(new & changes).eqNullSafe(True))
+    border = F.struct("rate_time", "position", "is_new")
+    paired = borders.withColumn("first", F.when(starts, border).otherwise(F.lag(border).over(order)))
+    return paired.where(ends).select(
+        "ticker",
+        "price",
+        F.col("first.rate_time").alias("run_start"),
+        F.col("rate_time").alias("run_end"),
+        (F.col("position") - F.col("first.position") + 1).alias("quote_count"),
+        F.col("first.is_new").isNull().alias("opens_block"),
+        changes.isNull().alias("closes_block"),
+    )
+
 
+def with_median_bid(points: DataFrame, reach: int, keep: Column | None = None) -> DataFrame:
+    """Add ``median_bid`` of each point and ``reach`` points either side; null near a series' ends.
 
-def with_median_bid(points: DataFrame, reach: int) -> DataFrame:
-    """Add ``median_bid`` of each point and ``reach`` points either side; null near a series' ends."""
+    ``points`` come in blocks. ``keep`` may choose among them by ``bids_around``, the array of those bids.
+    """
 
-    def surroundings(window: WindowSpec) -> dict[str, Column]:
-        return {f"bid_{n}": F.lead("bid", n - reach).over(window) for n in range(2 * reach + 1)}
+    def bids_around(window: WindowSpec) -> dict[str, Column]:
+        return {"bids_around": F.array(*[F.lead("bid", offset).over(window) for offset in range(-reach, reach + 1)])}
 
-    names = [f"bid_{n}" for n in range(2 * reach + 1)]
-    complete = F.col(names[0]).isNotNull() & F.col(names[-1]).isNotNull()
-    median = F.when(complete, F.sort_array(F.array(*names))[reach])
-    wide = with_neighbours(points, "rate_time", QUOTE_BLOCK, reach, surroundings)
-    return wide.withColumn("median_bid", median).drop(*names)
+    bids = F.col("bids_around")
+    median = F.when(bids[0].isNotNull() & bids[2 * reach].isNotNull(), F.sort_array(bids)[reach])
+    surrounded = with_neighbours(points, "rate_time", reach, bids_around, keep)
+    return surrounded.withColumn("median_bid", median).drop("bids_around")
 
 
 def spikes(quotes: DataFrame, reach: int = 5, lower: float = 0.998, upper: float = 1.002) -> DataFrame:
-    """The bids outside ``lower`` to ``upper`` times the median of their ticker's surrounding points."""
-    bid, median = F.col("bid"), F.col("median_bid")
-    direction = F.when(bid > upper * median, "up").when(bid < lower * median, "down")
-    points = with_median_bid(highest_bids(quotes), reach)
-    flagged = points.select("ticker", "rate_time", "bid", "median_bid", direction.alias("direction"))
-    return flagged.where(F.col("direction").isNotNull())
+    """The bids outside ``lower`` to ``upper`` times the median of their ticker's surrounding points.
+
+    A bid is that far from the median just if it is that far from most of those points. Counting them is
+    much cheaper than sorting them, so medians are taken for the spikes only.
+    """
+    bid = F.col("bid")
+
+    def for_most(test: Callable[[Column], Column]) -> Column:
+        return sum(test(F.col("bids_around")[place]).cast("int") for place in range(2 * reach + 1)) > reach
+
+    stands_out = for_most(lambda other: bid > upper * other) | for_most(lambda other: bid < lower * other)
+    flagged = with_median_bid(points_in_blocks(quotes, {"bid": F.max}), reach, stands_out)
+    return flagged.withColumn("direction", F.when(bid > F.col("median_bid"), "up").otherwise("down"))
+
+
+def of_missing_minutes(rows: DataFrame, stored: DataFrame) -> DataFrame:
+    """The ``rows`` whose ticker has none of the ``stored`` quotes in their ``quote_minute``."""
+    return rows.join(with_minute(stored).select(*TICKER_MINUTE).distinct(), list(TICKER_MINUTE), "anti")
 
 
 def minutes_not_stored(delivered: DataFrame, stored: DataFrame) -> DataFrame:
@@ -118,4 +146,4 @@ def minutes_not_stored(delivered: DataFrame, stored: DataFrame) -> DataFrame:
     minutes = records.groupBy(*TICKER_MINUTE).agg(
         F.count("*").alias("record_count"), F.min("arrived_at").alias("first_arrival")
     )
-    return minutes.join(with_minute(stored).select(*TICKER_MINUTE).distinct(), list(TICKER_MINUTE), "left_anti")
+    return of_missing_minutes(minutes, stored)

@@ -1,4 +1,4 @@
-"""Checks on the daily table: faulty rows, missing days and disagreement with the quotes."""
+"""Checks on the daily table: faulty rows and their repair, missing days, disagreement with the quotes."""
 
 from __future__ import annotations
 
@@ -47,6 +47,26 @@ def faulty_days(history: DataFrame) -> DataFrame:
     return days.unpivot(list(TICKER_DAY), list(hits), "problem", "rows_hit").where(F.col("rows_hit").isNotNull())
 
 
+def repaired_days(history: DataFrame) -> DataFrame:
+    """One consistent row per ticker and date, with the number of ``stored_rows`` that it stands for.
+
+    Prices that aren't positive count as missing. Where reruns disagree, open and close are the means of
+    the distinct rows, and the range is the widest. A range is widened further to take in its side's other
+    prices, which is the best that can be said of a minimum that was overwritten by the maximum.
+    """
+    versions = history.groupBy(*TICKER_DAY, *METRICS).agg(F.count("*").alias("copies"))
+    prices = {metric: F.when(F.col(metric) > 0, F.col(metric).cast("double")) for metric in METRICS}
+
+    def repaired(metric: str) -> Column:
+        kind, side = metric.split("_")
+        same_side = [name for name in METRICS if name.endswith(side)]
+        widest = {"max": F.max(F.greatest(*same_side)), "min": F.min(F.least(*same_side))}
+        return widest.get(kind, F.avg(metric)).alias(metric)
+
+    days = versions.withColumns(prices).groupBy(*TICKER_DAY)
+    return days.agg(*map(repaired, METRICS), F.sum("copies").alias("stored_rows"))
+
+
 def missing_weekdays(history: DataFrame) -> DataFrame:
     """The stretches between a ticker's stored dates that hold at least one Monday-to-Friday date."""
     date = F.col("trade_date")
@@ -64,18 +84,19 @@ def compare_with_quotes(history: DataFrame, quotes: DataFrame, tolerance: float
     A metric differs if any stored row lacks it or misses the recomputed price by more than the
     relative ``tolerance``. The lowest and highest stored values settle that for all of a day's rows.
     """
+
+    def stored_values(metric: str) -> Column:
+        return F.struct(F.count(metric).alias("n"), F.min(metric).alias("low"), F.max(metric).alias("high"))
+
     dated = with_trade_date(lower_tickers(quotes))
     outlines = pin(day_outlines(dated))
     fresh = complete_outlines(dated, outlines)
     stored = (
         lower_tickers(history)
-        .join(outlines.select("trade_date").distinct(), "trade_date", "left_semi")
+        .join(outlines.select("trade_date").distinct(), "trade_date", "semi")
         .select(*TICKER_DAY, *metrics_as_doubles())
         .groupBy(*TICKER_DAY)
-        .agg(
-            F.count("*").alias("stored_rows"),
-            *[F.struct(F.count(m).alias("n"), F.min(m).alias("low"), F.max(m).alias("high")).alias(f"stored_{m}") for m in METRICS],
-        )
+        .agg(F.count("*").alias("stored_rows"), *[stored_values(name).alias(f"stored_{name}") for name in METRICS])
     )
 
     def differs(metric: str) -> Column:

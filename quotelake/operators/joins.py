@@ -1,85 +1,52 @@
-"""Joins by time, and joins in which many requests want the same rows."""
+"""Joins of a large table with a side that is usually small, and joins that multiply their rows."""
 
 from __future__ import annotations
 
-import math
 from collections.abc import Sequence
-from datetime import timedelta
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from quotelake.functions.times import MINUTE, floor_time
-from quotelake.session import shuffle_partitions
-from quotelake.sources.scratch import pin
+from quotelake.session import MAX_BROADCAST_ROWS, shuffle_partitions
 
+# A series is copied once for this many requests, so the copies are a hundredth of what is served.
+REQUESTS_PER_LANE = 100
 
-def _with_minute_block(rows: DataFrame, time: str) -> DataFrame:
-    return rows.withColumn("block", floor_time(time, MINUTE))
 
+def fits_broadcast(rows: DataFrame) -> bool:
+    """Whether ``rows`` are few enough for every executor. They are counted, so pin or cache costly ones."""
+    return rows.count() <= MAX_BROADCAST_ROWS.get(rows.sparkSession)
 
-def _greatest_so_far(rows: DataFrame, facts: DataFrame, within: Sequence[str], time: str, fact: str) -> DataFrame:
-    """Give each row the greatest fact of its group up to its time, by one sort and without pairing."""
-    both = rows.withColumn("is_row", F.lit(True)).unionByName(
-        facts.withColumn("is_row", F.lit(False)), allowMissingColumns=True
-    )
-    so_far = Window.partitionBy(*within).orderBy(time, "is_row").rowsBetween(Window.unboundedPreceding, 0)
-    return both.withColumn(fact, F.max(fact).over(so_far)).where("is_row").drop("is_row")
 
+def broadcast_if_small(rows: DataFrame) -> DataFrame:
+    """``rows`` marked for broadcast if they fit; otherwise the join shuffles, and Spark splits its hot keys."""
+    return F.broadcast(rows) if fits_broadcast(rows) else rows
 
-def join_recent(rows: DataFrame, facts: DataFrame, time: str, fact: str, tolerance: timedelta) -> DataFrame:
-    """Add to each row the latest fact at or before its time, or null if that is older than ``tolerance``.
 
-    ``facts`` has the column ``time`` and the struct ``fact``, which starts with that same time.
-    Each minute is worked on by itself, after the last fact of the minutes before was copied into it.
-    """
-    facts = _with_minute_block(facts.select(time, fact), time)
-    minutes_ahead = F.sequence(F.lit(1), F.lit(max(1, math.ceil(tolerance / MINUTE))))
-    carried = (
-        facts.groupBy("block")
-        .agg(F.max(time).alias(time), F.max(fact).alias(fact))
-        .withColumn("ahead", F.explode(minutes_ahead))
-        .select(time, fact, (F.col("block") + F.lit(MINUTE) * F.col("ahead")).alias("block"))
-    )
-    joined = _greatest_so_far(_with_minute_block(rows, time), facts.unionByName(carried), ["block"], time, fact)
-    fresh = F.col(fact)[time] >= F.col(time) - F.lit(tolerance)
-    return joined.withColumn(fact, F.when(fresh, F.col(fact))).drop("block")
-
-
-def join_greatest_known(rows: DataFrame, facts: DataFrame, key: str, time: str, fact: str) -> DataFrame:
-    """Add to each row the greatest ``fact`` with its ``key`` that was known by its ``time``, however old.
-
-    Facts are reduced to one per key and minute, which gives the state at the start of every minute
-    asked about. Only facts inside those minutes are then shuffled one by one.
+def prefilter(rows: DataFrame, wanted: DataFrame) -> DataFrame:
+    """Drop the rows that match no row of ``wanted``, but only if that takes no shuffle.
+
+    This merely saves work, so what follows must give the same result from all of ``rows``.
     """
-    moments = _with_minute_block(rows.select(key, time).dropna().distinct(), time)
-    asked = pin(moments.select(key, "block").distinct())
-    facts = _with_minute_block(facts.select(key, time, fact), time)
-
-    by_end_of_minute = (
-        facts.join(asked.select(key).distinct(), key, "left_semi")
-        .groupBy(key, "block")
-        .agg(F.max(fact).alias(fact))
-        .withColumn("block", F.col("block") + F.lit(MINUTE))
-    )
-    at_start = _greatest_so_far(asked, by_end_of_minute, [key], "block", fact).withColumn(time, F.col("block"))
-    inside = facts.join(asked, [key, "block"], "left_semi").groupBy(key, "block", time).agg(F.max(fact).alias(fact))
-    answers = _greatest_so_far(moments, inside.unionByName(at_start), [key, "block"], time, fact)
-    return rows.join(answers.drop("block"), [key, time], "left")
-
-
-def join_in_lanes(requests: DataFrame, series: DataFrame, keys: Sequence[str], wanted: Column) -> DataFrame:
-    """Give each request the ``wanted`` rows of the series with its ``keys``, spreading popular keys.
-
-    The result is far larger than either input, so Spark's skew handling, which goes by input size,
-    would leave all requests for the euro in one task. A key's n requests are dealt into sqrt(n) lanes
-    by ``request_id`` and its series is copied into each. One request's rows for one key stay in one
-    partition, where they can be sorted without shuffling the result.
+    return rows.join(F.broadcast(wanted), wanted.columns, "semi") if fits_broadcast(wanted) else rows
+
+
+def serve_series(requests: DataFrame, points: DataFrame, keys: Sequence[str], order: str) -> DataFrame:
+    """Give each row of ``requests`` all ``points`` with its ``keys``, one after another by ``order``.
+
+    The result is far larger than either input, so it is neither shuffled nor sorted: each series is
+    sorted once into an array, which every request unpacks. The caller must know the series to be short.
+
+    Spark's skew handling goes by input size and would leave all requests for the euro in one task. So a
+    key's requests are dealt into lanes by ``request_id``, and its array is copied into each lane.
     """
     keys = list(keys)
-    lanes = requests.groupBy(*keys).agg(F.ceil(F.sqrt(F.count("*"))).alias("lanes"))
+    point = F.struct(order, *[name for name in points.columns if name not in (*keys, order)])
+    lanes = requests.groupBy(*keys).agg(F.ceil(F.count("*") / REQUESTS_PER_LANE).alias("lanes"))
+    series = points.join(lanes, keys).groupBy(*keys, "lanes").agg(F.sort_array(F.collect_list(point)).alias("points"))
+    copied = series.withColumn("lane", F.explode(F.sequence(F.lit(0), F.col("lanes") - 1)))
     dealt = requests.join(lanes, keys).withColumn("lane", F.pmod(F.xxhash64("request_id"), F.col("lanes")))
-    copied = series.join(lanes, keys).withColumn("lane", F.explode(F.sequence(F.lit(0), F.col("lanes") - 1)))
     tasks = shuffle_partitions(requests.sparkSession)
     dealt, copied = (side.drop("lanes").repartition(tasks, *keys, "lane") for side in (dealt, copied))
-    return dealt.join(copied, [*keys, "lane"]).where(wanted).drop("lane")
+    # Spark underrates arrays by far, and left to itself might broadcast all of them.
+    return dealt.join(copied.hint("merge"), [*keys, "lane"]).select(*requests.columns, F.inline("points"))

@@ -5,7 +5,7 @@ Quotes are first reduced to at most 1440 rows per ticker and day, however busy t
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import pandas as pd
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from quotelake.functions.prices import SIDES
 from quotelake.functions.times import DAY, MINUTE, date_of, units_between
-from quotelake.operators.neighbours import with_neighbours
+from quotelake.operators.blocks import WindowColumns, with_block, with_neighbours
 from quotelake.operators.quotes import TICKER_DAY, TICKER_MINUTE, minute_means, minute_prices
 from quotelake.session import shuffle_partitions
 
@@ -26,13 +26,13 @@ REVERSAL_SCHEMA = (
 def fill_minutes(quotes: DataFrame, max_age: int = 10) -> DataFrame:
     """Minute means, each carried over up to ``max_age`` silent minutes before the ticker's next one."""
     minute = F.col("quote_minute")
-    quoted = with_neighbours(
-        minute_means(quotes), "quote_minute", DAY, 1, lambda window: {"next_minute": F.lead(minute).over(window)}
-    )
+    days = with_block(minute_means(quotes).drop("row_count"), DAY, "quote_minute")
+    quoted = with_neighbours(days, "quote_minute", 1, lambda window: {"next_minute": F.lead(minute).over(window)})
     silent = F.coalesce(units_between(minute, F.col("next_minute"), MINUTE) - 1, F.lit(0))
     ages = F.sequence(F.lit(0), F.least(silent, F.lit(max_age)).cast("int"))
     filled = quoted.withColumn("age_minutes", F.explode(ages))
-    return filled.select("ticker", (minute + F.lit(MINUTE) * F.col("age_minutes")).alias("quote_minute"), *SIDES, "age_minutes")
+    filled_minute = (minute + F.lit(MINUTE) * F.col("age_minutes")).alias("quote_minute")
+    return filled.select("ticker", filled_minute, *SIDES, "age_minutes")
 
 
 def rolling_day_range(quotes: DataFrame) -> DataFrame:
@@ -52,7 +52,7 @@ def rolling_day_range(quotes: DataFrame) -> DataFrame:
     forwards = day.orderBy("clock").rowsBetween(Window.unboundedPreceding, 0)
     backwards = day.orderBy(F.desc("clock"), "days_old").rowsBetween(Window.unboundedPreceding, 0)
 
-    def both_parts(aggregate, value: str) -> list[Column]:
+    def both_parts(aggregate: Callable[[Column], Column], value: str) -> list[Column]:
         return [
             aggregate(F.when(F.col("days_old") == days_old, F.col(value))).over(window)
             for days_old, window in ((1, backwards), (0, forwards))
@@ -81,17 +81,26 @@ def bid_minutes_away(offset: int, window: WindowSpec) -> Column:
     return F.when(unbroken, F.lead("bid", offset).over(window))
 
 
-def minute_returns(quotes: DataFrame) -> DataFrame:
-    """The ``log_return`` of each minute that directly follows a quoted one, with its ``trade_date``.
+def with_nearby_minutes(minutes: DataFrame, reach: int, columns: WindowColumns) -> DataFrame:
+    """Add ``trade_date`` and ``columns(window)``, which may look up to ``reach`` clock minutes either way.
 
-    Only a day's last minute has a successor in another day, so it alone is copied there.
+    Each ticker day is a window of its own, so the minutes around midnight are lent to the other day too.
     """
-    minute = F.col("quote_minute")
-    dates = F.array_distinct(F.array(minute.cast("date"), (minute + F.lit(MINUTE)).cast("date")))
-    previous = bid_minutes_away(-1, Window.partitionBy(*TICKER_DAY).orderBy(minute))
-    minutes = minute_prices(quotes).withColumn("trade_date", F.explode(dates))
-    returns = minutes.select(*TICKER_DAY, minute, F.log(F.col("bid") / previous).alias("log_return"))
-    return returns.where(F.col("log_return").isNotNull())
+    minute, margin = F.col("quote_minute"), F.lit(reach * MINUTE)
+    dates = F.array_distinct(F.array((minute - margin).cast("date"), (minute + margin).cast("date")))
+    window = Window.partitionBy(*TICKER_DAY).orderBy(minute)
+    days = minutes.withColumn("trade_date", F.explode(dates)).withColumns(dict(columns(window)))
+    return days.where(F.col("trade_date") == date_of("quote_minute"))
+
+
+def minute_returns(quotes: DataFrame) -> DataFrame:
+    """The ``log_return`` of each minute that directly follows a quoted one, with its ``trade_date``."""
+
+    def log_return(window: WindowSpec) -> dict[str, Column]:
+        return {"log_return": F.log(F.col("bid") / bid_minutes_away(-1, window))}
+
+    returns = with_nearby_minutes(minute_prices(quotes), 1, log_return)
+    return returns.select(*TICKER_DAY, "quote_minute", "log_return").where(F.col("log_return").isNotNull())
 
 
 def daily_volatility(quotes: DataFrame) -> DataFrame:

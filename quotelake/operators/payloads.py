@@ -15,16 +15,15 @@ from quotelake.operators.parsing import json_digits, json_number, json_string, w
 
 DOLLAR_PAIR = r"(?:USD_[A-Z]{3}|[A-Z]{3}_USD)"
 EPOCH_MICROS = r"[0-9]{1,16}"
-PLAIN_NUMBER = r"(?:0|[1-9][0-9]*+)(?:\.[0-9]++)?+"
+PLAIN_NUMBER = r"(?:0|[1-9][0-9]*)(?:\.[0-9]+)?"
 
 # Nearly every answer has exactly these tokens. A match proves the text to be JSON with a sound pair
-# and time, and its fields can then be cut out at a quarter of the cost of parsing it.
+# and time, and its fields can then be cut out at a fraction of the cost of parsing it.
 USUAL_TOKENS = (
     rf'\A \{{ "prices" : \[ \{{ "instrument" : "{DOLLAR_PAIR}" , "time" : "{EPOCH_MICROS}" , '
     rf'"bid" : {PLAIN_NUMBER} , "ask" : {PLAIN_NUMBER} \}} \] \}} \z'
 )
-JSON_BLANKS = " \t\r\n"
-USUAL_ANSWER = USUAL_TOKENS.replace(" ", f"[{JSON_BLANKS}]*+")
+USUAL_ANSWER = USUAL_TOKENS.replace(" ", r"[ \t\r\n]*")
 # Where the fields stand once a usual answer is split at its quotation marks.
 USUAL_PLACES = {"instrument": 5, "time": 9, "bid": 12, "ask": 14}
 
@@ -61,8 +60,8 @@ def check_records(records: DataFrame) -> DataFrame:
     def text_field(name: str, parsed: Column, pattern: str) -> Column:
         return F.when(usual, pieces[USUAL_PLACES[name]]).when(parsed.rlike(rf"\A{pattern}\z"), parsed)
 
-    def number_field(name: str) -> Column:
-        cut = F.btrim(pieces[USUAL_PLACES[name]], F.lit(f":,]}}{JSON_BLANKS}"))
+    def number_field(name: str, next_token: str) -> Column:
+        cut = F.substring_index(F.substring_index(pieces[USUAL_PLACES[name]], next_token, 1), ":", -1)
         return F.when(usual, cut.cast("double")).otherwise(json_number(price[name]))
 
     fields = (
@@ -72,7 +71,8 @@ def check_records(records: DataFrame) -> DataFrame:
             {
                 "pair": text_field("instrument", json_string(price["instrument"]), DOLLAR_PAIR),
                 "micros": text_field("time", json_digits(price["time"]), EPOCH_MICROS).cast("bigint"),
-                **{side: number_field(side) for side in SIDES},
+                "bid": number_field("bid", ","),
+                "ask": number_field("ask", "}"),
             }
         )
     )

@@ -7,6 +7,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from quotelake.operators.joins import broadcast_if_small
 from quotelake.sources.scratch import pin
 
 # The sketch misses a rank by at most 1 / ACCURACY of the group; the bracket allows five times that.
@@ -23,12 +24,11 @@ def summarise_with_median(rows: DataFrame, keys: Sequence[str], value: str, *agg
     """
     keys, number = list(keys), F.col(value)
     bracket = F.percentile_approx(number, [0.5 - MARGIN, 0.5 + MARGIN], ACCURACY)
-    summary = pin(
-        rows.groupBy(*keys).agg(F.count("*").alias("value_count"), bracket[0].alias("low"), bracket[1].alias("high"), *aggregates)
-    )
+    bounds = F.count("*").alias("value_count"), bracket[0].alias("low"), bracket[1].alias("high")
+    summary = pin(rows.groupBy(*keys).agg(*bounds, *aggregates))
     # Everything below the bracket shares the null value, which sorts first.
     tallies = (
-        rows.join(summary.select(*keys, "value_count", "low", "high"), keys)
+        rows.join(broadcast_if_small(summary.select(*keys, "value_count", "low", "high")), keys)
         .where(number <= F.col("high"))
         .groupBy(*keys, "value_count", F.when(number >= F.col("low"), number).alias(value))
         .agg(F.count("*").alias("copies"))

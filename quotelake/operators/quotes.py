@@ -6,7 +6,9 @@ each task combines its copies before anything is shuffled.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from collections.abc import Callable, Mapping, Sequence
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from quotelake.functions.prices import SIDES, is_price, is_usable_quote, mid_price
@@ -16,6 +18,9 @@ QUOTE_COLUMNS = ("ticker", "rate_time", "bid", "ask")
 TICKER_DAY = ("ticker", "trade_date")
 TICKER_MINUTE = ("ticker", "quote_minute")
 
+# Column names, each with the aggregate that merges its values.
+Merges = Mapping[str, Callable[[str], Column]]
+
 
 def usable_quotes(quotes: DataFrame) -> DataFrame:
     """The rows with a time and a positive finite bid and ask."""
@@ -42,7 +47,7 @@ def upper_tickers(rows: DataFrame) -> DataFrame:
 
 def of_listed_tickers(rows: DataFrame, instruments: DataFrame) -> DataFrame:
     """The rows whose ticker the chart page offers."""
-    return rows.join(instruments.select("ticker"), "ticker", "left_semi")
+    return rows.join(instruments.select("ticker"), "ticker", "semi")
 
 
 def distinct_quotes(quotes: DataFrame) -> DataFrame:
@@ -50,15 +55,9 @@ def distinct_quotes(quotes: DataFrame) -> DataFrame:
     return quotes.select(*QUOTE_COLUMNS).distinct()
 
 
-def highest_bids(quotes: DataFrame) -> DataFrame:
-    """One row per ticker and time, with the highest bid quoted then."""
-    return quotes.groupBy("rate_time", "ticker").agg(F.max("bid").alias("bid"))
-
-
-def best_quotes(quotes: DataFrame) -> DataFrame:
-    """One quote per ticker and time: that with the highest bid, then the highest ask."""
-    best = quotes.groupBy("rate_time", "ticker").agg(F.max(F.struct(*SIDES)).alias("best"))
-    return best.select("ticker", "rate_time", "best.*")
+def merge_rows(rows: DataFrame, keys: Sequence[str], merges: Merges) -> DataFrame:
+    """One row per value of ``keys``. The columns keep their names, so results can be merged again."""
+    return rows.groupBy(*keys).agg(*[merge(name).alias(name) for name, merge in merges.items()])
 
 
 def minute_means(quotes: DataFrame) -> DataFrame:

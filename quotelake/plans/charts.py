@@ -10,22 +10,21 @@ from pyspark.sql import DataFrame, SparkSession
 from quotelake.functions.times import PACIFIC
 from quotelake.operators import charts
 from quotelake.plans import inputs
-from quotelake.sources.lake import read_table
 
 
 def route_chart_requests(spark: SparkSession, data_dir: str) -> DataFrame:
     """Check each request, resolve its parameters and say which chart serves it."""
-    return charts.route_requests(read_table(spark, data_dir, "chart_requests"), inputs.instruments(spark, data_dir))
+    return charts.route_requests(inputs.requests(spark, data_dir), inputs.instruments(spark, data_dir))
 
 
 def historical_chart(spark: SparkSession, data_dir: str) -> DataFrame:
     """For each historical request, the labelled daily series of its currencies, metrics and dates."""
-    return charts.historical_series(read_table(spark, data_dir, "chart_requests"), inputs.history(spark, data_dir))
+    return charts.historical_series(inputs.requests(spark, data_dir), inputs.history(spark, data_dir))
 
 
 def last_24h_chart(spark: SparkSession, data_dir: str, zone: str = PACIFIC) -> DataFrame:
     """For each last-24-hours request, its currencies' bid and ask per minute, with display time."""
-    return charts.last_day_series(read_table(spark, data_dir, "chart_requests"), inputs.csv_quotes(spark, data_dir), zone)
+    return charts.last_day_series(inputs.requests(spark, data_dir), inputs.csv_quotes(spark, data_dir), zone)
 
 
 def historical_range(
@@ -75,4 +74,4 @@ def chart_downsample(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def price_at_request(spark: SparkSession, data_dir: str) -> DataFrame:
     """For each request, the newest quote that had been stored when it was made."""
-    return charts.quotes_known_at_requests(read_table(spark, data_dir, "chart_requests"), inputs.stored_quotes(spark, data_dir))
+    return charts.quotes_known_at_requests(inputs.requests(spark, data_dir), inputs.stored_quotes(spark, data_dir))

@@ -14,7 +14,8 @@ def date_text(text: str) -> str:
 RESOLVED_REQUESTS = f"""(
     SELECT request_id, requested_at,
            CASE data_range WHEN 'historical' THEN 'historical' WHEN 'daily' THEN 'last_24h' END AS chart,
-           nullif(upper(instrument_one), 'NO_THANKS') AS ticker_one, nullif(upper(instrument_two), 'NO_THANKS') AS ticker_two,
+           nullif(upper(instrument_one), 'NO_THANKS') AS ticker_one,
+           nullif(upper(instrument_two), 'NO_THANKS') AS ticker_two,
            {date_text("start_date")} AS from_date, {date_text("end_date")} AS to_date,
            coalesce(list_filter(values_to_show, lambda name, place:
                name IN {METRICS} AND list_position(values_to_show, name) = place), []) AS names
@@ -55,9 +56,11 @@ WHERE lower(ticker) = 'eur' AND trade_date BETWEEN DATE '2015-06-01' AND DATE '2
 
 HISTORICAL_OVERLAY = """
 WITH closes AS (
-    SELECT lower(ticker) AS ticker, trade_date, avg(CAST(close_bid AS DOUBLE)) AS bid, avg(CAST(close_ask AS DOUBLE)) AS ask
+    SELECT lower(ticker) AS ticker, trade_date,
+           avg(CAST(close_bid AS DOUBLE)) AS bid, avg(CAST(close_ask AS DOUBLE)) AS ask
     FROM daily_history GROUP BY 1, 2)
-SELECT trade_date, eur.bid AS eur_close_bid, eur.ask AS eur_close_ask, jpy.bid AS jpy_close_bid, jpy.ask AS jpy_close_ask
+SELECT trade_date, eur.bid AS eur_close_bid, eur.ask AS eur_close_ask,
+       jpy.bid AS jpy_close_bid, jpy.ask AS jpy_close_ask
 FROM (FROM closes WHERE ticker = 'eur') AS eur FULL JOIN (FROM closes WHERE ticker = 'jpy') AS jpy USING (trade_date)
 ORDER BY trade_date"""
 
@@ -67,14 +70,16 @@ WHERE ticker IN ('EUR', 'JPY')
   AND quote_minute > TIMESTAMP '2015-11-01 06:30:30' AND quote_minute <= TIMESTAMP '2015-11-02 06:30:30'"""
 
 SERIES_LONG = f"""
-SELECT series, trade_date, CAST(row_number() OVER (PARTITION BY series ORDER BY trade_date) AS INTEGER) AS point_no, price
+SELECT series, trade_date,
+       CAST(row_number() OVER (PARTITION BY series ORDER BY trade_date) AS INTEGER) AS point_no, price
 FROM (SELECT ticker || '_' || metric AS series, trade_date, avg(price) AS price
       FROM {STORED_VALUES} WHERE price IS NOT NULL GROUP BY 1, 2)"""
 
 CHART_DOWNSAMPLE = f"""
 WITH points AS (
     SELECT *, CAST(epoch_us(rate_time) AS HUGEINT) AS micros,
-           CAST(200 * (micros - min(micros) OVER series) // (max(micros) OVER series - min(micros) OVER series + 1) AS INTEGER) AS bucket_no
+           CAST(200 * (micros - min(micros) OVER series)
+                // (max(micros) OVER series - min(micros) OVER series + 1) AS INTEGER) AS bucket_no
     FROM {HIGHEST_BIDS} WINDOW series AS (PARTITION BY ticker))
 SELECT ticker, rate_time, bucket_no, bid FROM points
 QUALIFY 1 IN (

@@ -8,15 +8,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from quotelake.functions.times import PACIFIC
-from quotelake.jobs import daily, quote_store
+from quotelake.jobs import daily, day_files
 from quotelake.operators.charts import minute_series
 from quotelake.operators.csv_lines import parse_lines
 from quotelake.plans import inputs
-from quotelake.sources.csv_store import CsvStore
-from quotelake.sources.lake import read_table
-from quotelake.sources.layouts import daily_table
-from quotelake.sources.quarantine import Quarantine
-from quotelake.sources.scratch import new_folder
+from quotelake.sources.lake import Lake
+from quotelake.sources.readers import read_table
 
 
 def read_quotes_csv(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -31,22 +28,19 @@ def minute_mean(spark: SparkSession, data_dir: str, zone: str = PACIFIC) -> Data
 
 def daily_metrics_yesterday(spark: SparkSession, data_dir: str, run_date: date = date(2015, 11, 4)) -> DataFrame:
     """Run the nightly job, which loads the daily table from the day files of the date before ``run_date``."""
-    folder = new_folder(spark, "nightly")
-    lines = read_table(spark, data_dir, "quote_lines")
-    return daily.load_yesterday(lines, run_date, daily_table(f"{folder}/daily"), Quarantine(f"{folder}/quarantine"))
+    lake, lines = Lake.scratch(spark), read_table(spark, data_dir, "quote_lines")
+    return daily.load_yesterday(lines, run_date, lake.daily(spark), lake.quarantine)
 
 
 def daily_metrics_backfill(
     spark: SparkSession, data_dir: str, first: date | None = None, last: date | None = None
 ) -> DataFrame:
     """Load the daily table for every date of the CSV store, or for those from ``first`` to ``last``."""
-    folder = new_folder(spark, "backfill")
-    lines = read_table(spark, data_dir, "quote_lines")
-    return daily.backfill(lines, daily_table(f"{folder}/daily"), Quarantine(f"{folder}/quarantine"), first, last)
+    lake, lines = Lake.scratch(spark), read_table(spark, data_dir, "quote_lines")
+    return daily.backfill(lines, lake.daily(spark), lake.quarantine, first, last)
 
 
 def compact_quote_files(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write each day file anew without re-sent and bad lines; report what each one lost."""
-    folder = new_folder(spark, "compaction")
-    lines = read_table(spark, data_dir, "quote_lines")
-    return quote_store.compact_files(lines, CsvStore(f"{folder}/store"), Quarantine(f"{folder}/quarantine"))
+    lake, lines = Lake.scratch(spark), read_table(spark, data_dir, "quote_lines")
+    return day_files.compact_files(lines, lake.store, lake.quarantine)

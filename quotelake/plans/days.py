@@ -11,8 +11,7 @@ from quotelake.jobs import daily
 from quotelake.operators import bars, day_prices
 from quotelake.operators.quotes import TICKER_DAY
 from quotelake.plans import inputs
-from quotelake.sources.layouts import daily_table
-from quotelake.sources.scratch import new_folder
+from quotelake.sources.lake import Lake
 
 
 def daily_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -42,7 +41,7 @@ def daily_time_weighted_price(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def upsert_daily_history(spark: SparkSession, data_dir: str) -> DataFrame:
     """Merge metrics recomputed from the quotes into a copy of the daily table; return all of it."""
-    table = daily_table(new_folder(spark, "daily"), by_month=True)
+    table = Lake.scratch(spark).daily(spark, by_month=True)
     table.replace_partitions(inputs.history(spark, data_dir))
     outcomes = daily.upsert_from_quotes(inputs.stored_quotes(spark, data_dir), table)
     merged = table.read(spark).join(outcomes, list(TICKER_DAY), "left")
@@ -51,4 +50,4 @@ def upsert_daily_history(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def late_recompute(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write the ticker days that got quotes after their midnight to a daily table, and return them."""
-    return daily.repair_late_days(inputs.stored_quotes(spark, data_dir), daily_table(new_folder(spark, "late")))
+    return daily.repair_late_days(inputs.stored_quotes(spark, data_dir), Lake.scratch(spark).daily(spark))

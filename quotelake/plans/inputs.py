@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from quotelake.operators.csv_lines import quotes_of_lines
 from quotelake.operators.payloads import check_records, dollar_quotes
 from quotelake.operators.quotes import usable_quotes
-from quotelake.sources.lake import read_table
+from quotelake.sources.readers import read_table
 
 
 def stored_quotes(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -29,5 +29,9 @@ def history(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, "daily_history")
 
 
+def requests(spark: SparkSession, data_dir: str) -> DataFrame:
+    return read_table(spark, data_dir, "chart_requests")
+
+
 def instruments(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, "instruments")

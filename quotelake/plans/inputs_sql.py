@@ -44,7 +44,8 @@ def holds_price(text: str) -> str:
 def checked(records: str) -> str:
     """``records`` with the first price's fields and the reason for rejection, if any."""
     price_tests = " AND ".join(
-        f"json_type(price, '$.{side}') IN ('BIGINT', 'UBIGINT', 'DOUBLE') AND quoted_{side} > 0 AND isfinite(quoted_{side})"
+        f"json_type(price, '$.{side}') IN ('BIGINT', 'UBIGINT', 'DOUBLE') "
+        f"AND quoted_{side} > 0 AND isfinite(quoted_{side})"
         for side in ("bid", "ask")
     )
     return f"""(
@@ -110,5 +111,6 @@ def closes(ticker: str = "ticker") -> str:
 
 def returns(ticker: str = "ticker") -> str:
     return f"""(
-    SELECT ticker, trade_date, ln(close_bid / lag(close_bid) OVER (PARTITION BY ticker ORDER BY trade_date)) AS log_return
+    SELECT ticker, trade_date,
+           ln(close_bid / lag(close_bid) OVER (PARTITION BY ticker ORDER BY trade_date)) AS log_return
     FROM {closes(ticker)} QUALIFY log_return IS NOT NULL)"""

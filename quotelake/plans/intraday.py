@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from quotelake.operators import bars, conversion, distributions, minutes
 from quotelake.operators.quotes import prices_by_side
 from quotelake.plans import inputs
-from quotelake.sources.lake import read_table
+from quotelake.sources.readers import read_table
 
 
 def quotes_by_side(spark: SparkSession, data_dir: str) -> DataFrame:

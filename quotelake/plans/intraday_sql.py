@@ -33,7 +33,8 @@ WINDOW last_day AS (PARTITION BY ticker ORDER BY quote_minute RANGE INTERVAL 143
 
 MINUTE_RETURNS = f"""(
     WITH prices AS {MINUTE_PRICES}
-    SELECT later.ticker, later.quote_minute, CAST(later.quote_minute AS DATE) AS trade_date, ln(later.bid / earlier.bid) AS move
+    SELECT later.ticker, later.quote_minute, CAST(later.quote_minute AS DATE) AS trade_date,
+           ln(later.bid / earlier.bid) AS move
     FROM prices AS later JOIN prices AS earlier
       ON earlier.ticker = later.ticker AND earlier.quote_minute = later.quote_minute - INTERVAL 1 MINUTE)"""
 
@@ -59,6 +60,7 @@ SELECT ticker, rate_time, euro_time, bid / euro_mid AS bid_eur, ask / euro_mid A
 SPREAD_BY_HOUR = f"""
 SELECT ticker, hour_of_day, count(*) AS quote_count, avg(spread) AS mean_spread, median(spread) AS median_spread,
        max(spread) AS max_spread
-FROM (SELECT ticker, CAST(hour(rate_time) AS INTEGER) AS hour_of_day, 10000 * abs(ask - bid) / ((bid + ask) / 2) AS spread
+FROM (SELECT ticker, CAST(hour(rate_time) AS INTEGER) AS hour_of_day,
+             10000 * abs(ask - bid) / ((bid + ask) / 2) AS spread
       FROM (SELECT DISTINCT ticker, rate_time, bid, ask FROM {STORED_QUOTES}))
 GROUP BY ALL"""

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from quotelake.operators import distributions, feed_quality, history_quality
 from quotelake.plans import inputs
-from quotelake.sources.lake import read_table
+from quotelake.sources.readers import read_table
 
 
 def minute_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -44,6 +44,11 @@ def audit_daily_history(spark: SparkSession, data_dir: str) -> DataFrame:
     return history_quality.faulty_days(inputs.history(spark, data_dir))
 
 
+def repair_daily_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The daily table with one consistent row per ticker and date in the place of its faulty ones."""
+    return history_quality.repaired_days(inputs.history(spark, data_dir))
+
+
 def missing_daily_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     """The stretches of weekdays that each ticker's history lacks, to plan a backfill."""
     return history_quality.missing_weekdays(inputs.history(spark, data_dir))

@@ -16,7 +16,8 @@ FROM marked GROUP BY ticker, trade_date"""
 
 QUOTE_GAPS = f"""
 SELECT ticker, lag(rate_time) OVER series AS gap_start, rate_time AS gap_end,
-       (epoch_us(gap_end) - epoch_us(gap_start)) // 1000000 AS gap_seconds, lag(bid) OVER series AS bid_before, bid AS bid_after
+       (epoch_us(gap_end) - epoch_us(gap_start)) // 1000000 AS gap_seconds,
+       lag(bid) OVER series AS bid_before, bid AS bid_after
 FROM {HIGHEST_BIDS} WINDOW series AS (PARTITION BY ticker ORDER BY rate_time)
 QUALIFY gap_end > gap_start + INTERVAL 15 MINUTE"""
 
@@ -29,7 +30,8 @@ SELECT ticker, min(rate_time) AS run_start, max(rate_time) AS run_end, count(*)
 FROM islands GROUP BY ticker, bid, ask, island HAVING quote_count >= 3 AND run_end >= run_start + INTERVAL 10 MINUTE"""
 
 PRICE_SPIKES = f"""
-SELECT ticker, rate_time, bid, quantile_disc(bid, 0.5) OVER around AS median_bid, if(bid > median_bid, 'up', 'down') AS direction
+SELECT ticker, rate_time, bid, quantile_disc(bid, 0.5) OVER around AS median_bid,
+       if(bid > median_bid, 'up', 'down') AS direction
 FROM {HIGHEST_BIDS} WINDOW around AS (PARTITION BY ticker ORDER BY rate_time ROWS BETWEEN 5 PRECEDING AND 5 FOLLOWING)
 QUALIFY count(*) OVER around = 11 AND (bid > 1.002e0 * median_bid OR bid < 0.998e0 * median_bid)"""
 
@@ -40,28 +42,47 @@ WITH faults AS (
         if(least({METRIC_COLUMNS}) <= 0, 'not_positive', NULL),
         if(min_bid = max_bid AND min_ask = max_ask, 'min_equals_max', NULL),
         if(least(open_bid, close_bid) < min_bid OR greatest(open_bid, close_bid) > max_bid
-           OR least(open_ask, close_ask) < min_ask OR greatest(open_ask, close_ask) > max_ask, 'outside_range', NULL)]) AS problem
+           OR least(open_ask, close_ask) < min_ask OR greatest(open_ask, close_ask) > max_ask,
+           'outside_range', NULL)]) AS problem
     FROM daily_history)
 SELECT ticker, trade_date, problem, count(*) AS rows_hit FROM faults WHERE problem IS NOT NULL GROUP BY ALL
 UNION ALL
 SELECT ticker, trade_date, if(count(DISTINCT ({METRIC_COLUMNS})) = 1, 'repeated', 'conflicting'), count(*)
 FROM daily_history GROUP BY ticker, trade_date HAVING count(*) > 1"""
 
+REPAIR_DAILY_HISTORY = f"""
+WITH prices AS (
+    SELECT ticker, trade_date, metric, right(metric, 3) AS side, CAST(price AS DOUBLE) AS price
+    FROM (SELECT DISTINCT * FROM daily_history) UNPIVOT (price FOR metric IN ({METRIC_COLUMNS})) WHERE price > 0),
+repaired AS (
+    SELECT ticker, trade_date,
+           avg(price) FILTER (metric = 'open_bid') AS open_bid, avg(price) FILTER (metric = 'open_ask') AS open_ask,
+           max(price) FILTER (side = 'bid') AS max_bid, max(price) FILTER (side = 'ask') AS max_ask,
+           min(price) FILTER (side = 'bid') AS min_bid, min(price) FILTER (side = 'ask') AS min_ask,
+           avg(price) FILTER (metric = 'close_bid') AS close_bid, avg(price) FILTER (metric = 'close_ask') AS close_ask
+    FROM prices GROUP BY ALL)
+SELECT ticker, trade_date, {METRIC_COLUMNS}, stored_rows
+FROM (SELECT ticker, trade_date, count(*) AS stored_rows FROM daily_history GROUP BY ALL)
+LEFT JOIN repaired USING (ticker, trade_date)"""
+
 MISSING_DAILY_ROWS = """
 WITH gaps AS (
-    SELECT ticker, lag(trade_date) OVER (PARTITION BY ticker ORDER BY trade_date) + 1 AS gap_start, trade_date - 1 AS gap_end
+    SELECT ticker, lag(trade_date) OVER (PARTITION BY ticker ORDER BY trade_date) + 1 AS gap_start,
+           trade_date - 1 AS gap_end
     FROM (SELECT DISTINCT ticker, trade_date FROM daily_history))
 SELECT ticker, gap_start, gap_end, CAST(count(*) AS INTEGER) AS missing_weekdays
 FROM (SELECT *, unnest(generate_series(gap_start, gap_end, INTERVAL 1 DAY)) AS missing FROM gaps)
 WHERE isodow(missing) <= 5 GROUP BY ALL"""
 
 _DIFFERING = " + ".join(
-    f"max(CAST(old.{metric} IS NULL OR abs(CAST(old.{metric} AS DOUBLE) - fresh.{metric}) > 0.002 * fresh.{metric} AS INTEGER))"
+    f"max(CAST(old.{metric} IS NULL "
+    f"OR abs(CAST(old.{metric} AS DOUBLE) - fresh.{metric}) > 0.002 * fresh.{metric} AS INTEGER))"
     for metric in METRICS
 )
 RECONCILE_DAILY_HISTORY = f"""
 WITH fresh AS {day_bars(STORED_QUOTES, "lower(ticker)")},
-old AS (SELECT * REPLACE (lower(ticker) AS ticker) FROM daily_history WHERE trade_date IN (SELECT trade_date FROM fresh)),
+old AS (SELECT * REPLACE (lower(ticker) AS ticker) FROM daily_history
+        WHERE trade_date IN (SELECT trade_date FROM fresh)),
 compared AS (
     SELECT ticker, trade_date, count(old.ticker) AS stored_rows, count(fresh.ticker) > 0 AS has_quotes,
            if(stored_rows > 0 AND has_quotes, {_DIFFERING}, NULL) AS differing

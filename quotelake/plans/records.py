@@ -5,23 +5,20 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from quotelake.jobs import archive, publish, quote_store
+from quotelake.jobs import archive, publish, quote_table
 from quotelake.operators import feed_quality, payloads
 from quotelake.operators.quotes import QUOTE_COLUMNS, with_minute
 from quotelake.plans import inputs
-from quotelake.sources.lake import read_table
-from quotelake.sources.landing import Landing
-from quotelake.sources.quarantine import Quarantine
-from quotelake.sources.raw_archive import RawArchive, lines_of_objects
-from quotelake.sources.scratch import new_folder
+from quotelake.sources.lake import Lake
+from quotelake.sources.raw_archive import lines_of_objects
+from quotelake.sources.readers import read_table
 
 
 def publish_poll_responses(spark: SparkSession, data_dir: str) -> DataFrame:
     """Put every polled answer that is JSON on the stream as one line; return the landing folder's records."""
-    folder = new_folder(spark, "publish")
-    landing, quarantine = Landing(f"{folder}/landing"), Quarantine(f"{folder}/quarantine")
-    publish.publish_responses(read_table(spark, data_dir, "poll_responses"), landing, quarantine)
-    return landing.read(spark).select("response_id", "partition_key", "payload", "price_count")
+    lake = Lake.scratch(spark)
+    publish.publish_responses(read_table(spark, data_dir, "poll_responses"), lake.landing, lake.quarantine)
+    return lake.landing.read(spark).select("response_id", "partition_key", "payload", "price_count")
 
 
 def normalize_usd(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -37,7 +34,7 @@ def supported_quotes(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def rejected_records(spark: SparkSession, data_dir: str) -> DataFrame:
     """Quarantine the stream records that can't become a quote; return each with its reason."""
-    quarantine = Quarantine(new_folder(spark, "rejects"))
+    quarantine = Lake.scratch(spark).quarantine
     quarantine.put_records(payloads.check_records(read_table(spark, data_dir, "stream_records")), "records")
     return quarantine.read(spark).select(
         F.col("origin").alias("sequence_number"),
@@ -52,7 +49,7 @@ def archive_catch_up(spark: SparkSession, data_dir: str) -> DataFrame:
     """Archive the priced stream records that the raw archive lacks, and return them."""
     added = archive.catch_up(
         read_table(spark, data_dir, "stream_records"),
-        RawArchive(new_folder(spark, "catch-up")),
+        Lake.scratch(spark).archive,
         older_lines=lines_of_objects(read_table(spark, data_dir, "raw_archive")),
     )
     return added.select("sequence_number", "ingest_date", "payload")
@@ -60,10 +57,9 @@ def archive_catch_up(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def replay_raw_archive(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rebuild the dollar quotes from the archive's overlapping objects; return the rebuilt table."""
-    folder = new_folder(spark, "replay")
-    table = archive.replayed_quotes_table(f"{folder}/quotes")
-    archive.replay(lines_of_objects(read_table(spark, data_dir, "raw_archive")), table, Quarantine(f"{folder}/quarantine"))
-    return table.read(spark).select("sequence_number", *QUOTE_COLUMNS, "copies")
+    lake = Lake.scratch(spark)
+    archive.replay(lines_of_objects(read_table(spark, data_dir, "raw_archive")), lake.replayed_quotes, lake.quarantine)
+    return lake.replayed_quotes.read(spark).select("sequence_number", *QUOTE_COLUMNS, "copies")
 
 
 def unprocessed_minutes(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -73,8 +69,7 @@ def unprocessed_minutes(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def merge_stream_into_quotes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Upsert the stream's quotes into a copy of the quote table; return it, one row per ticker and time."""
-    folder = new_folder(spark, "merge")
-    table, quarantine = quote_store.merged_quotes_table(f"{folder}/quotes"), Quarantine(f"{folder}/quarantine")
-    quote_store.import_quotes(read_table(spark, data_dir, "usd_quotes"), table, quarantine)
-    quote_store.merge_records(read_table(spark, data_dir, "stream_records"), table, quarantine)
-    return table.read(spark).drop("quote_date")
+    lake = Lake.scratch(spark)
+    quote_table.import_quotes(read_table(spark, data_dir, "usd_quotes"), lake.quotes, lake.quarantine)
+    quote_table.merge_records(read_table(spark, data_dir, "stream_records"), lake.quotes, lake.quarantine)
+    return lake.quotes.read(spark).drop("quote_date")

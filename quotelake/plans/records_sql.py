@@ -1,11 +1,21 @@
 """DuckDB SQL that states what the queries on stream records and the raw archive return."""
 
-from quotelake.plans.inputs_sql import CSV_QUOTES, DELIVERED_QUOTES, STORED_QUOTES, as_json, checked, holds_price, in_dollars
+from quotelake.plans.inputs_sql import (
+    CSV_QUOTES,
+    DELIVERED_QUOTES,
+    STORED_QUOTES,
+    as_json,
+    checked,
+    holds_price,
+    in_dollars,
+)
 
 ARCHIVE_LINES = f"""(
-    SELECT if(json_type(document, '$.SequenceNumber') = 'VARCHAR', document ->> '$.SequenceNumber', NULL) AS sequence_number,
+    SELECT if(json_type(document, '$.SequenceNumber') = 'VARCHAR', document ->> '$.SequenceNumber', NULL)
+               AS sequence_number,
            if(json_type(document, '$.Data') = 'VARCHAR', document ->> '$.Data', NULL) AS payload
-    FROM (SELECT {as_json("line")} AS document FROM (SELECT unnest(string_split(object_text, chr(10))) AS line FROM raw_archive)))"""
+    FROM (SELECT {as_json("line")} AS document
+          FROM (SELECT unnest(string_split(object_text, chr(10))) AS line FROM raw_archive)))"""
 
 NORMALIZE_USD = f"""
 SELECT sequence_number, pair, ticker, rate_time, date_trunc('minute', rate_time) AS quote_minute, bid, ask
@@ -43,4 +53,5 @@ SELECT ticker, rate_time, bid, ask, arrived_at,
        CASE WHEN is_stored THEN 'kept'
             WHEN bool_or(is_stored) OVER (PARTITION BY ticker, rate_time) THEN 'updated' ELSE 'inserted' END AS outcome
 FROM candidates
-QUALIFY row_number() OVER (PARTITION BY ticker, rate_time ORDER BY arrived_at DESC, is_stored DESC, bid DESC, ask DESC) = 1"""
+QUALIFY row_number() OVER (PARTITION BY ticker, rate_time
+                           ORDER BY arrived_at DESC, is_stored DESC, bid DESC, ask DESC) = 1"""

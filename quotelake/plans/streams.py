@@ -5,14 +5,14 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from quotelake.functions.prices import metrics_as_doubles
+from quotelake.jobs.daily import backfill
+from quotelake.jobs.publish import publish_responses
 from quotelake.operators.csv_lines import parse_lines
-from quotelake.operators.quotes import QUOTE_COLUMNS
+from quotelake.operators.quotes import QUOTE_COLUMNS, TICKER_DAY
 from quotelake.plans import inputs
-from quotelake.sources.csv_store import CsvStore
-from quotelake.sources.lake import read_table, stream_table
-from quotelake.sources.layouts import quote_log
-from quotelake.sources.quarantine import Quarantine
-from quotelake.sources.raw_archive import RawArchive
+from quotelake.sources.lake import Lake
+from quotelake.sources.readers import read_table, stream_table
 from quotelake.sources.scratch import new_folder
 from quotelake.streaming import consumers, daily, dedup, views
 from quotelake.streaming.runner import await_all
@@ -20,49 +20,57 @@ from quotelake.streaming.runner import await_all
 
 def stream_ingest_raw(spark: SparkSession, data_dir: str) -> DataFrame:
     """Archive every stream record that holds a price, by arrival date; return the archive."""
-    archive = RawArchive(new_folder(spark, "archive"))
+    archive = Lake.scratch(spark).archive
     consumers.start_archiver(stream_table(spark, data_dir, "stream_records"), archive).awaitTermination()
     return archive.read_records(spark)
 
 
 def stream_ingest_processed(spark: SparkSession, data_dir: str) -> DataFrame:
     """Append every valid stream record to the CSV store in dollars; return the store."""
-    folder = new_folder(spark, "processor")
-    store, quarantine = CsvStore(f"{folder}/store"), Quarantine(f"{folder}/quarantine")
-    consumers.start_processor(stream_table(spark, data_dir, "stream_records"), store, quarantine).awaitTermination()
+    lake, records = Lake.scratch(spark), stream_table(spark, data_dir, "stream_records")
+    consumers.start_processor(records, lake.store, lake.quarantine).awaitTermination()
     day_folder = F.substring_index("object_key", "/", 4).alias("folder")
-    return parse_lines(store.read_lines(spark)).select(day_folder, "ticker", "quote_minute", "bid", "ask")
+    return parse_lines(lake.store.read_lines(spark)).select(day_folder, "ticker", "quote_minute", "bid", "ask")
 
 
 def stream_two_consumers(spark: SparkSession, data_dir: str) -> DataFrame:
     """Run both consumers side by side on one stream; account for every record by arrival date."""
-    folder = new_folder(spark, "consumers")
-    outputs = RawArchive(f"{folder}/archive"), CsvStore(f"{folder}/store"), Quarantine(f"{folder}/quarantine")
+    lake = Lake.scratch(spark)
+    outputs = lake.archive, lake.store, lake.quarantine
     await_all(consumers.start_consumers(stream_table(spark, data_dir, "stream_records"), *outputs))
     return consumers.account_for_records(read_table(spark, data_dir, "stream_records"), *outputs)
 
 
+def polls_to_daily_table(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Take the polled answers through producer, consumers and CSV store to the daily table; return that."""
+    lake = Lake.scratch(spark)
+    table = lake.daily(spark)
+    publish_responses(read_table(spark, data_dir, "poll_responses"), lake.landing, lake.quarantine)
+    await_all(consumers.start_consumers(lake.landing.stream(spark), lake.archive, lake.store, lake.quarantine))
+    backfill(lake.store.read_lines(spark), table, lake.quarantine)
+    return table.read(spark).select(*TICKER_DAY, *metrics_as_doubles())
+
+
 def stream_to_daily_table(spark: SparkSession, data_dir: str) -> DataFrame:
     """Run the whole chain from raw stream records to a daily table; return that table."""
-    folder = new_folder(spark, "chain")
-    quotes, table = daily.delivered_quotes_table(f"{folder}/quotes"), daily.live_daily_table(f"{folder}/daily")
-    records = stream_table(spark, data_dir, "stream_records")
-    daily.start_records_to_daily(records, quotes, table, Quarantine(f"{folder}/quarantine")).awaitTermination()
+    lake, records = Lake.scratch(spark), stream_table(spark, data_dir, "stream_records")
+    table = lake.live_daily("delivered_daily")
+    daily.start_records_to_daily(records, lake.delivered_quotes, table, lake.quarantine).awaitTermination()
     return table.read(spark)
 
 
 def stream_daily_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
     """Keep each ticker's daily metrics current as quotes arrive; return the daily table."""
-    table = daily.live_daily_table(new_folder(spark, "live-daily"))
+    table = Lake.scratch(spark).live_daily("daily_metrics")
     daily.start_daily_metrics(stream_table(spark, data_dir, "usd_quotes"), table).awaitTermination()
     return table.read(spark)
 
 
 def stream_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write each quote of the stream once, keeping different prices at one time; return them."""
-    table = quote_log(new_folder(spark, "dedup"))
-    dedup.start_dedup(stream_table(spark, data_dir, "usd_quotes"), table).awaitTermination()
-    return table.read(spark).select(*QUOTE_COLUMNS)
+    log = Lake.scratch(spark).quote_log("distinct_quotes")
+    dedup.start_dedup(stream_table(spark, data_dir, "usd_quotes"), log).awaitTermination()
+    return log.read(spark).select(*QUOTE_COLUMNS)
 
 
 def _caught_up(view: views.LiveView, spark: SparkSession, data_dir: str, source: str = "usd_quotes") -> DataFrame:
@@ -77,7 +85,8 @@ def stream_minute_means(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def stream_latest_quotes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Keep a board of every ticker's newest quote."""
-    return _caught_up(views.latest_quotes(new_folder(spark, "board"), inputs.instruments(spark, data_dir)), spark, data_dir)
+    view = views.latest_quotes(new_folder(spark, "board"), inputs.instruments(spark, data_dir))
+    return _caught_up(view, spark, data_dir)
 
 
 def stream_sliding_24h(spark: SparkSession, data_dir: str) -> DataFrame:

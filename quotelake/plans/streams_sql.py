@@ -11,19 +11,28 @@ from quotelake.plans.inputs_sql import (
     checked,
     day_bars,
     holds_price,
+    in_dollars,
 )
 
-STREAM_INGEST_RAW = f"SELECT *, CAST(arrived_at AS DATE) AS ingest_date FROM stream_records WHERE {holds_price('payload')}"
+STREAM_INGEST_RAW = f"""
+SELECT *, CAST(arrived_at AS DATE) AS ingest_date FROM stream_records WHERE {holds_price("payload")}"""
 
 STREAM_INGEST_PROCESSED = f"""
-SELECT ticker || strftime(rate_time, '/%Y/%m/%d') AS folder, ticker, date_trunc('minute', rate_time) AS quote_minute, bid, ask
+SELECT ticker || strftime(rate_time, '/%Y/%m/%d') AS folder, ticker,
+       date_trunc('minute', rate_time) AS quote_minute, bid, ask
 FROM {DELIVERED_QUOTES}"""
 
 STREAM_TWO_CONSUMERS = f"""
-SELECT CAST(arrived_at AS DATE) AS ingest_date, count(*) AS delivered, count(*) FILTER ({holds_price("payload")}) AS archived,
+SELECT CAST(arrived_at AS DATE) AS ingest_date, count(*) AS delivered,
+       count(*) FILTER ({holds_price("payload")}) AS archived,
        count(*) FILTER (reason IS NULL) AS processed, count(reason) AS rejected
 FROM {checked("stream_records")} GROUP BY 1"""
 
+POLLS_TO_DAILY_TABLE = f"""
+WITH records AS (SELECT response_text AS payload FROM poll_responses),
+lines AS (SELECT ticker, date_trunc('minute', rate_time) AS rate_time, bid, ask FROM {in_dollars("records")})
+SELECT * FROM {day_bars("lines", "lower(ticker)")}"""
+
 STREAM_TO_DAILY_TABLE = f"SELECT * FROM {day_bars(DELIVERED_QUOTES)}"
 
 STREAM_DAILY_METRICS = f"SELECT * FROM {day_bars(STORED_QUOTES)}"
@@ -48,11 +57,14 @@ FROM mids AS own JOIN mids AS euro USING (quote_minute) WHERE own.ticker <> 'EUR
 
 STREAM_RANGE_BREAKOUTS = f"""
 WITH limits AS (
-    SELECT upper(ticker) AS ticker, trade_date + 1 AS trade_date, {as_double("max(max_bid) FILTER (max_bid > 0)")} AS high,
+    SELECT upper(ticker) AS ticker, trade_date + 1 AS trade_date,
+           {as_double("max(max_bid) FILTER (max_bid > 0)")} AS high,
            {as_double("min(min_bid) FILTER (min_bid > 0)")} AS low
     FROM daily_history GROUP BY 1, 2),
-tested AS (SELECT * FROM (SELECT * REPLACE (upper(ticker) AS ticker) FROM {DATED_QUOTES}) JOIN limits USING (ticker, trade_date))
-SELECT ticker, trade_date, 'up' AS direction, high AS limit_price, min(rate_time) AS first_time, max(bid) AS furthest_bid
+tested AS (SELECT * FROM (SELECT * REPLACE (upper(ticker) AS ticker) FROM {DATED_QUOTES})
+           JOIN limits USING (ticker, trade_date))
+SELECT ticker, trade_date, 'up' AS direction, high AS limit_price,
+       min(rate_time) AS first_time, max(bid) AS furthest_bid
 FROM tested WHERE bid > 1.0005e0 * high GROUP BY ALL
 UNION ALL
 SELECT ticker, trade_date, 'down', low, min(rate_time), min(bid) FROM tested WHERE bid < 0.9995e0 * low GROUP BY ALL"""
@@ -68,7 +80,8 @@ FROM numbered GROUP BY ticker, session"""
 
 STREAM_POLL_HEALTH = f"""
 SELECT pair, date_trunc('hour', polled_at) AS hour_start, count(*) AS polls, count(*) FILTER (is_priced) AS priced,
-       count(*) FILTER (has_code AND NOT is_priced) AS refused, count(*) FILTER (NOT has_code AND NOT is_priced) AS broken
+       count(*) FILTER (has_code AND NOT is_priced) AS refused,
+       count(*) FILTER (NOT has_code AND NOT is_priced) AS broken
 FROM (SELECT *, {holds_price("response_text")} AS is_priced,
              coalesce(json_type({as_json("response_text")}, '$.code') <> 'NULL', false) AS has_code
       FROM poll_responses)

@@ -11,10 +11,12 @@ WITH members AS (
           FROM (SELECT DISTINCT * FROM daily_history WHERE {" AND ".join(f"{metric} > 0" for metric in METRICS)}))
     WINDOW period AS (PARTITION BY ticker, period_kind, date_trunc(period_kind, trade_date)))
 SELECT ticker, period_kind, period_start,
-       avg(open_bid) FILTER (trade_date = first_date) AS open_bid, avg(open_ask) FILTER (trade_date = first_date) AS open_ask,
+       avg(open_bid) FILTER (trade_date = first_date) AS open_bid,
+       avg(open_ask) FILTER (trade_date = first_date) AS open_ask,
        CAST(max(max_bid) AS DOUBLE) AS max_bid, CAST(max(max_ask) AS DOUBLE) AS max_ask,
        CAST(min(min_bid) AS DOUBLE) AS min_bid, CAST(min(min_ask) AS DOUBLE) AS min_ask,
-       avg(close_bid) FILTER (trade_date = last_date) AS close_bid, avg(close_ask) FILTER (trade_date = last_date) AS close_ask,
+       avg(close_bid) FILTER (trade_date = last_date) AS close_bid,
+       avg(close_ask) FILTER (trade_date = last_date) AS close_ask,
        CAST(count(DISTINCT trade_date) AS INTEGER) AS day_count
 FROM members GROUP BY ticker, period_kind, period_start"""
 
@@ -47,7 +49,8 @@ SELECT ticker, trough_ratio, min(trade_date) FILTER (close_bid = peak) AS peak_d
 FROM troughs JOIN closes USING (ticker) GROUP BY ticker, trough_ratio, trough_date"""
 
 TOP_MOVERS = f"""
-SELECT trade_date, CAST(row_number() OVER (PARTITION BY trade_date ORDER BY abs(log_return) DESC, ticker) AS INTEGER) AS place,
+SELECT trade_date,
+       CAST(row_number() OVER (PARTITION BY trade_date ORDER BY abs(log_return) DESC, ticker) AS INTEGER) AS place,
        ticker, log_return
 FROM {returns()} QUALIFY place <= 5"""
 

@@ -1,8 +1,9 @@
-"""The Spark session that the command line uses."""
+"""The session that the command line uses, and the settings that the library reads from any session."""
 
 from __future__ import annotations
 
 from collections.abc import Mapping
+from dataclasses import dataclass
 
 from pyspark.sql import SparkSession
 
@@ -14,6 +15,25 @@ DEFAULT_SETTINGS = {
 }
 
 
+@dataclass(frozen=True)
+class Limit:
+    """A size beyond which operators take another route to the same result, set like any Spark setting."""
+
+    setting: str
+    default: int
+
+    def get(self, spark: SparkSession) -> int:
+        return int(spark.conf.get(self.setting, str(self.default)))
+
+
+# The most rows that are sent to every executor; a larger side of a join is shuffled.
+MAX_BROADCAST_ROWS = Limit("spark.quotelake.maxBroadcastRows", 1_000_000)
+# The most quotes that one window partition may hold; a busier stretch of time is cut into seconds.
+MAX_BLOCK_ROWS = Limit("spark.quotelake.maxBlockRows", 1_000_000)
+# The most points of a chart series that are packed into one array; longer series stay rows.
+MAX_SERIES_POINTS = Limit("spark.quotelake.maxSeriesPoints", 50_000)
+
+
 def build_session(name: str = "quotelake", settings: Mapping[str, str] | None = None) -> SparkSession:
     """Return a session; master, memory and partition counts are left to ``spark-submit``."""
     return SparkSession.builder.appName(name).config(map={**DEFAULT_SETTINGS, **(settings or {})}).getOrCreate()

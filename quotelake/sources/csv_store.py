@@ -2,27 +2,31 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from dataclasses import dataclass
 from datetime import date
 from functools import reduce
+from itertools import product
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from quotelake.functions.times import date_of, minute_text
+from quotelake.functions.times import date_folders, date_of, minute_text
+from quotelake.session import shuffle_partitions
 from quotelake.sources import files, schemas
-from quotelake.sources.lake import no_rows
+from quotelake.sources.readers import no_rows
 from quotelake.sources.table import write_partitions
 
 DAY_FILE = "TODAYS-DATA.csv"
 FOLDERS = ("ticker", "year", "month", "day", "part")
-DAY_KEY = r"\A[^/]++/\d{4}/\d\d/\d\d/[^/]++\z"
-APPENDED = "batch-"
+DAY_KEY = r"\A[^/]+/\d{4}/\d\d/\d\d/[^/]+\z"
+# A part that was appended is named ``batch-<name>`` or ``batch-<name>-arrived-<date>``.
+APPENDED, ARRIVED = "batch-", "-arrived-"
 
 
 def is_file_of(day: date) -> Column:
     """Whether a line's ``object_key`` names a file in some ticker's folder for ``day``."""
-    folder = f"/{day.year:04}/{day:%m/%d}/"
+    folder = "/{}/{}/{}/".format(*day.isoformat().split("-"))
     # The plain search spares the pattern nearly all keys, and Parquet can apply it to dictionaries.
     return F.col("object_key").contains(folder) & F.col("object_key").rlike(rf"\A[^/]+{folder}[^/]+\z")
 
@@ -38,18 +42,17 @@ class CsvStore:
 
     path: str
 
-    def append(self, quotes: DataFrame, batch_id: int) -> None:
-        """File dollar quotes under their own date. Appending a batch again replaces its lines.
+    def append(self, quotes: DataFrame, batch: str, note_arrival: bool = False) -> None:
+        """File dollar quotes under their own date. Appending a ``batch`` again replaces its lines.
 
-        A part's name records the date on which its quotes arrived.
+        A line doesn't say when it arrived. With ``note_arrival`` its part's name does.
         """
-        time = F.col("rate_time")
-        year_month_day = F.split(date_of("rate_time").cast("string"), "-")
+        arrival = [F.lit(ARRIVED), date_of("arrived_at")] if note_arrival else []
         lines = quotes.select(
             "ticker",
-            *[year_month_day[position].alias(name) for position, name in enumerate(("year", "month", "day"))],
-            F.concat(F.lit(f"{APPENDED}{batch_id:08}-"), date_of("arrived_at")).alias("part"),
-            F.concat_ws(",", "ticker", minute_text(time), "bid", "ask").alias("value"),
+            *date_folders("rate_time"),
+            F.concat(F.lit(APPENDED + batch), *arrival).alias("part"),
+            F.concat_ws(",", "ticker", minute_text(F.col("rate_time")), "bid", "ask").alias("value"),
         )
         write_partitions(lines.hint("rebalance", *FOLDERS), self.path, FOLDERS, "text")
 
@@ -64,41 +67,50 @@ class CsvStore:
         folders = {name: F.get(F.col("names"), position) for position, name in enumerate(FOLDERS)}
         ordered = (
             lines.select("object_key", "quote_minute", "csv_line")
-            .repartitionByRange("object_key", "quote_minute", "csv_line")
+            .repartitionByRange(shuffle_partitions(lines.sparkSession), "object_key", "quote_minute", "csv_line")
             .withColumn("names", names)
             .withColumns(folders)
             .sortWithinPartitions(*FOLDERS, "quote_minute", "csv_line")
         )
         write_partitions(ordered.select(*FOLDERS, "csv_line"), self.path, FOLDERS, "text")
 
-    def read_lines(self, spark: SparkSession, day: date | None = None) -> DataFrame:
-        """``object_key``, ``csv_line`` and, where known, ``ingest_date`` of all lines or one day's.
+    def read_lines(
+        self, spark: SparkSession, days: Sequence[date] | None = None, tickers: Sequence[str] | None = None
+    ) -> DataFrame:
+        """``object_key``, ``csv_line`` and, where it was noted, ``ingest_date`` of the lines.
 
-        With a ``day``, no other day's folders are opened. Missing files count as empty.
+        Given ``days`` or ``tickers``, no other folders are opened. Missing files count as empty.
         """
-        year, month, dom = (f"{day.year:04}", f"{day:%m}", f"{day:%d}") if day else ("*", "*", "*")
-        written = f"{self.path}/ticker=*" + (f"/year={year}/month={month}/day={dom}" if day else "")
-        plain = f"{self.path}/[^_.]*/{year if day else '[0-9]*'}/{month}/{dom}/*"
+        names = None if tickers is None else {files.escape_pattern(ticker) for ticker in tickers}
+        dates = None if days is None else [day.isoformat().split("-") for day in set(days)]
+        written = product(
+            ["ticker=*"] if names is None else [f"ticker={name}" for name in names],
+            [""] if dates is None else ["/year={}/month={}/day={}".format(*day) for day in dates],
+        )
+        plain = product(
+            ["[^_.]*"] if names is None else names,
+            ["/[0-9]*"] if dates is None else ["/{}/{}/{}".format(*day) for day in dates],
+        )
         layouts = [no_rows(spark, f"{schemas.QUOTE_LINES}, ingest_date date")]
-        if files.any_match(spark, written):
-            layouts.append(self._read_written(spark, written))
-        if files.any_match(spark, plain):
-            layouts.append(self._read_plain(spark, plain))
+        for folders, read in ((written, self._read_written), (plain, self._read_plain)):
+            patterns = [f"{self.path}/{ticker}{day}" for ticker, day in folders]
+            if found := [pattern for pattern in patterns if files.any_match(spark, pattern)]:
+                layouts.append(read(spark, found))
         return reduce(DataFrame.unionByName, layouts)
 
-    def _read_written(self, spark: SparkSession, pattern: str) -> DataFrame:
+    def _read_written(self, spark: SparkSession, patterns: list[str]) -> DataFrame:
         schema = ", ".join(f"{name} string" for name in ("value", *FOLDERS))
-        lines = spark.read.schema(schema).option("basePath", self.path).text(pattern, lineSep="\n")
+        lines = spark.read.schema(schema).option("basePath", self.path).text(patterns, lineSep="\n")
         part = F.col("part")
         appended = part.startswith(APPENDED)
         return lines.select(
             F.concat_ws("/", *FOLDERS[:-1], F.when(appended, DAY_FILE).otherwise(part)).alias("object_key"),
             F.col("value").alias("csv_line"),
-            F.when(appended, F.right(part, F.lit(len("yyyy-MM-dd"))).try_cast("date")).alias("ingest_date"),
+            F.when(appended, F.substring_index(part, ARRIVED, -1).try_cast("date")).alias("ingest_date"),
         )
 
-    def _read_plain(self, spark: SparkSession, pattern: str) -> DataFrame:
-        return spark.read.text(pattern, lineSep="\n").select(
+    def _read_plain(self, spark: SparkSession, patterns: list[str]) -> DataFrame:
+        return spark.read.text(patterns, lineSep="\n", recursiveFileLookup=True).select(
             F.substring_index("_metadata.file_path", "/", -len(FOLDERS)).alias("object_key"),
             F.col("value").alias("csv_line"),
             F.lit(None).cast("date").alias("ingest_date"),

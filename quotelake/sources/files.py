@@ -2,10 +2,13 @@
 
 from __future__ import annotations
 
+import re
+
+from py4j.java_gateway import JavaObject
 from pyspark.sql import SparkSession
 
 
-def locate(spark: SparkSession, path: str):
+def locate(spark: SparkSession, path: str) -> tuple[JavaObject, JavaObject]:
     """The Hadoop file system that holds ``path``, and the path in Hadoop's form."""
     context = spark.sparkContext
     location = context._jvm.org.apache.hadoop.fs.Path(path)
@@ -22,6 +25,17 @@ def is_file(spark: SparkSession, path: str) -> bool:
     return system.isFile(location)
 
 
+def is_same(spark: SparkSession, path: str, other: str) -> bool:
+    """Whether two spellings name one place."""
+    one, another = (system.makeQualified(location) for system, location in (locate(spark, path), locate(spark, other)))
+    return one.equals(another)
+
+
+def escape_pattern(name: str) -> str:
+    """A glob pattern that matches just ``name``."""
+    return re.sub(r"[\\*?\[\]{}]", r"\\\g<0>", name)
+
+
 def any_match(spark: SparkSession, pattern: str) -> bool:
     """Whether a glob pattern matches anything."""
     system, location = locate(spark, pattern)
@@ -36,6 +50,11 @@ def children(spark: SparkSession, folder: str) -> list[str]:
     return sorted(status.getPath().getName() for status in system.listStatus(location))
 
 
+def make_folder(spark: SparkSession, path: str) -> None:
+    system, location = locate(spark, path)
+    system.mkdirs(location)
+
+
 def touch(spark: SparkSession, path: str) -> None:
     """Create an empty file, with its parent folders, unless it is there already."""
     system, location = locate(spark, path)

@@ -1,40 +1,96 @@
-"""Readers for a data folder that holds each input table as ``<name>.parquet``, file or folder."""
+"""The stores and tables that the jobs maintain, and where each lies under a lake's root folder."""
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from dataclasses import dataclass
 
+from pyspark.sql import SparkSession
+from pyspark.sql import functions as F
+
+from quotelake.functions.times import date_of
 from quotelake.sources import files, schemas
+from quotelake.sources.csv_store import CsvStore
+from quotelake.sources.landing import Landing
+from quotelake.sources.quarantine import Quarantine
+from quotelake.sources.raw_archive import RawArchive
+from quotelake.sources.scratch import new_folder
+from quotelake.sources.table import Table
+
+
+@dataclass(frozen=True)
+class Lake:
+    """A root folder on any file system that Spark can reach. Each part appears when it is first written."""
+
+    root: str
+
+    @classmethod
+    def scratch(cls, spark: SparkSession) -> Lake:
+        """A new, empty lake in the shared checkpoint folder, which lasts until the application ends."""
+        return cls(new_folder(spark, "lake"))
+
+    def path(self, name: str) -> str:
+        return f"{self.root.rstrip('/')}/{name}"
+
+    @property
+    def landing(self) -> Landing:
+        """The quote stream."""
+        return Landing(self.path("landing"))
+
+    @property
+    def archive(self) -> RawArchive:
+        """The priced stream records, untouched."""
+        return RawArchive(self.path("raw_archive"))
 
+    @property
+    def store(self) -> CsvStore:
+        """The dollar quotes as day files."""
+        return CsvStore(self.path("csv_store"))
 
-def table_path(data_dir: str, name: str) -> str:
-    return f"{str(data_dir).rstrip('/')}/{name}.parquet"
+    @property
+    def quarantine(self) -> Quarantine:
+        """The input that no job could use."""
+        return Quarantine(self.path("quarantine"))
 
+    def daily(self, spark: SparkSession, by_month: bool = False) -> Table:
+        """The daily metrics of all currencies: lower-case tickers, decimal prices, one folder per date.
 
-def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """One of the input tables, with its fixed schema."""
-    return spark.read.schema(schemas.TABLES[name]).parquet(table_path(data_dir, name))
+        Years of history would be thousands of tiny folders, so a table can be started ``by_month``
+        instead. A table that exists keeps its layout.
+        """
+        path = self.path("daily")
+        stored_by = {name.partition("=")[0] for name in files.children(spark, path) if "=" in name}
+        if "month" in stored_by or (by_month and not stored_by):
+            month = {"month": F.trunc("trade_date", "month")}
+            return Table(path, f"{schemas.DAILY_HISTORY}, month date", ("month",), ("trade_date", "ticker"), month)
+        return Table(path, schemas.DAILY_HISTORY, ("trade_date",), ("ticker",))
 
+    @property
+    def quotes(self) -> Table:
+        """One quote per ticker and time; ``outcome`` says what the last merge into its date did to it."""
+        return self._quote_table("quotes", "arrived_at timestamp_ntz, outcome string")
 
-def stream_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """One of the input tables as a stream."""
-    return stream_folder(spark, table_path(data_dir, name), schemas.TABLES[name])
+    @property
+    def replayed_quotes(self) -> Table:
+        """Quotes rebuilt from the archive, each with the number of lines that held its record."""
+        return self._quote_table("replayed_quotes", "sequence_number string, copies bigint")
 
+    @property
+    def delivered_quotes(self) -> Table:
+        """Every valid delivery of the stream as a dollar quote, repeats included."""
+        return self.quote_log("delivered_quotes", "arrived_at timestamp_ntz", "sequence_number string")
 
-def stream_folder(
-    spark: SparkSession, path: str, schema: str, files_per_batch: int | None = None, **options: object
-) -> DataFrame:
-    """The Parquet files that land in ``path`` as a stream, optionally a few at a time."""
-    # By default the source skips files that are a week older than the newest one it has seen.
-    reader = spark.readStream.schema(schema).options(maxFileAge="36500d", **options)
-    if files_per_batch:
-        reader = reader.option("maxFilesPerTrigger", files_per_batch)
-    if files.is_file(spark, path):
-        # A file source takes folders and patterns only, so a lone file is named by a pattern.
-        path = f"{path[:-1]}[{path[-1]}]"
-    return reader.parquet(path)
+    def quote_log(self, name: str, *extra_columns: str) -> Table:
+        """Dollar quotes that one stream appends: one folder per quote date and, inside it, per batch."""
+        schema = ", ".join((schemas.QUOTE, *extra_columns, "quote_date date, batch_id bigint"))
+        derived = {"quote_date": date_of("rate_time")}
+        return Table(self.path(name), schema, ("quote_date", "batch_id"), ("ticker",), derived)
 
+    def live_daily(self, name: str) -> Table:
+        """The daily metrics as one stream keeps them: tickers as quoted, one folder per date."""
+        return Table(self.path(name), schemas.DAILY_METRICS, ("trade_date",), ("ticker",))
 
-def no_rows(spark: SparkSession, schema: str) -> DataFrame:
-    """An empty table that Spark knows to be empty, so unions and joins with it cost nothing."""
-    return spark.createDataFrame([], schema).limit(0)
+    def _quote_table(self, name: str, extra_columns: str) -> Table:
+        """Dollar quotes by quote date. Its writers hold them evenly spread, so they aren't shuffled again."""
+        schema = f"{schemas.QUOTE}, {extra_columns}, quote_date date"
+        derived = {"quote_date": date_of("rate_time")}
+        return Table(self.path(name), schema, ("quote_date",), ("ticker",), derived, rebalance=False)

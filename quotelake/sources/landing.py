@@ -8,7 +8,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 
 from quotelake.sources import files, schemas
-from quotelake.sources.lake import no_rows, stream_folder
+from quotelake.sources.readers import no_rows, stream_folder
 
 SCHEMA = f"{schemas.STREAM_RECORDS}, response_id bigint, price_count int"
 
@@ -29,4 +29,6 @@ class Landing:
         return spark.read.schema(SCHEMA).parquet(self.path, recursiveFileLookup=True)
 
     def stream(self, spark: SparkSession, files_per_batch: int | None = None) -> DataFrame:
+        """The records as they land. Consumers may start before the producer has put any."""
+        files.make_folder(spark, self.path)
         return stream_folder(spark, self.path, schemas.STREAM_RECORDS, files_per_batch, recursiveFileLookup=True)

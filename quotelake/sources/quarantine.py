@@ -7,7 +7,8 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from quotelake.sources.table import write_partitions
+from quotelake.sources import files
+from quotelake.sources.readers import no_rows
 
 SCHEMA = "origin string, arrived_at timestamp_ntz, content string, reason string, copies bigint, load string"
 
@@ -46,17 +47,20 @@ class Quarantine:
             )
             .agg(F.sum("copies").alias("copies"))
         )
-        write_partitions(rows.withColumn("load", F.lit(load)), self.path, ["load"])
+        # Each such write stages its files apart from all others, so several jobs may write at once.
+        writer = rows.withColumn("load", F.lit(load)).write.partitionBy("load")
+        writer.option("partitionOverwriteMode", "dynamic").mode("overwrite").parquet(self.path)
 
     def put_records(self, checked: DataFrame, load: str) -> None:
         """Store the stream records among ``checked`` that have a reason for rejection."""
         rejects = checked.where(F.col("reason").isNotNull())
         self.put(rejects, load, origin="sequence_number", arrived_at="arrived_at", content="payload")
 
-    def put_lines(self, parsed: DataFrame, load: str) -> None:
-        """Store the CSV lines among ``parsed`` that gave no quote."""
-        rejects = parsed.where(F.col("ticker").isNull())
-        self.put(rejects, load, origin="object_key", content="corrupt_line", reason=F.lit("bad_line"))
+    def put_lines(self, bad_lines: DataFrame, load: str) -> None:
+        """Store CSV lines that gave no quote, each with its number of ``copies``."""
+        self.put(bad_lines, load, origin="object_key", content="csv_line", reason=F.lit("bad_line"), copies="copies")
 
     def read(self, spark: SparkSession) -> DataFrame:
+        if not files.exists(spark, self.path):
+            return no_rows(spark, SCHEMA)
         return spark.read.schema(SCHEMA).parquet(self.path)

@@ -8,9 +8,9 @@ from functools import reduce
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from quotelake.functions.times import date_of, epoch_seconds, from_epoch_seconds
+from quotelake.functions.times import date_folders, epoch_seconds, from_epoch_seconds
 from quotelake.sources import files, schemas
-from quotelake.sources.lake import no_rows
+from quotelake.sources.readers import no_rows
 from quotelake.sources.table import write_partitions
 
 # The members of an archive line.
@@ -31,13 +31,12 @@ class RawArchive:
 
     def write(self, records: DataFrame, part: str) -> None:
         """Archive stream records as the part named ``part``; writing it again replaces only itself."""
-        year_month_day = F.split(date_of("arrived_at").cast("string"), "-")
         lines = records.select(
             F.col("payload").alias("Data"),
             F.col("partition_key").alias("PartitionKey"),
             F.col("sequence_number").alias("SequenceNumber"),
             epoch_seconds(F.col("arrived_at")).alias("ApproximateArrivalTimestamp"),
-            *[year_month_day[position].alias(name) for position, name in enumerate(FOLDERS[:-1])],
+            *date_folders("arrived_at"),
             F.lit(part).alias("part"),
         )
         # Records come in arrival order, so each task meets few dates and no shuffle is needed.

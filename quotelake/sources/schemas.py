@@ -1,4 +1,4 @@
-"""The columns of the lake's input tables. Times are UTC without a zone; nothing is inferred."""
+"""The columns of the tables. Times are UTC without a zone; nothing is inferred."""
 
 from quotelake.functions.prices import METRICS
 
@@ -8,14 +8,17 @@ INSTRUMENTS = "pair string, ticker string, display_name string"
 POLL_RESPONSES = "response_id bigint, pair string, polled_at timestamp_ntz, response_text string"
 STREAM_RECORDS = "sequence_number string, partition_key string, arrived_at timestamp_ntz, payload string"
 RAW_ARCHIVE = "object_key string, object_text string"
-USD_QUOTES = "ticker string, rate_time timestamp_ntz, bid double, ask double, arrived_at timestamp_ntz"
+QUOTE = "ticker string, rate_time timestamp_ntz, bid double, ask double"
+USD_QUOTES = f"{QUOTE}, arrived_at timestamp_ntz"
 QUOTE_LINES = "object_key string, csv_line string"
 DAILY_HISTORY = "ticker string, trade_date date, " + ", ".join(f"{metric} {STORED_PRICE}" for metric in METRICS)
+DAILY_METRICS = DAILY_HISTORY.replace(STORED_PRICE, "double")
 CHART_REQUESTS = (
     "request_id bigint, requested_at timestamp_ntz, instrument_one string, instrument_two string, "
     "data_range string, start_date string, end_date string, values_to_show array<string>"
 )
 
+# The input tables of the ready-made queries.
 TABLES = {
     "instruments": INSTRUMENTS,
     "poll_responses": POLL_RESPONSES,

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from quotelake.sources import files
-from quotelake.sources.lake import no_rows
+from quotelake.sources.readers import no_rows
 
 Combine = Callable[[DataFrame, DataFrame], DataFrame]
 
@@ -143,7 +143,7 @@ def replace_keys(*keys: str) -> Combine:
     """The plain upsert: a changed row takes the place of every stored row with its key."""
 
     def combine(stored: DataFrame, changes: DataFrame) -> DataFrame:
-        kept = stored.join(changes.select(*keys), list(keys), "left_anti")
+        kept = stored.join(changes.select(*keys), list(keys), "anti")
         return kept.unionByName(changes.select(stored.columns))
 
     return combine

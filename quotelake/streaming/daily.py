@@ -6,28 +6,16 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from quotelake.functions.prices import METRICS
-from quotelake.operators.bars import bars_of_deciding_quotes, day_outlines, deciding_quotes
+from quotelake.operators.bars import bars_of_deciding_quotes, day_outlines, deciding_quotes, edge_quotes
 from quotelake.operators.payloads import check_records, dollar_quotes, without_valid_payloads
 from quotelake.operators.quotes import QUOTE_COLUMNS, usable_quotes, with_trade_date
-from quotelake.sources.layouts import QUOTE, quote_log
+from quotelake.sources import schemas
 from quotelake.sources.quarantine import Quarantine
 from quotelake.sources.scratch import cached, pin
 from quotelake.sources.table import Table
 from quotelake.streaming.runner import start_batches
 
 
-def live_daily_table(path: str) -> Table:
-    """The daily metrics as a stream keeps them: tickers as quoted, one folder per date."""
-    schema = "ticker string, trade_date date, " + ", ".join(f"{metric} double" for metric in METRICS)
-    return Table(path, schema, ("trade_date",), ("ticker",))
-
-
-def delivered_quotes_table(path: str) -> Table:
-    """Every valid delivery as a dollar quote, repeats included."""
-    return quote_log(path, "arrived_at timestamp_ntz, sequence_number string")
-
-
 def update_days(daily: Table, quotes: DataFrame, batch_id: int) -> None:
     """Take a batch of quotes into the dates of ``daily`` that it touches.
 
@@ -37,9 +25,10 @@ def update_days(daily: Table, quotes: DataFrame, batch_id: int) -> None:
 
     def reduce_again(stored: DataFrame, new: DataFrame) -> DataFrame:
         both = stored.unionByName(new)
-        return deciding_quotes(both, pin(day_outlines(both)))
+        outlines = pin(day_outlines(both))
+        return deciding_quotes(edge_quotes(both, outlines), outlines)
 
-    kept = Table(f"{daily.path}/_state/deciding_quotes", f"{QUOTE}, trade_date date", ("trade_date",))
+    kept = Table(f"{daily.path}/_state/deciding_quotes", f"{schemas.QUOTE}, trade_date date", ("trade_date",))
     dates = kept.merge(with_trade_date(quotes.select(*QUOTE_COLUMNS)), reduce_again, f"batch-{batch_id}")
     daily.replace_partitions(bars_of_deciding_quotes(kept.read(quotes.sparkSession, dates)))
 

@@ -1,31 +1,52 @@
-"""A stream that writes each quote once, however long after the first copy a repeat comes."""
+"""Streams that write each quote once. Different prices at one ticker and time all stay."""
 
 from __future__ import annotations
 
+from datetime import timedelta
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from quotelake.functions.times import HOUR, SECOND, as_instant
+from quotelake.operators.joins import prefilter
 from quotelake.operators.quotes import QUOTE_COLUMNS, distinct_quotes, usable_quotes
-from quotelake.sources.scratch import cached
 from quotelake.sources.table import Table
 from quotelake.streaming.runner import start_batches
 
 
-def start_dedup(quotes: DataFrame, table: Table, *, run_on: bool = False) -> StreamingQuery:
-    """Append to the quote log ``table`` the quotes that it doesn't hold yet.
+def start_dedup(quotes: DataFrame, log: Table, *, run_on: bool = False) -> StreamingQuery:
+    """Append to the quote ``log`` the quotes that it doesn't hold yet, however long ago it got them.
 
     A watermark would forget old quotes, and Spark's state without one would be a second copy of the
-    whole table. So the table itself is the memory: a batch is looked up in the dates that it touches.
+    whole log. So the log itself is the memory: a batch is looked up in the dates that it touches.
     """
     keys = list(QUOTE_COLUMNS)
 
     def write_batch(batch: DataFrame, batch_id: int) -> None:
-        with cached(distinct_quotes(batch)) as arrivals:
-            dates = table.partitions_of(arrivals)
-            earlier = table.read(batch.sparkSession, dates).where(F.col("batch_id") < batch_id).select(*keys)
-            # The batch is the small side, so a semi-join thins the table before it has to be shuffled.
-            repeats = earlier.join(arrivals, keys, "left_semi")
-            table.replace_partitions(arrivals.join(repeats, keys, "left_anti").withColumn("batch_id", F.lit(batch_id)))
-
-    return start_batches(usable_quotes(quotes).select(*keys), write_batch, table.path, run_on=run_on)
+        new = distinct_quotes(batch)
+        if batch_id > 0:
+            earlier = log.read(batch.sparkSession, log.partitions_of(batch)).where(F.col("batch_id") < batch_id)
+            new = new.join(prefilter(earlier, batch), keys, "anti")
+        log.replace_partitions(new.withColumn("batch_id", F.lit(batch_id)))
+
+    return start_batches(usable_quotes(quotes).select(*keys), write_batch, log.path, run_on=run_on)
+
+
+def start_recent_dedup(
+    quotes: DataFrame, log: Table, within: timedelta = HOUR, *, run_on: bool = False
+) -> StreamingQuery:
+    """Append to the quote ``log`` the quotes that haven't arrived ``within`` this time before.
+
+    The cheaper choice for a busy feed, as it never reads the log and its state is bounded; a repeat that
+    takes longer may get through. The watermark follows ``arrived_at``, so a quote is kept however old it
+    is, but the stream must be in arrival order, give or take ``within``.
+    """
+
+    def write_batch(batch: DataFrame, batch_id: int) -> None:
+        log.replace_partitions(batch.withColumn("batch_id", F.lit(batch_id)))
+
+    arrivals = usable_quotes(quotes).withColumn("arrival", as_instant("arrived_at"))
+    watched = arrivals.withWatermark("arrival", f"{within // SECOND} seconds")
+    first_copies = watched.dropDuplicatesWithinWatermark(list(QUOTE_COLUMNS)).select(*QUOTE_COLUMNS)
+    return start_batches(first_copies, write_batch, log.path, run_on=run_on)

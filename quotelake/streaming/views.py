@@ -7,7 +7,7 @@ into the partitions that it touches. Partitions that get no more rows cost nothi
 
 from __future__ import annotations
 
-from collections.abc import Callable, Mapping
+from collections.abc import Callable
 from dataclasses import dataclass
 from datetime import timedelta
 
@@ -16,10 +16,21 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from quotelake.functions.prices import SIDES, mid_price
-from quotelake.functions.times import HOUR, date_of, floor_time
+from quotelake.functions.times import HOUR, MINUTE, date_of, floor_time
+from quotelake.operators.blocks import with_block
+from quotelake.operators.joins import broadcast_if_small
 from quotelake.operators.payloads import answer_kinds
-from quotelake.operators.quotes import TICKER_DAY, TICKER_MINUTE, upper_tickers, usable_quotes, with_minute, with_trade_date
-from quotelake.sources.layouts import QUOTE
+from quotelake.operators.quotes import (
+    TICKER_DAY,
+    TICKER_MINUTE,
+    Merges,
+    merge_rows,
+    upper_tickers,
+    usable_quotes,
+    with_minute,
+    with_trade_date,
+)
+from quotelake.sources.schemas import QUOTE
 from quotelake.sources.scratch import cached, pin
 from quotelake.sources.table import Combine, Table, replace_keys
 from quotelake.streaming.runner import start_batches
@@ -50,7 +61,8 @@ class LiveView:
     output_mode: str = "append"
 
     def start(self, stream: DataFrame, *, run_on: bool = False) -> StreamingQuery:
-        return start_batches(self.prepare(stream), self.update, self.table.path, run_on=run_on, output_mode=self.output_mode)
+        prepared = self.prepare(stream)
+        return start_batches(prepared, self.update, self.table.path, run_on=run_on, output_mode=self.output_mode)
 
     def update(self, batch: DataFrame, batch_id: int) -> None:
         with cached(self.summarise(batch)) as summary:
@@ -69,12 +81,8 @@ def _by_ticker(path: str, schema: str) -> Table:
     return Table(path, f"{schema}, bucket int", ("bucket",), ("ticker",), {"bucket": bucket})
 
 
-def _totals(rows: DataFrame, keys: tuple[str, ...], merges: Mapping[str, Callable[[str], Column]]) -> DataFrame:
-    return rows.groupBy(*keys).agg(*[merge(name).alias(name) for name, merge in merges.items()])
-
-
-def _add_up(keys: tuple[str, ...], merges: Mapping[str, Callable[[str], Column]]) -> Combine:
-    return lambda stored, summary: _totals(stored.unionByName(summary), keys, merges)
+def _add_up(keys: tuple[str, ...], merges: Merges) -> Combine:
+    return lambda stored, summary: merge_rows(stored.unionByName(summary), keys, merges)
 
 
 def _one() -> Column:
@@ -87,7 +95,7 @@ def minute_means(path: str) -> LiveView:
 
     def summarise(quotes: DataFrame) -> DataFrame:
         rows = with_minute(quotes).withColumns({"bid_sum": F.col("bid"), "ask_sum": F.col("ask"), "row_count": _one()})
-        return _totals(rows, TICKER_MINUTE, sums)
+        return merge_rows(rows, TICKER_MINUTE, sums)
 
     def present(totals: DataFrame) -> DataFrame:
         means = [(F.col(f"{side}_sum") / F.col("row_count")).alias(side) for side in SIDES]
@@ -103,10 +111,11 @@ def euro_rates(path: str) -> LiveView:
     is_euro = F.col("ticker") == "EUR"
 
     def summarise(quotes: DataFrame) -> DataFrame:
-        return _totals(with_minute(quotes).withColumns({"mid_sum": mid_price(), "row_count": _one()}), TICKER_MINUTE, sums)
+        rows = with_minute(quotes).withColumns({"mid_sum": mid_price(), "row_count": _one()})
+        return merge_rows(rows, TICKER_MINUTE, sums)
 
     def combine(stored: DataFrame, summary: DataFrame) -> DataFrame:
-        totals = _totals(stored.select(summary.columns).unionByName(summary), TICKER_MINUTE, sums)
+        totals = merge_rows(stored.select(summary.columns).unionByName(summary), TICKER_MINUTE, sums)
         mids = totals.withColumn("usd_mid", F.col("mid_sum") / F.col("row_count"))
         euro = mids.where(is_euro).select("quote_minute", F.col("usd_mid").alias("euro_mid"))
         return mids.join(euro, "quote_minute", "left").withColumn("euro_rate", F.col("usd_mid") / F.col("euro_mid"))
@@ -114,7 +123,9 @@ def euro_rates(path: str) -> LiveView:
     def present(rates: DataFrame) -> DataFrame:
         return rates.where(~is_euro & F.col("euro_rate").isNotNull()).select(*TICKER_MINUTE, "usd_mid", "euro_rate")
 
-    schema = "ticker string, quote_minute timestamp_ntz, mid_sum double, row_count bigint, usd_mid double, euro_rate double"
+    schema = (
+        "ticker string, quote_minute timestamp_ntz, mid_sum double, row_count bigint, usd_mid double, euro_rate double"
+    )
     return LiveView(_by_date(path, schema, "quote_minute"), summarise, combine, present)
 
 
@@ -128,14 +139,16 @@ def sliding_summaries(path: str, hours: int = 24) -> LiveView:
 
     def summarise(quotes: DataFrame) -> DataFrame:
         values = {"row_count": _one(), "max_bid": F.col("bid"), "min_bid": F.col("bid"), "mid_sum": mid_price()}
-        hourly = _totals(quotes.withColumn("hour", floor_time("rate_time", HOUR)).withColumns(values), ("ticker", "hour"), merges)
-        windows = hourly.withColumn("window_start", F.window("hour", f"{hours} hours", "1 hour").start)
-        return _totals(windows, keys, merges)
+        hourly = merge_rows(with_block(quotes, HOUR).withColumns(values), ("ticker", "block"), merges)
+        windows = hourly.withColumn("window_start", F.window("block", f"{hours} hours", "1 hour").start)
+        return merge_rows(windows, keys, merges)
 
     def present(totals: DataFrame) -> DataFrame:
         return totals.withColumn("mean_mid", F.col("mid_sum") / F.col("row_count")).drop("mid_sum")
 
-    schema = "ticker string, window_start timestamp_ntz, row_count bigint, max_bid double, min_bid double, mid_sum double"
+    schema = (
+        "ticker string, window_start timestamp_ntz, row_count bigint, max_bid double, min_bid double, mid_sum double"
+    )
     return LiveView(_by_date(path, schema, "window_start"), summarise, _add_up(keys, merges), present)
 
 
@@ -173,8 +186,9 @@ def range_breakouts(
     merges = {"limit_price": furthest, "first_time": F.min, "furthest_bid": furthest}
 
     def limits_for(dated: DataFrame) -> DataFrame:
-        days_before = dated.select(F.date_sub("trade_date", 1).alias("trade_date")).distinct()
-        stored = upper_tickers(read_history(dated.sparkSession)).join(pin(days_before), "trade_date", "left_semi")
+        # As a list, the batch's few dates let the scan skip all other partitions and row groups.
+        days_before = [day for (day,) in dated.select(F.date_sub("trade_date", 1)).distinct().collect()]
+        stored = upper_tickers(read_history(dated.sparkSession)).where(F.col("trade_date").isin(days_before))
         return stored.groupBy("ticker", F.date_add("trade_date", 1).alias("trade_date")).agg(
             F.max(F.when(F.col("max_bid") > 0, F.col("max_bid"))).cast("double").alias("high"),
             F.min(F.when(F.col("min_bid") > 0, F.col("min_bid"))).cast("double").alias("low"),
@@ -183,10 +197,11 @@ def range_breakouts(
     def summarise(quotes: DataFrame) -> DataFrame:
         dated = with_trade_date(upper_tickers(quotes))
         tests = F.array(F.when(bid > upper * F.col("high"), "up"), F.when(bid < lower * F.col("low"), "down"))
-        tested = dated.join(pin(limits_for(dated)), list(TICKER_DAY)).withColumn("direction", F.explode(tests))
+        limits = broadcast_if_small(pin(limits_for(dated)))
+        tested = dated.join(limits, list(TICKER_DAY)).withColumn("direction", F.explode(tests))
         limit = F.when(rising, F.col("high")).otherwise(F.col("low"))
         values = {"limit_price": limit, "first_time": F.col("rate_time"), "furthest_bid": bid}
-        return _totals(tested.dropna(subset="direction").withColumns(values), keys, merges)
+        return merge_rows(tested.dropna(subset="direction").withColumns(values), keys, merges)
 
     schema = (
         "ticker string, trade_date date, direction string, "
@@ -195,7 +210,7 @@ def range_breakouts(
     return LiveView(Table(path, schema, ("trade_date",), ("ticker",)), summarise, _add_up(keys, merges))
 
 
-def quote_sessions(path: str, silence: timedelta = timedelta(minutes=30)) -> LiveView:
+def quote_sessions(path: str, silence: timedelta = 30 * MINUTE) -> LiveView:
     """The stretches in which a ticker was never silent for longer than ``silence``.
 
     Quotes in one block of that length always belong together, so a batch is reduced to such blocks.
@@ -206,17 +221,19 @@ def quote_sessions(path: str, silence: timedelta = timedelta(minutes=30)) -> Liv
     def summarise(quotes: DataFrame) -> DataFrame:
         time, bid = F.col("rate_time"), F.col("bid")
         values = {"session_start": time, "session_end": time, "row_count": _one(), "min_bid": bid, "max_bid": bid}
-        blocks = quotes.withColumn("block", floor_time(time, silence)).withColumns(values)
-        return _totals(blocks, ("ticker", "block"), merges).drop("block")
+        return merge_rows(with_block(quotes, silence).withColumns(values), ("ticker", "block"), merges).drop("block")
 
     def combine(stored: DataFrame, summary: DataFrame) -> DataFrame:
         order = Window.partitionBy("ticker").orderBy("session_start", "session_end")
         reached = F.max("session_end").over(order.rowsBetween(Window.unboundedPreceding, -1))
         intervals = stored.unionByName(summary).withColumn("opens", F.col("session_start") - reached > F.lit(silence))
         numbered = intervals.withColumn("session", F.count_if("opens").over(order))
-        return _totals(numbered, ("ticker", "session"), merges)
+        return merge_rows(numbered, ("ticker", "session"), merges)
 
-    schema = "ticker string, session_start timestamp_ntz, session_end timestamp_ntz, row_count bigint, min_bid double, max_bid double"
+    schema = (
+        "ticker string, session_start timestamp_ntz, session_end timestamp_ntz, "
+        "row_count bigint, min_bid double, max_bid double"
+    )
     return LiveView(_by_ticker(path, schema), summarise, combine)
 
 
@@ -227,7 +244,8 @@ def poll_health(path: str) -> LiveView:
 
     def summarise(responses: DataFrame) -> DataFrame:
         counts = {"polls": _one(), **{kind: (F.col("kind") == kind).cast("bigint") for kind in kinds}}
-        return _totals(responses.withColumn("hour_start", floor_time("polled_at", HOUR)).withColumns(counts), keys, sums)
+        hourly = responses.withColumn("hour_start", floor_time("polled_at", HOUR))
+        return merge_rows(hourly.withColumns(counts), keys, sums)
 
     schema = "pair string, hour_start timestamp_ntz, polls bigint, priced bigint, refused bigint, broken bigint"
     return LiveView(_by_date(path, schema, "hour_start", "pair"), summarise, _add_up(keys, sums), prepare=answer_kinds)
