@@ -1,18 +1,24 @@
-"""Comparing a DataFrame with what DuckDB computes from the same Parquet files."""
+"""Comparing results with what DuckDB computes from the same Parquet files."""
 
 from __future__ import annotations
 
+from importlib import import_module
 from pathlib import Path
 
 import duckdb
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
 
+from quotelake.plans.catalog import QUERIES
 from quotelake.sources import schemas
 
 
+def sql_of(query: str) -> str | None:
+    """The SQL that states a ready-made query's result, if there is any."""
+    return getattr(import_module(f"{QUERIES[query].__module__}_sql"), query.upper(), None)
+
+
 def run_sql(sql: str, data_dir: str | Path) -> pa.Table:
     """The result of ``sql`` with each table of ``data_dir`` as a view."""
     with duckdb.connect() as connection:
@@ -26,18 +32,16 @@ def run_sql(sql: str, data_dir: str | Path) -> pa.Table:
 
 def assert_same_rows(actual: pa.Table, expected: pa.Table) -> None:
     """The tables have the same columns, types and bag of rows; doubles may differ in their last digits."""
-    assert [(field.name, field.type) for field in actual.schema] == [(field.name, field.type) for field in expected.schema]
+    assert actual.schema.names == expected.schema.names
+    assert actual.schema.types == expected.schema.types
     assert actual.num_rows == expected.num_rows
     doubles = [field.name for field in actual.schema if pa.types.is_floating(field.type)]
-    order = [(name, "ascending") for name in actual.column_names if name not in doubles] + [(name, "ascending") for name in doubles]
+    order = [(name, "ascending") for name in sorted(actual.column_names, key=doubles.__contains__)]
     actual, expected = actual.sort_by(order), expected.sort_by(order)
     for name in actual.column_names:
+        found, wanted = actual[name], expected[name]
         if name in doubles:
-            assert pc.is_null(actual[name]).equals(pc.is_null(expected[name])), name
-            np.testing.assert_allclose(actual[name].to_numpy(), expected[name].to_numpy(), rtol=1e-9, atol=1e-14, err_msg=name)
-        elif not actual[name].equals(expected[name]):
-            assert actual[name].to_pylist() == expected[name].to_pylist(), name
-
-
-def assert_matches_sql(result: DataFrame, sql: str, data_dir: str | Path) -> None:
-    assert_same_rows(result.toArrow(), run_sql(sql, data_dir))
+            assert pc.is_null(found).equals(pc.is_null(wanted)), name
+            np.testing.assert_allclose(found.to_numpy(), wanted.to_numpy(), rtol=1e-9, atol=1e-14, err_msg=name)
+        elif not found.equals(wanted):
+            assert found.to_pylist() == wanted.to_pylist(), name
