@@ -23,6 +23,7 @@ WindowColumns = Callable[[WindowSpec], Mapping[str, Column]]
 
 # Each divides a day, so no block spans a midnight.
 BLOCK_HOURS = (24, 12, 6, 3, 1)
+POINT = ("block", "ticker", "rate_time")
 
 
 def with_block(rows: DataFrame, length: timedelta, time: str = "rate_time") -> DataFrame:
@@ -30,9 +31,9 @@ def with_block(rows: DataFrame, length: timedelta, time: str = "rate_time") -> D
     return rows.withColumn("block", floor_time(time, length))
 
 
-def within_block(time: str = "rate_time") -> WindowSpec:
-    """A block's rows of one ticker in order."""
-    return Window.partitionBy("block", "ticker").orderBy(time)
+def within_block(*order: str) -> WindowSpec:
+    """A block's rows of one ticker in ``order``."""
+    return Window.partitionBy("block", "ticker").orderBy(*order)
 
 
 def _hourly_counts(quotes: DataFrame, keys: Sequence[str]) -> DataFrame:
@@ -49,14 +50,13 @@ def block_length(quotes: DataFrame, keys: Sequence[str]) -> timedelta:
     return next((hours * HOUR for hours in BLOCK_HOURS if hours * busiest <= limit), SECOND)
 
 
-def points_in_blocks(quotes: DataFrame, merges: Merges) -> DataFrame:
-    """One row per ticker and time, with its ``block``, partitioned for :func:`within_block`.
+def in_blocks(quotes: DataFrame, merges: Merges) -> DataFrame:
+    """The quotes with their ``block``, shuffled once so that :func:`within_block` needs no further shuffle.
 
-    ``merges`` names the columns to keep, each with ``F.max`` or ``F.min``. As a rule the quotes are
-    shuffled once. A ticker day with an overcrowded hour, be it a burst or a mass of copies, is cut into
-    seconds and merged by every task beforehand.
+    ``merges`` names the columns to keep, each with ``F.max`` or ``F.min``. A ticker day with an overcrowded
+    hour, be it a burst or a mass of copies, is cut into seconds, and its rows of equal time are merged by
+    every task beforehand.
     """
-    point = ("block", "ticker", "rate_time")
     quotes = quotes.select("ticker", "rate_time", *merges)
     length = block_length(quotes, ["ticker"])
     if length >= HOUR:
@@ -65,9 +65,14 @@ def points_in_blocks(quotes: DataFrame, merges: Merges) -> DataFrame:
         hours = _hourly_counts(quotes, ["ticker"]).where(F.col("count") > MAX_BLOCK_ROWS.get(quotes.sparkSession))
         days = broadcast_if_small(pin(hours.select("ticker", date_of("block").alias("trade_date")).distinct()))
         calm, crowded = (with_trade_date(quotes).join(days, list(TICKER_DAY), how) for how in ("anti", "semi"))
-        merged = merge_rows(with_block(crowded, SECOND), point, merges)
+        merged = merge_rows(with_block(crowded, SECOND), POINT, merges)
         blocks = with_block(calm, HOUR).select(merged.columns).union(merged)
-    return merge_rows(blocks.repartition("block", "ticker"), point, merges)
+    return blocks.repartition("block", "ticker")
+
+
+def points_in_blocks(quotes: DataFrame, merges: Merges) -> DataFrame:
+    """As :func:`in_blocks`, with just one row per ticker and time."""
+    return merge_rows(in_blocks(quotes, merges), POINT, merges)
 
 
 def with_neighbours(

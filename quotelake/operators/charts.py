@@ -12,7 +12,8 @@ from quotelake.functions.form_fields import chosen_metrics, chosen_ticker, parse
 from quotelake.functions.prices import METRICS, SIDES, metrics_as_doubles
 from quotelake.functions.times import DAY, MINUTE, PACIFIC, as_utc, date_of, to_zone, units_between, utc_literal
 from quotelake.operators.as_of import join_greatest_known
-from quotelake.operators.joins import broadcast_if_small, prefilter, serve_series
+from quotelake.operators.csv_lines import lines_for_tickers, quotes_of_lines
+from quotelake.operators.joins import broadcast_if_small, serve_series
 from quotelake.operators.quotes import minute_means, upper_tickers
 from quotelake.session import MAX_SERIES_POINTS
 from quotelake.sources.scratch import pin
@@ -100,16 +101,17 @@ def historical_series(requests: DataFrame, history: DataFrame) -> DataFrame:
     return points(wanted.join(stored, "ticker")).orderBy("request_id", "series", "trade_date")
 
 
-def last_day_series(requests: DataFrame, quotes: DataFrame, zone: str = PACIFIC) -> DataFrame:
-    """For each last-24-hours request, its tickers' mean bid and ask per minute, each series by time.
+def last_day_series(requests: DataFrame, lines: DataFrame, zone: str = PACIFIC) -> DataFrame:
+    """For each last-24-hours request, its tickers' mean bid and ask per minute of the CSV ``lines``, by time.
 
     A minute is filed under its own date and the next, so a request finds all of its 24 hours among the
     2880 minutes under its own date and never looks at the rest of the history.
     """
     wanted = _tickers_wanted(requests, "last_24h")
+    quotes = quotes_of_lines(lines_for_tickers(lines, wanted.select("ticker").distinct()))
     minute, own_date = F.col("quote_minute"), date_of("quote_minute")
     minutes = (
-        minute_means(prefilter(quotes, wanted.select("ticker").distinct()))
+        minute_means(quotes)
         .select("ticker", minute, to_zone("quote_minute", zone).alias("local_minute"), *SIDES)
         .withColumn("request_date", F.explode(F.array(own_date, F.date_add(own_date, 1))))
     )

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from quotelake.functions.prices import SIDES, mid_price
 from quotelake.functions.times import date_of, start_of, units_between
-from quotelake.operators.blocks import points_in_blocks, within_block
+from quotelake.operators.blocks import in_blocks, within_block
 from quotelake.operators.quotes import TICKER_DAY, with_trade_date
 
 
@@ -51,18 +51,19 @@ def prices_in_force(quotes: DataFrame) -> DataFrame:
 def time_weighted_mids(quotes: DataFrame) -> DataFrame:
     """Each day's mean mid price, weighted by how long it stood before the next quote or midnight.
 
-    Standing times are summed within blocks; only each block's last price waits for the next.
+    Of several prices at one time the highest comes last, so the others stand for no time at all. Standing
+    times are summed within blocks; only each block's last price waits for the next.
     """
     time, mid = F.col("rate_time"), F.col("mid")
     blocks = (
-        points_in_blocks(quotes.withColumn("mid", mid_price()), {"mid": F.max})
-        .withColumn("held", units_between(time, F.lead(time).over(within_block())))
+        in_blocks(quotes.withColumn("mid", mid_price()), {"mid": F.max})
+        .withColumn("held", units_between(time, F.lead(time).over(within_block("rate_time", "mid"))))
         .groupBy("block", "ticker")
         .agg(
             F.coalesce(F.sum(mid * F.col("held")), F.lit(0.0)).alias("area"),
             F.min(time).alias("first_time"),
             F.max(time).alias("last_time"),
-            F.max_by(mid, time).alias("last_mid"),
+            F.max(F.when(F.col("held").isNull(), mid)).alias("last_mid"),
             F.min(mid).alias("low"),
             F.max(mid).alias("high"),
         )

@@ -79,7 +79,7 @@ def frozen_prices(quotes: DataFrame, min_duration: timedelta = 10 * MINUTE, min_
 
 def _stretches_in_blocks(points: DataFrame) -> DataFrame:
     """Each block's stretches of one ``price``, but for single quotes between two different prices."""
-    order, price = within_block(), F.col("price")
+    order, price = within_block("rate_time"), F.col("price")
     # These two are null at the block's ends.
     new, changes = F.col("is_new"), F.col("changes")
     marked = points.withColumns(

@@ -24,7 +24,7 @@ def historical_chart(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def last_24h_chart(spark: SparkSession, data_dir: str, zone: str = PACIFIC) -> DataFrame:
     """For each last-24-hours request, its currencies' bid and ask per minute, with display time."""
-    return charts.last_day_series(inputs.requests(spark, data_dir), inputs.csv_quotes(spark, data_dir), zone)
+    return charts.last_day_series(inputs.requests(spark, data_dir), inputs.csv_lines(spark, data_dir), zone)
 
 
 def historical_range(

@@ -13,12 +13,11 @@ from quotelake.operators.charts import minute_series
 from quotelake.operators.csv_lines import parse_lines
 from quotelake.plans import inputs
 from quotelake.sources.lake import Lake
-from quotelake.sources.readers import read_table
 
 
 def read_quotes_csv(spark: SparkSession, data_dir: str) -> DataFrame:
     """The CSV store in typed columns; a bad line keeps its text in ``corrupt_line``, a blank one is left out."""
-    return parse_lines(read_table(spark, data_dir, "quote_lines").where(F.col("csv_line") != "")).drop("csv_line")
+    return parse_lines(inputs.csv_lines(spark, data_dir).where(F.col("csv_line") != "")).drop("csv_line")
 
 
 def minute_mean(spark: SparkSession, data_dir: str, zone: str = PACIFIC) -> DataFrame:
@@ -28,7 +27,7 @@ def minute_mean(spark: SparkSession, data_dir: str, zone: str = PACIFIC) -> Data
 
 def daily_metrics_yesterday(spark: SparkSession, data_dir: str, run_date: date = date(2015, 11, 4)) -> DataFrame:
     """Run the nightly job, which loads the daily table from the day files of the date before ``run_date``."""
-    lake, lines = Lake.scratch(spark), read_table(spark, data_dir, "quote_lines")
+    lake, lines = Lake.scratch(spark), inputs.csv_lines(spark, data_dir)
     return daily.load_yesterday(lines, run_date, lake.daily(spark), lake.quarantine)
 
 
@@ -36,11 +35,11 @@ def daily_metrics_backfill(
     spark: SparkSession, data_dir: str, first: date | None = None, last: date | None = None
 ) -> DataFrame:
     """Load the daily table for every date of the CSV store, or for those from ``first`` to ``last``."""
-    lake, lines = Lake.scratch(spark), read_table(spark, data_dir, "quote_lines")
+    lake, lines = Lake.scratch(spark), inputs.csv_lines(spark, data_dir)
     return daily.backfill(lines, lake.daily(spark), lake.quarantine, first, last)
 
 
 def compact_quote_files(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write each day file anew without re-sent and bad lines; report what each one lost."""
-    lake, lines = Lake.scratch(spark), read_table(spark, data_dir, "quote_lines")
+    lake, lines = Lake.scratch(spark), inputs.csv_lines(spark, data_dir)
     return day_files.compact_files(lines, lake.store, lake.quarantine)

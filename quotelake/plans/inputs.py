@@ -15,9 +15,13 @@ def stored_quotes(spark: SparkSession, data_dir: str) -> DataFrame:
     return usable_quotes(read_table(spark, data_dir, "usd_quotes"))
 
 
+def csv_lines(spark: SparkSession, data_dir: str) -> DataFrame:
+    return read_table(spark, data_dir, "quote_lines")
+
+
 def csv_quotes(spark: SparkSession, data_dir: str) -> DataFrame:
     """The good lines of the CSV store, as quotes."""
-    return quotes_of_lines(read_table(spark, data_dir, "quote_lines"))
+    return quotes_of_lines(csv_lines(spark, data_dir))
 
 
 def delivered_quotes(spark: SparkSession, data_dir: str) -> DataFrame:

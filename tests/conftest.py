@@ -6,6 +6,7 @@ from pathlib import Path
 
 import pytest
 
+from quotelake.plans.catalog import QUERIES
 from quotelake.session import MAX_BLOCK_ROWS, MAX_BROADCAST_ROWS, MAX_SERIES_POINTS, build_session
 from quotelake.sources import schemas
 from quotelake.sources.lake import Lake
@@ -74,3 +75,15 @@ def empty_dir(spark, tmp_path_factory) -> str:
 @pytest.fixture
 def lake(tmp_path) -> Lake:
     return Lake(str(tmp_path / "lake"))
+
+
+@pytest.fixture(params=["odd_dir", "sample_dir"])
+def data_dir(request) -> str:
+    """The odd tables and the sample tables in turn."""
+    return request.getfixturevalue(request.param)
+
+
+@pytest.fixture
+def run(spark):
+    """Runs a ready-made query and returns its result in pandas."""
+    return lambda query, data_dir: QUERIES[query](spark, data_dir).toArrow().to_pandas()
