@@ -25,17 +25,20 @@ OPTIONS = {
     "objects": {"metavar": "PARQUET", "help": "archive objects that count besides the lake's own archive"},
     "quotes": {"metavar": "PARQUET", "help": "dollar quotes from outside the lake's own quote table"},
     "history": {"metavar": "PARQUET", "help": "stored daily metrics"},
+    "requests": {"metavar": "PARQUET", "help": "what users entered on the chart page"},
     "source": {"metavar": "PARQUET", "help": "the folder to read as a stream"},
     "into": {"metavar": "FOLDER", "help": "where to write the compacted store"},
     "load": {"help": "name of this input's rejects in the quarantine; earlier ones of that name are replaced"},
     "only": {"choices": CONSUMERS, "help": "run one consumer alone"},
-    "table": {"choices": list(LIVE_TABLES), "help": "the table to keep current"},
+    "table": {"choices": list(LIVE_TABLES), "help": "the live table"},
     "run_on": {"action": "store_true", "help": "take one batch a minute for ever instead of ending with the input"},
     "files_per_batch": {"type": int, "metavar": "N", "help": "work off a backlog this many files at a time"},
     "by_month": {"action": "store_true", "help": "start the daily table with a folder per month, not per date"},
     "run_date": {"type": date.fromisoformat, "metavar": "DATE", "help": "the day after the one to load (UTC today)"},
+    "day": {"type": date.fromisoformat, "metavar": "DATE", "help": "take only this date's day files"},
     "first": {"type": date.fromisoformat, "metavar": "DATE", "help": "the first date to load"},
     "last": {"type": date.fromisoformat, "metavar": "DATE", "help": "the last date to load"},
+    "chart": {"choices": ("historical", "last_24h"), "help": "the kind of chart"},
     "tickers": {"nargs": "+", "metavar": "TICKER", "help": "the currencies, in any case"},
     "metrics": {"nargs": "+", "choices": METRICS, "metavar": "METRIC", "help": "any of %(choices)s"},
     "start": {"help": "first date as Y/M/D, Y-M-D or 'Y M D'; any other text leaves the range open"},

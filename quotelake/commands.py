@@ -9,6 +9,7 @@ from collections.abc import Sequence
 from datetime import UTC, date, datetime
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from quotelake.functions.times import DAY, PACIFIC, as_utc
 from quotelake.jobs import archive, daily, day_files, quote_table
@@ -18,13 +19,13 @@ from quotelake.operators.csv_lines import quotes_of_lines
 from quotelake.operators.quotes import usable_quotes
 from quotelake.plans.catalog import QUERIES
 from quotelake.sources import files, schemas
-from quotelake.sources.csv_store import CsvStore
+from quotelake.sources.csv_store import CsvStore, is_file_of
 from quotelake.sources.lake import Lake
 from quotelake.sources.raw_archive import lines_of_objects
 from quotelake.sources.readers import read_parquet, stream_folder
 from quotelake.streaming import consumers
 from quotelake.streaming.daily import start_records_to_daily
-from quotelake.streaming.live_tables import LIVE_TABLES
+from quotelake.streaming.live_tables import live_table
 from quotelake.streaming.runner import await_all
 
 
@@ -67,14 +68,25 @@ def live(
     spark: SparkSession, lake: Lake, table: str, source: str, run_on: bool = False, files_per_batch: int | None = None
 ) -> None:
     """Keep one of the live tables current from a folder in which quotes or polled answers land."""
-    schema, start = LIVE_TABLES[table]
-    start(stream_folder(spark, source, schema, files_per_batch), lake, table, run_on).awaitTermination()
+    kept = live_table(lake, table)
+    kept.start(stream_folder(spark, source, kept.source_schema, files_per_batch), run_on=run_on).awaitTermination()
+
+
+def show(spark: SparkSession, lake: Lake, table: str) -> DataFrame:
+    """Show what one of the live tables holds by now."""
+    return live_table(lake, table).read(spark)
+
+
+def rejects(spark: SparkSession, lake: Lake) -> DataFrame:
+    """Count the quarantined input by load and reason, the most frequent first."""
+    reasons = lake.quarantine.read(spark).groupBy("load", "reason")
+    return reasons.agg(F.sum("copies").alias("rows")).orderBy(F.desc("rows"), "load", "reason")
 
 
 def nightly(spark: SparkSession, lake: Lake, run_date: date | None = None, lines: str | None = None) -> DataFrame:
     """Load the daily table from yesterday's day files."""
     run_date = run_date or datetime.now(UTC).date()
-    day_lines = _lines(spark, lake, lines, [run_date - DAY])
+    day_lines = _lines(spark, lake, lines, run_date - DAY)
     return daily.load_yesterday(day_lines, run_date, lake.daily(spark), lake.quarantine)
 
 
@@ -129,11 +141,12 @@ def replay(spark: SparkSession, lake: Lake, objects: str | None = None) -> None:
     archive.replay(lines, lake.replayed_quotes, lake.quarantine)
 
 
-def compact(spark: SparkSession, lake: Lake, into: str, lines: str | None = None) -> DataFrame:
-    """Write the CSV store anew in another folder, without re-sent and bad lines."""
+def compact(spark: SparkSession, lake: Lake, into: str, day: date | None = None, lines: str | None = None) -> DataFrame:
+    """Write the CSV store, or one day of it, anew in another folder, without re-sent and bad lines."""
     if files.is_same(spark, into, lake.store.path):
         raise ValueError("Compacting a store into itself could lose lines; name another folder.")
-    return day_files.compact_files(_lines(spark, lake, lines), CsvStore(into), lake.quarantine)
+    load = f"compaction-{day or 'all'}"
+    return day_files.compact_files(_lines(spark, lake, lines, day), CsvStore(into), lake.quarantine, load)
 
 
 def history_chart(
@@ -157,6 +170,14 @@ def day_chart(
     return charts.overlay_last_day(quotes_of_lines(lines), tickers, moment, zone)
 
 
+def serve(spark: SparkSession, lake: Lake, requests: str, chart: str, zone: str = PACIFIC) -> DataFrame:
+    """Give the labelled series for all of a table's requests for one kind of chart."""
+    forms = read_parquet(spark, requests, schemas.CHART_REQUESTS)
+    if chart == "historical":
+        return charts.historical_series(forms, lake.daily(spark).read(spark))
+    return charts.last_day_series(forms, lake.store.read_lines(spark), zone)
+
+
 def query(spark: SparkSession, name: str, data_dir: str) -> DataFrame:
     """Run one of the ready-made queries on a folder of input tables."""
     return QUERIES[name](spark, data_dir)
@@ -172,8 +193,11 @@ def _records(spark: SparkSession, lake: Lake, path: str | None) -> DataFrame:
     return read_parquet(spark, path, schemas.STREAM_RECORDS) if path else lake.landing.read(spark)
 
 
-def _lines(spark: SparkSession, lake: Lake, path: str | None, days: Sequence[date] | None = None) -> DataFrame:
-    return read_parquet(spark, path, schemas.QUOTE_LINES) if path else lake.store.read_lines(spark, days)
+def _lines(spark: SparkSession, lake: Lake, path: str | None, day: date | None = None) -> DataFrame:
+    if not path:
+        return lake.store.read_lines(spark, [day] if day else None)
+    lines = read_parquet(spark, path, schemas.QUOTE_LINES)
+    return lines.where(is_file_of(day)) if day else lines
 
 
 def _quotes(spark: SparkSession, lake: Lake, path: str | None) -> DataFrame:
@@ -190,6 +214,8 @@ COMMANDS = (
     account,
     records_to_daily,
     live,
+    show,
+    rejects,
     nightly,
     backfill,
     import_history,
@@ -203,5 +229,6 @@ COMMANDS = (
     compact,
     history_chart,
     day_chart,
+    serve,
     query,
 )

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from quotelake.functions.prices import SIDES
 from quotelake.functions.times import HOUR, SECOND, date_of, units_between
-from quotelake.operators.blocks import block_length, with_block
+from quotelake.operators.blocks import plan_blocks, with_block
 from quotelake.operators.joins import prefilter
 from quotelake.operators.quotes import merge_rows
 from quotelake.sources.scratch import pin
@@ -29,7 +29,7 @@ def with_basis_quote(quotes: DataFrame, basis_ticker: str, tolerance: timedelta)
     """
     best, is_other = {"price": F.max}, F.col("is_other")
     point = ("block", "rate_time", "is_other", "ticker")
-    length = min(block_length(quotes, keys=[]), HOUR)
+    length = min(plan_blocks(quotes, keys=[]).length, HOUR)
     columns = {"is_other": F.col("ticker") != basis_ticker, "price": F.struct(*SIDES)}
     blocks = with_block(quotes, length).withColumns(columns).select(*point, "price")
     carried = _carry_forward(blocks.where(~is_other), length, tolerance)

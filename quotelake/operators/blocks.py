@@ -9,6 +9,7 @@ from __future__ import annotations
 
 from collections.abc import Callable, Mapping, Sequence
 from datetime import timedelta
+from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
@@ -23,9 +24,19 @@ WindowColumns = Callable[[WindowSpec], Mapping[str, Column]]
 
 # Each divides a day, so no block spans a midnight.
 BLOCK_HOURS = (24, 12, 6, 3, 1)
+# Even below the session's limit, a block with more than this share of the quotes would hold up its stage,
+# unless it is tiny.
+MAX_SHARE, HARMLESS_ROWS = 0.04, 20_000
 POINT = ("block", "ticker", "rate_time")
 
 
+class BlockPlan(NamedTuple):
+    """How long a block is, and how many quotes it may hold."""
+
+    length: timedelta
+    max_rows: int
+
+
 def with_block(rows: DataFrame, length: timedelta, time: str = "rate_time") -> DataFrame:
     """Add ``block``, the start of the stretch of ``length`` that holds the row's ``time``."""
     return rows.withColumn("block", floor_time(time, length))
@@ -40,14 +51,14 @@ def _hourly_counts(quotes: DataFrame, keys: Sequence[str]) -> DataFrame:
     return with_block(quotes, HOUR).groupBy("block", *keys).count()
 
 
-def block_length(quotes: DataFrame, keys: Sequence[str]) -> timedelta:
+def plan_blocks(quotes: DataFrame, keys: Sequence[str]) -> BlockPlan:
     """The longest block in which no value of ``keys`` has too many quotes, found by one light scan.
 
     If even an hour is too long it is a second, in which a ticker has a million different times at most.
     """
-    busiest = _hourly_counts(quotes, keys).agg(F.max("count")).first()[0] or 0
-    limit = MAX_BLOCK_ROWS.get(quotes.sparkSession)
-    return next((hours * HOUR for hours in BLOCK_HOURS if hours * busiest <= limit), SECOND)
+    busiest, total = (n or 0 for n in _hourly_counts(quotes, keys).agg(F.max("count"), F.sum("count")).first())
+    max_rows = min(MAX_BLOCK_ROWS.get(quotes.sparkSession), max(int(total * MAX_SHARE), HARMLESS_ROWS))
+    return BlockPlan(next((hours * HOUR for hours in BLOCK_HOURS if hours * busiest <= max_rows), SECOND), max_rows)
 
 
 def in_blocks(quotes: DataFrame, merges: Merges) -> DataFrame:
@@ -58,11 +69,11 @@ def in_blocks(quotes: DataFrame, merges: Merges) -> DataFrame:
     every task beforehand.
     """
     quotes = quotes.select("ticker", "rate_time", *merges)
-    length = block_length(quotes, ["ticker"])
+    length, max_rows = plan_blocks(quotes, ["ticker"])
     if length >= HOUR:
         blocks = with_block(quotes, length)
     else:
-        hours = _hourly_counts(quotes, ["ticker"]).where(F.col("count") > MAX_BLOCK_ROWS.get(quotes.sparkSession))
+        hours = _hourly_counts(quotes, ["ticker"]).where(F.col("count") > max_rows)
         days = broadcast_if_small(pin(hours.select("ticker", date_of("block").alias("trade_date")).distinct()))
         calm, crowded = (with_trade_date(quotes).join(days, list(TICKER_DAY), how) for how in ("anti", "semi"))
         merged = merge_rows(with_block(crowded, SECOND), POINT, merges)

@@ -85,7 +85,7 @@ def stream_minute_means(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def stream_latest_quotes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Keep a board of every ticker's newest quote."""
-    view = views.latest_quotes(new_folder(spark, "board"), inputs.instruments(spark, data_dir))
+    view = views.latest_quotes(new_folder(spark, "board"), lambda session: inputs.instruments(session, data_dir))
     return _caught_up(view, spark, data_dir)
 
 

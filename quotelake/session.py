@@ -32,6 +32,8 @@ MAX_BROADCAST_ROWS = Limit("spark.quotelake.maxBroadcastRows", 1_000_000)
 MAX_BLOCK_ROWS = Limit("spark.quotelake.maxBlockRows", 1_000_000)
 # The most points of a chart series that are packed into one array; longer series stay rows.
 MAX_SERIES_POINTS = Limit("spark.quotelake.maxSeriesPoints", 50_000)
+# The most input that a stream takes at once; a larger backlog is worked off in several batches.
+MAX_BATCH_BYTES = Limit("spark.quotelake.maxBatchBytes", 64 * 2**30)
 
 
 def build_session(name: str = "quotelake", settings: Mapping[str, str] | None = None) -> SparkSession:

@@ -17,6 +17,7 @@ from quotelake.sources import files, schemas
 from quotelake.sources.readers import no_rows
 from quotelake.sources.table import write_partitions
 
+# The name that a day file has always had in the store.
 DAY_FILE = "TODAYS-DATA.csv"
 FOLDERS = ("ticker", "year", "month", "day", "part")
 DAY_KEY = r"\A[^/]+/\d{4}/\d\d/\d\d/[^/]+\z"
@@ -54,7 +55,8 @@ class CsvStore:
             F.concat(F.lit(APPENDED + batch), *arrival).alias("part"),
             F.concat_ws(",", "ticker", minute_text(F.col("rate_time")), "bid", "ask").alias("value"),
         )
-        write_partitions(lines.hint("rebalance", *FOLDERS), self.path, FOLDERS, "text")
+        # A quiet ticker's lines meet in one task, and so in one file a day; Spark splits a busy ticker's.
+        write_partitions(lines.hint("rebalance", "ticker"), self.path, FOLDERS, "text")
 
     def write_files(self, lines: DataFrame) -> None:
         """Write ``csv_line`` in ``quote_minute`` order as the day files that ``object_key`` names.

@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from quotelake.functions.times import date_folders, epoch_seconds, from_epoch_seconds
+from quotelake.session import shuffle_partitions
 from quotelake.sources import files, schemas
 from quotelake.sources.readers import no_rows
 from quotelake.sources.table import write_partitions
@@ -19,8 +20,12 @@ FOLDERS = ("year", "month", "day", "part")
 
 
 def lines_of_objects(objects: DataFrame) -> DataFrame:
-    """``object_key`` and ``line`` for every line of a table of whole archive objects."""
-    return objects.select("object_key", F.explode(F.split("object_text", "\n")).alias("line"))
+    """``object_key`` and ``line`` for every line of a table of whole archive objects.
+
+    Objects differ hugely in size, and parsing a line costs far more than moving it, so they are dealt out.
+    """
+    lines = objects.select("object_key", F.explode(F.split("object_text", "\n")).alias("line"))
+    return lines.repartition(shuffle_partitions(objects.sparkSession))
 
 
 @dataclass(frozen=True)

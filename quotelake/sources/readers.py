@@ -1,9 +1,10 @@
-"""Readers for a data folder that holds each input table as ``<name>.parquet``, file or folder."""
+"""Parquet readers. A data folder holds each input table as ``<name>.parquet``, file or folder."""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from quotelake.session import MAX_BATCH_BYTES
 from quotelake.sources import files, schemas
 
 
@@ -28,11 +29,13 @@ def stream_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
 def stream_folder(
     spark: SparkSession, path: str, schema: str, files_per_batch: int | None = None, **options: object
 ) -> DataFrame:
-    """The Parquet files that land in ``path`` as a stream, optionally a few at a time."""
+    """The Parquet files that land in ``path`` as a stream, in batches bounded by bytes or by files."""
     # By default the source skips files that are a week older than the newest one it has seen.
     reader = spark.readStream.schema(schema).options(maxFileAge="36500d", **options)
     if files_per_batch:
         reader = reader.option("maxFilesPerTrigger", files_per_batch)
+    else:
+        reader = reader.option("maxBytesPerTrigger", MAX_BATCH_BYTES.get(spark))
     if files.is_file(spark, path):
         # A file source takes folders and patterns only, so a lone file is named by a pattern.
         path = f"{path[:-1]}[{path[-1]}]"

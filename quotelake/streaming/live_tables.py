@@ -1,62 +1,52 @@
-"""The live tables that a lake can keep, by name. Each lies in the folder of that name."""
+"""The live tables that a lake can keep, by name. Each lies in the lake's folder of that name."""
 
 from __future__ import annotations
 
 from collections.abc import Callable
-from typing import NamedTuple
+from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 from quotelake.sources import schemas
 from quotelake.sources.instruments import listed_instruments
 from quotelake.sources.lake import Lake
+from quotelake.sources.table import Table
 from quotelake.streaming import daily, dedup, views
 
-Start = Callable[[DataFrame, Lake, str, bool], StreamingQuery]
 
+@dataclass(frozen=True)
+class StreamedTable:
+    """A table that is read as it is stored, and the function that starts its stream of quotes."""
 
-class LiveTable(NamedTuple):
-    """The schema of a table's input, and ``start(stream, lake, name, run_on)``."""
+    table: Table
+    start_stream: Callable[..., StreamingQuery]
+    source_schema: str = schemas.USD_QUOTES
 
-    source_schema: str
-    start: Start
+    def start(self, stream: DataFrame, *, run_on: bool = False) -> StreamingQuery:
+        return self.start_stream(stream, self.table, run_on=run_on)
 
+    def read(self, spark: SparkSession) -> DataFrame:
+        return self.table.read(spark)
 
-def _daily_metrics(quotes: DataFrame, lake: Lake, name: str, run_on: bool) -> StreamingQuery:
-    return daily.start_daily_metrics(quotes, lake.live_daily(name), run_on=run_on)
 
+def _range_breakouts(lake: Lake, name: str) -> views.LiveView:
+    return views.range_breakouts(lake.path(name), lambda spark: lake.daily(spark).read(spark))
 
-def _distinct_quotes(quotes: DataFrame, lake: Lake, name: str, run_on: bool) -> StreamingQuery:
-    return dedup.start_dedup(quotes, lake.quote_log(name), run_on=run_on)
 
-
-def _recently_distinct_quotes(quotes: DataFrame, lake: Lake, name: str, run_on: bool) -> StreamingQuery:
-    return dedup.start_recent_dedup(quotes, lake.quote_log(name), run_on=run_on)
-
-
-def _latest_quotes(quotes: DataFrame, lake: Lake, name: str, run_on: bool) -> StreamingQuery:
-    return views.latest_quotes(lake.path(name), listed_instruments(quotes.sparkSession)).start(quotes, run_on=run_on)
-
-
-def _range_breakouts(quotes: DataFrame, lake: Lake, name: str, run_on: bool) -> StreamingQuery:
-    view = views.range_breakouts(lake.path(name), lambda spark: lake.daily(spark).read(spark))
-    return view.start(quotes, run_on=run_on)
-
-
-def _plain(view: Callable[[str], views.LiveView]) -> Start:
-    return lambda stream, lake, name, run_on: view(lake.path(name)).start(stream, run_on=run_on)
+LIVE_TABLES: dict[str, Callable[[Lake, str], StreamedTable | views.LiveView]] = {
+    "daily_metrics": lambda lake, name: StreamedTable(lake.live_daily(name), daily.start_daily_metrics),
+    "distinct_quotes": lambda lake, name: StreamedTable(lake.quote_log(name), dedup.start_dedup),
+    "recently_distinct_quotes": lambda lake, name: StreamedTable(lake.quote_log(name), dedup.start_recent_dedup),
+    "minute_means": lambda lake, name: views.minute_means(lake.path(name)),
+    "euro_rates": lambda lake, name: views.euro_rates(lake.path(name)),
+    "sliding_summaries": lambda lake, name: views.sliding_summaries(lake.path(name)),
+    "latest_quotes": lambda lake, name: views.latest_quotes(lake.path(name), listed_instruments),
+    "range_breakouts": _range_breakouts,
+    "quote_sessions": lambda lake, name: views.quote_sessions(lake.path(name)),
+    "poll_health": lambda lake, name: views.poll_health(lake.path(name)),
+}
 
 
-LIVE_TABLES = {
-    "daily_metrics": LiveTable(schemas.USD_QUOTES, _daily_metrics),
-    "distinct_quotes": LiveTable(schemas.USD_QUOTES, _distinct_quotes),
-    "recently_distinct_quotes": LiveTable(schemas.USD_QUOTES, _recently_distinct_quotes),
-    "latest_quotes": LiveTable(schemas.USD_QUOTES, _latest_quotes),
-    "range_breakouts": LiveTable(schemas.USD_QUOTES, _range_breakouts),
-    "minute_means": LiveTable(schemas.USD_QUOTES, _plain(views.minute_means)),
-    "euro_rates": LiveTable(schemas.USD_QUOTES, _plain(views.euro_rates)),
-    "sliding_summaries": LiveTable(schemas.USD_QUOTES, _plain(views.sliding_summaries)),
-    "quote_sessions": LiveTable(schemas.USD_QUOTES, _plain(views.quote_sessions)),
-    "poll_health": LiveTable(schemas.POLL_RESPONSES, _plain(views.poll_health)),
-}
+def live_table(lake: Lake, name: str) -> StreamedTable | views.LiveView:
+    return LIVE_TABLES[name](lake, name)

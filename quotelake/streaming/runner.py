@@ -30,6 +30,9 @@ def start_batches(
     """
 
     def write_and_tidy(batch: DataFrame, batch_id: int) -> None:
+        # Much of a batch's work is opening a file per partition, so even a small one should use every core.
+        # The batch's session is the stream's own copy; the caller's is unaffected.
+        batch.sparkSession.conf.set("spark.sql.adaptive.coalescePartitions.minPartitionSize", "8k")
         with scratch.scope():
             write_batch(batch, batch_id)
 

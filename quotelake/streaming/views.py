@@ -30,12 +30,14 @@ from quotelake.operators.quotes import (
     with_minute,
     with_trade_date,
 )
-from quotelake.sources.schemas import QUOTE
+from quotelake.sources.schemas import POLL_RESPONSES, QUOTE, USD_QUOTES
 from quotelake.sources.scratch import cached, pin
 from quotelake.sources.table import Combine, Table, replace_keys
 from quotelake.streaming.runner import start_batches
 
 Transform = Callable[[DataFrame], DataFrame]
+# Side tables are read anew for each batch, so a running stream sees what other jobs write to them.
+Read = Callable[[SparkSession], DataFrame]
 
 # Views with a few rows per ticker and no date to go by are spread over this many folders.
 TICKER_BUCKETS = 8
@@ -59,6 +61,7 @@ class LiveView:
     present: Transform = _unchanged
     prepare: Transform = usable_quotes
     output_mode: str = "append"
+    source_schema: str = USD_QUOTES
 
     def start(self, stream: DataFrame, *, run_on: bool = False) -> StreamingQuery:
         prepared = self.prepare(stream)
@@ -152,17 +155,20 @@ def sliding_summaries(path: str, hours: int = 24) -> LiveView:
     return LiveView(_by_date(path, schema, "window_start"), summarise, _add_up(keys, merges), present)
 
 
-def latest_quotes(path: str, instruments: DataFrame) -> LiveView:
+def latest_quotes(path: str, read_instruments: Read) -> LiveView:
     """A board of each ticker's newest quote. That is one row per ticker, so Spark's state holds it."""
-    names = instruments.groupBy("ticker").agg(F.min("display_name").alias("display_name"))
 
     def newest(quotes: DataFrame) -> DataFrame:
         board = usable_quotes(quotes).groupBy("ticker").agg(F.max(F.struct("rate_time", *SIDES)).alias("quote"))
         return board.select("ticker", "quote.*")
 
+    def with_names(changed: DataFrame) -> DataFrame:
+        names = merge_rows(read_instruments(changed.sparkSession), ["ticker"], {"display_name": F.min})
+        return changed.join(names, "ticker", "left")
+
     return LiveView(
         _by_ticker(path, f"{QUOTE}, display_name string"),
-        summarise=lambda changed: changed.join(names, "ticker", "left"),
+        summarise=with_names,
         combine=replace_keys("ticker"),
         present=lambda board: board.select("ticker", "display_name", "rate_time", *SIDES),
         prepare=newest,
@@ -170,13 +176,8 @@ def latest_quotes(path: str, instruments: DataFrame) -> LiveView:
     )
 
 
-def range_breakouts(
-    path: str, read_history: Callable[[SparkSession], DataFrame], lower: float = 0.9995, upper: float = 1.0005
-) -> LiveView:
-    """One alert per ticker, day and direction in which a bid left the previous day's stored range.
-
-    The daily table is read anew for each batch, so a running stream sees what the nightly job loads.
-    """
+def range_breakouts(path: str, read_history: Read, lower: float = 0.9995, upper: float = 1.0005) -> LiveView:
+    """One alert per ticker, day and direction in which a bid left the previous day's stored range."""
     keys = (*TICKER_DAY, "direction")
     bid, rising = F.col("bid"), F.col("direction") == "up"
 
@@ -248,4 +249,5 @@ def poll_health(path: str) -> LiveView:
         return merge_rows(hourly.withColumns(counts), keys, sums)
 
     schema = "pair string, hour_start timestamp_ntz, polls bigint, priced bigint, refused bigint, broken bigint"
-    return LiveView(_by_date(path, schema, "hour_start", "pair"), summarise, _add_up(keys, sums), prepare=answer_kinds)
+    table = _by_date(path, schema, "hour_start", "pair")
+    return LiveView(table, summarise, _add_up(keys, sums), prepare=answer_kinds, source_schema=POLL_RESPONSES)

@@ -62,6 +62,7 @@ def test_from_polled_answers_to_both_charts(spark, lake, quotelake, tmp_path):
     assert quotelake("account", *counts) == [(5, 0, 4, 1)]
     quotelake("consume --files-per-batch 10")
     assert quotelake("account", *counts) == [(5, 4, 4, 1)]
+    assert quotelake("rejects", "reason", "rows") == [("no_price", 1), ("not_json", 1)]
 
     assert quotelake("nightly --run-date 2015-11-04", "ticker", "close_bid") == [("EUR", 1.25), ("JPY", 0.008)]
     assert quotelake("backfill --last 2015-11-02", "ticker", "close_bid") == [("EUR", 1.0)]
@@ -69,7 +70,12 @@ def test_from_polled_answers_to_both_charts(spark, lake, quotelake, tmp_path):
     assert history == [(on("2015-11-02"), 1.0, None), (on("2015-11-03"), 1.25, 0.008)]
     last_day = quotelake("day-chart --tickers eur jpy --moment 2015-11-03T12:00:30", "ticker", "local_minute")
     assert last_day == [("EUR", at("2015-11-03 04:00"))]
+    forms = [(n, NOON, "eur", "no_thanks", kind, "", "", ["min_bid"]) for n, kind in enumerate(("historical", "daily"))]
+    serve = f"serve --requests {write_table(tmp_path / 'requests.parquet', schemas.CHART_REQUESTS, forms)}"
+    assert quotelake(f"{serve} --chart historical", "series", "price") == [("EUR_min_bid", 1.0), ("EUR_min_bid", 1.25)]
+    assert quotelake(f"{serve} --chart last_24h", "series", "price") == [("EUR_ask", 2.0), ("EUR_bid", 1.25)]
 
+    assert quotelake(f"compact --into {tmp_path / 'compact'} --day 2015-11-02", "lines_kept") == [(1,)]
     assert quotelake(f"compact --into {tmp_path / 'compact'}", "repeats_dropped") == [(0,), (0,), (1,)]
     assert CsvStore(str(tmp_path / "compact")).read_lines(spark).count() == 3
     with pytest.raises(ValueError, match="into itself"):
@@ -98,11 +104,11 @@ def test_recovery_and_upkeep_from_outside_tables(spark, lake, quotelake, tmp_pat
     assert sorted(closes) == [("eur", 1.5), ("gbp", 3), ("xau", 9)]
 
 
-def test_every_live_table_can_be_kept_and_read_as_plain_parquet(spark, lake, quotelake, odd_dir, pool):
+def test_every_live_table_can_be_kept_shown_and_read_as_plain_parquet(spark, lake, quotelake, odd_dir, pool):
     def keep(table):
         source = "poll_responses" if table == "poll_health" else "usd_quotes"
         quotelake(f"live --table {table} --source {odd_dir}/{source}.parquet")
-        return spark.read.parquet(lake.path(table)).count()
+        return 0 < len(quotelake(f"show --table {table}", "*")) <= spark.read.parquet(lake.path(table)).count()
 
     quotelake(f"import-history --history {odd_dir}/daily_history.parquet --by-month")
     assert all(list(pool.map(keep, LIVE_TABLES)))

@@ -39,7 +39,12 @@ def quotes_every(step, count, ticker="EUR"):
 
 @pytest.mark.parametrize(("step", "length"), [(HOUR, DAY), (10 * MINUTE, 6 * HOUR), (MINUTE, HOUR), (SECOND, SECOND)])
 def test_blocks_shrink_as_the_feed_gets_busier(cramped, step, length):
-    assert blocks.block_length(frame(cramped, schemas.QUOTE, quotes_every(step, 200)), ["ticker"]) == length
+    assert blocks.plan_blocks(frame(cramped, schemas.QUOTE, quotes_every(step, 200)), ["ticker"]).length == length
+
+
+def test_a_third_of_the_quotes_in_one_hour_is_too_much_even_below_the_limit(spark):
+    quotes = quotes_every(MINUTE, 60_000) + quotes_every(MINUTE, 1) * 30_000
+    assert blocks.plan_blocks(frame(spark, schemas.QUOTE, quotes), ["ticker"]).length == SECOND
 
 
 def test_only_the_crowded_ticker_day_is_cut_into_seconds(cramped):

@@ -61,7 +61,7 @@ def run_dedup(spark, quotes, lake, data_dir):
 def run_view(build):
     def run(spark, stream, lake, data_dir):
         extras = {
-            views.latest_quotes: [read_table(spark, data_dir, "instruments")],
+            views.latest_quotes: [lambda session: read_table(session, data_dir, "instruments")],
             views.range_breakouts: [lambda session: read_table(session, data_dir, "daily_history")],
         }
         view = build(lake.path("view"), *extras.get(build, []))
