@@ -21,9 +21,8 @@ def publish_responses(responses: DataFrame, landing: Landing, quarantine: Quaran
     Error objects are published too; judging prices is the consumers' work. Texts that aren't JSON go
     to the quarantine as the load named ``load``.
     """
-    published = landing.read(responses.sparkSession).select("response_id")
     is_json = F.col("payload").isNotNull()
-    lines = as_single_lines(responses.join(published, "response_id", "anti"))
+    lines = as_single_lines(landing.unpublished(responses))
     with cached(lines.withColumn("response_text", F.when(~is_json, F.col("response_text")))) as checked:
         rejects = checked.where(~is_json).withColumn("reason", F.lit("not_json"))
         quarantine.put(rejects, load, origin="response_id", arrived_at="polled_at", content="response_text")

@@ -54,6 +54,6 @@ def _variance_paths(squares: np.ndarray, alpha: np.ndarray, beta: np.ndarray) ->
     """The variance before each return and after the last, with a column per pair of parameters."""
     mean = squares.mean()
     paths = np.vstack([np.full(len(alpha), mean), mean * (1 - alpha - beta) + np.outer(squares, alpha)])
-    for earlier, later in zip(paths, paths[1:]):
-        later += beta * earlier
+    for day in range(len(squares)):
+        paths[day + 1] += beta * paths[day]
     return paths

@@ -17,9 +17,11 @@ from quotelake.sources.scratch import pin
 PER_STATE = ("days", "squares", "stays", "leaves")
 STATISTICS = ("log_likelihood", *(f"{name}_{state}" for name in PER_STATE for state in ("calm", "turbulent")))
 
-# Returns are measured in each ticker's own root mean square. Beyond this many they count as this
-# many, so that one wrong close can't claim a state for itself.
-LARGEST_MOVE = 4.0
+# Returns are measured in each ticker's own typical move: the median of those that aren't zero, which wrong
+# closes can't inflate, times the factor that makes it a normal distribution's standard deviation.
+MEDIAN_TO_DEVIATION = 1.4826
+# Beyond this many typical moves a return counts as this many, so that it can't claim a state for itself.
+LARGEST_MOVE = 5.0
 # Keeps a state from shrinking onto the zero returns of a pegged currency.
 LEAST_VARIANCE = 0.05
 
@@ -114,8 +116,9 @@ def _scaled_squares(series: pd.Series) -> tuple[np.ndarray, np.ndarray, np.ndarr
     present = np.arange(lengths.max())[:, None] < lengths
     squares = np.zeros(present.shape)
     squares.T[present.T] = np.concatenate(series.tolist()) ** 2
-    means = squares.sum(axis=0) / lengths
-    return np.minimum(squares / np.where(means > 0, means, 1), LARGEST_MOVE**2), present, np.sqrt(means)
+    medians = [np.median(np.abs(returns[returns != 0])) if returns.any() else 0.0 for returns in series]
+    scales = MEDIAN_TO_DEVIATION * np.array(medians)
+    return np.minimum(squares / np.where(scales > 0, scales, 1) ** 2, LARGEST_MOVE**2), present, scales
 
 
 def _infer(model: RegimeModel, squares: np.ndarray, present: np.ndarray) -> tuple[np.ndarray, np.ndarray, float]:

@@ -16,6 +16,15 @@ def with_columns_once(rows: DataFrame, **columns: Column) -> DataFrame:
     return rows.select("*", F.inline(F.array(named)))
 
 
+def piece(text: Column, delimiter: str, number: int) -> Column:
+    """A piece of a ``text`` that is known to have it, counted from 1 at its start or from -1 at its end.
+
+    Unlike ``split`` this builds no array, and costs nothing where the piece goes unused.
+    """
+    cut = F.substring_index(text, delimiter, number)
+    return cut if abs(number) == 1 else F.substring_index(cut, delimiter, -1 if number > 0 else 1)
+
+
 def with_json(rows: DataFrame, text: Column, name: str) -> DataFrame:
     """Add ``name``: ``text`` as a variant if it is one complete JSON value, else null.
 

@@ -11,21 +11,19 @@ from pyspark.sql import functions as F
 
 from quotelake.functions.prices import SIDES, is_price
 from quotelake.functions.times import from_epoch_micros
-from quotelake.operators.parsing import json_digits, json_number, json_string, with_columns_once, with_json
+from quotelake.operators.parsing import json_digits, json_number, json_string, piece, with_columns_once, with_json
 
 DOLLAR_PAIR = r"(?:USD_[A-Z]{3}|[A-Z]{3}_USD)"
 EPOCH_MICROS = r"[0-9]{1,16}"
-PLAIN_NUMBER = r"(?:0|[1-9][0-9]*)(?:\.[0-9]+)?"
+PLAIN_PRICE = r"(?:[1-9][0-9]{0,20}(?:\.[0-9]+)?|0\.0{0,20}[1-9][0-9]*)"
 
-# Nearly every answer has exactly these tokens. A match proves the text to be JSON with a sound pair
-# and time, and its fields can then be cut out at a fraction of the cost of parsing it.
+# Nearly every answer has exactly these tokens. A match proves the text to be a valid payload, whose
+# fields can then be cut out at a fraction of the cost of parsing it.
 USUAL_TOKENS = (
     rf'\A \{{ "prices" : \[ \{{ "instrument" : "{DOLLAR_PAIR}" , "time" : "{EPOCH_MICROS}" , '
-    rf'"bid" : {PLAIN_NUMBER} , "ask" : {PLAIN_NUMBER} \}} \] \}} \z'
+    rf'"bid" : {PLAIN_PRICE} , "ask" : {PLAIN_PRICE} \}} \] \}} \z'
 )
 USUAL_ANSWER = USUAL_TOKENS.replace(" ", r"[ \t\r\n]*")
-# Where the fields stand once a usual answer is split at its quotation marks.
-USUAL_PLACES = {"instrument": 5, "time": 9, "bid": 12, "ask": 14}
 
 
 def with_answer(rows: DataFrame, text: str) -> DataFrame:
@@ -55,43 +53,44 @@ def check_records(records: DataFrame) -> DataFrame:
     The reason is the first that applies of ``not_json``, ``no_price``, ``bad_pair``, ``bad_time`` and
     ``bad_price``; it is null for a valid record. No payload raises an error.
     """
-    usual, price, pieces = F.col("is_usual"), F.col("price"), F.col("pieces")
-
-    def text_field(name: str, parsed: Column, pattern: str) -> Column:
-        return F.when(usual, pieces[USUAL_PLACES[name]]).when(parsed.rlike(rf"\A{pattern}\z"), parsed)
-
-    def number_field(name: str, next_token: str) -> Column:
-        cut = F.substring_index(F.substring_index(pieces[USUAL_PLACES[name]], next_token, 1), ":", -1)
-        return F.when(usual, cut.cast("double")).otherwise(json_number(price[name]))
-
-    fields = (
-        with_answer(records, "payload")
-        .withColumn("pieces", F.when(usual, F.split("payload", '"')))
-        .withColumns(
-            {
-                "pair": text_field("instrument", json_string(price["instrument"]), DOLLAR_PAIR),
-                "micros": text_field("time", json_digits(price["time"]), EPOCH_MICROS).cast("bigint"),
-                "bid": number_field("bid", ","),
-                "ask": number_field("ask", "}"),
-            }
-        )
-    )
+    usual, parsed = F.col("is_usual"), _fields_of_price(F.col("price"))
     reason = (
-        F.when(~usual & F.col("answer").isNull(), "not_json")
-        .when(~_is_priced(), "no_price")
+        F.when(usual, None)
+        .when(F.col("answer").isNull(), "not_json")
+        .when(F.col("price").isNull(), "no_price")
         .when(F.col("pair").isNull(), "bad_pair")
         .when(F.col("micros").isNull(), "bad_time")
         .when(~F.coalesce(is_price(F.col("bid")) & is_price(F.col("ask")), F.lit(False)), "bad_price")
     )
-    checked = with_columns_once(fields, reason=reason).withColumn("rate_time", from_epoch_micros(F.col("micros")))
-    valid = F.col("reason").isNull()
-    quote = [F.when(valid, F.col(name)).alias(name) for name in ("pair", "rate_time", *SIDES)]
-    return checked.select(*records.columns, "reason", *quote)
+    checked = with_columns_once(with_answer(records, "payload").withColumns(parsed), reason=reason)
+    cut = _fields_of_usual_answer(F.col("payload"))
+    fields = {name: F.when(usual, cut[name]).when(F.col("reason").isNull(), F.col(name)) for name in parsed}
+    rate_time = from_epoch_micros(F.col("micros")).alias("rate_time")
+    return checked.withColumns(fields).select(*records.columns, "reason", "pair", rate_time, *SIDES)
+
+
+def _fields_of_usual_answer(text: Column) -> dict[str, Column]:
+    return {
+        "pair": piece(text, '"', 6),
+        "micros": piece(text, '"', 10).try_cast("bigint"),
+        "bid": piece(piece(text, ":", -2), ",", 1).try_cast("double"),
+        "ask": piece(piece(text, ":", -1), "}", 1).try_cast("double"),
+    }
+
+
+def _fields_of_price(price: Column) -> dict[str, Column]:
+    """The fields of a parsed price object; null where one is missing or of the wrong kind."""
+    pair, time = json_string(price["instrument"]), json_digits(price["time"])
+    return {
+        "pair": F.when(pair.rlike(rf"\A{DOLLAR_PAIR}\z"), pair),
+        "micros": F.when(time.rlike(rf"\A{EPOCH_MICROS}\z"), time).cast("bigint"),
+        **{side: json_number(price[side]) for side in SIDES},
+    }
 
 
 def without_valid_payloads(checked: DataFrame) -> DataFrame:
     """``checked`` with only the rejects' payloads left, which makes it far cheaper to cache."""
-    return checked.withColumn("payload", F.when(F.col("reason").isNotNull(), F.col("payload")))
+    return checked.withColumn("payload", F.when(F.col("reason").isNotNull(), F.col("payload"))).drop("partition_key")
 
 
 def valid_records(checked: DataFrame) -> DataFrame:

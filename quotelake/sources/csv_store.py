@@ -21,6 +21,8 @@ from quotelake.sources.table import write_partitions
 DAY_FILE = "TODAYS-DATA.csv"
 FOLDERS = ("ticker", "year", "month", "day", "part")
 DAY_KEY = r"\A[^/]+/\d{4}/\d\d/\d\d/[^/]+\z"
+# What every file system takes as a folder name, even after Spark has escaped each character.
+PORTABLE_NAME = r"\A[ -~]{0,80}\z"
 # A part that was appended is named ``batch-<name>`` or ``batch-<name>-arrived-<date>``.
 APPENDED, ARRIVED = "batch-", "-arrived-"
 
@@ -64,8 +66,12 @@ class CsvStore:
         Ranges of key and time cut a large file into numbered pieces, so no task writes it alone.
         """
         key = F.col("object_key")
-        # A key of another shape goes whole into the first folder's name.
-        names = F.when(key.rlike(DAY_KEY), F.split(key, "/")).otherwise(F.array(key))
+        # A key of another shape goes whole into the first folder's name, or its digest if it can't.
+        names = (
+            F.when(~key.rlike(PORTABLE_NAME), F.array(F.sha2(key, 256)))
+            .when(key.rlike(DAY_KEY), F.split(key, "/"))
+            .otherwise(F.array(key))
+        )
         folders = {name: F.get(F.col("names"), position) for position, name in enumerate(FOLDERS)}
         ordered = (
             lines.select("object_key", "quote_minute", "csv_line")

@@ -6,6 +6,7 @@ import uuid
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from quotelake.sources import files, schemas
 from quotelake.sources.readers import no_rows, stream_folder
@@ -28,6 +29,15 @@ class Landing:
             return no_rows(spark, SCHEMA)
         return spark.read.schema(SCHEMA).parquet(self.path, recursiveFileLookup=True)
 
+    def unpublished(self, responses: DataFrame) -> DataFrame:
+        """The ``responses`` that no record here was made from. Files with other ranges of ids are skipped."""
+        spark = responses.sparkSession
+        if not files.exists(spark, self.path):
+            return responses
+        lowest, highest = responses.agg(F.min("response_id"), F.max("response_id")).first()
+        published = self.read(spark).where(F.col("response_id").between(lowest, highest))
+        return responses.join(published, "response_id", "anti")
+
     def stream(self, spark: SparkSession, files_per_batch: int | None = None) -> DataFrame:
         """The records as they land. Consumers may start before the producer has put any."""
         files.make_folder(spark, self.path)

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from quotelake.functions.times import HOUR, SECOND, as_instant
+from quotelake.operators.blocks import with_block
 from quotelake.operators.joins import prefilter
 from quotelake.operators.quotes import QUOTE_COLUMNS, distinct_quotes, usable_quotes
 from quotelake.sources.table import Table
@@ -27,7 +28,9 @@ def start_dedup(quotes: DataFrame, log: Table, *, run_on: bool = False) -> Strea
         new = distinct_quotes(batch)
         if batch_id > 0:
             earlier = log.read(batch.sparkSession, log.partitions_of(batch)).where(F.col("batch_id") < batch_id)
-            new = new.join(prefilter(earlier, batch), keys, "anti")
+            # However many quotes a batch has, most lie in a few seconds, and only those have to be shuffled.
+            seconds = with_block(batch, SECOND).select("ticker", "block").distinct()
+            new = new.join(prefilter(with_block(earlier, SECOND), seconds), keys, "anti")
         log.replace_partitions(new.withColumn("batch_id", F.lit(batch_id)))
 
     return start_batches(usable_quotes(quotes).select(*keys), write_batch, log.path, run_on=run_on)

@@ -100,9 +100,10 @@ def test_a_forecast_uses_no_price_of_its_own_date_or_later(run, odd_dir, tmp_pat
     assert not np.allclose(before, after)
 
 
-def test_regimes_find_a_planted_turbulent_stretch(run, tmp_path):
+def test_regimes_find_a_planted_turbulent_stretch_despite_a_wrong_close(run, tmp_path):
     chance, volatility = np.random.default_rng(6), np.repeat([0.002, 0.01, 0.002], [120, 60, 120])
     returns = {f"t{scale}": chance.normal(0, scale * volatility) for scale in range(1, 7)} | {"peg": np.zeros(300)}
+    returns["t1"][50:52] += [5, -5]
     result = run("volatility_regimes", write_returns(tmp_path, returns)).sort_values("trade_date")
     assert set(result.regime[result.ticker == "peg"]) == {"calm"}
     for scale in range(1, 7):

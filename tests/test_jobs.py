@@ -139,6 +139,14 @@ def test_compacted_files_are_in_time_order_and_have_nothing_left_to_drop(spark,
     assert sorted(rows_of(again, "object_key", "lines_read", "lines_kept")) == sorted(kept)
 
 
+def test_compaction_keeps_the_lines_of_files_whose_keys_are_no_folder_names(spark, lake):
+    keys = ["", "%" * 80, "x" * 400, "x" * 401, "Ünï/2015/11/03/a.csv", "../2015/11/03/..", "*/2015/11/03/a b:c"]
+    lines = frame(spark, schemas.QUOTE_LINES, [(key, "EUR,2015-11-03 10:00,1,2") for key in keys * 2])
+    report = day_files.compact_files(lines, lake.store, lake.quarantine)
+    assert dict(rows_of(report, "object_key", "lines_kept")) == dict.fromkeys(keys, 1)
+    assert list(bag_of(lake.store.read_lines(spark), "object_key").values()) == [1] * len(keys)
+
+
 def test_reprocessing_adds_each_record_of_a_missing_minute_once(spark, lake):
     lake.store.append(frame(spark, schemas.QUOTE, [("EUR", NOON, 7.0, 9.0)]), "earlier")
     records = [record(n, NOON, payload("EUR_USD", NOON + n * MINUTE / 2, n, 9)) for n in (1, 2, 3, 3)]
