@@ -9,9 +9,8 @@ from pyspark.sql import functions as F
 
 from quotelake.functions.prices import SIDES, spread_in_basis_points
 from quotelake.functions.times import HOUR, floor_time, units_between
-from quotelake.operators.quantiles import summarise_with_median
-from quotelake.operators.quotes import TICKER_DAY, distinct_quotes, with_trade_date
-from quotelake.sources.scratch import pin
+from quotelake.operators.quantiles import summarise_distinct
+from quotelake.operators.quotes import QUOTE_COLUMNS, TICKER_DAY, with_trade_date
 
 # 2 ** 14 registers give a distinct count a standard error of about 0.8%.
 SKETCH_BITS = 14
@@ -30,14 +29,10 @@ def _percentiles(value: Column, percents: Sequence[int], rank_error: float) -> l
 
 def hourly_spreads(quotes: DataFrame) -> DataFrame:
     """The exact mean, median and largest spread of each ticker's distinct quotes per UTC hour of day."""
-    hour, spread = F.hour("rate_time").alias("hour_of_day"), spread_in_basis_points().alias("spread")
-    spreads = pin(distinct_quotes(quotes).select("ticker", hour, spread))
-    keys = ["ticker", "hour_of_day"]
-    summary = summarise_with_median(
-        spreads, keys, "spread", F.avg("spread").alias("mean_spread"), F.max("spread").alias("max_spread")
-    )
-    named = summary.withColumnsRenamed({"value_count": "quote_count", "median": "median_spread"})
-    return named.select(*keys, "quote_count", "mean_spread", "median_spread", "max_spread")
+    keys = {"ticker": F.col("ticker"), "hour_of_day": F.hour("rate_time")}
+    summary = summarise_distinct(quotes.select(*QUOTE_COLUMNS), keys, spread_in_basis_points())
+    spreads = [F.col(name).alias(f"{name}_spread") for name in ("mean", "median", "max")]
+    return summary.select(*keys, F.col("count").alias("quote_count"), *spreads)
 
 
 def daily_spread_percentiles(quotes: DataFrame, rank_error: float = 0.001) -> DataFrame:

@@ -1,44 +1,66 @@
-"""Exact medians of groups that are too large for one task."""
+"""Exact medians of groups that are too large for one task.
+
+Spark's own ``median`` holds all of a group's values in one task. Here they are only counted, in bins. The
+bin that holds the middle is cut into finer bins until it is small enough to rank its single values. Each
+step is a scan that shuffles just the rows of those bins; a group of ten billion needs about two.
+"""
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from quotelake.operators.joins import broadcast_if_small
+from quotelake.session import MAX_BLOCK_ROWS
 from quotelake.sources.scratch import pin
 
-# The sketch misses a rank by at most 1 / ACCURACY of the group; the bracket allows five times that.
-ACCURACY = 10_000
-MARGIN = 5 / ACCURACY
+# The first bins need no range: there are this many between a value and its double.
+BINS_PER_DOUBLING = 64
+# A bin that holds too many rows is cut into this many.
+FINER_BINS = 4096
 
 
-def summarise_with_median(rows: DataFrame, keys: Sequence[str], value: str, *aggregates: Column) -> DataFrame:
-    """Per group: ``value_count``, the exact ``median`` of ``value`` and any other ``aggregates``.
+def summarise_distinct(rows: DataFrame, keys: Mapping[str, Column], value: Column) -> DataFrame:
+    """Per group of ``keys``: ``count``, ``mean``, ``max`` and exact ``median`` of ``value`` over the distinct rows.
 
-    Spark's own ``median`` holds all of a group's values in one task. Here a sketch first brackets the
-    middle. A second pass counts what lies below, and ranks only the distinct values in the bracket,
-    about a thousandth of the group. Keys and values must not be null; ``rows`` is read twice.
+    Keys and values must not be null.
     """
-    keys, number = list(keys), F.col(value)
-    bracket = F.percentile_approx(number, [0.5 - MARGIN, 0.5 + MARGIN], ACCURACY)
-    bounds = F.count("*").alias("value_count"), bracket[0].alias("low"), bracket[1].alias("high")
-    summary = pin(rows.groupBy(*keys).agg(*bounds, *aggregates))
-    # Everything below the bracket shares the null value, which sorts first.
-    tallies = (
-        rows.join(broadcast_if_small(summary.select(*keys, "value_count", "low", "high")), keys)
-        .where(number <= F.col("high"))
-        .groupBy(*keys, "value_count", F.when(number >= F.col("low"), number).alias(value))
-        .agg(F.count("*").alias("copies"))
-    )
-    so_far = Window.partitionBy(*keys).orderBy(value).rowsBetween(Window.unboundedPreceding, 0)
-    ranked = tallies.withColumn("last_rank", F.sum("copies").over(so_far))
-
-    def value_at(rank: Column) -> Column:
-        return F.max(F.when(rank.between(F.col("last_rank") - F.col("copies") + 1, F.col("last_rank")), number))
-
-    lower, upper = (value_at(F.call_function("div", F.col("value_count") + step, F.lit(2))) for step in (1, 2))
-    median = F.coalesce((lower + upper) / 2, F.raise_error("The sketch did not bracket the median.").cast("double"))
-    return summary.drop("low", "high").join(ranked.groupBy(*keys).agg(median.alias("median")), keys)
+    names, measures = list(keys), {**keys, "value": value}
+    number, low, high = F.col("value"), F.col("low"), F.col("high")
+    group = [*names, "count", "mean", "max"]
+
+    def narrowed(brackets: DataFrame, finer_bin: Column) -> DataFrame:
+        unsettled = broadcast_if_small(brackets.where(low < high))
+        inside = rows.withColumns(measures).join(unsettled, names).where(number.between(low, high)).distinct()
+        bins = _count_in_bins(inside, [*group, "middle", "rank", finer_bin.alias("bin")])
+        return _bins_with_ranks(bins, group).unionByName(brackets.where(low == high))
+
+    brackets = pin(_bins_with_ranks(_first_bins(rows.distinct().withColumns(measures), names), group))
+    while not brackets.where((low < high) & (F.col("size") > MAX_BLOCK_ROWS.get(rows.sparkSession))).isEmpty():
+        brackets = pin(narrowed(brackets, F.floor((number - low) / (high - low) * FINER_BINS)))
+    return narrowed(brackets, number).groupBy(*group).agg(F.avg(low).alias("median"))
+
+
+def _first_bins(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Each group's bins with the group's figures, once for each of its one or two ``middle`` ranks."""
+    magnitude = F.floor(F.log2(F.abs("value")) * BINS_PER_DOUBLING)
+    bins = _count_in_bins(rows, [*keys, F.signum("value").alias("sign"), magnitude.alias("bin")])
+    whole = Window.partitionBy(*keys)
+    count, total = F.sum("size").over(whole), F.sum("total").over(whole)
+    described = bins.withColumns({"count": count, "mean": total / count, "max": F.max("high").over(whole)})
+    middles = F.array_distinct(F.array(*[F.call_function("div", F.col("count") + step, F.lit(2)) for step in (1, 2)]))
+    return described.withColumn("middle", F.explode(middles)).withColumn("rank", F.col("middle"))
+
+
+def _count_in_bins(rows: DataFrame, bin_keys: Sequence[Column | str]) -> DataFrame:
+    ends = F.min("value").alias("low"), F.max("value").alias("high")
+    return rows.groupBy(*bin_keys).agg(F.count("*").alias("size"), F.sum("value").alias("total"), *ends)
+
+
+def _bins_with_ranks(bins: DataFrame, group: Sequence[str]) -> DataFrame:
+    """For each group and middle, the bin that holds its ``rank``, which is then counted from that bin's start."""
+    so_far = Window.partitionBy(*group, "middle").orderBy("low").rowsBetween(Window.unboundedPreceding, 0)
+    placed = bins.withColumn("rank", F.col("rank") - F.sum("size").over(so_far) + F.col("size"))
+    return placed.where(F.col("rank").between(1, F.col("size"))).select(*group, "middle", "rank", "size", "low", "high")

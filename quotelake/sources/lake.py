@@ -81,16 +81,14 @@ class Lake:
 
     def quote_log(self, name: str, *extra_columns: str) -> Table:
         """Dollar quotes that one stream appends: one folder per quote date and, inside it, per batch."""
-        schema = ", ".join((schemas.QUOTE, *extra_columns, "quote_date date, batch_id bigint"))
-        derived = {"quote_date": date_of("rate_time")}
-        return Table(self.path(name), schema, ("quote_date", "batch_id"), ("ticker",), derived)
+        return self._quote_table(name, ", ".join((*extra_columns, "batch_id bigint")), "batch_id")
 
     def live_daily(self, name: str) -> Table:
         """The daily metrics as one stream keeps them: tickers as quoted, one folder per date."""
         return Table(self.path(name), schemas.DAILY_METRICS, ("trade_date",), ("ticker",))
 
-    def _quote_table(self, name: str, extra_columns: str) -> Table:
+    def _quote_table(self, name: str, extra_columns: str, *subfolders: str) -> Table:
         """Dollar quotes by quote date. Its writers hold them evenly spread, so they aren't shuffled again."""
         schema = f"{schemas.QUOTE}, {extra_columns}, quote_date date"
         derived = {"quote_date": date_of("rate_time")}
-        return Table(self.path(name), schema, ("quote_date",), ("ticker",), derived, rebalance=False)
+        return Table(self.path(name), schema, ("quote_date", *subfolders), ("ticker",), derived, rebalance=False)

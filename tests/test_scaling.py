@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from quotelake.functions.times import DAY, HOUR, MINUTE, SECOND
 from quotelake.operators import blocks, charts
 from quotelake.operators.joins import broadcast_if_small, prefilter
-from quotelake.operators.quantiles import summarise_with_median
+from quotelake.operators.quantiles import summarise_distinct
 from quotelake.plans.catalog import QUERIES
 from quotelake.sources import schemas
 from tests.tables import at, bag_of, daily_row, frame, on, rows_of
@@ -69,17 +69,21 @@ def test_neighbours_across_blocks_are_those_of_the_whole_series(spark, reach):
         assert bag_of(found) == bag_of(expected.where(keep))
 
 
-def test_medians_are_exact_in_groups_larger_than_the_sketch(spark):
-    chance = random.Random(3)
+@pytest.mark.parametrize("session", ["spark", "cramped"])
+def test_medians_are_exact_in_large_tied_and_tightly_packed_groups(request, session):
+    spark, chance = request.getfixturevalue(session), random.Random(3)
     groups = {
         "even": [chance.lognormvariate(0, 2) for _ in range(120_000)],
         "tied": [float(chance.randrange(3)) for _ in range(30_001)],
         "split": [0.0, 1.0] * 10_000,
+        "packed": [1.04, *(1 + chance.random() / 1e9 for _ in range(30_001))],
+        "signed": [chance.gauss(-0.1, 1) for _ in range(1000)],
         "two": [1.0, 4.0],
         "one": [7.0],
     }
-    rows = frame(spark, "name string, value double", [(name, value) for name in groups for value in groups[name]])
-    medians = summarise_with_median(rows.repartition(5), ["name"], "value")
+    rows = [(name, number, value) for name in groups for number, value in enumerate(groups[name])]
+    with_copies = frame(spark, "name string, number int, x double", rows + rows[::3]).repartition(5)
+    medians = summarise_distinct(with_copies, {"name": F.col("name")}, F.col("x"))
     assert dict(rows_of(medians, "name", "median")) == {name: statistics.median(groups[name]) for name in groups}
 
 
