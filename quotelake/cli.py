@@ -4,10 +4,11 @@ from __future__ import annotations
 
 import argparse
 import inspect
+import logging
 from collections.abc import Sequence
 from datetime import date, datetime
 
-from quotelake.commands import COMMANDS
+from quotelake.commands import COMMANDS, query
 from quotelake.functions.prices import METRICS
 from quotelake.plans.catalog import QUERIES
 from quotelake.session import build_session
@@ -45,17 +46,27 @@ OPTIONS = {
     "end": {"help": "last date, in the same forms"},
     "moment": {"type": datetime.fromisoformat, "help": "the end of the 24 hours, in UTC unless it has an offset (now)"},
     "zone": {"help": "the time zone for display (%(default)s)"},
-    "name": {"choices": list(QUERIES), "metavar": "QUERY", "help": "one of %(choices)s"},
+    "name": {"choices": list(QUERIES), "metavar": "QUERY", "help": "one of the queries below"},
     "data_dir": {"metavar": "FOLDER", "help": "the folder with the input tables as <table>.parquet"},
 }
 
 
+def _list_queries() -> str:
+    return "queries:\n" + "\n".join(f"  {name}\n      {inspect.getdoc(run)}" for name, run in QUERIES.items())
+
+
 def build_parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="quotelake", description="Spark jobs for a lake of currency quotes.")
     subparsers = parser.add_subparsers(required=True, metavar="COMMAND")
     for command in COMMANDS:
         purpose = inspect.getdoc(command)
-        subparser = subparsers.add_parser(command.__name__.replace("_", "-"), help=purpose, description=purpose)
+        subparser = subparsers.add_parser(
+            command.__name__.replace("_", "-"),
+            help=purpose,
+            description=purpose,
+            epilog=_list_queries() if command is query else None,
+            formatter_class=argparse.RawDescriptionHelpFormatter,
+        )
         subparser.set_defaults(command=command)
         signature = inspect.signature(command, eval_str=True)
         for name, parameter in list(signature.parameters.items())[1:]:
@@ -70,6 +81,8 @@ def main(arguments: Sequence[str] | None = None) -> None:
     """Run a command. The first rows of its result are printed unless ``--output`` is given."""
     options = vars(build_parser().parse_args(arguments))
     command, output = options.pop("command"), options.pop("output", None)
+    logging.basicConfig(format="%(asctime)s %(levelname)s %(name)s: %(message)s")
+    logging.getLogger("quotelake").setLevel(logging.INFO)
     with scratch.scope():
         result = command(build_session(f"quotelake {command.__name__}"), **options)
         if output:

@@ -22,7 +22,8 @@ from quotelake.sources.table import Table, replace_keys
 def load_yesterday(lines: DataFrame, run_date: date, daily: Table, quarantine: Quarantine) -> DataFrame:
     """Reduce the day files of the date before ``run_date`` and make them that date's rows in ``daily``.
 
-    Returns the metrics with the tickers as the files spell them.
+    Returns the metrics with the tickers as the files spell them. If the files hold no good line, as when
+    they are missing, the date's stored rows are left alone.
     """
     yesterday = run_date - DAY
     day_lines = lines.where(is_file_of(yesterday))

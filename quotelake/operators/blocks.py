@@ -7,6 +7,7 @@ on by itself, and only the few rows at its ends meet those of the ticker's other
 
 from __future__ import annotations
 
+import logging
 from collections.abc import Callable, Mapping, Sequence
 from datetime import timedelta
 from typing import NamedTuple
@@ -20,6 +21,8 @@ from quotelake.operators.quotes import TICKER_DAY, Merges, merge_rows, with_trad
 from quotelake.session import MAX_BLOCK_ROWS
 from quotelake.sources.scratch import pin
 
+log = logging.getLogger(__name__)
+
 WindowColumns = Callable[[WindowSpec], Mapping[str, Column]]
 
 # Each divides a day, so no block spans a midnight.
@@ -73,6 +76,7 @@ def in_blocks(quotes: DataFrame, merges: Merges) -> DataFrame:
     if length >= HOUR:
         blocks = with_block(quotes, length)
     else:
+        log.info("Cutting the ticker days with over %d quotes in one hour into seconds.", max_rows)
         hours = _hourly_counts(quotes, ["ticker"]).where(F.col("count") > max_rows)
         days = broadcast_if_small(pin(hours.select("ticker", date_of("block").alias("trade_date")).distinct()))
         calm, crowded = (with_trade_date(quotes).join(days, list(TICKER_DAY), how) for how in ("anti", "semi"))

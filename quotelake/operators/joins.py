@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import logging
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
@@ -9,13 +10,18 @@ from pyspark.sql import functions as F
 
 from quotelake.session import MAX_BROADCAST_ROWS, shuffle_partitions
 
+log = logging.getLogger(__name__)
+
 # A series is copied once for this many requests, so the copies are a hundredth of what is served.
 REQUESTS_PER_LANE = 100
 
 
 def fits_broadcast(rows: DataFrame) -> bool:
     """Whether ``rows`` are few enough for every executor. They are counted, so pin or cache costly ones."""
-    return rows.count() <= MAX_BROADCAST_ROWS.get(rows.sparkSession)
+    count, limit = rows.count(), MAX_BROADCAST_ROWS.get(rows.sparkSession)
+    if count > limit:
+        log.info("Not broadcasting %d rows, as %s is %d.", count, MAX_BROADCAST_ROWS.setting, limit)
+    return count <= limit
 
 
 def broadcast_if_small(rows: DataFrame) -> DataFrame:

@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from quotelake.functions.prices import SIDES, is_price
 from quotelake.functions.times import from_epoch_micros
+from quotelake.operators.joins import broadcast_if_small
 from quotelake.operators.parsing import json_digits, json_number, json_string, piece, with_columns_once, with_json
 
 DOLLAR_PAIR = r"(?:USD_[A-Z]{3}|[A-Z]{3}_USD)"
@@ -117,7 +118,7 @@ def dollar_quotes(checked: DataFrame, swap_sides: bool = False) -> DataFrame:
 
 def listed_quotes(records: DataFrame, instruments: DataFrame) -> DataFrame:
     """One row per valid record of a listed pair, with the pair's names and the prices as quoted."""
-    quotes = valid_records(check_records(records)).join(instruments, "pair")
+    quotes = valid_records(check_records(records)).join(broadcast_if_small(instruments), "pair")
     inverted = is_dollar_first().alias("inverted")
     return quotes.select("sequence_number", "pair", "ticker", "display_name", inverted, "rate_time", *SIDES).distinct()
 

@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from quotelake.functions.prices import SIDES, is_price, is_usable_quote, mid_price
 from quotelake.functions.times import MINUTE, date_of, floor_time
+from quotelake.operators.joins import broadcast_if_small
 
 QUOTE_COLUMNS = ("ticker", "rate_time", "bid", "ask")
 TICKER_DAY = ("ticker", "trade_date")
@@ -47,7 +48,7 @@ def upper_tickers(rows: DataFrame) -> DataFrame:
 
 def of_listed_tickers(rows: DataFrame, instruments: DataFrame) -> DataFrame:
     """The rows whose ticker the chart page offers."""
-    return rows.join(instruments.select("ticker"), "ticker", "semi")
+    return rows.join(broadcast_if_small(instruments.select("ticker")), "ticker", "semi")
 
 
 def distinct_quotes(quotes: DataFrame) -> DataFrame:

@@ -101,14 +101,13 @@ class CsvStore:
         )
         layouts = [no_rows(spark, f"{schemas.QUOTE_LINES}, ingest_date date")]
         for folders, read in ((written, self._read_written), (plain, self._read_plain)):
-            patterns = [f"{self.path}/{ticker}{day}" for ticker, day in folders]
-            if found := [pattern for pattern in patterns if files.any_match(spark, pattern)]:
+            if found := [path for ticker, day in folders for path in files.expand(spark, f"{self.path}/{ticker}{day}")]:
                 layouts.append(read(spark, found))
         return reduce(DataFrame.unionByName, layouts)
 
-    def _read_written(self, spark: SparkSession, patterns: list[str]) -> DataFrame:
+    def _read_written(self, spark: SparkSession, paths: list[str]) -> DataFrame:
         schema = ", ".join(f"{name} string" for name in ("value", *FOLDERS))
-        lines = spark.read.schema(schema).option("basePath", self.path).text(patterns, lineSep="\n")
+        lines = spark.read.schema(schema).option("basePath", self.path).text(paths, lineSep="\n")
         part = F.col("part")
         appended = part.startswith(APPENDED)
         return lines.select(
@@ -117,8 +116,8 @@ class CsvStore:
             F.when(appended, F.substring_index(part, ARRIVED, -1).try_cast("date")).alias("ingest_date"),
         )
 
-    def _read_plain(self, spark: SparkSession, patterns: list[str]) -> DataFrame:
-        return spark.read.text(patterns, lineSep="\n", recursiveFileLookup=True).select(
+    def _read_plain(self, spark: SparkSession, paths: list[str]) -> DataFrame:
+        return spark.read.text(paths, lineSep="\n", recursiveFileLookup=True).select(
             F.substring_index("_metadata.file_path", "/", -len(FOLDERS)).alias("object_key"),
             F.col("value").alias("csv_line"),
             F.lit(None).cast("date").alias("ingest_date"),

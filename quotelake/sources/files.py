@@ -36,10 +36,10 @@ def escape_pattern(name: str) -> str:
     return re.sub(r"[\\*?\[\]{}]", r"\\\g<0>", name)
 
 
-def any_match(spark: SparkSession, pattern: str) -> bool:
-    """Whether a glob pattern matches anything."""
+def expand(spark: SparkSession, pattern: str) -> list[str]:
+    """The paths that a glob pattern matches, if any, escaped so that a reader takes them as they are."""
     system, location = locate(spark, pattern)
-    return bool(system.globStatus(location))
+    return [escape_pattern(status.getPath().toString()) for status in system.globStatus(location) or []]
 
 
 def children(spark: SparkSession, folder: str) -> list[str]:

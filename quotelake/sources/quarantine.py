@@ -18,7 +18,8 @@ class Quarantine:
     """Rejected input with its reason, in one folder per load, so a repeated load replaces its own.
 
     ``origin`` says where the content came from, such as a sequence number or a file. Equal rejects
-    share a row and are counted in ``copies``.
+    share a row and are counted in ``copies``. A load without rejects writes nothing, so what an earlier
+    one of its name set aside stays on record.
     """
 
     path: str

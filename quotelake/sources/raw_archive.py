@@ -47,13 +47,13 @@ class RawArchive:
         # Records come in arrival order, so each task meets few dates and no shuffle is needed.
         write_partitions(lines, self.path, FOLDERS, "json")
 
-    def read_records(self, spark: SparkSession, part: str = "*") -> DataFrame:
+    def read_records(self, spark: SparkSession, part: str | None = None) -> DataFrame:
         """The records that :meth:`write` stored, all or one part's, with their ``ingest_date``."""
-        pattern = f"{self.path}/year=*/month=*/day=*/part={part}"
-        if not files.any_match(spark, pattern):
+        paths = files.expand(spark, f"{self.path}/year=*" + (f"/month=*/day=*/part={part}" if part else ""))
+        if not paths:
             return no_rows(spark, f"{schemas.STREAM_RECORDS}, ingest_date date")
         schema = f"{LINE_SCHEMA}, year int, month int, day int, part string"
-        lines = spark.read.schema(schema).option("basePath", self.path).json(pattern)
+        lines = spark.read.schema(schema).option("basePath", self.path).json(paths)
         return lines.select(
             F.col("SequenceNumber").alias("sequence_number"),
             F.col("PartitionKey").alias("partition_key"),
@@ -66,8 +66,8 @@ class RawArchive:
         """``object_key`` and ``line`` for every line, whoever wrote it and whatever it holds."""
         layouts = [no_rows(spark, "object_key string, line string")]
         for pattern, depth in ((f"{self.path}/year=*", len(FOLDERS) + 1), (f"{self.path}/[0-9]*", len(FOLDERS))):
-            if files.any_match(spark, pattern):
-                lines = spark.read.text(pattern, lineSep="\n", recursiveFileLookup=True)
+            if paths := files.expand(spark, pattern):
+                lines = spark.read.text(paths, lineSep="\n", recursiveFileLookup=True)
                 key = F.substring_index("_metadata.file_path", "/", -depth)
                 layouts.append(lines.select(key.alias("object_key"), F.col("value").alias("line")))
         return reduce(DataFrame.unionByName, layouts)

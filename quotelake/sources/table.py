@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import logging
 import uuid
 from collections.abc import Callable, Collection, Mapping, Sequence
 from dataclasses import dataclass, field
@@ -13,6 +14,8 @@ from pyspark.sql.types import StructType
 from quotelake.sources import files
 from quotelake.sources.readers import no_rows
 
+log = logging.getLogger(__name__)
+
 Combine = Callable[[DataFrame, DataFrame], DataFrame]
 
 
@@ -112,6 +115,7 @@ class Table:
             staged, change_id = f"{self._staging}/{name}", name.rpartition(".")[0]
             is_applied = files.exists(spark, self._marker("applied", change_id))
             if not is_applied and files.exists(spark, f"{staged}/complete"):
+                log.warning("Completing the merge %s into %s, which had broken off.", change_id, self.path)
                 self._publish(spark, staged, change_id)
 
     @property

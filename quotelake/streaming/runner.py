@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import logging
+import time
 from collections.abc import Callable, Sequence
 
 from pyspark.errors import StreamingQueryException
@@ -10,6 +12,8 @@ from pyspark.sql.streaming import StreamingQuery
 
 from quotelake.sources import scratch
 
+log = logging.getLogger(__name__)
+
 # The feed is polled once a minute, so a running stream takes one batch a minute.
 BATCH_INTERVAL = "1 minute"
 
@@ -33,8 +37,10 @@ def start_batches(
         # Much of a batch's work is opening a file per partition, so even a small one should use every core.
         # The batch's session is the stream's own copy; the caller's is unaffected.
         batch.sparkSession.conf.set("spark.sql.adaptive.coalescePartitions.minPartitionSize", "8k")
+        started = time.monotonic()
         with scratch.scope():
             write_batch(batch, batch_id)
+        log.info("Wrote batch %d to %s in %.1f s.", batch_id, output, time.monotonic() - started)
 
     trigger = {"processingTime": BATCH_INTERVAL} if run_on else {"availableNow": True}
     writer = stream.writeStream.outputMode(output_mode).foreachBatch(write_and_tidy)
