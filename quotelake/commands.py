@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from quotelake.functions.times import DAY, PACIFIC, as_utc
-from quotelake.jobs import archive, daily, day_files, quote_table
+from quotelake.jobs import compaction, daily, quote_table, recovery
 from quotelake.jobs.publish import publish_responses
 from quotelake.operators import charts
 from quotelake.operators.csv_lines import quotes_of_lines
@@ -21,7 +21,7 @@ from quotelake.plans.catalog import QUERIES
 from quotelake.sources import files, schemas
 from quotelake.sources.csv_store import CsvStore, is_file_of
 from quotelake.sources.lake import Lake
-from quotelake.sources.raw_archive import lines_of_objects
+from quotelake.sources.raw_archive import RawArchive, lines_of_objects
 from quotelake.sources.readers import read_parquet, stream_folder
 from quotelake.streaming import consumers
 from quotelake.streaming.daily import start_records_to_daily
@@ -125,28 +125,30 @@ def merge_quotes(spark: SparkSession, lake: Lake, records: str | None = None, lo
 def catch_up(spark: SparkSession, lake: Lake, records: str | None = None, objects: str | None = None) -> DataFrame:
     """Add the priced records that the raw archive lacks, as after a stop of its consumer."""
     older_lines = _object_lines(spark, objects) if objects else None
-    return archive.catch_up(_records(spark, lake, records), lake.archive, older_lines)
+    return recovery.catch_up(_records(spark, lake, records), lake.archive, older_lines)
 
 
 def reprocess(spark: SparkSession, lake: Lake, records: str | None = None) -> None:
     """Add the ticker minutes that the CSV store lacks, as after a stop of its consumer."""
-    day_files.reprocess_missed(_records(spark, lake, records), lake.store)
+    recovery.reprocess_missed(_records(spark, lake, records), lake.store)
 
 
 def replay(spark: SparkSession, lake: Lake, objects: str | None = None) -> None:
     """Rebuild the dollar quotes from the raw archive."""
-    lines = lake.archive.read_lines(spark)
-    if objects:
-        lines = lines.unionByName(_object_lines(spark, objects))
-    archive.replay(lines, lake.replayed_quotes, lake.quarantine)
+    recovery.replay(_archive_lines(spark, lake, objects), lake.replayed_quotes, lake.quarantine)
 
 
 def compact(spark: SparkSession, lake: Lake, into: str, day: date | None = None, lines: str | None = None) -> DataFrame:
     """Write the CSV store, or one day of it, anew in another folder, without re-sent and bad lines."""
-    if files.is_same(spark, into, lake.store.path):
-        raise ValueError("Compacting a store into itself could lose lines; name another folder.")
+    _refuse_same(spark, into, lake.store.path)
     load = f"compaction-{day or 'all'}"
-    return day_files.compact_files(_lines(spark, lake, lines, day), CsvStore(into), lake.quarantine, load)
+    return compaction.compact_files(_lines(spark, lake, lines, day), CsvStore(into), lake.quarantine, load)
+
+
+def compact_archive(spark: SparkSession, lake: Lake, into: str, objects: str | None = None) -> DataFrame:
+    """Write the raw archive anew in another folder, as a few files a day without overlaps."""
+    _refuse_same(spark, into, lake.archive.path)
+    return compaction.compact_objects(_archive_lines(spark, lake, objects), RawArchive(into), lake.quarantine)
 
 
 def history_chart(
@@ -208,6 +210,16 @@ def _object_lines(spark: SparkSession, path: str) -> DataFrame:
     return lines_of_objects(read_parquet(spark, path, schemas.RAW_ARCHIVE))
 
 
+def _archive_lines(spark: SparkSession, lake: Lake, objects: str | None) -> DataFrame:
+    lines = lake.archive.read_lines(spark)
+    return lines.unionByName(_object_lines(spark, objects)) if objects else lines
+
+
+def _refuse_same(spark: SparkSession, target: str, source: str) -> None:
+    if files.is_same(spark, target, source):
+        raise ValueError("Compacting a store into itself could lose lines; name another folder.")
+
+
 COMMANDS = (
     publish,
     consume,
@@ -227,6 +239,7 @@ COMMANDS = (
     reprocess,
     replay,
     compact,
+    compact_archive,
     history_chart,
     day_chart,
     serve,

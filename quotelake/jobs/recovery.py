@@ -1,4 +1,4 @@
-"""Jobs on the raw archive: filling its holes, and rebuilding quotes from it."""
+"""Jobs for after a consumer has stopped: filling the holes that it left, and rebuilding quotes from the archive."""
 
 from __future__ import annotations
 
@@ -7,7 +7,11 @@ import uuid
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from quotelake.operators.payloads import archive_records, check_records, dollar_quotes, priced_records
+from quotelake.operators.csv_lines import quotes_of_lines
+from quotelake.operators.feed_quality import of_missing_minutes
+from quotelake.operators.payloads import archive_records, check_records, dollar_quotes, is_whole_record, priced_records
+from quotelake.operators.quotes import QUOTE_COLUMNS, with_minute
+from quotelake.sources.csv_store import CsvStore
 from quotelake.sources.quarantine import Quarantine
 from quotelake.sources.raw_archive import RawArchive
 from quotelake.sources.scratch import cached
@@ -32,12 +36,25 @@ def catch_up(records: DataFrame, archive: RawArchive, older_lines: DataFrame | N
     return archive.read_records(spark, part)
 
 
+def reprocess_missed(records: DataFrame, store: CsvStore, older_lines: DataFrame | None = None) -> None:
+    """Append the valid records of every ticker minute that ``store`` has no good line for, each once.
+
+    ``older_lines`` are lines stored elsewhere, which count as well. The minutes then have lines, so a
+    second run adds nothing.
+    """
+    lines = store.read_lines(records.sparkSession).select("csv_line")
+    if older_lines is not None:
+        lines = lines.union(older_lines.select("csv_line"))
+    quotes = dollar_quotes(check_records(records)).select("sequence_number", *QUOTE_COLUMNS).distinct()
+    store.append(of_missing_minutes(with_minute(quotes), quotes_of_lines(lines)), f"reprocessed-{uuid.uuid4().hex}")
+
+
 def replay(lines: DataFrame, table: Table, quarantine: Quarantine) -> None:
     """Rebuild the dollar quotes of the archive ``lines`` into ``table``, once per distinct record.
 
     Archive objects overlap, so records are counted first and each payload is parsed only once.
     """
-    whole = F.col("sequence_number").isNotNull() & F.col("payload").isNotNull()
+    whole = is_whole_record()
     entries = archive_records(lines.where(F.trim("line") != "")).select(
         whole.alias("is_record"),
         F.when(whole, F.col("sequence_number")).otherwise(F.col("object_key")).alias("sequence_number"),

@@ -156,3 +156,8 @@ def archive_records(lines: DataFrame) -> DataFrame:
         payload=json_string(F.col("record.Data")),
     )
     return parsed.drop("document", "record")
+
+
+def is_whole_record() -> Column:
+    """Whether :func:`archive_records` found both members in a line."""
+    return F.col("sequence_number").isNotNull() & F.col("payload").isNotNull()

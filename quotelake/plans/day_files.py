@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from quotelake.functions.times import PACIFIC
-from quotelake.jobs import daily, day_files
+from quotelake.jobs import compaction, daily
 from quotelake.operators.charts import minute_series
 from quotelake.operators.csv_lines import parse_lines
 from quotelake.plans import inputs
@@ -42,4 +42,4 @@ def daily_metrics_backfill(
 def compact_quote_files(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write each day file anew without re-sent and bad lines; report what each one lost."""
     lake, lines = Lake.scratch(spark), inputs.csv_lines(spark, data_dir)
-    return day_files.compact_files(lines, lake.store, lake.quarantine)
+    return compaction.compact_files(lines, lake.store, lake.quarantine)

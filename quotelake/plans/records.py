@@ -5,8 +5,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from quotelake.jobs import archive, publish, quote_table
-from quotelake.operators import feed_quality, payloads
+from quotelake.jobs import compaction, publish, quote_table, recovery
+from quotelake.operators import deliveries, feed_quality, payloads
+from quotelake.operators.csv_lines import quotes_of_lines
 from quotelake.operators.quotes import QUOTE_COLUMNS, with_minute
 from quotelake.plans import inputs
 from quotelake.sources.lake import Lake
@@ -21,6 +22,16 @@ def publish_poll_responses(spark: SparkSession, data_dir: str) -> DataFrame:
     return lake.landing.read(spark).select("response_id", "partition_key", "payload", "price_count")
 
 
+def poll_freshness(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many polls per pair and day brought a new quote and how old the quotes were, to tune the polling."""
+    return deliveries.daily_freshness(read_table(spark, data_dir, "poll_responses"))
+
+
+def delivery_repeats(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each ticker day's repeated quotes, split into those that the producer and those that the stream caused."""
+    return deliveries.daily_repeats(inputs.delivered_quotes(spark, data_dir))
+
+
 def normalize_usd(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every valid delivery as a ticker, a time, its minute, and prices in dollars."""
     quotes = with_minute(inputs.delivered_quotes(spark, data_dir))
@@ -47,7 +58,7 @@ def rejected_records(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def archive_catch_up(spark: SparkSession, data_dir: str) -> DataFrame:
     """Archive the priced stream records that the raw archive lacks, and return them."""
-    added = archive.catch_up(
+    added = recovery.catch_up(
         read_table(spark, data_dir, "stream_records"),
         Lake.scratch(spark).archive,
         older_lines=lines_of_objects(read_table(spark, data_dir, "raw_archive")),
@@ -58,15 +69,28 @@ def archive_catch_up(spark: SparkSession, data_dir: str) -> DataFrame:
 def replay_raw_archive(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rebuild the dollar quotes from the archive's overlapping objects; return the rebuilt table."""
     lake = Lake.scratch(spark)
-    archive.replay(lines_of_objects(read_table(spark, data_dir, "raw_archive")), lake.replayed_quotes, lake.quarantine)
+    recovery.replay(lines_of_objects(read_table(spark, data_dir, "raw_archive")), lake.replayed_quotes, lake.quarantine)
     return lake.replayed_quotes.read(spark).select("sequence_number", *QUOTE_COLUMNS, "copies")
 
 
+def compact_raw_archive(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Write the archive's many small, overlapping objects anew as a few files a day; report what each day lost."""
+    lake, lines = Lake.scratch(spark), lines_of_objects(read_table(spark, data_dir, "raw_archive"))
+    return compaction.compact_objects(lines, lake.archive, lake.quarantine)
+
+
 def unprocessed_minutes(spark: SparkSession, data_dir: str) -> DataFrame:
     """The ticker minutes that the stream delivered but the CSV store lacks."""
     return feed_quality.minutes_not_stored(inputs.delivered_quotes(spark, data_dir), inputs.csv_quotes(spark, data_dir))
 
 
+def reprocess_missed_records(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Write CSV lines for the records of the minutes that the CSV store lacks; return the lines added."""
+    store = Lake.scratch(spark).store
+    recovery.reprocess_missed(read_table(spark, data_dir, "stream_records"), store, inputs.csv_lines(spark, data_dir))
+    return quotes_of_lines(store.read_lines(spark)).withColumnRenamed("rate_time", "quote_minute")
+
+
 def merge_stream_into_quotes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Upsert the stream's quotes into a copy of the quote table; return it, one row per ticker and time."""
     lake = Lake.scratch(spark)

@@ -5,7 +5,7 @@ from __future__ import annotations
 from dataclasses import dataclass
 from functools import reduce
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from quotelake.functions.times import date_folders, epoch_seconds, from_epoch_seconds
@@ -17,6 +17,7 @@ from quotelake.sources.table import write_partitions
 # The members of an archive line.
 LINE_SCHEMA = "Data string, PartitionKey string, SequenceNumber string, ApproximateArrivalTimestamp decimal(18,6)"
 FOLDERS = ("year", "month", "day", "part")
+DATED_KEY = r"\A(?:year=)?(\d{4})/(?:month=)?(\d\d)/(?:day=)?(\d\d)/"
 
 
 def lines_of_objects(objects: DataFrame) -> DataFrame:
@@ -28,6 +29,12 @@ def lines_of_objects(objects: DataFrame) -> DataFrame:
     return lines.repartition(shuffle_partitions(objects.sparkSession))
 
 
+def folder_date() -> Column:
+    """The date of the folder that a line's ``object_key`` names, in either layout; null if it names none."""
+    digits = [F.regexp_extract("object_key", DATED_KEY, group) for group in (1, 2, 3)]
+    return F.concat_ws("-", *digits).try_cast("date")
+
+
 @dataclass(frozen=True)
 class RawArchive:
     """Lines in ``year=Y/month=M/day=D/part=P`` folders; plain ``yyyy/MM/dd/object`` files are read too."""
@@ -47,6 +54,11 @@ class RawArchive:
         # Records come in arrival order, so each task meets few dates and no shuffle is needed.
         write_partitions(lines, self.path, FOLDERS, "json")
 
+    def write_lines(self, lines: DataFrame, part: str) -> None:
+        """Store each ``line`` as it is under its ``ingest_date``, in as few files as their size allows."""
+        filed = lines.select("line", *date_folders("ingest_date"), F.lit(part).alias("part"))
+        write_partitions(filed.hint("rebalance", *FOLDERS), self.path, FOLDERS, "text")
+
     def read_records(self, spark: SparkSession, part: str | None = None) -> DataFrame:
         """The records that :meth:`write` stored, all or one part's, with their ``ingest_date``."""
         paths = files.expand(spark, f"{self.path}/year=*" + (f"/month=*/day=*/part={part}" if part else ""))

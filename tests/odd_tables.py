@@ -83,7 +83,8 @@ def _archive(records: list[tuple]) -> list[tuple]:
     cut_off = archive_line(records[1])[:-1]
     texts += ["", f"\n{lines[0]}\n\n{cut_off}", json.dumps({"SequenceNumber": 3, "Data": records[3][3]})]
     texts += [json.dumps({"SequenceNumber": records[5][0], "Data": json.loads(records[5][3])})]
-    return [(f"2015/11/01/RAW-DATA-{number}", text) for number, text in enumerate(texts)]
+    objects = [(f"2015/11/0{1 + number // 8}/RAW-DATA-{number}", text) for number, text in enumerate(texts)]
+    return [*objects, ("2015/11/31/RAW-DATA", lines[0]), ("stray", lines[1])]
 
 
 def _lines(quotes: list[tuple]) -> list[tuple]:

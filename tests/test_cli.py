@@ -89,6 +89,7 @@ def test_recovery_and_upkeep_from_outside_tables(spark, lake, quotelake, tmp_pat
     history = write_table(tmp_path / "history.parquet", schemas.DAILY_HISTORY, [daily_row("xau", NOON.date(), 9)])
 
     assert quotelake(f"catch-up --records {records}", "payload") == [(late[3],)]
+    assert quotelake(f"compact-archive --into {tmp_path / 'compact'}", "lines_kept") == [(1,)]
     quotelake("replay")
     quotelake(f"reprocess --records {records}")
     quotelake(f"records-to-daily --records {records}")

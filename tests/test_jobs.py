@@ -9,11 +9,11 @@ from pathlib import Path
 import pytest
 
 from quotelake.functions.times import MINUTE
-from quotelake.jobs import archive, daily, day_files, publish, quote_table
+from quotelake.jobs import compaction, daily, publish, quote_table, recovery
 from quotelake.operators.quotes import QUOTE_COLUMNS
 from quotelake.sources import schemas
 from quotelake.sources.csv_store import CsvStore
-from quotelake.sources.raw_archive import lines_of_objects
+from quotelake.sources.raw_archive import RawArchive, lines_of_objects
 from quotelake.sources.readers import read_table
 from tests.tables import archive_line, at, bag_of, daily_row, frame, on, payload, record, rows_of
 
@@ -110,17 +110,17 @@ def test_catching_up_adds_what_is_missing_once_and_changes_no_object(spark, lake
     old_object.write_text(text := f"{archive_line(records[0])}\n{archive_line(records[1])[:-1]}")
     delivered = frame(spark, schemas.STREAM_RECORDS, [*records, *records, record(4, NOON, '{"code": 1}')])
 
-    assert sorted(rows_of(archive.catch_up(delivered, lake.archive).drop("ingest_date"))) == records[1:]
-    assert archive.catch_up(delivered, lake.archive).isEmpty()
+    assert sorted(rows_of(recovery.catch_up(delivered, lake.archive).drop("ingest_date"))) == records[1:]
+    assert recovery.catch_up(delivered, lake.archive).isEmpty()
     assert old_object.read_text() == text
-    archive.replay(lake.archive.read_lines(spark), lake.replayed_quotes, lake.quarantine)
+    recovery.replay(lake.archive.read_lines(spark), lake.replayed_quotes, lake.quarantine)
     assert sorted(rows_of(lake.replayed_quotes.read(spark), "bid")) == [(1,), (2,), (3,)]
 
 
 def test_a_second_replay_gives_the_same_table_and_every_line_is_accounted_for(spark, lake, odd_dir):
     lines, states = lines_of_objects(read_table(spark, odd_dir, "raw_archive")), []
     for _ in range(2):
-        archive.replay(lines, lake.replayed_quotes, lake.quarantine)
+        recovery.replay(lines, lake.replayed_quotes, lake.quarantine)
         states.append(bag_of(lake.replayed_quotes.read(spark)))
     assert states[0] == states[1]
     copies = rows_of(lake.replayed_quotes.read(spark), "copies") + rows_of(lake.quarantine.read(spark), "copies")
@@ -129,12 +129,12 @@ def test_a_second_replay_gives_the_same_table_and_every_line_is_accounted_for(sp
 
 def test_compacted_files_are_in_time_order_and_have_nothing_left_to_drop(spark, lake, odd_dir, tmp_path):
     for _ in range(2):
-        report = day_files.compact_files(read_table(spark, odd_dir, "quote_lines"), lake.store, lake.quarantine)
+        report = compaction.compact_files(read_table(spark, odd_dir, "quote_lines"), lake.store, lake.quarantine)
     for folder in Path(lake.store.path).glob("*/*/*/*/part=*"):
         lines = [line for piece in sorted(folder.glob("part-*")) for line in piece.read_text().splitlines()]
         assert lines == sorted(lines, key=lambda line: line.split(",")[1])
 
-    again = day_files.compact_files(lake.store.read_lines(spark), CsvStore(str(tmp_path / "again")), lake.quarantine)
+    again = compaction.compact_files(lake.store.read_lines(spark), CsvStore(str(tmp_path / "again")), lake.quarantine)
     kept = rows_of(report.where("lines_kept > 0"), "object_key", "lines_kept", "lines_kept")
     assert sorted(rows_of(again, "object_key", "lines_read", "lines_kept")) == sorted(kept)
 
@@ -142,15 +142,29 @@ def test_compacted_files_are_in_time_order_and_have_nothing_left_to_drop(spark,
 def test_compaction_keeps_the_lines_of_files_whose_keys_are_no_folder_names(spark, lake):
     keys = ["", "%" * 80, "x" * 400, "x" * 401, "Ünï/2015/11/03/a.csv", "../2015/11/03/..", "*/2015/11/03/a b:c"]
     lines = frame(spark, schemas.QUOTE_LINES, [(key, "EUR,2015-11-03 10:00,1,2") for key in keys * 2])
-    report = day_files.compact_files(lines, lake.store, lake.quarantine)
+    report = compaction.compact_files(lines, lake.store, lake.quarantine)
     assert dict(rows_of(report, "object_key", "lines_kept")) == dict.fromkeys(keys, 1)
     assert list(bag_of(lake.store.read_lines(spark), "object_key").values()) == [1] * len(keys)
 
 
+def test_a_compacted_archive_replays_to_the_same_quotes_and_has_nothing_left_to_drop(spark, lake, odd_dir, tmp_path):
+    lines, replays = lines_of_objects(read_table(spark, odd_dir, "raw_archive")), []
+    report = compaction.compact_objects(lines, lake.archive, lake.quarantine)
+    compacted = lake.archive.read_lines(spark)
+    for source in (lines, compacted):
+        recovery.replay(source, lake.replayed_quotes, lake.quarantine)
+        replays.append(bag_of(lake.replayed_quotes.read(spark).drop("copies")))
+    assert replays[0] == replays[1]
+    again = compaction.compact_objects(compacted, RawArchive(str(tmp_path / "again")), lake.quarantine)
+    kept = bag_of(report, "ingest_date", "lines_kept", "lines_kept")
+    assert bag_of(again, "ingest_date", "lines_read", "lines_kept") == kept
+    assert len(compacted.inputFiles()) == len(kept)
+
+
 def test_reprocessing_adds_each_record_of_a_missing_minute_once(spark, lake):
     lake.store.append(frame(spark, schemas.QUOTE, [("EUR", NOON, 7.0, 9.0)]), "earlier")
     records = [record(n, NOON, payload("EUR_USD", NOON + n * MINUTE / 2, n, 9)) for n in (1, 2, 3, 3)]
     for _ in range(2):
-        day_files.reprocess_missed(frame(spark, schemas.STREAM_RECORDS, records), lake.store)
+        recovery.reprocess_missed(frame(spark, schemas.STREAM_RECORDS, records), lake.store)
     expected = ["EUR,2015-11-03 12:00,7.0,9.0", "EUR,2015-11-03 12:01,2.0,9.0", "EUR,2015-11-03 12:01,3.0,9.0"]
     assert sorted(rows_of(lake.store.read_lines(spark), "csv_line")) == [(line,) for line in expected]
