@@ -38,8 +38,9 @@ def range_examples(history: DataFrame) -> DataFrame:
         return F.avg(value).over(by_date().rowsBetween(-span, -1))
 
     base = earlier_mean(actual, BASE_SPAN)
-    levels = [earlier_mean(F.log(actual), span) - F.log(base) for span in SPANS]
-    examples = daily_ranges(history).withColumns({"base": base, "features": F.array(*levels)})
+    levels = [earlier_mean(F.col("log_range"), span) - F.log(base) for span in SPANS]
+    ranges = daily_ranges(history).withColumn("log_range", F.log(actual))
+    examples = ranges.withColumns({"base": base, "features": F.array(*levels)})
     return examples.where(F.col("base").isNotNull())
 
 

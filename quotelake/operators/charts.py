@@ -82,8 +82,8 @@ def _tickers_wanted(requests: DataFrame, chart: str) -> DataFrame:
 def historical_series(requests: DataFrame, history: DataFrame) -> DataFrame:
     """For each historical request, the stored values of its tickers and metrics, each series by date.
 
-    A ticker has a few hundred rows a year. Should reruns have left one with too many for an array, the
-    rows are joined one by one, which lets Spark split that ticker, and the result is sorted.
+    A ticker has a few hundred rows a year. Should reruns have left one with too many for an array, its
+    rows are joined one by one, which lets Spark split them, and its part of the result is sorted.
     """
     wanted = _tickers_wanted(requests, "historical").withColumn("metric", F.explode("metrics"))
     place = F.array_position(F.lit(list(METRICS)), F.col("metric")).alias("place")
@@ -95,10 +95,12 @@ def historical_series(requests: DataFrame, history: DataFrame) -> DataFrame:
         in_range = days.where(within_bounds(F.col("trade_date"), F.col("from_date"), F.col("to_date")))
         return in_range.select("request_id", "series", "trade_date", price.alias("price"))
 
-    longest = stored.groupBy("ticker").count().agg(F.max("count")).first()[0] or 0
-    if longest <= MAX_SERIES_POINTS.get(history.sparkSession):
+    too_long = stored.groupBy("ticker").count().where(F.col("count") > MAX_SERIES_POINTS.get(history.sparkSession))
+    if too_long.isEmpty():
         return points(serve_series(wanted, stored, ["ticker"], "trade_date"))
-    return points(wanted.join(stored, "ticker")).orderBy("request_id", "series", "trade_date")
+    of_short, of_long = (wanted.join(too_long, "ticker", how) for how in ("anti", "semi"))
+    long_series = points(of_long.join(stored, "ticker")).orderBy("request_id", "series", "trade_date")
+    return points(serve_series(of_short, stored, ["ticker"], "trade_date")).union(long_series)
 
 
 def last_day_series(requests: DataFrame, lines: DataFrame, zone: str = PACIFIC) -> DataFrame:

@@ -42,7 +42,7 @@ def spark(tmp_path_factory):
 def cramped(spark):
     """A session whose limits are so low that small tables take the routes meant for huge ones."""
     session = spark.newSession()
-    for limit, value in ((MAX_BLOCK_ROWS, 60), (MAX_BROADCAST_ROWS, 0), (MAX_SERIES_POINTS, 5)):
+    for limit, value in ((MAX_BLOCK_ROWS, 60), (MAX_BROADCAST_ROWS, 0), (MAX_SERIES_POINTS, 50)):
         session.conf.set(limit.setting, value)
     session.conf.set("spark.sql.autoBroadcastJoinThreshold", -1)
     return session

@@ -121,7 +121,7 @@ def _history(chance: random.Random) -> list[tuple]:
 
 
 def _requests(chance: random.Random) -> list[tuple]:
-    currencies = ["eur", "eur", "jpy", "JPY", "xau", "tny", " eur", "zzz", "no_thanks", None]
+    currencies = ["eur", "eur", "jpy", "JPY", "xau", "tny", "sar", " eur", "zzz", "no_thanks", None]
     dates = ["2015/10/01", "2015-9-15", "2015  10\t20", "2015/02/30", "2015/10-01", "٢٠١٥/10/01", "1/2/2015", "", None]
     metrics = [["close_bid"], ["max_ask", "open_bid", "max_ask"], [None, "volume", "min_bid"], list(METRICS), [], None]
     moments = [NOON + 2 * SECOND, NOON + 3 * SECOND, at("2015-11-02 00:00"), at("2015-10-01 00:00")]

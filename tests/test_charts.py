@@ -75,6 +75,14 @@ def test_every_series_is_delivered_in_time_order(request, odd_dir, query, sessio
     assert all(times == sorted(times) for times in series.values())
 
 
+def test_only_the_series_that_are_too_long_for_an_array_are_sorted(cramped, odd_dir):
+    series = QUERIES["historical_chart"](cramped, odd_dir).withColumn("task", F.spark_partition_id())
+    tasks = defaultdict(set)
+    for label, task in rows_of(series, "series", "task"):
+        tasks[label[:3]].add(task)
+    assert max(tasks["SAR"]) < min(tasks["EUR"])
+
+
 def test_the_requests_for_one_currency_are_shared_among_tasks(spark):
     requests = frame(spark, "request_id bigint, ticker string", [(number, "EUR") for number in range(4000)])
     points = frame(spark, "ticker string, day date", [("EUR", on("2015-01-01") + n * DAY) for n in range(5)])
