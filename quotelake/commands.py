@@ -98,8 +98,8 @@ def backfill(
 
 
 def import_history(spark: SparkSession, lake: Lake, history: str, by_month: bool = False) -> None:
-    """Take stored daily metrics into the daily table, in the place of the rows of their dates."""
-    daily.replace_dates(lake.daily(spark, by_month), read_parquet(spark, history, schemas.DAILY_HISTORY))
+    """Take stored daily metrics into the daily table, in the place of the rows of their ticker days."""
+    daily.upsert_days(read_parquet(spark, history, schemas.DAILY_HISTORY), lake.daily(spark, by_month))
 
 
 def upsert_daily(spark: SparkSession, lake: Lake, quotes: str | None = None) -> DataFrame:
@@ -113,7 +113,7 @@ def repair_late(spark: SparkSession, lake: Lake, quotes: str | None = None) -> D
 
 
 def import_quotes(spark: SparkSession, lake: Lake, quotes: str, load: str = "import-quotes") -> None:
-    """Take stored quotes into the quote table, in the place of the rows of their dates."""
+    """Take stored quotes into the quote table; per ticker and time the last to arrive stays."""
     quote_table.import_quotes(read_parquet(spark, quotes, schemas.USD_QUOTES), lake.quotes, lake.quarantine, load)
 
 

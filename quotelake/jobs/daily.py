@@ -28,7 +28,9 @@ def load_yesterday(lines: DataFrame, run_date: date, daily: Table, quarantine: Q
     yesterday = run_date - DAY
     day_lines = lines.where(is_file_of(yesterday))
     outlines = _outline_lines(day_lines, F.lit(yesterday), quarantine, f"nightly-{yesterday}")
-    return _load(day_lines, F.lit(yesterday), outlines, daily).drop("line_count")
+    rows, report = _rows_and_report(_edge_quotes(day_lines, F.lit(yesterday), outlines), outlines)
+    _replace_dates(rows, daily)
+    return report.select(*TICKER_DAY, *METRICS)
 
 
 def backfill(
@@ -36,11 +38,16 @@ def backfill(
 ) -> DataFrame:
     """Load every date from ``first`` to ``last``, all by default, going by each line's own time.
 
-    Returns the metrics and ``line_count`` with the tickers as the files spell them.
+    Stored ticker days that have no lines stay. Returns the metrics and ``line_count`` with the tickers as
+    the files spell them.
     """
     own_date = date_of("rate_time")
     wanted = within_bounds(F.col("trade_date"), F.lit(first).cast("date"), F.lit(last).cast("date"))
-    return _load(lines, own_date, _outline_lines(lines, own_date, quarantine, "backfill").where(wanted), daily)
+    outlines = _outline_lines(lines, own_date, quarantine, "backfill").where(wanted)
+    rows, report = _rows_and_report(_edge_quotes(lines, own_date, outlines), outlines)
+    with cached(rows):
+        upsert_days(rows, daily)
+    return report.select(*TICKER_DAY, *METRICS, "line_count")
 
 
 def _outline_lines(lines: DataFrame, trade_date: Column, quarantine: Quarantine, load: str) -> DataFrame:
@@ -54,11 +61,8 @@ def _outline_lines(lines: DataFrame, trade_date: Column, quarantine: Quarantine,
     return summary.where(~is_bad).drop("object_key", "csv_line").withColumnRenamed("copies", "line_count")
 
 
-def _load(lines: DataFrame, trade_date: Column, outlines: DataFrame, daily: Table) -> DataFrame:
-    edges = quotes_at(lines, bars.with_edge_times(outlines)).withColumn("trade_date", trade_date)
-    rows, report = _rows_and_report(edges, outlines)
-    replace_dates(daily, rows)
-    return report.select(*TICKER_DAY, *METRICS, "line_count")
+def _edge_quotes(lines: DataFrame, trade_date: Column, outlines: DataFrame) -> DataFrame:
+    return quotes_at(lines, bars.with_edge_times(outlines)).withColumn("trade_date", trade_date)
 
 
 def _rows_and_report(edges: DataFrame, outlines: DataFrame) -> tuple[DataFrame, DataFrame]:
@@ -71,7 +75,7 @@ def _rows_and_report(edges: DataFrame, outlines: DataFrame) -> tuple[DataFrame,
     return bars.bars_of_deciding_quotes(lower_tickers(deciding)), report
 
 
-def replace_dates(daily: Table, rows: DataFrame) -> None:
+def _replace_dates(rows: DataFrame, daily: Table) -> None:
     """Make ``rows`` the only ones of their dates."""
     if daily.partition_by == ("trade_date",):
         daily.replace_partitions(rows)
@@ -80,6 +84,11 @@ def replace_dates(daily: Table, rows: DataFrame) -> None:
             daily.merge(rows, replace_keys("trade_date"))
 
 
+def upsert_days(rows: DataFrame, daily: Table) -> None:
+    """Put ``rows`` in the place of the stored rows of their ticker days; other tickers keep theirs."""
+    daily.merge(lower_tickers(rows), replace_keys(*TICKER_DAY))
+
+
 def upsert_from_quotes(quotes: DataFrame, daily: Table) -> DataFrame:
     """Recompute every ticker day of ``quotes`` and put it in the place of its stored rows.
 
@@ -91,7 +100,7 @@ def upsert_from_quotes(quotes: DataFrame, daily: Table) -> DataFrame:
     stored = daily.read(spark, daily.partitions_of(fresh)).select(*TICKER_DAY).distinct()
     matched = fresh.join(stored.withColumn("outcome", F.lit("replaced")), list(TICKER_DAY), "left")
     outcomes = pin(matched.select(*TICKER_DAY, F.coalesce("outcome", F.lit("inserted")).alias("outcome")))
-    daily.merge(fresh, replace_keys(*TICKER_DAY))
+    upsert_days(fresh, daily)
     return outcomes
 
 
@@ -106,5 +115,5 @@ def repair_late_days(quotes: DataFrame, daily: Table) -> DataFrame:
     outlines = pin(bars.day_outlines(with_trade_date(quotes), *lateness).withColumn("is_due", is_due).where("is_due"))
     rows, report = _rows_and_report(bars.edge_quotes(quotes, outlines), outlines)
     with cached(rows):
-        daily.merge(rows, replace_keys(*TICKER_DAY))
+        upsert_days(rows, daily)
     return report.where(F.col("late_rows") > 0).select(*TICKER_DAY, "late_rows", "last_arrival", *METRICS)

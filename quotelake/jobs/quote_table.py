@@ -17,7 +17,7 @@ INSTANT = ["rate_time", "ticker"]
 
 
 def import_quotes(quotes: DataFrame, table: Table, quarantine: Quarantine, load: str = "import-quotes") -> None:
-    """Fill ``table``'s dates from an unchecked quote table; its unusable rows are set aside as JSON."""
+    """Add an unchecked table's quotes to those stored in ``table``; its unusable rows are set aside as JSON."""
     quarantine.put(
         quotes.where(~F.coalesce(is_usable_quote(), F.lit(False))),
         load,
@@ -26,8 +26,7 @@ def import_quotes(quotes: DataFrame, table: Table, quarantine: Quarantine, load:
         content=F.to_json(F.struct(F.col("rate_time").cast("string").alias("rate_time"), *SIDES)),
         reason=F.when(F.col("rate_time").isNull(), "bad_time").otherwise("bad_price"),
     )
-    usable = usable_quotes(quotes)
-    table.replace_partitions(newest_quotes(usable, usable.limit(0)))
+    table.merge(usable_quotes(quotes), _all_as_stored)
 
 
 def merge_records(records: DataFrame, table: Table, quarantine: Quarantine, load: str = "merge-records") -> None:
@@ -48,6 +47,10 @@ def newest_quotes(stored: DataFrame, new: DataFrame) -> DataFrame:
     return contests.select(*INSTANT, "was_stored", "winner.*").select(*columns, outcome.alias("outcome"))
 
 
+def _all_as_stored(stored: DataFrame, imported: DataFrame) -> DataFrame:
+    return newest_quotes(stored.unionByName(imported, allowMissingColumns=True), new=stored.where(F.lit(False)))
+
+
 def _upsert(stored: DataFrame, new: DataFrame) -> DataFrame:
     """As :func:`newest_quotes`; if ``new`` is small, the stored quotes that it doesn't meet aren't shuffled."""
     if not fits_broadcast(new):

@@ -81,6 +81,17 @@ def test_a_backfill_keeps_to_its_dates_and_leaves_one_row_per_day(spark, lake):
     assert closes_in(spark, table) == [("eur", MONDAY, 2), ("eur", TUESDAY, 3), ("eur", WEDNESDAY, 4)]
 
 
+def test_loading_one_currency_leaves_the_others_of_its_dates(spark, lake):
+    table = lake.daily(spark)
+    for ticker in ("gbp", "JPY"):
+        daily.upsert_days(frame(spark, schemas.DAILY_HISTORY, [daily_row(ticker, TUESDAY, 7)]), table)
+        quotes = frame(spark, schemas.USD_QUOTES, [(ticker, NOON, 1.0, 2.0, NOON)])
+        quote_table.import_quotes(quotes, lake.quotes, lake.quarantine)
+    daily.backfill(lines_of(spark, "EUR,2015-11-03 10:00,3,9"), table, lake.quarantine)
+    assert closes_in(spark, table) == [("eur", TUESDAY, 3), ("gbp", TUESDAY, 7), ("jpy", TUESDAY, 7)]
+    assert sorted(rows_of(lake.quotes.read(spark), "ticker", "outcome")) == [("JPY", "kept"), ("gbp", "kept")]
+
+
 @pytest.mark.parametrize(("job", "yen"), [(daily.upsert_from_quotes, 3), (daily.repair_late_days, 7)])
 def test_recomputed_days_replace_their_rows_and_no_others(spark, lake, job, yen):
     stored = [daily_row(ticker, TUESDAY, 7) for ticker in ("eur", "eur", "gbp", "gbp", "jpy")]
