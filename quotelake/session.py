@@ -7,8 +7,10 @@ from dataclasses import dataclass
 
 from pyspark.sql import SparkSession
 
+# Much of a small write's work is opening a file per partition, so it too should use every core.
+SMALL_TASKS = {"spark.sql.adaptive.coalescePartitions.minPartitionSize": "32k"}
 DEFAULT_SETTINGS = {
-    "spark.ui.enabled": "false",
+    **SMALL_TASKS,
     "spark.sql.session.timeZone": "UTC",
     # A JSON object that names a member twice keeps the last value instead of counting as broken.
     "spark.sql.variant.allowDuplicateKeys": "true",
@@ -38,7 +40,17 @@ MAX_BATCH_BYTES = Limit("spark.quotelake.maxBatchBytes", 64 * 2**30)
 
 def build_session(name: str = "quotelake", settings: Mapping[str, str] | None = None) -> SparkSession:
     """Return a session; master, memory and partition counts are left to ``spark-submit``."""
-    return SparkSession.builder.appName(name).config(map={**DEFAULT_SETTINGS, **(settings or {})}).getOrCreate()
+    builder = SparkSession.builder.appName(name).config("spark.ui.enabled", "false")
+    spark = builder.config(map=dict(settings or {})).getOrCreate()
+    set_defaults(spark, DEFAULT_SETTINGS)
+    return spark
+
+
+def set_defaults(spark: SparkSession, defaults: Mapping[str, str]) -> None:
+    """Apply those of ``defaults`` that the user hasn't set."""
+    for setting, value in defaults.items():
+        if spark.conf.get(setting, None) is None:
+            spark.conf.set(setting, value)
 
 
 def shuffle_partitions(spark: SparkSession) -> int:

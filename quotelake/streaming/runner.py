@@ -10,6 +10,7 @@ from pyspark.errors import StreamingQueryException
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
+from quotelake.session import SMALL_TASKS, set_defaults
 from quotelake.sources import scratch
 
 log = logging.getLogger(__name__)
@@ -34,9 +35,8 @@ def start_batches(
     """
 
     def write_and_tidy(batch: DataFrame, batch_id: int) -> None:
-        # Much of a batch's work is opening a file per partition, so even a small one should use every core.
         # The batch's session is the stream's own copy; the caller's is unaffected.
-        batch.sparkSession.conf.set("spark.sql.adaptive.coalescePartitions.minPartitionSize", "8k")
+        set_defaults(batch.sparkSession, SMALL_TASKS)
         started = time.monotonic()
         with scratch.scope():
             write_batch(batch, batch_id)
