@@ -29,14 +29,14 @@ def encode(docs: DataFrame, model: PieceModel) -> DataFrame:
     byte that isn't UTF-8 counts as U+FFFD, and the word mark ``▁`` counts as a space. Rows are independent.
     """
     use_small_batches(docs.sparkSession)
-    shared = docs.sparkSession.sparkContext.broadcast(model)
+    shared = docs.sparkSession.sparkContext.broadcast(vars(model))
 
     @F.arrow_udf("array<int>")
     def token_ids(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        segmenter, remembered = Segmenter(shared.value), {}
-        cuts_lines = not any("\n" in piece for piece in shared.value.ids)
+        segmenter, remembered = Segmenter(PieceModel(**shared.value)), {}
+        cuts_lines = not any("\n" in piece for piece in segmenter.model.ids)
         for texts in batches:
-            words, first_words = _marked_words(_normalised(texts, shared.value), cuts_lines)
+            words, first_words = _marked_words(_normalised(texts, segmenter.model), cuts_lines)
             coded = words.dictionary_encode()
             distinct = coded.dictionary.to_numpy(zero_copy_only=False).tolist()
             new = dict(segmenter.segment(word for word in distinct if word not in remembered))
