@@ -5,7 +5,17 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from quotelake.llm import inputs, mixing, pieces, quality, simhash, suffix_dedup, threshold_search
+from quotelake.llm import (
+    inputs,
+    main_text,
+    mixing,
+    pieces,
+    quality,
+    simhash,
+    suffix_dedup,
+    surrogates,
+    threshold_search,
+)
 
 
 def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -27,6 +37,13 @@ def near_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
     return groups.withColumn("fingerprint", F.lower(F.lpad(F.hex("fingerprint"), 16, "0")))
 
 
+def page_texts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per page, its main text, as found by a labeller that is trained on a sample of these pages."""
+    pages = inputs.pages(spark, data_dir)
+    extracted = main_text.extract_text(pages, main_text.fit_labeller(pages))
+    return extracted.select("page_id", "url", "text", F.length("text").cast("long").alias("n_chars"))
+
+
 def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per document, the words taken by a mix of one and a half times the corpus, with two epochs at most."""
     docs = inputs.documents(spark, data_dir)
@@ -35,6 +52,12 @@ def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:
     return planned.select("doc_id", "size", "source_size", "target", "taken", "source", "copies")
 
 
+def surrogate_texts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per document, its text with surrogates for personal data, and the number of mentions replaced."""
+    docs = inputs.documents(spark, data_dir).select("doc_id", "text")
+    return surrogates.replace_entities(docs, inputs.surrogate_key(spark), count_as="n_replaced")
+
+
 def quality_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per document, its measurements, whether it fails the minimal policy, and whether the standard one keeps it."""
     judged = quality.apply_policy(quality.build_ledger(inputs.documents(spark, data_dir)), quality.STANDARD)
