@@ -10,14 +10,15 @@ windows are 50 bytes long.
 from __future__ import annotations
 
 from collections.abc import Iterable, Iterator
-from dataclasses import dataclass
+from itertools import pairwise
 
 import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
 
-# A stretch of one document. ``variant`` tells apart different texts that carry the same id.
-PIECE = np.dtype([("doc", "<i8"), ("variant", "<i4"), ("offset", "<i4"), ("size", "<i4")])
-# An anchor at ``position`` in its block; its windows cover ``left`` bytes before it and ``right`` from it on.
-ANCHOR = np.dtype([("position", "<i8"), ("left", "<u2"), ("right", "<u2"), ("hash", "<u8")])
+# An anchor at byte ``at`` of its block; its windows cover ``left`` bytes before it and ``right`` from it on.
+ANCHOR = np.dtype([("at", "<i4"), ("left", "<u2"), ("right", "<u2"), ("hash", "<u8")])
+SPAN = np.dtype([("start", "<i4"), ("stop", "<i4")])
 
 MIXER = np.uint64(0x9E3779B97F4A7C15)
 # Windows are anchored so many at a time, which keeps the arrays in the processor's cache.
@@ -29,43 +30,71 @@ def seed_length(window: int) -> int:
     return (window - 1) // 2
 
 
-@dataclass(frozen=True)
 class Block:
-    """Pieces of documents, in order of id and offset, with their bytes laid end to end."""
+    """Whole documents: ``rows`` with a ``doc`` id and a binary ``text``, and those texts laid end to end."""
 
-    pieces: np.ndarray
-    text: bytes
+    def __init__(self, rows: pa.Table) -> None:
+        self.rows = rows
+        self.text = b"".join(rows["text"].drop_null().to_pylist())
+        self.bounds = np.append(0, np.cumsum(_sizes(rows)))
+
+    def pack(self) -> bytes:
+        output = pa.BufferOutputStream()
+        with pa.ipc.new_stream(output, self.rows.schema, options=pa.ipc.IpcWriteOptions(compression="zstd")) as writer:
+            writer.write_table(self.rows)
+        return output.getvalue().to_pybytes()
 
     @classmethod
-    def of(cls, pieces: Iterable[tuple[int, int, int, bytes]]) -> Block:
-        ordered = sorted(pieces)
-        index = np.array([(*place, len(text)) for *place, text in ordered], PIECE)
-        return cls(index, b"".join(text for *_, text in ordered))
+    def unpack(cls, packed: pa.BinaryScalar) -> Block:
+        return cls(pa.ipc.open_stream(packed.as_py()).read_all())
+
+    def rows_at(self, positions: np.ndarray) -> np.ndarray:
+        return np.searchsorted(self.bounds, positions, side="right") - 1
 
     def anchors(self, window: int) -> np.ndarray:
-        """The anchors of all windows that lie inside a piece. Each such window belongs to exactly one."""
-        sizes = self.pieces["size"]
-        stretches = np.column_stack([sizes - window + 1, np.full_like(sizes, window - 1)])
-        inside = np.repeat(np.tile([True, False], len(sizes)), stretches.ravel())
+        """The anchors of all windows that lie inside a document with an id. Each belongs to exactly one."""
+        sizes = np.diff(self.bounds)
+        windows = np.maximum(sizes - window + 1, 0) * self.rows["doc"].is_valid().to_numpy()
+        inside = np.repeat(np.tile([True, False], len(sizes)), np.column_stack([windows, sizes - windows]).ravel())
         padded = self.text + bytes(window + 8)
         words = np.ndarray(len(padded) - 7, "<u8", padded, strides=(1,))
-        starts = range(0, len(inside), STRIDE)
-        return np.concatenate([_anchors(words, start, inside[start : start + STRIDE], window) for start in starts])
-
-
-def pack_blocks(texts: Iterable[tuple[int, int, bytes]], window: int, block_bytes: int) -> Iterator[Block]:
-    """Gather ``(doc, variant, text)`` into blocks. A longer text is cut into pieces that overlap by a window."""
-    pieces, size = [], 0
-    for doc, variant, text in texts:
-        for offset in range(0, len(text) - window + 1, block_bytes):
-            piece = text[offset : offset + block_bytes + window - 1]
-            if pieces and size + len(piece) > block_bytes:
-                yield Block.of(pieces)
-                pieces, size = [], 0
-            pieces.append((doc, variant, offset, piece))
-            size += len(piece)
-    if pieces:
-        yield Block.of(pieces)
+        found = [_anchors(words, at, inside[at : at + STRIDE], window) for at in range(0, len(inside), STRIDE)]
+        return np.concatenate([np.empty(0, ANCHOR), *found])
+
+    def cut(self, spans: np.ndarray) -> tuple[pa.Array, pa.Array]:
+        """For each document, the maximal runs that ``spans`` cover in it, and the bytes that they leave."""
+        depth = np.zeros(len(self.text) + 1, np.int32)
+        np.add.at(depth, spans["start"], 1)
+        np.add.at(depth, spans["stop"], -1)
+        is_covered, data = depth.cumsum(dtype=np.int32) > 0, np.frombuffer(self.text, np.uint8)
+        runs, kept = [], []
+        for start, stop in pairwise(self.bounds.tolist()):
+            edges = np.flatnonzero(np.diff(is_covered[start:stop], prepend=False, append=False)).tolist()
+            runs.append(list(zip(edges[::2], edges[1::2])))
+            kept.append(data[start:stop][~is_covered[start:stop]].tobytes())
+        run_type = pa.struct(dict.fromkeys(SPAN.names, pa.int32()))
+        return pa.array(runs, pa.list_(run_type)), pa.array(kept, pa.binary())
+
+
+def gather_blocks(batches: Iterable[pa.RecordBatch], block_bytes: int) -> Iterator[Block]:
+    """The rows of ``batches`` in blocks, each of which ends with the document that fills ``block_bytes``."""
+    parts, room = [], block_bytes
+    for batch in batches:
+        sizes = _sizes(batch)
+        sizes = sizes + (batch.nbytes - sizes.sum()) / max(len(batch), 1)
+        while len(batch):
+            count = np.searchsorted(np.cumsum(sizes), room) + 1
+            parts.append(batch[:count])
+            batch, sizes, room = batch[count:], sizes[count:], room - sizes[:count].sum()
+            if room <= 0:
+                yield Block(pa.Table.from_batches(parts))
+                parts, room = [], block_bytes
+    if parts:
+        yield Block(pa.Table.from_batches(parts))
+
+
+def _sizes(rows: pa.Table | pa.RecordBatch) -> np.ndarray:
+    return pc.binary_length(rows["text"]).fill_null(0).to_numpy()
 
 
 def _anchors(words: np.ndarray, start: int, inside: np.ndarray, window: int) -> np.ndarray:

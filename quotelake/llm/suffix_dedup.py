@@ -1,10 +1,11 @@
 """Removing passages that an earlier document has too, by a distributed merge sort of suffixes.
 
-1. Texts are packed into compressed blocks, which are written once (``suffix_blocks``).
+1. Documents are packed into compressed blocks, which are written and shuffled once (``suffix_blocks``).
 2. A census of four bytes per anchor finds the seeds that occur only once. Their suffixes can't be repeats.
 3. Each block sorts its other suffixes into runs, cuts them at common splitters and front-codes the segments.
 4. Each range of the suffix array is merged from its segments by a loser tree (``front_coding``). The common
    prefixes that the merge yields show which windows are equal (``suffix_runs``).
+5. The spans to cut go back to their blocks.
 
 Hashes only choose and route suffixes. Every repeat is established on the bytes themselves.
 """
@@ -12,28 +13,30 @@ Hashes only choose and route suffixes. Every repeat is established on the bytes
 from __future__ import annotations
 
 import math
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-import zstandard
 from pyspark import TaskContext
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
-from quotelake.llm.columns import let, look_up, use_small_batches, utf8
-from quotelake.llm.suffix_blocks import MIXER, PIECE, Block, pack_blocks
-from quotelake.llm.suffix_runs import SPAN, RunMaker, repeats_in
+from quotelake.llm.columns import use_small_batches
+from quotelake.llm.suffix_blocks import MIXER, SPAN, Block, gather_blocks
+from quotelake.llm.suffix_runs import RunMaker, repeats_in
 from quotelake.session import shuffle_partitions
 from quotelake.sources.scratch import pin
 
 # The most splitters that are broadcast. A corpus that needs more ranges deals each to several lanes.
 MAX_RANGES = 2**15
 SAMPLES_PER_RANGE = 32
-SPANS_TYPE = "array<struct<start: int, stop: int>>"
-SEGMENTS = pa.schema({"range": pa.int64(), "lane": pa.int64(), "suffixes": pa.binary(), "settled": pa.binary()})
+RESULTS = "removed_spans array<struct<start: int, stop: int>>, kept_bytes binary"
+SEGMENTS = pa.schema(
+    {"block": pa.int64(), "range": pa.int64(), "lane": pa.int64(), "suffixes": pa.binary(), "settled": pa.binary()}
+)
 
 
 @dataclass(frozen=True)
@@ -62,28 +65,37 @@ def remove_repeats(docs: DataFrame, sort: SuffixSort = SuffixSort()) -> DataFram
     A null text counts as empty, and a text shorter than a window loses nothing. Repeats within one id don't
     count, so repeated rows get equal results. A row without an id keeps its text and takes nothing from others.
     """
+    use_small_batches(docs.sparkSession)
+    others = F.struct("*").withField("text", F.lit("")).alias("row")
+    rows = docs.select(F.col("doc_id").cast("long").alias("doc"), F.col("text").cast("binary"), others)
+    blocks = pin(_blocks(rows, sort))
 
-    def results(match: Column) -> dict[str, Column]:
-        spans = F.coalesce(match["spans"], F.array().cast(SPANS_TYPE))
-        return {"removed_spans": spans, "kept_bytes": let(utf8("text"), lambda text: _without(text, spans))}
+    def cut(packed: pa.Table, found: pa.Table) -> pa.Table:
+        block = Block.unpack(packed["rows"][0])
+        removed, kept = block.cut(np.frombuffer(b"".join(found["spans"].to_pylist()), SPAN))
+        return block.rows.append_column("removed_spans", removed).append_column("kept_bytes", kept)
 
-    return look_up(docs, _maximal(_repeated_spans(docs, sort)), _text_keys(), results)
+    schema = StructType([*rows.schema, *StructType.fromDDL(RESULTS)])
+    result = _with_blocks(blocks, _repeated_spans(blocks, sort), cut, schema)
+    row = F.col("row").withField("text", F.col("text").cast("string"))
+    row = row.withField("removed_spans", F.col("removed_spans")).withField("kept_bytes", F.col("kept_bytes"))
+    return result.select(row.alias("row")).select("row.*")
 
 
-def _text_keys() -> dict[str, Column]:
-    return {"doc": F.col("doc_id").cast("long"), "variant": F.hash(utf8("text"))}
+def _with_blocks(blocks: DataFrame, mail: DataFrame, work: Callable, schema: StructType | str) -> DataFrame:
+    """Apply ``work`` to each block and the rows addressed to it. All uses share one shuffle of the blocks."""
+    return blocks.select("block", "rows").groupBy("block").cogroup(mail.groupBy("block")).applyInArrow(work, schema)
 
 
-def _repeated_spans(docs: DataFrame, sort: SuffixSort) -> DataFrame:
-    """Spans, which may overlap, that together cover all repeated windows."""
-    spark = docs.sparkSession
-    blocks = pin(_blocks(docs, sort))
+def _repeated_spans(blocks: DataFrame, sort: SuffixSort) -> DataFrame:
+    """For each ``block``, arrays of ``spans``, which may overlap, that together cover its repeated windows."""
+    spark = blocks.sparkSession
     groups = max(1, math.ceil((blocks.agg(F.sum("size")).first()[0] or 0) / sort.block_bytes))
     lanes = math.ceil(groups / MAX_RANGES)
     splitters = spark.sparkContext.broadcast(_splitters(blocks, lanes, sort.window))
 
-    def make_runs(block_rows: pa.Table, seeds: pa.Table) -> pa.Table:
-        [(number, block)] = _read_blocks(block_rows)
+    def make_runs(packed: pa.Table, seeds: pa.Table) -> pa.Table:
+        number, block = packed["block"][0].as_py(), Block.unpack(packed["rows"][0])
         anchors, maker = block.anchors(sort.window), RunMaker(block, sort.window)
         totals = _totals_of(_seed_keys(anchors, groups), seeds)
         rows = []
@@ -92,53 +104,36 @@ def _repeated_spans(docs: DataFrame, sort: SuffixSort) -> DataFrame:
             (maker.at_every_window(anchors[totals > sort.crowd]), lanes * sort.window // 2),
         ):
             for run in runs:
-                rows += [(*segment, b"") for segment in run.segments(splitters.value, spread)]
-                rows.append((-1, number, None, run.settled.tobytes()))
+                rows += [(number, *segment, None) for segment in run.segments(splitters.value, spread)]
+                rows.append((number, -1, number, None, run.settled.tobytes()))
         return pa.Table.from_pylist([dict(zip(SEGMENTS.names, row)) for row in rows], SEGMENTS)
 
-    def merge(segments: pa.Table) -> pa.Table:
-        settled = np.frombuffer(b"".join(segments["settled"].to_pylist()), SPAN)
-        spans = np.concatenate([settled, repeats_in(segments["suffixes"].drop_null().to_pylist(), sort.window)])
-        return pa.table({name: np.ascontiguousarray(spans[name]) for name in SPAN.names})
+    def merge(rows: pa.Table) -> pa.Table:
+        if rows["range"][0].as_py() < 0:
+            return pa.table({"block": rows["block"], "spans": rows["settled"]})
+        spans = repeats_in(rows["suffixes"].to_pylist(), sort.window)
+        return pa.table({"block": rows["block"], "spans": [each.tobytes() for each in spans]})
 
-    texts = blocks.select("block", "pieces", "text").groupBy("block")
-    segments = texts.cogroup(_repeated_seeds(blocks, groups, sort.window).groupBy("block")).applyInArrow(
-        make_runs, "range long, lane long, suffixes binary, settled binary"
-    )
+    schema = "block long, range long, lane long, suffixes binary, settled binary"
+    segments = _with_blocks(blocks, _repeated_seeds(blocks, groups, sort.window), make_runs, schema)
     # Segments are small for the work that they hold, so Spark mustn't gather them into fewer tasks by size.
     ranges = segments.repartition(shuffle_partitions(spark), "range", "lane").groupBy("range", "lane")
-    return ranges.applyInArrow(merge, "doc long, variant int, start int, stop int")
+    return ranges.applyInArrow(merge, "block long, spans binary").where(F.length("spans") > 0)
 
 
-def _blocks(docs: DataFrame, sort: SuffixSort) -> DataFrame:
-    """The texts in compressed blocks, each with some of its suffixes as a sample."""
+def _blocks(rows: DataFrame, sort: SuffixSort) -> DataFrame:
+    """The rows in compressed blocks, each with some of its suffixes as a sample."""
     spacing = max(1, sort.block_bytes // SAMPLES_PER_RANGE)
 
     def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        texts = (row for batch in batches for row in zip(*batch.to_pydict().values()))
         first_number = TaskContext.get().partitionId() << 32
-        for number, block in enumerate(pack_blocks(texts, sort.window, sort.block_bytes), first_number):
+        for number, block in enumerate(gather_blocks(batches, sort.block_bytes), first_number):
             starts = range(np.random.default_rng(number).integers(spacing), len(block.text), spacing)
-            sample = [block.text[start : start + sort.window] for start in starts]
-            yield pa.record_batch(
-                {
-                    "block": [number],
-                    "size": [len(block.text)],
-                    "pieces": [block.pieces.tobytes()],
-                    "text": [zstandard.compress(block.text)],
-                    "sample": pa.array([sample], pa.list_(pa.binary())),
-                }
-            )
-
-    use_small_batches(docs.sparkSession)
-    keys = [value.alias(name) for name, value in _text_keys().items()]
-    texts = docs.select(*keys, utf8("text").alias("text")).where(F.col("doc").isNotNull())
-    return texts.mapInArrow(pack, "block long, size long, pieces binary, text binary, sample array<binary>")
-
+            sample = pa.array([[block.text[start : start + sort.window] for start in starts]], pa.list_(pa.binary()))
+            values = [[number], [len(block.text)], [block.pack()], sample]
+            yield pa.record_batch(values, ["block", "size", "rows", "sample"])
 
-def _read_blocks(rows: pa.Table | pa.RecordBatch) -> Iterator[tuple[int, Block]]:
-    for number, pieces, text in zip(rows["block"], rows["pieces"], rows["text"]):
-        yield number.as_py(), Block(np.frombuffer(pieces.as_py(), PIECE), zstandard.decompress(text.as_py()))
+    return rows.mapInArrow(pack, "block long, size long, rows binary, sample array<binary>")
 
 
 def _splitters(blocks: DataFrame, lanes: int, window: int) -> np.ndarray:
@@ -161,8 +156,8 @@ def _repeated_seeds(blocks: DataFrame, buckets: int, window: int) -> DataFrame:
     """
 
     def count_in_blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for number, block in (each for batch in batches for each in _read_blocks(batch)):
-            keys, counts = np.unique(_seed_keys(block.anchors(window), buckets), return_counts=True)
+        for number, rows in (row for batch in batches for row in zip(batch["block"].to_pylist(), batch["rows"])):
+            keys, counts = np.unique(_seed_keys(Block.unpack(rows).anchors(window), buckets), return_counts=True)
             found, starts = np.unique(keys >> 32, return_index=True)
             bounds = np.append(starts, len(keys))
             lists = [pa.ListArray.from_arrays(bounds, values.astype(np.int32)) for values in (keys, counts)]
@@ -179,7 +174,7 @@ def _repeated_seeds(blocks: DataFrame, buckets: int, window: int) -> DataFrame:
         answers = [pa.ListArray.from_arrays(bounds, values[repeated]) for values in (keys, totals)]
         return pa.table([rows["block"], *answers], ["block", "seeds", "totals"]).filter(np.diff(bounds) > 0)
 
-    counted = blocks.select("block", "pieces", "text").mapInArrow(
+    counted = blocks.select("block", "rows").mapInArrow(
         count_in_blocks, "bucket long, block long, seeds array<int>, counts array<int>"
     )
     return counted.groupBy("bucket").applyInArrow(add_up, "block long, seeds array<long>, totals array<long>")
@@ -193,19 +188,3 @@ def _totals_of(keys: np.ndarray, repeated: pa.Table) -> np.ndarray:
     """How often each of a block's seeds occurs in the corpus."""
     found = pc.index_in(keys, pa.array(_elements(repeated["seeds"]))).fill_null(-1)
     return np.append(_elements(repeated["totals"]), 1)[found.to_numpy()]
-
-
-def _maximal(spans: DataFrame) -> DataFrame:
-    """Per text, its ``spans`` in order, with those that overlap or touch made one."""
-    in_order = Window.partitionBy("doc", "variant").orderBy("start")
-    reached = F.max("stop").over(in_order.rowsBetween(Window.unboundedPreceding, -1))
-    numbered = spans.withColumn("opens", F.col("start") > reached).withColumn("run", F.count_if("opens").over(in_order))
-    runs = numbered.groupBy("doc", "variant", "run").agg(F.min("start").alias("start"), F.max("stop").alias("stop"))
-    return runs.groupBy("doc", "variant").agg(F.sort_array(F.collect_list(F.struct("start", "stop"))).alias("spans"))
-
-
-def _without(text: Column, spans: Column) -> Column:
-    starts, stops = F.array_prepend(spans["stop"], 0), F.array_append(spans["start"], F.length(text))
-    # Casts between bytes and strings leave the bytes as they are, valid UTF-8 or not.
-    parts = F.zip_with(starts, stops, lambda start, stop: F.substring(text, start + 1, stop - start).cast("string"))
-    return F.concat_ws("", parts).cast("binary")

@@ -10,14 +10,11 @@ import zstandard
 from numpy.lib.stride_tricks import sliding_window_view
 
 from quotelake.llm.front_coding import FrontCoded, as_strings, common_prefixes, front_code, merge_runs
-from quotelake.llm.suffix_blocks import MIXER, Block, seed_length
+from quotelake.llm.suffix_blocks import MIXER, SPAN, Block, seed_length
 
-# A suffix starts at byte ``at`` of its document. In periodic text it stands for all its overlapping
+# A suffix starts at byte ``at`` of its block. In periodic text it stands for all its overlapping
 # occurrences, the last of which starts ``stretch`` bytes later. ``left`` and ``right`` are its anchor's.
-PLACE = np.dtype(
-    [("doc", "<i8"), ("variant", "<i4"), ("at", "<i4"), ("stretch", "<i4"), ("left", "<u2"), ("right", "<u2")]
-)
-SPAN = np.dtype([("doc", "<i8"), ("variant", "<i4"), ("start", "<i4"), ("stop", "<i4")])
+PLACE = np.dtype([("doc", "<i8"), ("at", "<i4"), ("stretch", "<i4"), ("left", "<u2"), ("right", "<u2")])
 RUN_SUFFIXES = 200_000
 
 
@@ -67,72 +64,64 @@ class RunMaker:
 
     def __init__(self, block: Block, window: int) -> None:
         self.window, self.reach = window, window - seed_length(window)
-        self.pieces = block.pieces
-        self.piece_starts = np.cumsum(block.pieces["size"]) - block.pieces["size"]
+        self.block = block
         padded = np.frombuffer(bytes(self.reach) + block.text + bytes(window), np.uint8)
         self.surroundings = sliding_window_view(padded, self.reach + window)
 
     def at_anchors(self, anchors: np.ndarray) -> Iterator[Run]:
         """Runs with one suffix for each anchor."""
         for part in _parts(len(anchors)):
-            yield self._sort(anchors["position"][part], self._places(anchors[part]), seed_length(self.window))[0]
+            yield self._sort(self._places(anchors[part]), seed_length(self.window))
 
     def at_every_window(self, anchors: np.ndarray) -> Iterator[Run]:
         """Runs with one suffix for each window of the anchors; these needn't all meet in one merge."""
-        for part in _parts(len(anchors)):
-            distinct, positions = self._sort(anchors["position"][part], self._places(anchors[part]), self.window)
-            yield Run(distinct.suffixes[:0], distinct.before[:0], distinct.places[:0], self.window, distinct.settled)
-            owners, offsets = np.nonzero(_has_window(distinct.places[:, None], np.arange(self.reach + 1), self.window))
-            for windows in _parts(len(owners)):
-                places = distinct.places[owners[windows]]
-                places["at"] -= offsets[windows]
+        for anchored in self.at_anchors(anchors):
+            yield Run(anchored.suffixes[:0], anchored.before[:0], anchored.places[:0], self.window, anchored.settled)
+            owners, offsets = np.nonzero(_has_window(anchored.places[:, None], np.arange(self.reach + 1), self.window))
+            for part in _parts(len(owners)):
+                places = anchored.places[owners[part]]
+                places["at"] -= offsets[part]
                 places["left"], places["right"] = 0, self.window
-                yield self._sort(positions[owners[windows]] - offsets[windows], places, self.window)[0]
+                yield self._sort(places[np.argsort(places["at"])], self.window)
 
     def _places(self, anchors: np.ndarray) -> np.ndarray:
-        number = np.searchsorted(self.piece_starts, anchors["position"], side="right") - 1
-        pieces = self.pieces[number]
-        at = anchors["position"] - self.piece_starts[number] + pieces["offset"]
-        fields = [pieces["doc"], pieces["variant"], at, np.zeros_like(at), anchors["left"], anchors["right"]]
+        at, docs = anchors["at"], self.block.rows["doc"].fill_null(0).to_numpy()
+        fields = [docs[self.block.rows_at(at)], at, np.zeros_like(at), anchors["left"], anchors["right"]]
         return np.rec.fromarrays(fields, dtype=PLACE)
 
-    def _sort(self, positions: np.ndarray, places: np.ndarray, decisive: int) -> tuple[Run, np.ndarray]:
-        """The run of the suffixes at ``positions``, and the positions of those that stay in it.
+    def _sort(self, places: np.ndarray, decisive: int) -> Run:
+        """The run of ``places``, which come in the block's order.
 
         Of suffixes with equal surroundings only the first document's stay; the others are settled.
         """
-        rows = self._sort_keys(positions, places)
-        order = np.argsort(positions, kind="stable")
-        order = order[np.argsort(as_strings(rows)[order], kind="stable")]
-        rows, places, positions = rows[order], places[order], positions[order]
+        rows = self._sort_keys(places)
+        order = np.argsort(as_strings(rows), kind="stable")
+        rows, places = rows[order], places[order]
         is_new = common_prefixes(rows) < rows.shape[1]
-        is_later = places["doc"] > places["doc"][is_new][np.cumsum(is_new) - 1]
+        is_later = places["doc"] > np.minimum.reduceat(places["doc"], np.flatnonzero(is_new))[np.cumsum(is_new) - 1]
         later = places[is_later]
-        overlaps = ~is_new & np.r_[False, (np.diff(places["variant"]) == 0) & (np.diff(places["at"]) <= self.window)]
-        heads = np.flatnonzero(is_later | ~overlaps)
+        # Equal surroundings less than a window apart overlap, and so lie in one document.
+        heads = np.flatnonzero(is_new | (np.diff(places["at"], prepend=0) >= self.window))
         places["stretch"][heads] = np.maximum.reduceat(places["at"] + places["stretch"], heads) - places["at"][heads]
         stay = heads[~is_later[heads]]
         settled = _unite(_spans(later, later["left"], later["right"]))
-        run = Run(rows[stay, : self.window], rows[stay, self.window : -4], places[stay], decisive, settled)
-        return run, positions[stay]
+        return Run(rows[stay, : self.window], rows[stay, self.window : -4], places[stay], decisive, settled)
 
-    def _sort_keys(self, positions: np.ndarray, places: np.ndarray) -> np.ndarray:
+    def _sort_keys(self, places: np.ndarray) -> np.ndarray:
         """Each suffix, the bytes before it and both lengths; bytes outside its windows are zero."""
-        around = self.surroundings[positions]
+        around = self.surroundings[places["at"]]
         columns = np.arange(self.window, dtype=np.uint16)
         suffixes = around[:, self.reach :] * (columns < places["right"][:, None])
         before = around[:, self.reach - 1 :: -1] * (columns[: self.reach] < places["left"][:, None])
         return np.hstack([suffixes, before, np.column_stack([places["left"], places["right"]]).view(np.uint8)])
 
 
-def repeats_in(segments: Sequence[bytes], window: int) -> np.ndarray:
-    """Merge the segments of one range and return the spans of windows that an earlier document has too.
+def repeats_in(segments: Sequence[bytes], window: int) -> list[np.ndarray]:
+    """Merge the segments of one range; return for each the spans of windows that an earlier document has too.
 
     Two windows that start ``offset`` bytes before their suffixes are equal if the suffixes share the rest
     of a window, which the merge has told, and the bytes before them agree that far.
     """
-    if not segments:
-        return np.empty(0, SPAN)
     reach = window - seed_length(window)
     runs, places, before = zip(*(_unpack(segment, reach) for segment in segments))
     order, shared = merge_runs(runs, window)
@@ -151,8 +140,10 @@ def repeats_in(segments: Sequence[bytes], window: int) -> np.ndarray:
         strings = np.cumsum(shared < window - offset)[rows] << 32 | same_before[rows]
         repeats = rows[docs[rows] > _least_per_key(strings, docs[rows])]
         nearest[repeats], farthest[repeats] = np.minimum(nearest[repeats], offset), offset
-    found = farthest >= 0
-    return _spans(places[found], farthest[found], window - nearest[found])
+    found = np.flatnonzero(farthest >= 0)
+    found = found[np.argsort(order[found])]
+    segment_ends = np.searchsorted(order[found], np.cumsum([len(run.shared) for run in runs]))
+    return np.split(_spans(places[found], farthest[found], window - nearest[found]), segment_ends[:-1])
 
 
 def _parts(count: int) -> Iterator[slice]:
@@ -172,16 +163,13 @@ def _least_per_key(keys: np.ndarray, values: np.ndarray) -> np.ndarray:
 
 
 def _spans(places: np.ndarray, back: np.ndarray, ahead: np.ndarray) -> np.ndarray:
-    bounds = [places["at"] - back, places["at"] + places["stretch"] + ahead]
-    return np.rec.fromarrays([places["doc"], places["variant"], *bounds], dtype=SPAN)
+    return np.rec.fromarrays([places["at"] - back, places["at"] + places["stretch"] + ahead], dtype=SPAN)
 
 
 def _unite(spans: np.ndarray) -> np.ndarray:
     """The same bytes in fewer spans: each is joined to the one before it, if they touch."""
-    spans = spans[np.lexsort([spans["start"], spans["variant"], spans["doc"]])]
-    this, last = spans[1:], spans[:-1]
-    opens = np.ones(len(spans), bool)
-    opens[1:] = (this["doc"] != last["doc"]) | (this["variant"] != last["variant"]) | (this["start"] > last["stop"])
+    spans = spans[np.argsort(spans["start"])]
+    opens = spans["start"] > np.append(-1, spans["stop"])[:-1]
     united = spans[opens]
     united["stop"] = np.maximum.reduceat(spans["stop"], np.flatnonzero(opens))
     return united
