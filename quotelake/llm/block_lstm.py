@@ -19,6 +19,8 @@ PATH_SLOTS, PATH_WIDTH = 2**14, 12
 WORD_SLOTS, WORD_WIDTH = 2**12, 4
 SHAPE_WIDTH, HIDDEN = 5, 24
 INPUT_WIDTH = PATH_WIDTH + WORD_WIDTH + SHAPE_WIDTH
+# How fast each group of weights learns. Words learn slowly, or a rare one would decide its block alone.
+LEARNING_RATES = {"paths": 0.05, "words": 0.002, "gates": 0.01, "output": 0.02}
 # Pages of like length are read together, up to so many leaves with their padding.
 BATCH_LEAVES = 16_384
 
@@ -104,18 +106,18 @@ class BlockLabeller:
         return labels
 
     def fit(self, examples: Sequence[tuple[PageVectors, np.ndarray]], steps: int, seed: int = 0) -> BlockLabeller:
-        """Learn from labelled pages, 16 of like length at a time, by Adam with a falling rate and weight decay."""
+        """Learn from labelled pages, 16 of like length at a time, by Adam with falling rates."""
         ordered = sorted(examples, key=lambda example: len(example[1]))
         random = np.random.default_rng(seed)
         moments = {name: (np.zeros_like(values), np.zeros_like(values)) for name, values in self.weights.items()}
         for step in range(1, steps + 1):
             chosen = np.clip(random.integers(len(ordered)) + random.integers(-64, 64, 16), 0, len(ordered) - 1)
             _, gradients = self.loss_and_gradients(*zip(*(ordered[number] for number in np.unique(chosen))))
-            rate = 0.02 * (1 - step / (steps + 1)) * math.sqrt(1 - 0.99**step) / (1 - 0.9**step)
+            pace = (1 - step / (steps + 1)) * math.sqrt(1 - 0.99**step) / (1 - 0.9**step)
             for name, (mean, square) in moments.items():
                 mean += 0.1 * (gradients[name] - mean)
                 square += 0.01 * (gradients[name] ** 2 - square)
-                self.weights[name] -= rate * (mean / (np.sqrt(square) + 1e-6) + 0.02 * self.weights[name])
+                self.weights[name] -= pace * LEARNING_RATES[name] * mean / (np.sqrt(square) + 1e-7)
         return self
 
     def loss_and_gradients(

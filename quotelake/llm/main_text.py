@@ -26,8 +26,8 @@ class Training:
 
     sample_pages: int = 200
     sample_page_bytes: int = 256 * 2**10
-    layouts: int = 1000
-    steps: int = 450
+    layouts: int = 2000
+    steps: int = 600
     seed: int = 0
 
 

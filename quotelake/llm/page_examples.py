@@ -70,6 +70,7 @@ class Layouts:
         self.tagged, self.named = self.random.choice([(1, 0.2), (1, 0.9), (0.5, 0.7), (0, 1), (0, 0.7), (0, 0)])
         middle = [(0.25, self._sidebar), (0.2, self._menu), (0.3, self._advert), (0.97, self._article)]
         middle += [(0.2, self._sidebar), (0.4, self._comments), (0.2, self._form), (0.4, self._sidebar)]
+        middle.insert(self.random.randint(0, len(middle)), (0.5 * max(self.tagged, self.named), self._insert))
         top = self._some((0.3, self._notice), (0.6, self._header), (0.7, self._menu), (0.2, self._advert))
         bottom = self._some((0.2, self._advert), (0.85, self._footer), (0.2, self._notice))
         centre = self._some(*middle)
@@ -161,22 +162,29 @@ class Layouts:
         heading = self._some((0.7, lambda: self._block("h2 h3 h4", self._phrase("comments", 2))))
         return self._region("comments", heading + self._several(1, 5, comment))
 
+    def _insert(self) -> str:
+        """Boilerplate that looks just like the article, and that only its tag or its class gives away."""
+        mark = self.random.choice(sorted(BOILERPLATE_MARKS))
+        tag, name = (self.random.choice(["div", "section"]), mark[1:]) if mark[0] == "." else (mark, "")
+        return f'<{tag} class="{name}">{self._several(1, 3, lambda: self._prose(150))}</{tag}>'
+
     def _article(self) -> str:
         headline = self._some((0.85, lambda: self._block("h1 h1 h1 h2", MAIN + self._or_stock(self._text(1, 14)))))
         if headline.startswith("<h1") and self.tagged == 1 and self.random.random() < 0.3:
             headline = self._region("header", headline)
         tag = self.random.choice(["p", "p", "p", "p", "div"])
-        body = self._several(1, self.random.choice([1, 4, 8, 20]), lambda: self._passage(tag))
+        short_share = self.random.choice([0.1, 0.2, 0.3, max(self.tagged, 0.2)])
+        body = self._several(1, self.random.choice([1, 4, 8, 20]), lambda: self._passage(tag, short_share))
         end = self._some((0.1, self._advert), (0.1, self._comments), (0.05, self._form), (0.05, self._footer))
         return self._region("article", headline + self._wrapped(body) + end)
 
-    def _passage(self, tag: str) -> str:
+    def _passage(self, tag: str, short_share: float) -> str:
         """A paragraph of the article, and what may follow it."""
 
         def items(outer: str, inner: str) -> str:
             return self._block(outer, self._several(2, 4, lambda: self._block(inner, MAIN + self._text(1, 25))))
 
-        text = self._text(1, 20, ".") if self.random.random() < 0.25 else self._text(15, 150, ".")
+        text = self._text(1, 20, ".") if self.random.random() < short_share else self._text(15, 150, ".")
         if len(text) > 80 and self.random.random() < 0.2:
             text = f"{text} {self._link(5)}{self._text(1, 20, '.')}"
         return self._block(tag, MAIN + self._or_stock(text)) + self._some(
@@ -186,4 +194,5 @@ class Layouts:
             (0.06, lambda: self._block("blockquote pre figcaption dd", MAIN + self._text(4, 60, "."))),
             (0.06 * max(self.tagged, self.named), self._advert),
             (0.02, self._sidebar),
+            (0.15 * max(self.tagged, self.named), self._insert),
         )
