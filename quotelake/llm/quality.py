@@ -77,10 +77,8 @@ class Policy:
 
 
 MINIMAL = Policy("v1-minimal", ("too_few_words", "repeated_phrases"))
-STANDARD = Policy(
-    "v2-standard",
-    (*MINIMAL.rules, "many_symbols", "shouting", "many_exclamations", "few_letters", "odd_word_length", "repeated_lines"),
-)
+_JUNK = ("many_symbols", "shouting", "many_exclamations", "few_letters", "odd_word_length", "repeated_lines")
+STANDARD = Policy("v2-standard", (*MINIMAL.rules, *_JUNK))
 STRICT = Policy("v3-strict", (*STANDARD.rules, "some_repeated_lines", "some_repeated_phrases"))
 
 

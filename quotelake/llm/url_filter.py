@@ -45,8 +45,8 @@ def judge_urls(
     question = {"hits": F.col(name), "lane": F.pmod(F.xxhash64(url), F.lit(LANES))}
     asked = suspects.select(*[value.alias(key) for key, value in question.items()]).distinct()
     confirmed = asked.withColumn("key", F.explode("hits")).join(listed.hint("shuffle_hash"), "key")
-    precedence = F.struct(F.length("rule"), "verdict", "rule")
-    answers = confirmed.groupBy(*question).agg(F.max(precedence).alias("best"), F.some(F.isnull("rule")).alias("listed"))
+    best = F.max(F.struct(F.length("rule"), "verdict", "rule")).alias("best")
+    answers = confirmed.groupBy(*question).agg(best, F.some(F.isnull("rule")).alias("listed"))
 
     def results(answer: Column) -> dict[str, Column]:
         return _outcome(answer["best"]["rule"], answer["listed"], answer["best"]["verdict"])
