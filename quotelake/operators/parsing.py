@@ -5,6 +5,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+REPEATED_MEMBERS_SETTING = "spark.sql.variant.allowDuplicateKeys"
+
 
 def with_columns_once(rows: DataFrame, **columns: Column) -> DataFrame:
     """Add costly columns so that each is computed once per row, whatever filters follow.
@@ -30,7 +32,11 @@ def with_json(rows: DataFrame, text: Column, name: str) -> DataFrame:
 
     Spark's parser stops after the first value and would take ``404 not found`` for a number. So the
     text is parsed as the first element of an array, and must be followed directly by its own hash.
+
+    An object that names a member twice is JSON too, and keeps the last value. Spark offers that only as
+    a setting, so this turns it on in the session of ``rows``.
     """
+    rows.sparkSession.conf.set(REPEATED_MEMBERS_SETTING, "true")
     seal = F.xxhash64(text)
     sealed = rows.withColumn(name, F.try_parse_json(F.concat(F.lit("["), text, F.lit(","), seal, F.lit("]"))))
     whole = F.try_variant_get(name, "$[1]", "bigint") == seal

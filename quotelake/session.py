@@ -9,12 +9,7 @@ from pyspark.sql import SparkSession
 
 # Much of a small write's work is opening a file per partition, so it too should use every core.
 SMALL_TASKS = {"spark.sql.adaptive.coalescePartitions.minPartitionSize": "32k"}
-DEFAULT_SETTINGS = {
-    **SMALL_TASKS,
-    "spark.sql.session.timeZone": "UTC",
-    # A JSON object that names a member twice keeps the last value instead of counting as broken.
-    "spark.sql.variant.allowDuplicateKeys": "true",
-}
+DEFAULT_SETTINGS = {**SMALL_TASKS, "spark.sql.session.timeZone": "UTC"}
 
 
 @dataclass(frozen=True)

@@ -21,7 +21,9 @@ def spark(tmp_path_factory):
         "spark.master": "local[*,2]",
         "spark.driver.memory": "4g",
         # The tests are too short for the optimising compiler to pay off.
-        "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m",
+        "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m -XX:+UseParallelGC",
+        # Without its native library Hadoop starts a process for every local file, so checksum files are left out.
+        "spark.hadoop.fs.file.impl": "org.apache.hadoop.fs.RawLocalFileSystem",
         # Small tasks would otherwise spend their time clearing memory pages and compiling the same code again.
         "spark.buffer.pageSize": "2m",
         "spark.sql.codegen.cache.maxEntries": "2000",
@@ -58,6 +60,8 @@ def pool():
 
 @pytest.fixture(scope="session")
 def sample_root() -> Path:
+    if not os.environ.get("TEST_DATA_DIR"):
+        pytest.fail("Set TEST_DATA_DIR to the folder that holds sf0.001, sf0.01 and sf0.1.", pytrace=False)
     return Path(os.environ["TEST_DATA_DIR"])
 
 

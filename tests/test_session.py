@@ -1,17 +1,42 @@
-"""The library's defaults yield to the user's settings, and streams leave the user's session alone."""
+"""The library's defaults yield to the user's settings, and its results don't depend on who made the session."""
 
 from __future__ import annotations
 
+from quotelake.operators.parsing import REPEATED_MEMBERS_SETTING
+from quotelake.plans.catalog import QUERIES
 from quotelake.plans.streams import stream_poll_health
+from quotelake.session import SMALL_TASKS
+from tests.tables import at, payload, record, rows_of, write_tables
 
 
 def test_defaults_fill_only_what_is_unset(spark):
-    assert spark.conf.get("spark.sql.variant.allowDuplicateKeys") == "true"
+    assert {setting: spark.conf.get(setting) for setting in SMALL_TASKS} == SMALL_TASKS
     assert spark.conf.get("spark.sql.session.timeZone") != "UTC"
 
 
-def test_a_stream_changes_no_setting_of_its_caller(spark, odd_dir):
+def test_a_stream_changes_no_setting_of_its_caller_but_how_json_is_read(spark, odd_dir):
     session = spark.newSession()
     before = session.conf.getAll
     stream_poll_health(session, odd_dir)
-    assert session.conf.getAll == before
+    assert session.conf.getAll == before | {REPEATED_MEMBERS_SETTING: "true"}
+
+
+def test_json_that_names_a_member_twice_is_accepted_in_a_plain_session(spark, pool, tmp_path):
+    noon = at("2015-11-03 12:00")
+    text = payload("EUR_USD", noon, 1.5, 2)[:-1] + ', "note": 1, "note": 2}'
+    tables = {"stream_records": [record(1, noon, text)], "poll_responses": [(1, "EUR_USD", noon, text)]}
+    data_dir = write_tables(tmp_path, tables | {"instruments": [("EUR_USD", "EUR", "Euro")]})
+    expected = {
+        ("rejected_records", "reason"): [],
+        ("publish_poll_responses", "payload"): [(text,)],
+        ("stream_ingest_raw", "payload"): [(text,)],
+        ("supported_quotes", "bid"): [(1.5,)],
+        ("stream_poll_health", "priced"): [(1,)],
+    }
+
+    def run(query, column):
+        session = spark.newSession()
+        assert session.conf.get(REPEATED_MEMBERS_SETTING) == "false"
+        return rows_of(QUERIES[query](session, data_dir), column)
+
+    assert list(pool.map(run, *zip(*expected))) == list(expected.values())
