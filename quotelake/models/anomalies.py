@@ -1,16 +1,15 @@
-"""A queue of the quotes that look least like their ticker's usual ones."""
+"""Scores of how little each quote looks like its ticker's usual ones."""
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from quotelake.functions.prices import BASIS_POINTS, spread_in_basis_points
-from quotelake.operators.blocks import points_in_blocks
 from quotelake.operators.distributions import arrival_delay
-from quotelake.operators.feed_quality import with_median_bid
+from quotelake.operators.feed_quality import median_bids
 from quotelake.operators.joins import broadcast_if_small
-from quotelake.operators.quotes import TICKER_DAY, with_trade_date
+from quotelake.operators.quotes import QUOTE_COLUMNS
 from quotelake.sources.scratch import pin
 
 # Each trait's column, and the least difference that can count as unusual for a ticker that never varies.
@@ -22,23 +21,16 @@ NEIGHBOURS = 2
 
 
 def quote_traits(quotes: DataFrame) -> DataFrame:
-    """Per ticker and time: the bid's distance from its neighbours' median, the spread and the delay.
+    """Per distinct quote: its bid's distance from its neighbours' median, its spread and its first arrival's delay.
 
-    Of different prices at one time the oddest counts, and of repeated rows the first to arrive. The
-    median, unlike the previous price, doesn't blame a spike on the sound quote that follows it.
+    The median, unlike the previous price, doesn't blame a spike on the sound quote that follows it.
     """
-    measured = quotes.withColumns(
-        {"lowest_bid": F.col("bid"), "spread_bp": spread_in_basis_points(), "delay_seconds": arrival_delay()}
-    )
-    merges = {"bid": F.max, "lowest_bid": F.min, "spread_bp": F.max, "delay_seconds": F.min}
-    above, below = (F.abs(F.log(name) - F.log("median_bid")) for name in ("bid", "lowest_bid"))
-    return with_median_bid(points_in_blocks(measured, merges), NEIGHBOURS).select(
-        "ticker",
-        "rate_time",
-        F.when(below > above, F.col("lowest_bid")).otherwise(F.col("bid")).alias("bid"),
-        (BASIS_POINTS * F.greatest(above, below)).alias("move_bp"),
-        "spread_bp",
-        "delay_seconds",
+    distinct = quotes.groupBy(*QUOTE_COLUMNS).agg(F.min("arrived_at").alias("arrived_at"))
+    return distinct.join(median_bids(quotes, NEIGHBOURS).drop("bid"), ["ticker", "rate_time"]).select(
+        *QUOTE_COLUMNS,
+        (BASIS_POINTS * F.abs(F.log("bid") - F.log("median_bid"))).alias("move_bp"),
+        spread_in_basis_points().alias("spread_bp"),
+        arrival_delay().alias("delay_seconds"),
     )
 
 
@@ -73,10 +65,9 @@ def score_quotes(traits: DataFrame) -> DataFrame:
     return traits.join(normal, "ticker").select(*traits.columns, score.alias("score"), cause.alias("cause"))
 
 
-def most_unusual(quotes: DataFrame, per_day: int = 10) -> DataFrame:
-    """Each ticker and day's ``per_day`` highest scores among those above 1, with their ``place``."""
-    unusual = with_trade_date(score_quotes(pin(quote_traits(quotes)))).where(F.col("score") > 1)
-    place = F.row_number().over(Window.partitionBy(*TICKER_DAY).orderBy(F.desc("score"), "rate_time"))
-    columns = [column for column, _ in TRAITS.values()]
-    ranked = unusual.select(*TICKER_DAY, place.alias("place"), "rate_time", "bid", *columns, "score", "cause")
-    return ranked.where(F.col("place") <= per_day)
+def anomaly_scores(quotes: DataFrame) -> DataFrame:
+    """Every distinct quote with its traits, its ``score`` and ``cause``, and whether it ``is_unusual``.
+
+    Scores are on one scale for all tickers, so the highest come first in any review. Above 1 is unusual.
+    """
+    return score_quotes(pin(quote_traits(quotes))).withColumn("is_unusual", F.col("score") > 1)

@@ -2,7 +2,8 @@
 
 One ticker may hold a third of all quotes, so no window is partitioned by ticker alone while it holds
 single quotes. The series is cut into blocks of time, as long as the data allows. Each block is worked
-on by itself, and only the few rows at its ends meet those of the ticker's other blocks.
+on by itself, and only the few rows at its ends meet those of the ticker's other blocks. Blocks of seconds
+first meet within their hour, so the window over a whole ticker holds the ends of 24 blocks a day at most.
 """
 
 from __future__ import annotations
@@ -15,9 +16,9 @@ from typing import NamedTuple
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from quotelake.functions.times import HOUR, SECOND, date_of, floor_time
+from quotelake.functions.times import HOUR, SECOND, floor_time
 from quotelake.operators.joins import broadcast_if_small
-from quotelake.operators.quotes import TICKER_DAY, Merges, merge_rows, with_trade_date
+from quotelake.operators.quotes import Merges, merge_rows
 from quotelake.session import MAX_BLOCK_ROWS
 from quotelake.sources.scratch import pin
 
@@ -39,6 +40,11 @@ class BlockPlan(NamedTuple):
     length: timedelta
     max_rows: int
 
+    @property
+    def stages(self) -> tuple[timedelta, ...]:
+        """The longer stretches within which blocks are joined up before those of a whole ticker are."""
+        return (HOUR,) if self.length < HOUR else ()
+
 
 def with_block(rows: DataFrame, length: timedelta, time: str = "rate_time") -> DataFrame:
     """Add ``block``, the start of the stretch of ``length`` that holds the row's ``time``."""
@@ -64,50 +70,58 @@ def plan_blocks(quotes: DataFrame, keys: Sequence[str]) -> BlockPlan:
     return BlockPlan(next((hours * HOUR for hours in BLOCK_HOURS if hours * busiest <= max_rows), SECOND), max_rows)
 
 
-def in_blocks(quotes: DataFrame, merges: Merges) -> DataFrame:
+def in_blocks(quotes: DataFrame, merges: Merges, plan: BlockPlan | None = None) -> DataFrame:
     """The quotes with their ``block``, shuffled once so that :func:`within_block` needs no further shuffle.
 
-    ``merges`` names the columns to keep, each with ``F.max`` or ``F.min``. A ticker day with an overcrowded
+    ``merges`` names the columns to keep, each with ``F.max`` or ``F.min``. A ticker's overcrowded
     hour, be it a burst or a mass of copies, is cut into seconds, and its rows of equal time are merged by
     every task beforehand.
     """
     quotes = quotes.select("ticker", "rate_time", *merges)
-    length, max_rows = plan_blocks(quotes, ["ticker"])
+    length, max_rows = plan or plan_blocks(quotes, ["ticker"])
     if length >= HOUR:
         blocks = with_block(quotes, length)
     else:
-        log.info("Cutting the ticker days with over %d quotes in one hour into seconds.", max_rows)
-        hours = _hourly_counts(quotes, ["ticker"]).where(F.col("count") > max_rows)
-        days = broadcast_if_small(pin(hours.select("ticker", date_of("block").alias("trade_date")).distinct()))
-        calm, crowded = (with_trade_date(quotes).join(days, list(TICKER_DAY), how) for how in ("anti", "semi"))
-        merged = merge_rows(with_block(crowded, SECOND), POINT, merges)
-        blocks = with_block(calm, HOUR).select(merged.columns).union(merged)
+        log.info("Cutting the hours in which a ticker has over %d quotes into seconds.", max_rows)
+        hours = broadcast_if_small(pin(_hourly_counts(quotes, ["ticker"]).where(F.col("count") > max_rows)))
+        calm, crowded = (with_block(quotes, HOUR).join(hours, ["block", "ticker"], how) for how in ("anti", "semi"))
+        blocks = calm.unionByName(merge_rows(with_block(crowded, SECOND), POINT, merges))
     return blocks.repartition("block", "ticker")
 
 
-def points_in_blocks(quotes: DataFrame, merges: Merges) -> DataFrame:
+def points_in_blocks(quotes: DataFrame, merges: Merges, plan: BlockPlan | None = None) -> DataFrame:
     """As :func:`in_blocks`, with just one row per ticker and time."""
-    return merge_rows(in_blocks(quotes, merges), POINT, merges)
+    return merge_rows(in_blocks(quotes, merges, plan), POINT, merges)
 
 
 def with_neighbours(
-    blocks: DataFrame, time: str, reach: int, columns: WindowColumns, keep: Column | None = None
+    blocks: DataFrame,
+    time: str,
+    reach: int,
+    columns: WindowColumns,
+    keep: Column | None = None,
+    stages: Sequence[timedelta] = (),
 ) -> DataFrame:
     """Add ``columns(window)`` as if the window were each ticker's whole series in ``time`` order.
 
     The columns may look ``reach`` rows back and ahead, and times must be unique per ticker. Rows deep
     inside a ``block`` are finished there; those on its rims are finished among the rims of the ticker's
-    other blocks, however long the silence between them. If only the rows that satisfy ``keep`` are
-    wanted, the others are dropped before that second shuffle.
+    other blocks, however long the silence between them: first within each of ``stages``, whose own rims then
+    go on. If only the rows that satisfy ``keep`` are wanted, the others are dropped as soon as they are finished.
     """
     keep = F.lit(True) if keep is None else keep
-    inside, depth = within_block(time), F.col("depth")
-    size = F.count("*").over(inside.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing))
-    numbered = blocks.withColumns({"position": F.row_number().over(inside), "size": size, **columns(inside)})
+    depth = F.col("depth")
     on_rim = depth < 2 * reach
-    rows = numbered.withColumn("depth", F.least(F.col("position") - 1, F.col("size") - F.col("position")))
 
-    # Rim rows share the null block; all others stay spread over their own.
-    across = Window.partitionBy("ticker", F.when(~on_rim, F.col("block"))).orderBy(time)
-    finished = {name: F.when(depth < reach, value).otherwise(F.col(name)) for name, value in columns(across).items()}
-    return rows.where(on_rim | keep).withColumns(finished).where(keep).drop("block", "position", "size", "depth")
+    def depth_in(window: WindowSpec) -> Column:
+        size = F.count("*").over(window.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing))
+        return F.least(F.row_number().over(window) - 1, size - F.row_number().over(window))
+
+    rows = blocks.withColumns({"depth": depth_in(within_block(time)), **columns(within_block(time))})
+    for stage in (*stages, None):
+        # Rim rows share their stage; all others stay spread over their own blocks.
+        staged = rows.where(on_rim | keep).withColumn("stage", floor_time("block", stage) if stage else F.lit(0))
+        across = Window.partitionBy("ticker", "stage", F.when(~on_rim, F.col("block"))).orderBy(time)
+        ended = {name: F.when(depth < reach, value).otherwise(F.col(name)) for name, value in columns(across).items()}
+        rows = staged.withColumns({**ended, "depth": F.when(on_rim, depth_in(across)).otherwise(depth)})
+    return rows.where(keep).drop("block", "stage", "depth")

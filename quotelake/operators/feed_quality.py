@@ -9,8 +9,8 @@ from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from quotelake.functions.prices import SIDES, is_usable_quote
-from quotelake.functions.times import MINUTE, SECOND, date_of, units_between
-from quotelake.operators.blocks import points_in_blocks, with_block, with_neighbours, within_block
+from quotelake.functions.times import MINUTE, SECOND, date_of, floor_time, units_between
+from quotelake.operators.blocks import plan_blocks, points_in_blocks, with_block, with_neighbours, within_block
 from quotelake.operators.quotes import TICKER_DAY, TICKER_MINUTE, with_minute
 
 
@@ -63,18 +63,28 @@ def frozen_prices(quotes: DataFrame, min_duration: timedelta = 10 * MINUTE, min_
     """
     duration = F.col("run_end") - F.col("run_start")
     long_enough = (F.col("quote_count") >= max(min_quotes, 2)) & (duration >= F.lit(min_duration))
-    points = points_in_blocks(quotes.withColumn("price", F.struct(*SIDES)), {"price": F.max})
-    pieces = _stretches_in_blocks(points).where(long_enough | F.col("opens_block") | F.col("closes_block"))
-
-    in_series = Window.partitionBy("ticker").orderBy("run_start")
-    goes_on = F.col("opens_block") & F.col("price").eqNullSafe(F.lag("price").over(in_series))
-    runs = pieces.withColumn("is_new", ~goes_on).withColumn("run", F.count_if("is_new").over(in_series))
-    joined = runs.groupBy("ticker", "run", "price").agg(
+    plan = plan_blocks(quotes, ["ticker"])
+    points = points_in_blocks(quotes.withColumn("price", F.struct(*SIDES)), {"price": F.max}, plan)
+    stretches = _stretches_in_blocks(points)
+    for stage in (*plan.stages, None):
+        stretches = _joined_up(stretches.where(long_enough | F.col("opens_block") | F.col("closes_block")), stage)
+    return stretches.where(long_enough).select("ticker", "run_start", "run_end", "quote_count", "price.*")
+
+
+def _joined_up(stretches: DataFrame, length: timedelta | None) -> DataFrame:
+    """The stretches of shorter blocks as those of blocks of ``length``, or of the whole series."""
+    order = within_block("run_start")
+    goes_on = F.col("opens_block") & F.col("price").eqNullSafe(F.lag("price").over(order))
+    ends = {"is_first": F.lag("run_start").over(order).isNull(), "is_last": F.lead("run_start").over(order).isNull()}
+    blocks = stretches.withColumn("block", floor_time("run_start", length) if length else F.lit(0))
+    runs = blocks.withColumns({"is_new": ~goes_on, **ends}).withColumn("run", F.count_if("is_new").over(order))
+    return runs.groupBy("block", "ticker", "run", "price").agg(
         F.min("run_start").alias("run_start"),
         F.max("run_end").alias("run_end"),
         F.sum("quote_count").alias("quote_count"),
+        F.some("is_first").alias("opens_block"),
+        F.some("is_last").alias("closes_block"),
     )
-    return joined.where(long_enough).select("ticker", "run_start", "run_end", "quote_count", "price.*")
 
 
 def _stretches_in_blocks(points: DataFrame) -> DataFrame:
@@ -104,10 +114,10 @@ def _stretches_in_blocks(points: DataFrame) -> DataFrame:
     )
 
 
-def with_median_bid(points: DataFrame, reach: int, keep: Column | None = None) -> DataFrame:
-    """Add ``median_bid`` of each point and ``reach`` points either side; null near a series' ends.
+def median_bids(quotes: DataFrame, reach: int, keep: Column | None = None) -> DataFrame:
+    """Each ticker and time's highest ``bid``, and the ``median_bid`` of it and ``reach`` such points either side.
 
-    ``points`` come in blocks. ``keep`` may choose among them by ``bids_around``, the array of those bids.
+    The median is null near a series' ends. ``keep`` may choose points by ``bids_around``, the array of those bids.
     """
 
     def bids_around(window: WindowSpec) -> dict[str, Column]:
@@ -115,7 +125,9 @@ def with_median_bid(points: DataFrame, reach: int, keep: Column | None = None) -
 
     bids = F.col("bids_around")
     median = F.when(bids[0].isNotNull() & bids[2 * reach].isNotNull(), F.sort_array(bids)[reach])
-    surrounded = with_neighbours(points, "rate_time", reach, bids_around, keep)
+    plan = plan_blocks(quotes, ["ticker"])
+    points = points_in_blocks(quotes, {"bid": F.max}, plan)
+    surrounded = with_neighbours(points, "rate_time", reach, bids_around, keep, plan.stages)
     return surrounded.withColumn("median_bid", median).drop("bids_around")
 
 
@@ -131,7 +143,7 @@ def spikes(quotes: DataFrame, reach: int = 5, lower: float = 0.998, upper: float
         return sum(test(F.col("bids_around")[place]).cast("int") for place in range(2 * reach + 1)) > reach
 
     stands_out = for_most(lambda other: bid > upper * other) | for_most(lambda other: bid < lower * other)
-    flagged = with_median_bid(points_in_blocks(quotes, {"bid": F.max}), reach, stands_out)
+    flagged = median_bids(quotes, reach, stands_out)
     return flagged.withColumn("direction", F.when(bid > F.col("median_bid"), "up").otherwise("down"))
 
 

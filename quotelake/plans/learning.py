@@ -46,5 +46,5 @@ def day_profile_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def quote_anomaly_scores(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each ticker day's quotes that are most unusual in move, spread or delay, ranked for a second look."""
-    return anomalies.most_unusual(inputs.stored_quotes(spark, data_dir))
+    """Every distinct quote with a score that ranks how unusual it is in move, spread and delay."""
+    return anomalies.anomaly_scores(inputs.stored_quotes(spark, data_dir))

@@ -107,27 +107,26 @@ def test_as_many_clusters_are_used_as_there_are_profiles(spark, firsts):
     assert sorted(number for _, number in clusters) == list(range(len(firsts)))
 
 
-def test_planted_anomalies_rank_first_with_their_cause(spark):
+def test_fifty_anomalies_planted_in_one_day_all_rank_first_with_their_cause(spark):
     chance, bid, quotes = random.Random(2), 1.1, []
-    planted = {100: "move", 400: "spread", 700: "delay"}
-    for n in range(1000):
-        bid, time, fault = bid * math.exp(chance.gauss(0, 1e-4)), CUTOFF + n * MINUTE, planted.get(n)
+    planted = {100 * n + 50: ("move", "spread", "delay")[n % 3] for n in range(50)}
+    for n in range(5000):
+        bid, time, fault = bid * math.exp(chance.gauss(0, 1e-4)), CUTOFF + n * SECOND, planted.get(n)
         price = bid * (1.02 if fault == "move" else 1)
         spread = 0.01 if fault == "spread" else chance.uniform(2e-4, 3e-4)
         delay = 30 * HOUR if fault == "delay" else chance.uniform(1, 5) * SECOND
         quotes.append(("EUR", time, price, price * (1 + spread), time + delay))
         # What is a fault for the euro is the rule for this ticker.
         quotes.append(("SLO", time, 2.0, 2.02, time + 30 * HOUR))
-    queue = anomalies.most_unusual(frame(spark, schemas.USD_QUOTES, quotes * 2), per_day=3)
-    expected = [("EUR", CUTOFF + n * MINUTE, cause) for n, cause in planted.items()]
-    assert sorted(rows_of(queue, "ticker", "rate_time", "cause")) == expected
-
-
-def test_the_anomaly_queue_ranks_stored_quotes(run, data_dir):
-    queue = run("quote_anomaly_scores", data_dir).sort_values("place")
-    stored = brute_force.usable_quotes(data_dir)[["ticker", "rate_time", "bid"]].drop_duplicates()
-    assert 0 < len(queue) == len(queue.merge(stored))
-    assert np.isfinite(queue.score).all()
-    for _, day in queue.groupby(["ticker", "trade_date"]):
-        assert list(day.place) == list(range(1, len(day) + 1))
-        assert day.score.is_monotonic_decreasing
+    scores = anomalies.anomaly_scores(frame(spark, schemas.USD_QUOTES, quotes * 2))
+    highest = rows_of(scores.orderBy("score", ascending=False).limit(50), "ticker", "rate_time", "cause", "is_unusual")
+    assert sorted(highest) == [("EUR", CUTOFF + n * SECOND, cause, True) for n, cause in planted.items()]
+
+
+def test_every_distinct_quote_is_scored_with_its_own_spread(run, data_dir):
+    scores = run("quote_anomaly_scores", data_dir)
+    stored = brute_force.usable_quotes(data_dir)[["ticker", "rate_time", "bid", "ask"]].drop_duplicates()
+    assert len(stored) == len(scores) == len(scores.merge(stored))
+    np.testing.assert_allclose(scores.spread_bp, 20_000 * (scores.ask - scores.bid).abs() / (scores.ask + scores.bid))
+    assert np.isfinite(scores.score).all()
+    assert 0 < scores.is_unusual.mean() < 0.2
