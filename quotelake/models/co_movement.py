@@ -3,6 +3,8 @@
 from __future__ import annotations
 
 import math
+from collections.abc import Iterable
+from itertools import combinations_with_replacement, product
 
 import numpy as np
 import pandas as pd
@@ -19,7 +21,11 @@ DOUBTFUL = 1e-6
 
 
 def co_moving_groups(
-    history: DataFrame, threshold: float = 0.8, min_days: int = 10, block_size: int = TICKERS_PER_MATRIX
+    history: DataFrame,
+    threshold: float = 0.8,
+    min_days: int = 10,
+    block_size: int = 16 * TICKERS_PER_MATRIX,
+    slice_size: int = TICKERS_PER_MATRIX,
 ) -> DataFrame:
     """Each ticker's group, named by its first ticker, the group's size and the ticker's own links.
 
@@ -27,8 +33,9 @@ def co_moving_groups(
     common dates; a group is everything joined by chains of links.
 
     Each pair is judged on its own common dates, so no index can rule a pair out unseen. But pairs
-    never become rows: tickers are dealt into blocks, each two blocks meet in one task as a matrix
-    product, and that task returns one row per linked ticker, with its link count and local group.
+    never become rows: tickers are dealt into blocks, and each two blocks meet in one task. Blocks
+    are large, as every vector is shuffled once per block; the task multiplies them slice by slice and
+    returns a row per linked ticker and pair of slices, with its link count and local group.
     """
     vectors = pin(return_vectors(history))
     candidates = vectors.where(F.size("returns") >= min_days)
@@ -41,7 +48,8 @@ def co_moving_groups(
     )
 
     def link_tile(tile: pd.DataFrame) -> pd.DataFrame:
-        return _link_tile(tile, threshold, min_days)
+        found = [_link_slices(*pair, threshold, min_days) for pair in _slice_pairs(tile, slice_size)]
+        return pd.concat(found) if found else pd.DataFrame()
 
     found = pin(tiles.groupBy("low", "high").applyInPandas(link_tile, "ticker string, local_root string, links bigint"))
     roots = component_roots(found.select("ticker", "local_root")).toDF("ticker", "root")
@@ -62,16 +70,28 @@ def co_moving_groups(
     )
 
 
-def _link_tile(tile: pd.DataFrame, threshold: float, min_days: int) -> pd.DataFrame:
-    """The links between a tile's two blocks, or within its one, as a row per linked ticker."""
-    tile = tile.sort_values("ticker")
-    returns = dense_returns(tile, np.unique(np.concatenate(tile["days"].tolist())), np.nan)
-    left, right = (np.flatnonzero(tile["block"] == tile[end]) for end in ("low", "high"))
-    linked = np.zeros((len(tile), len(tile)), dtype=bool)
-    linked[np.ix_(left, right)] = _correlations(returns[left], returns[right], min_days) >= threshold
+def _slice_pairs(tile: pd.DataFrame, size: int) -> Iterable[tuple[pd.DataFrame, pd.DataFrame]]:
+    """Each slice of a tile's first block with each of its second; of a single block, each pair once.
+
+    Slices hold tickers whose history starts at about the same time, so young ones make narrow matrices.
+    """
+    by_age = tile.sort_values("days", key=lambda days: days.str[0])
+    low, high = (by_age[by_age["block"] == by_age[end]] for end in ("low", "high"))
+    lows, highs = ([block.iloc[at : at + size] for at in range(0, len(block), size)] for block in (low, high))
+    return combinations_with_replacement(lows, 2) if tile["low"].equals(tile["high"]) else product(lows, highs)
+
+
+def _link_slices(left: pd.DataFrame, right: pd.DataFrame, threshold: float, min_days: int) -> pd.DataFrame:
+    """The links between two slices, or within one, as a row per linked ticker."""
+    both = left if left is right else pd.concat([left, right])
+    calendars = [np.unique(np.concatenate(side["days"].tolist())) for side in (left, right)]
+    linked = np.zeros((len(both), len(both)), dtype=bool)
+    if len(common := np.intersect1d(*calendars)) >= min_days:
+        x, y = (dense_returns(*side, np.nan)[:, np.isin(side[1], common)] for side in zip((left, right), calendars))
+        linked[: len(left), -len(right) :] = _correlations(x, y, min_days) >= threshold
     linked |= linked.T
     np.fill_diagonal(linked, False)
-    tickers, links = tile["ticker"].to_numpy(), linked.sum(axis=1)
+    tickers, links = both["ticker"].to_numpy(), linked.sum(axis=1)
     return pd.DataFrame({"ticker": tickers, "local_root": tickers[_first_reachable(linked)], "links": links})[links > 0]
 
 

@@ -16,7 +16,7 @@ from quotelake.sources.scratch import pin
 # The forecast corrects the mean of this many earlier ranges by the levels over these other spans.
 BASE_SPAN = 10
 SPANS = (1, 5, 20, 60)
-# The penalty weighs as much as this many examples; with fewer, the plain mean is the forecast.
+# The penalty weighs as much as this many examples, so the fewer there are, the less is corrected.
 PRIOR_EXAMPLES = 50
 # No single day may pull the fit further than this, in logarithms.
 LARGEST_SURPRISE = 1.5
@@ -56,7 +56,7 @@ def forecast_ranges(history: DataFrame, cutoff: date) -> DataFrame:
     earlier = F.col("trade_date") < F.lit(cutoff)
     training, later = examples.where(earlier).select("features", label.alias("label")), examples.where(~earlier)
     count, variance = training.agg(F.count("*"), F.var_pop("label")).first()
-    if count < PRIOR_EXAMPLES or not variance:
+    if not variance:
         corrected = later.withColumn("prediction", F.lit(0.0))
     else:
         penalty = PRIOR_EXAMPLES / count * variance**0.5

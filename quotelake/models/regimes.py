@@ -74,17 +74,18 @@ def label_regimes(history: DataFrame) -> DataFrame:
     )
 
 
-def learn_regimes(vectors: DataFrame, tolerance: float = 1e-4, max_passes: int = 50) -> RegimeModel:
+def learn_regimes(vectors: DataFrame, tolerance: float = 1e-4, max_passes: int = 1000) -> RegimeModel:
     """Baum-Welch over all tickers, until a pass gains less log-likelihood per return than ``tolerance``.
 
     Each partition sums its tickers' expected counts, and only those few sums are brought together.
+    A model that still gains after ``max_passes`` is an error.
     """
     model, previous = RegimeModel(), -np.inf
     for _ in range(max_passes):
         sums = _expected_counts(vectors, model)
         days, squares, stays, leaves = sums[1:].reshape(4, 2)
         if not days.any():
-            break
+            return model
         # One imagined day per state, spent as the starting model says, steadies very short histories.
         start = RegimeModel()
         variances = np.maximum((squares + start.variances) / (days + 1), LEAST_VARIANCE)
@@ -93,9 +94,9 @@ def learn_regimes(vectors: DataFrame, tolerance: float = 1e-4, max_passes: int =
         model = RegimeModel(tuple(variances[order].tolist()), tuple(persistence[order].tolist()))
         fit = sums[0] / days.sum()
         if fit - previous < tolerance:
-            break
+            return model
         previous = fit
-    return model
+    raise RuntimeError(f"The regime model has not converged in {max_passes} passes.")
 
 
 def _expected_counts(vectors: DataFrame, model: RegimeModel) -> np.ndarray:

@@ -6,7 +6,9 @@ Quotes are first reduced to at most 1440 rows per ticker and day, however busy t
 from __future__ import annotations
 
 from collections.abc import Callable, Iterator
+from itertools import pairwise
 
+import numpy as np
 import pandas as pd
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
@@ -119,26 +121,45 @@ def reversals(quotes: DataFrame, fall: float = 0.995, rise: float = 1.005) -> Da
 
     A peak is confirmed when the price drops to ``fall`` times it, a trough when it climbs to ``rise``
     times it. Each turn depends on the one before, so a ticker's minutes are read in order; they
-    stream through the task batch by batch, and only the current extreme is kept.
+    stream through the task batch by batch, and only the current extreme is carried over.
     """
 
     def follow(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        current, rising, extreme, extreme_minute = None, True, 0.0, 0
+        carried, rising = None, True
         for batch in batches:
+            rows = pd.concat([carried, batch], ignore_index=True)
+            tickers, minutes, bids = (rows[name].to_numpy() for name in (*TICKER_MINUTE, "bid"))
+            borders = np.flatnonzero(np.r_[True, tickers[1:] != tickers[:-1], True])
             turns = []
-            minutes = batch["quote_minute"].to_numpy("datetime64[us]").view("int64").tolist()
-            for ticker, minute, bid in zip(batch["ticker"].tolist(), minutes, batch["bid"].tolist()):
-                if ticker != current:
-                    current, rising = ticker, True
-                elif bid <= extreme * fall if rising else bid >= extreme * rise:
-                    turns.append((ticker, minute, "peak" if rising else "trough", extreme_minute, extreme, bid))
+            for start, stop in pairwise(borders.tolist()):
+                rising = rising or start > 0
+                extreme, confirmed = _leg(bids[:stop], start, fall if rising else rise, rising)
+                while confirmed < stop:
+                    turns.append((extreme, confirmed, rising))
                     rising = not rising
-                elif bid <= extreme if rising else bid >= extreme:
-                    continue
-                extreme, extreme_minute = bid, minute
+                    extreme, confirmed = _leg(bids[:stop], confirmed, fall if rising else rise, rising)
+            carried = rows.iloc[[extreme]]
             if turns:
-                yield pd.DataFrame(turns).astype({1: "datetime64[us]", 3: "datetime64[us]"})
+                extremes, ends, peaks = np.array(turns).T
+                kinds = np.where(peaks, "peak", "trough")
+                columns = tickers[ends], minutes[ends], kinds, minutes[extremes], bids[extremes], bids[ends]
+                yield pd.DataFrame(dict(enumerate(columns)))
 
     prices = minute_prices(quotes).select(*TICKER_MINUTE, "bid")
     ordered = prices.repartition(shuffle_partitions(quotes.sparkSession), "ticker").sortWithinPartitions(*TICKER_MINUTE)
     return ordered.mapInPandas(follow, REVERSAL_SCHEMA)
+
+
+def _leg(bids: np.ndarray, start: int, factor: float, rising: bool) -> tuple[int, int]:
+    """Where the leg from ``start`` has its extreme, and where it is confirmed; at the end of ``bids`` if never.
+
+    Running extremes are taken over ever longer stretches, so a leg costs in proportion to its length.
+    """
+    sign, length = 1 if rising else -1, 256
+    while True:
+        signed = sign * bids[start : start + length]
+        confirms = np.append(signed[1:] <= np.maximum.accumulate(signed[:-1]) * factor, True)
+        end = 1 + int(confirms.argmax())
+        if end < length:
+            return start + int(signed[:end].argmax()), start + end
+        length *= 4

@@ -11,7 +11,11 @@ import pytest
 
 from quotelake.functions.times import DAY
 from quotelake.models.co_movement import co_moving_groups
+from quotelake.models.range_forecast import forecast_ranges
+from quotelake.models.regimes import learn_regimes
+from quotelake.models.vectors import moves_at_all, return_vectors
 from quotelake.operators.components import component_roots
+from quotelake.sources import schemas
 from quotelake.sources.readers import read_table
 from tests import brute_force
 from tests.compare import assert_same_rows, run_sql, sql_of
@@ -126,7 +130,7 @@ def test_groups_do_not_depend_on_how_tickers_are_dealt_into_blocks(spark, tmp_pa
     angles = [*np.arange(0, 2.5, 0.4), *np.arange(3.8, 4.7, 0.4)]
     returns = {f"t{n * 7 % 11}": np.array([np.cos(angle), np.sin(angle)]) @ common for n, angle in enumerate(angles)}
     data_dir = write_returns(tmp_path, returns | {"peg": np.zeros(60), "short": common[0, :9]})
-    groups = co_moving_groups(read_table(spark, data_dir, "daily_history"), block_size=2).toArrow()
+    groups = co_moving_groups(read_table(spark, data_dir, "daily_history"), block_size=5, slice_size=2).toArrow()
     assert_same_rows(groups, run_sql(sql_of("co_moving_groups"), data_dir))
     assert set(groups["group_size"].to_pylist()) == {1, 3, 7}
 
@@ -136,3 +140,16 @@ def test_components_of_a_long_chain_and_a_hub(spark):
     links = [*pairwise(chain), *[(299, leaf) for leaf in range(200, 299)], (500, 500)]
     roots = component_roots(frame(spark, "one int, other int", links * 2))
     assert sorted(rows_of(roots)) == [(node, 0) for node in range(1, 100)] + [(node, 200) for node in range(201, 300)]
+
+
+def test_a_regime_model_that_has_not_converged_is_an_error(spark, odd_dir):
+    vectors = return_vectors(read_table(spark, odd_dir, "daily_history")).where(moves_at_all())
+    with pytest.raises(RuntimeError, match="not converged"):
+        learn_regimes(vectors, max_passes=1)
+
+
+def test_a_short_history_is_fitted_like_a_long_one(spark):
+    days = [daily_row("eur", on("2015-10-01") + n * DAY, 1, max_bid=1 + 0.01 * 1.2**n) for n in range(12)]
+    history = frame(spark, schemas.DAILY_HISTORY, days)
+    (forecast,) = forecast_ranges(history, on("2015-10-12")).collect()
+    assert forecast.predicted_range > 1.2 * np.mean([np.log1p(0.01 * 1.2**n) for n in range(1, 11)])
