@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from quotelake.functions.prices import SIDES
@@ -12,18 +12,21 @@ from quotelake.operators.payloads import check_records, valid_records
 
 
 def daily_freshness(responses: DataFrame) -> DataFrame:
-    """Per pair answered and date polled: the valid answers, the distinct quotes in them, and their age in seconds.
+    """Per pair answered and date polled: the valid answers, the new quotes in them, and their age in seconds.
 
     While a market is closed the service answers with its last quote again, so polling it then is wasted.
+    A quote is new only on the date of its first poll.
     """
     answers = responses.select(F.col("polled_at").alias("arrived_at"), F.col("response_text").alias("payload"))
     polls = valid_records(check_records(answers)).withColumn("age", arrival_delay())
     quotes = polls.groupBy("pair", date_of("arrived_at").alias("poll_date"), "rate_time", *SIDES).agg(
         F.count("*").alias("answers"), F.sum("age").alias("total_age"), F.max("age").alias("max_age")
     )
-    return quotes.groupBy("pair", "poll_date").agg(
+    first_date = F.min("poll_date").over(Window.partitionBy("pair", "rate_time", *SIDES))
+    days = quotes.withColumn("is_new", F.col("poll_date") == first_date).groupBy("pair", "poll_date")
+    return days.agg(
         F.sum("answers").alias("valid_answers"),
-        F.count("*").alias("quote_count"),
+        F.count_if("is_new").alias("quote_count"),
         (F.sum("total_age") / F.sum("answers")).alias("mean_age"),
         F.max("max_age").alias("max_age"),
     )

@@ -20,13 +20,9 @@ def _any(tests: Iterable[Column]) -> Column:
     return reduce(operator.or_, tests)
 
 
-def faulty_days(history: DataFrame) -> DataFrame:
-    """One row per ticker, date and ``problem``, with the number of stored rows that have it.
-
-    Reruns leave ``repeated`` or ``conflicting`` days. Wrong loads leave rows with a ``missing_price``,
-    one that is ``not_positive``, ``min_equals_max`` on both sides, or open or close ``outside_range``.
-    """
-    faults = {
+def _faults() -> dict[str, Column]:
+    """The tests for what a wrong load can leave in a single row."""
+    return {
         "missing_price": _any(F.col(metric).isNull() for metric in METRICS),
         "not_positive": _any(F.col(metric) <= 0 for metric in METRICS),
         "min_equals_max": (F.col("min_bid") == F.col("max_bid")) & (F.col("min_ask") == F.col("max_ask")),
@@ -36,12 +32,20 @@ def faulty_days(history: DataFrame) -> DataFrame:
             for side in SIDES
         ),
     }
+
+
+def faulty_days(history: DataFrame) -> DataFrame:
+    """One row per ticker, date and ``problem``, with the number of stored rows that have it.
+
+    Reruns leave ``repeated`` or ``conflicting`` days. Wrong loads leave rows with a ``missing_price``,
+    one that is ``not_positive``, ``min_equals_max`` on both sides, or open or close ``outside_range``.
+    """
     versions = history.groupBy(*TICKER_DAY, *METRICS).agg(F.count("*").alias("copies"))
     rows, version_count = F.sum("copies"), F.count("*")
     hits = {
         "repeated": F.when((rows > 1) & (version_count == 1), rows),
         "conflicting": F.when(version_count > 1, rows),
-        **{problem: F.sum(F.when(test, F.col("copies"))) for problem, test in faults.items()},
+        **{problem: F.sum(F.when(test, F.col("copies"))) for problem, test in _faults().items()},
     }
     days = versions.groupBy(*TICKER_DAY).agg(*[count.alias(problem) for problem, count in hits.items()])
     return days.unpivot(list(TICKER_DAY), list(hits), "problem", "rows_hit").where(F.col("rows_hit").isNotNull())
@@ -52,7 +56,11 @@ def repaired_days(history: DataFrame) -> DataFrame:
 
     Prices that aren't positive count as missing. Where reruns disagree, open and close are the means of
     the distinct rows, and the range is the widest. A range is widened further to take in its side's other
-    prices, which is the best that can be said of a minimum that was overwritten by the maximum.
+    prices, which is the best that can be said of a minimum that was overwritten by the maximum. A missing
+    open or close becomes the middle of its side's range.
+
+    The ``outcome`` is ``sound`` for a single faultless row. It is ``beyond_repair`` if the audit would still
+    object, because a side has no price at all or the day has no range; otherwise it is ``repaired``.
     """
     versions = history.groupBy(*TICKER_DAY, *METRICS).agg(F.count("*").alias("copies"))
     prices = {metric: F.when(F.col(metric) > 0, F.col(metric).cast("double")) for metric in METRICS}
@@ -61,10 +69,16 @@ def repaired_days(history: DataFrame) -> DataFrame:
         kind, side = metric.split("_")
         same_side = [name for name in METRICS if name.endswith(side)]
         widest = {"max": F.max(F.greatest(*same_side)), "min": F.min(F.least(*same_side))}
-        return widest.get(kind, F.avg(metric)).alias(metric)
-
-    days = versions.withColumns(prices).groupBy(*TICKER_DAY)
-    return days.agg(*map(repaired, METRICS), F.sum("copies").alias("stored_rows"))
+        mean = F.coalesce(F.avg(metric), (widest["min"] + widest["max"]) / 2)
+        return widest.get(kind, F.least(F.greatest(mean, widest["min"]), widest["max"])).alias(metric)
+
+    is_faulty = _any(_faults().values())
+    before = F.sum("copies").alias("stored_rows"), F.some("was_faulty").alias("was_faulty")
+    checked = versions.withColumn("was_faulty", is_faulty).withColumns(prices)
+    days = checked.groupBy(*TICKER_DAY).agg(*map(repaired, METRICS), *before)
+    is_changed = F.col("was_faulty") | (F.col("stored_rows") > 1)
+    outcome = F.when(is_faulty, "beyond_repair").when(is_changed, "repaired").otherwise("sound")
+    return days.withColumn("outcome", outcome).drop("was_faulty")
 
 
 def missing_weekdays(history: DataFrame) -> DataFrame:

@@ -50,19 +50,28 @@ UNION ALL
 SELECT ticker, trade_date, if(count(DISTINCT ({METRIC_COLUMNS})) = 1, 'repeated', 'conflicting'), count(*)
 FROM daily_history GROUP BY ticker, trade_date HAVING count(*) > 1"""
 
+REPAIRED_ENDS = ", ".join(
+    f"least(greatest(coalesce(avg(price) FILTER (metric = '{end}_{side}'), (min_{side} + max_{side}) / 2), "
+    f"min_{side}), max_{side}) AS {end}_{side}"
+    for end in ("open", "close")
+    for side in ("bid", "ask")
+)
+
 REPAIR_DAILY_HISTORY = f"""
 WITH prices AS (
     SELECT ticker, trade_date, metric, right(metric, 3) AS side, CAST(price AS DOUBLE) AS price
     FROM (SELECT DISTINCT * FROM daily_history) UNPIVOT (price FOR metric IN ({METRIC_COLUMNS})) WHERE price > 0),
 repaired AS (
     SELECT ticker, trade_date,
-           avg(price) FILTER (metric = 'open_bid') AS open_bid, avg(price) FILTER (metric = 'open_ask') AS open_ask,
            max(price) FILTER (side = 'bid') AS max_bid, max(price) FILTER (side = 'ask') AS max_ask,
-           min(price) FILTER (side = 'bid') AS min_bid, min(price) FILTER (side = 'ask') AS min_ask,
-           avg(price) FILTER (metric = 'close_bid') AS close_bid, avg(price) FILTER (metric = 'close_ask') AS close_ask
-    FROM prices GROUP BY ALL)
-SELECT ticker, trade_date, {METRIC_COLUMNS}, stored_rows
+           min(price) FILTER (side = 'bid') AS min_bid, min(price) FILTER (side = 'ask') AS min_ask, {REPAIRED_ENDS}
+    FROM prices GROUP BY ticker, trade_date)
+SELECT ticker, trade_date, {METRIC_COLUMNS}, stored_rows,
+       CASE WHEN max_bid IS NULL OR max_ask IS NULL OR min_bid = max_bid AND min_ask = max_ask THEN 'beyond_repair'
+            WHEN problems > 0 THEN 'repaired' ELSE 'sound' END AS outcome
 FROM (SELECT ticker, trade_date, count(*) AS stored_rows FROM daily_history GROUP BY ALL)
+LEFT JOIN (SELECT ticker, trade_date, count(*) AS problems FROM ({AUDIT_DAILY_HISTORY}) GROUP BY ALL)
+USING (ticker, trade_date)
 LEFT JOIN repaired USING (ticker, trade_date)"""
 
 MISSING_DAILY_ROWS = """

@@ -21,8 +21,11 @@ ARCHIVE_LINES = f"""(
 POLL_FRESHNESS = f"""
 WITH answers AS (SELECT polled_at, response_text AS payload FROM poll_responses)
 SELECT pair, CAST(polled_at AS DATE) AS poll_date, count(*) AS valid_answers,
-       count(DISTINCT (rate_time, quoted_bid, quoted_ask)) AS quote_count, avg(age) AS mean_age, max(age) AS max_age
-FROM (SELECT *, (epoch_us(polled_at) - epoch_us(rate_time)) / 1e6 AS age FROM {in_dollars("answers")}) GROUP BY ALL"""
+       count(*) FILTER (sighting = 1) AS quote_count, avg(age) AS mean_age, max(age) AS max_age
+FROM (SELECT *, (epoch_us(polled_at) - epoch_us(rate_time)) / 1e6 AS age,
+             row_number() OVER (PARTITION BY pair, rate_time, quoted_bid, quoted_ask ORDER BY polled_at) AS sighting
+      FROM {in_dollars("answers")})
+GROUP BY ALL"""
 
 DELIVERY_REPEATS = f"""
 SELECT ticker, CAST(rate_time AS DATE) AS trade_date, count(*) AS deliveries,
