@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from quotelake.operators import bars, conversion, distributions, minutes
+from quotelake.operators import backtest, bars, conversion, distributions, minutes
 from quotelake.operators.quotes import prices_by_side
 from quotelake.plans import inputs
 from quotelake.sources.readers import read_table
@@ -59,3 +59,8 @@ def spread_by_hour(spark: SparkSession, data_dir: str) -> DataFrame:
 def approx_spread_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
     """Estimates of the typical and the extreme spread per ticker and day."""
     return distributions.daily_spread_percentiles(inputs.stored_quotes(spark, data_dir))
+
+
+def trading_rule_backtest(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What following each ticker's breakouts would have earned day by day, before and after the spread."""
+    return backtest.backtest_breakouts(inputs.stored_quotes(spark, data_dir))

@@ -64,3 +64,27 @@ FROM (SELECT ticker, CAST(hour(rate_time) AS INTEGER) AS hour_of_day,
              10000 * abs(ask - bid) / ((bid + ask) / 2) AS spread
       FROM (SELECT DISTINCT ticker, rate_time, bid, ask FROM {STORED_QUOTES}))
 GROUP BY ALL"""
+
+TRADING_RULE_BACKTEST = f"""
+WITH minutes AS (
+    FROM {BEST_QUOTES} QUALIFY rate_time = max(rate_time) OVER (PARTITION BY ticker, date_trunc('minute', rate_time))),
+signals AS (
+    SELECT *, CASE WHEN count(*) OVER earlier < lookback THEN NULL WHEN bid > max(bid) OVER earlier THEN 1
+                   WHEN bid < min(bid) OVER earlier THEN -1 END AS signal
+    FROM (SELECT *, unnest([15, 60, 240]) AS lookback FROM minutes)
+    WINDOW earlier AS (
+        PARTITION BY ticker, lookback ORDER BY rate_time ROWS BETWEEN lookback PRECEDING AND 1 PRECEDING)),
+positions AS (
+    SELECT *, coalesce(last_value(signal IGNORE NULLS) OVER series, 0) AS held
+    FROM signals WINDOW series AS (PARTITION BY ticker, lookback ORDER BY rate_time)),
+steps AS (
+    SELECT *, coalesce(lag(held) OVER series * ln(bid / lag(bid) OVER series), 0) AS gain,
+           abs(held - lag(held, 1, 0) OVER series) AS change
+    FROM positions WINDOW series AS (PARTITION BY ticker, lookback ORDER BY rate_time)),
+days AS (
+    SELECT ticker, lookback, CAST(rate_time AS DATE) AS trade_date, CAST(count(*) FILTER (change > 0) AS INT) AS trades,
+           arg_max(held, rate_time) AS end_position, sum(gain) AS gains, sum(change * abs(ln(ask / bid)) / 2) AS costs
+    FROM steps GROUP BY ALL)
+SELECT ticker, lookback, trade_date, trades, end_position, exp(sum(gains) OVER so_far) AS gross_value,
+       exp(sum(gains - costs) OVER so_far) AS net_value
+FROM days WINDOW so_far AS (PARTITION BY ticker, lookback ORDER BY trade_date)"""

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from quotelake.operators import closes
+from quotelake.operators import closes, precedents
 from quotelake.plans import inputs
 
 
@@ -46,3 +46,13 @@ def dollar_index(spark: SparkSession, data_dir: str) -> DataFrame:
 def return_correlations(spark: SparkSession, data_dir: str) -> DataFrame:
     """How closely each ticker's daily returns follow those of each listed currency."""
     return closes.correlations_with_listed(inputs.history(spark, data_dir), inputs.instruments(spark, data_dir))
+
+
+def value_at_risk(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each ticker's one-day 95% value at risk and expected shortfall, beside the loss that followed."""
+    return precedents.value_at_risk(inputs.history(spark, data_dir))
+
+
+def similar_price_patterns(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The five stretches of any history most like each listed currency's last ten moves, and what came next."""
+    return precedents.similar_stretches(inputs.history(spark, data_dir), inputs.instruments(spark, data_dir))

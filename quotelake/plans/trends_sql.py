@@ -66,3 +66,33 @@ SELECT own.ticker, listed.ticker AS listed_ticker, CAST(count(*) AS INTEGER) AS
 FROM moves AS own JOIN moves AS listed USING (trade_date)
 WHERE own.ticker <> listed.ticker AND listed.ticker IN (SELECT ticker FROM instruments)
 GROUP BY 1, 2 HAVING count(*) >= 10 AND count(DISTINCT own.log_return) > 1 AND count(DISTINCT listed.log_return) > 1"""
+
+VALUE_AT_RISK = f"""
+WITH losses AS (
+    SELECT ticker, trade_date, 1 - close_bid / lag(close_bid) OVER (PARTITION BY ticker ORDER BY trade_date) AS loss
+    FROM {closes()} QUALIFY loss IS NOT NULL),
+tails AS (
+    SELECT *, list(loss) OVER (PARTITION BY ticker ORDER BY trade_date ROWS BETWEEN 250 PRECEDING AND 1 PRECEDING)
+              AS earlier
+    FROM losses)
+SELECT ticker, trade_date, loss, CAST(len(earlier) AS INT) AS window_days, worst[-1] AS value_at_risk,
+       list_avg(worst) AS expected_shortfall, loss - worst[-1] > 1e-12 AS breached
+FROM (SELECT *, list_reverse_sort(earlier)[1:(len(earlier) + 19) // 20] AS worst FROM tails WHERE len(earlier) >= 20)"""
+
+SIMILAR_PRICE_PATTERNS = f"""
+WITH stretches AS (
+    SELECT ticker, trade_date, list(log_return) OVER ten AS moves, min(trade_date) OVER ten AS first_date,
+           lead(log_return) OVER (PARTITION BY ticker ORDER BY trade_date) AS next_return
+    FROM {returns("upper(ticker)")}
+    WINDOW ten AS (PARTITION BY ticker ORDER BY trade_date ROWS 9 PRECEDING) QUALIFY len(moves) = 10),
+patterns AS (
+    FROM stretches WHERE ticker IN (SELECT ticker FROM instruments)
+    QUALIFY trade_date = max(trade_date) OVER (PARTITION BY ticker)),
+candidates AS (
+    SELECT patterns.ticker AS listed_ticker, stretches.ticker AS match_ticker, stretches.trade_date AS match_end,
+           list_distance(patterns.moves, stretches.moves) AS distance, stretches.next_return
+    FROM patterns JOIN stretches ON stretches.trade_date < patterns.first_date)
+SELECT listed_ticker,
+       CAST(row_number() OVER (PARTITION BY listed_ticker ORDER BY distance, match_end, match_ticker) AS INT) AS place,
+       match_ticker, match_end, distance, next_return
+FROM candidates QUALIFY place <= 5"""
