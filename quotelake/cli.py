@@ -8,14 +8,14 @@ import logging
 from collections.abc import Sequence
 from datetime import date, datetime
 
-from quotelake.commands import COMMANDS, query
+from quotelake.commands import COMMANDS, query, show
 from quotelake.functions.prices import METRICS
 from quotelake.plans.catalog import QUERIES
 from quotelake.session import build_session
 from quotelake.sources import scratch
 from quotelake.sources.lake import Lake
 from quotelake.streaming.consumers import CONSUMERS
-from quotelake.streaming.live_tables import LIVE_TABLES
+from quotelake.streaming.live_tables import LIVE_TABLES, RECORD_TABLES
 
 # Every parameter of a command. It is a required option where the command gives it no default.
 OPTIONS = {
@@ -29,9 +29,10 @@ OPTIONS = {
     "requests": {"metavar": "PARQUET", "help": "what users entered on the chart page"},
     "source": {"metavar": "PARQUET", "help": "the folder to read as a stream"},
     "into": {"metavar": "FOLDER", "help": "where to write the compacted store"},
-    "load": {"help": "name of this input's rejects in the quarantine; earlier ones of that name are replaced"},
+    "load": {"help": "name of this input's rejects in the quarantine"},
     "only": {"choices": CONSUMERS, "help": "run one consumer alone"},
     "table": {"choices": list(LIVE_TABLES), "help": "the live table"},
+    "daily_table": {"choices": ("daily", "delivered_daily", "daily_metrics"), "help": "the table to chart (daily)"},
     "run_on": {"action": "store_true", "help": "take one batch a minute for ever instead of ending with the input"},
     "files_per_batch": {"type": int, "metavar": "N", "help": "work off a backlog this many files at a time"},
     "by_month": {"action": "store_true", "help": "start the daily table with a folder per month, not per date"},
@@ -39,7 +40,7 @@ OPTIONS = {
     "day": {"type": date.fromisoformat, "metavar": "DATE", "help": "take only this date's day files"},
     "first": {"type": date.fromisoformat, "metavar": "DATE", "help": "the first date to load"},
     "last": {"type": date.fromisoformat, "metavar": "DATE", "help": "the last date to load"},
-    "chart": {"choices": ("historical", "last_24h"), "help": "the kind of chart"},
+    "chart": {"choices": ("historical", "last_24h", "last_24h_as_known"), "help": "the kind of chart"},
     "tickers": {"nargs": "+", "metavar": "TICKER", "help": "the currencies, in any case"},
     "metrics": {"nargs": "+", "choices": METRICS, "metavar": "METRIC", "help": "any of %(choices)s"},
     "start": {"help": "first date as Y/M/D, Y-M-D or 'Y M D'; any other text leaves the range open"},
@@ -49,6 +50,7 @@ OPTIONS = {
     "name": {"choices": list(QUERIES), "metavar": "QUERY", "help": "one of the queries below"},
     "data_dir": {"metavar": "FOLDER", "help": "the folder with the input tables as <table>.parquet"},
 }
+OWN_OPTIONS = {show: {"table": OPTIONS["table"] | {"choices": [*LIVE_TABLES, *RECORD_TABLES]}}}
 
 
 def _list_queries() -> str:
@@ -68,10 +70,11 @@ def build_parser() -> argparse.ArgumentParser:
             formatter_class=argparse.RawDescriptionHelpFormatter,
         )
         subparser.set_defaults(command=command)
+        options = OPTIONS | OWN_OPTIONS.get(command, {})
         signature = inspect.signature(command, eval_str=True)
         for name, parameter in list(signature.parameters.items())[1:]:
             need = {"required": True} if parameter.default is parameter.empty else {"default": parameter.default}
-            subparser.add_argument(f"--{name.replace('_', '-')}", **OPTIONS[name], **need)
+            subparser.add_argument(f"--{name.replace('_', '-')}", **options[name], **need)
         if signature.return_annotation is not None:
             subparser.add_argument("--output", metavar="FOLDER", help="write the whole result to a new Parquet folder")
     return parser

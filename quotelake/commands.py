@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from quotelake.functions.times import DAY, PACIFIC, as_utc
-from quotelake.jobs import compaction, daily, quote_table, recovery
+from quotelake.jobs import compaction, daily, quote_table, recovery, serving
 from quotelake.jobs.publish import publish_responses
 from quotelake.operators import charts
 from quotelake.operators.csv_lines import quotes_of_lines
@@ -24,8 +24,9 @@ from quotelake.sources.lake import Lake
 from quotelake.sources.raw_archive import RawArchive, lines_of_objects
 from quotelake.sources.readers import read_parquet, stream_folder
 from quotelake.streaming import consumers
-from quotelake.streaming.daily import start_records_to_daily
-from quotelake.streaming.live_tables import live_table
+from quotelake.streaming.daily import start_records_to_daily, start_records_to_history
+from quotelake.streaming.live_tables import live_table, read_live
+from quotelake.streaming.poll_delivery import both_streams, polled_quotes
 from quotelake.streaming.runner import await_all
 
 
@@ -64,6 +65,27 @@ def records_to_daily(
     start_records_to_daily(stream, lake.delivered_quotes, table, lake.quarantine, run_on=run_on).awaitTermination()
 
 
+def records_to_history(
+    spark: SparkSession,
+    lake: Lake,
+    records: str | None = None,
+    run_on: bool = False,
+    files_per_batch: int | None = None,
+) -> None:
+    """Load the stream's records into the stored daily table, in the place of the rows of their ticker days."""
+    stream = _record_stream(spark, lake, records, files_per_batch)
+    start_records_to_history(stream, lake.daily(spark), lake.quarantine, run_on=run_on).awaitTermination()
+
+
+def poll_delivery(
+    spark: SparkSession, lake: Lake, responses: str, records: str | None = None, run_on: bool = False
+) -> None:
+    """Keep track of which polled quotes have reached the stream, from a folder in which polled answers land."""
+    polled = stream_folder(spark, responses, schemas.POLL_RESPONSES)
+    payloads = both_streams(polled, _record_stream(spark, lake, records, None))
+    polled_quotes(lake.path("polled_quotes")).start(payloads, run_on=run_on).awaitTermination()
+
+
 def live(
     spark: SparkSession, lake: Lake, table: str, source: str, run_on: bool = False, files_per_batch: int | None = None
 ) -> None:
@@ -74,7 +96,7 @@ def live(
 
 def show(spark: SparkSession, lake: Lake, table: str) -> DataFrame:
     """Show what one of the live tables holds by now."""
-    return live_table(lake, table).read(spark)
+    return read_live(spark, lake, table)
 
 
 def rejects(spark: SparkSession, lake: Lake) -> DataFrame:
@@ -104,12 +126,17 @@ def import_history(spark: SparkSession, lake: Lake, history: str, by_month: bool
 
 def upsert_daily(spark: SparkSession, lake: Lake, quotes: str | None = None) -> DataFrame:
     """Recompute every ticker day of the quote table and merge it into the daily table."""
-    return daily.upsert_from_quotes(_quotes(spark, lake, quotes), lake.daily(spark))
+    return daily.upsert_from_quotes(_quotes(spark, lake, quotes), lake.daily(spark), lake.quarantine)
 
 
 def repair_late(spark: SparkSession, lake: Lake, quotes: str | None = None) -> DataFrame:
     """Recompute just the ticker days of the daily table that got quotes after their midnight."""
-    return daily.repair_late_days(_quotes(spark, lake, quotes), lake.daily(spark))
+    return daily.repair_late_days(_quotes(spark, lake, quotes), lake.daily(spark), lake.quarantine)
+
+
+def repair_history(spark: SparkSession, lake: Lake) -> DataFrame:
+    """Put one consistent row in the place of each repeated or faulty ticker day of the daily table."""
+    return daily.repair_stored_days(spark, lake.daily(spark))
 
 
 def import_quotes(spark: SparkSession, lake: Lake, quotes: str, load: str = "import-quotes") -> None:
@@ -138,6 +165,11 @@ def replay(spark: SparkSession, lake: Lake, objects: str | None = None) -> None:
     recovery.replay(_archive_lines(spark, lake, objects), lake.replayed_quotes, lake.quarantine)
 
 
+def join_pieces(spark: SparkSession, lake: Lake, day: date | None = None) -> None:
+    """Make each day file of the CSV store, or of one day, a single file again. Stop the processor first."""
+    lake.store.join_pieces(spark, [day] if day else None)
+
+
 def compact(spark: SparkSession, lake: Lake, into: str, day: date | None = None, lines: str | None = None) -> DataFrame:
     """Write the CSV store, or one day of it, anew in another folder, without re-sent and bad lines."""
     _refuse_same(spark, into, lake.store.path)
@@ -158,9 +190,10 @@ def history_chart(
     metrics: Sequence[str] = ("close_bid", "close_ask"),
     start: str | None = None,
     end: str | None = None,
+    daily_table: str = "daily",
 ) -> DataFrame:
     """Show currencies' daily metrics over a date range, side by side."""
-    return charts.overlay_by_date(lake.daily(spark).read(spark), tickers, metrics, start, end)
+    return charts.overlay_by_date(_daily_rows(spark, lake, daily_table), tickers, metrics, start, end)
 
 
 def day_chart(
@@ -172,12 +205,16 @@ def day_chart(
     return charts.overlay_last_day(quotes_of_lines(lines), tickers, moment, zone)
 
 
-def serve(spark: SparkSession, lake: Lake, requests: str, chart: str, zone: str = PACIFIC) -> DataFrame:
+def serve(
+    spark: SparkSession, lake: Lake, requests: str, chart: str, zone: str = PACIFIC, daily_table: str = "daily"
+) -> DataFrame:
     """Give the labelled series for all of a table's requests for one kind of chart."""
     forms = read_parquet(spark, requests, schemas.CHART_REQUESTS)
     if chart == "historical":
-        return charts.historical_series(forms, lake.daily(spark).read(spark))
-    return charts.last_day_series(forms, lake.store.read_lines(spark), zone)
+        return charts.historical_series(forms, _daily_rows(spark, lake, daily_table))
+    if chart == "last_24h":
+        return serving.last_days_from_files(forms, lake.store, zone)
+    return serving.last_days_as_known(forms, lake.delivered_quotes, zone)
 
 
 def query(spark: SparkSession, name: str, data_dir: str) -> DataFrame:
@@ -185,6 +222,10 @@ def query(spark: SparkSession, name: str, data_dir: str) -> DataFrame:
     return QUERIES[name](spark, data_dir)
 
 
+def _daily_rows(spark: SparkSession, lake: Lake, name: str) -> DataFrame:
+    return lake.daily(spark).read(spark) if name == "daily" else read_live(spark, lake, name)
+
+
 def _record_stream(spark: SparkSession, lake: Lake, path: str | None, files_per_batch: int | None) -> DataFrame:
     if path:
         return stream_folder(spark, path, schemas.STREAM_RECORDS, files_per_batch)
@@ -225,6 +266,8 @@ COMMANDS = (
     consume,
     account,
     records_to_daily,
+    records_to_history,
+    poll_delivery,
     live,
     show,
     rejects,
@@ -233,11 +276,13 @@ COMMANDS = (
     import_history,
     upsert_daily,
     repair_late,
+    repair_history,
     import_quotes,
     merge_quotes,
     catch_up,
     reprocess,
     replay,
+    join_pieces,
     compact,
     compact_archive,
     history_chart,

@@ -4,19 +4,20 @@ from __future__ import annotations
 
 from datetime import date
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from quotelake.functions.form_fields import within_bounds
-from quotelake.functions.prices import METRICS
+from quotelake.functions.prices import METRICS, SIDES
 from quotelake.functions.times import DAY, date_of
 from quotelake.operators import bars
-from quotelake.operators.csv_lines import parse_lines, quotes_at
+from quotelake.operators.csv_lines import lines_between, parse_lines
+from quotelake.operators.history_quality import repaired_days
 from quotelake.operators.quotes import TICKER_DAY, lower_tickers, with_trade_date
 from quotelake.sources.csv_store import is_file_of
 from quotelake.sources.quarantine import Quarantine
+from quotelake.sources.schemas import STORED_PRICE
 from quotelake.sources.scratch import cached, pin
-from quotelake.sources.table import Table, replace_keys
+from quotelake.sources.table import Table, replace_keys, survives_cast
 
 
 def load_yesterday(lines: DataFrame, run_date: date, daily: Table, quarantine: Quarantine) -> DataFrame:
@@ -26,11 +27,15 @@ def load_yesterday(lines: DataFrame, run_date: date, daily: Table, quarantine: Q
     they are missing, the date's stored rows are left alone.
     """
     yesterday = run_date - DAY
-    day_lines = lines.where(is_file_of(yesterday))
-    outlines = _outline_lines(day_lines, F.lit(yesterday), quarantine, f"nightly-{yesterday}")
-    rows, report = _rows_and_report(_edge_quotes(day_lines, F.lit(yesterday), outlines), outlines)
-    _replace_dates(rows, daily)
-    return report.select(*TICKER_DAY, *METRICS)
+    load, parsed = f"nightly-{yesterday}", _quotes_and_bad_lines(lines.where(is_file_of(yesterday)))
+    # Spellings that differ only in case are one currency to the daily table, so both are worked out.
+    spellings = F.posexplode(F.array("ticker", F.lower("ticker"))).alias("lowered", "ticker")
+    with cached(parsed.groupBy(parsed.columns).agg(F.count("*").alias("copies"))) as distinct:
+        quarantine.put_lines(distinct.where(F.col("ticker").isNull()), load)
+        quotes = distinct.dropna(subset="ticker").select(spellings, "rate_time", *SIDES)
+        metrics = pin(bars.bars(quotes, ["lowered", "ticker"])).withColumn("trade_date", F.lit(yesterday))
+    _replace_date(metrics.where(F.col("lowered") == 1), daily, quarantine, load)
+    return metrics.where(F.col("lowered") == 0).select(*TICKER_DAY, *METRICS)
 
 
 def backfill(
@@ -38,31 +43,39 @@ def backfill(
 ) -> DataFrame:
     """Load every date from ``first`` to ``last``, all by default, going by each line's own time.
 
-    Stored ticker days that have no lines stay. Returns the metrics and ``line_count`` with the tickers as
-    the files spell them.
+    Only the lines of those dates are parsed, once, and no quote is shuffled. Stored ticker days that have no
+    lines stay. Returns the metrics and ``line_count`` with the tickers as the files spell them.
     """
-    own_date = date_of("rate_time")
-    wanted = within_bounds(F.col("trade_date"), F.lit(first).cast("date"), F.lit(last).cast("date"))
-    outlines = _outline_lines(lines, own_date, quarantine, "backfill").where(wanted)
-    rows, report = _rows_and_report(_edge_quotes(lines, own_date, outlines), outlines)
+    parsed = pin(_quotes_and_bad_lines(lines_between(lines, first, last)))
+    quarantine.put_lines(parsed.where(F.col("ticker").isNull()).withColumn("copies", F.lit(1)), "backfill")
+    quotes = with_trade_date(parsed.dropna(subset="ticker"))
+    outlines = pin(bars.day_outlines(quotes, F.count("*").alias("line_count")))
+    rows, report = _rows_and_report(bars.edge_quotes(quotes, outlines), outlines)
     with cached(rows):
-        upsert_days(rows, daily)
+        upsert_days(storable_days(rows, quarantine, "backfill"), daily)
     return report.select(*TICKER_DAY, *METRICS, "line_count")
 
 
-def _outline_lines(lines: DataFrame, trade_date: Column, quarantine: Quarantine, load: str) -> DataFrame:
-    """Outline each ticker day and set the bad lines aside, in one pass that neither caches nor shuffles quotes."""
-    is_bad = F.col("ticker").isNull()
-    parsed = parse_lines(lines).withColumnRenamed("quote_minute", "rate_time")
-    origin = F.when(is_bad, F.col("object_key")).alias("object_key")
-    groups = parsed.groupBy("ticker", trade_date.alias("trade_date"), origin, F.col("corrupt_line").alias("csv_line"))
-    summary = pin(groups.agg(*bars.outline(), F.count("*").alias("copies")))
-    quarantine.put_lines(summary.where(is_bad), load)
-    return summary.where(~is_bad).drop("object_key", "csv_line").withColumnRenamed("copies", "line_count")
+def _quotes_and_bad_lines(lines: DataFrame) -> DataFrame:
+    """A quote for each good line. A bad one has no ticker, and keeps its ``object_key`` and ``csv_line``."""
+    origin = F.when(F.col("ticker").isNull(), F.col("object_key")).alias("object_key")
+    quote = ["ticker", F.col("quote_minute").alias("rate_time"), *SIDES]
+    return parse_lines(lines).select(*quote, origin, F.col("corrupt_line").alias("csv_line"))
+
+
+def _is_storable() -> Column:
+    return F.least(*[survives_cast(F.col(metric), STORED_PRICE) for metric in METRICS])
 
 
-def _edge_quotes(lines: DataFrame, trade_date: Column, outlines: DataFrame) -> DataFrame:
-    return quotes_at(lines, bars.with_edge_times(outlines)).withColumn("trade_date", trade_date)
+def storable_days(rows: DataFrame, quarantine: Quarantine, load: str) -> DataFrame:
+    """The daily ``rows`` with prices as the table stores them; they are read more than once.
+
+    A day with a price too large or too small for that is set aside whole, so what is stored for it stays.
+    """
+    if not (unfit := rows.where(~_is_storable())).isEmpty():
+        origin, content = F.concat_ws("/", *TICKER_DAY), F.to_json(F.struct(*METRICS))
+        quarantine.put(unfit, load, origin=origin, content=content, reason=F.lit("price_out_of_range"))
+    return rows.where(_is_storable()).select(*TICKER_DAY, *[F.col(metric).cast(STORED_PRICE) for metric in METRICS])
 
 
 def _rows_and_report(edges: DataFrame, outlines: DataFrame) -> tuple[DataFrame, DataFrame]:
@@ -75,13 +88,17 @@ def _rows_and_report(edges: DataFrame, outlines: DataFrame) -> tuple[DataFrame,
     return bars.bars_of_deciding_quotes(lower_tickers(deciding)), report
 
 
-def _replace_dates(rows: DataFrame, daily: Table) -> None:
-    """Make ``rows`` the only ones of their dates."""
-    if daily.partition_by == ("trade_date",):
-        daily.replace_partitions(rows)
-    else:
-        with cached(rows):
-            daily.merge(rows, replace_keys("trade_date"))
+def _replace_date(days: DataFrame, daily: Table, quarantine: Quarantine, load: str) -> None:
+    """Make ``days`` the only rows of their date, but for the stored rows of a day that is set aside."""
+    if daily.partition_by == ("trade_date",) and days.where(~_is_storable()).isEmpty():
+        daily.replace_partitions(days)
+        return
+
+    def combine(stored: DataFrame, rows: DataFrame) -> DataFrame:
+        spared = stored.join(days.where(~_is_storable()), list(TICKER_DAY), "semi")
+        return replace_keys("trade_date")(stored, rows).unionByName(spared)
+
+    daily.merge(storable_days(days, quarantine, load), combine)
 
 
 def upsert_days(rows: DataFrame, daily: Table) -> None:
@@ -89,13 +106,13 @@ def upsert_days(rows: DataFrame, daily: Table) -> None:
     daily.merge(lower_tickers(rows), replace_keys(*TICKER_DAY))
 
 
-def upsert_from_quotes(quotes: DataFrame, daily: Table) -> DataFrame:
+def upsert_from_quotes(quotes: DataFrame, daily: Table, quarantine: Quarantine) -> DataFrame:
     """Recompute every ticker day of ``quotes`` and put it in the place of its stored rows.
 
     Returns those ticker days with the ``outcome`` ``replaced`` or ``inserted``.
     """
     spark = quotes.sparkSession
-    fresh = pin(bars.daily_bars(lower_tickers(quotes)))
+    fresh = storable_days(pin(bars.daily_bars(lower_tickers(quotes))), quarantine, "upsert-daily")
     daily.recover(spark)
     stored = daily.read(spark, daily.partitions_of(fresh)).select(*TICKER_DAY).distinct()
     matched = fresh.join(stored.withColumn("outcome", F.lit("replaced")), list(TICKER_DAY), "left")
@@ -104,7 +121,7 @@ def upsert_from_quotes(quotes: DataFrame, daily: Table) -> DataFrame:
     return outcomes
 
 
-def repair_late_days(quotes: DataFrame, daily: Table) -> DataFrame:
+def repair_late_days(quotes: DataFrame, daily: Table, quarantine: Quarantine) -> DataFrame:
     """Replace the ticker days that got quotes after their midnight, which the nightly job has missed.
 
     Returns those days with their metrics, the number of late rows and the last arrival.
@@ -115,5 +132,13 @@ def repair_late_days(quotes: DataFrame, daily: Table) -> DataFrame:
     outlines = pin(bars.day_outlines(with_trade_date(quotes), *lateness).withColumn("is_due", is_due).where("is_due"))
     rows, report = _rows_and_report(bars.edge_quotes(quotes, outlines), outlines)
     with cached(rows):
-        upsert_days(rows, daily)
+        upsert_days(storable_days(rows, quarantine, "repair-late"), daily)
     return report.where(F.col("late_rows") > 0).select(*TICKER_DAY, "late_rows", "last_arrival", *METRICS)
+
+
+def repair_stored_days(spark: SparkSession, daily: Table) -> DataFrame:
+    """Put one consistent row in the place of each repeated or faulty ticker day, and return those rows."""
+    daily.recover(spark)
+    changed = pin(repaired_days(daily.read(spark)).where(F.col("outcome") != "sound"))
+    daily.merge(changed, replace_keys(*TICKER_DAY))
+    return changed

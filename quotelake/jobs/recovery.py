@@ -46,7 +46,7 @@ def reprocess_missed(records: DataFrame, store: CsvStore, older_lines: DataFrame
     if older_lines is not None:
         lines = lines.union(older_lines.select("csv_line"))
     quotes = dollar_quotes(check_records(records)).select("sequence_number", *QUOTE_COLUMNS).distinct()
-    store.append(of_missing_minutes(with_minute(quotes), quotes_of_lines(lines)), f"reprocessed-{uuid.uuid4().hex}")
+    store.append(of_missing_minutes(with_minute(quotes), quotes_of_lines(lines)))
 
 
 def replay(lines: DataFrame, table: Table, quarantine: Quarantine) -> None:

@@ -12,12 +12,12 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from quotelake.functions.prices import METRICS, SIDES
 from quotelake.functions.times import DAY, MINUTE, PACIFIC, date_of, floor_time, start_of, to_zone, units_between
-from quotelake.operators.joins import broadcast_if_small
+from quotelake.operators.joins import fits_broadcast
 from quotelake.operators.quotes import QUOTE_COLUMNS, TICKER_DAY, distinct_quotes, with_trade_date
 from quotelake.sources.scratch import pin
 
@@ -89,8 +89,31 @@ def with_edge_times(outlines: DataFrame) -> DataFrame:
 
 
 def edge_quotes(quotes: DataFrame, outlines: DataFrame) -> DataFrame:
-    """The quotes at each outline's first and last time, with the outline's columns."""
-    return quotes.select(*QUOTE_COLUMNS).join(broadcast_if_small(with_edge_times(outlines)), ["ticker", "rate_time"])
+    """The quotes at each outline's first and last time, with the outline's columns.
+
+    ``quotes`` needs the outlines' ``trade_date`` unless that is the UTC date. If the outlines are too many
+    to broadcast, each task first keeps its own earliest and latest quotes, so still next to nothing is shuffled.
+    """
+    edges = with_edge_times(outlines)
+    if fits_broadcast(edges):
+        return quotes.select(*QUOTE_COLUMNS).join(F.broadcast(edges), ["ticker", "rate_time"])
+    dated = quotes if "trade_date" in quotes.columns else with_trade_date(quotes)
+    return _edges_of_tasks(dated).join(edges, ["ticker", "rate_time"])
+
+
+def _edges_of_tasks(quotes: DataFrame) -> DataFrame:
+    """The distinct quotes that are the first or last of their ticker day in the task that reads them.
+
+    Spark applies a limit on a rank before the shuffle. The task is part of the key, so that a flood of copies
+    of one first quote doesn't meet in one window.
+    """
+    in_task = Window.partitionBy(*TICKER_DAY, "task")
+    rows = quotes.select("trade_date", *QUOTE_COLUMNS, F.spark_partition_id().alias("task"))
+    first, last = (
+        rows.withColumn("place", F.rank().over(in_task.orderBy(order("rate_time")))).where(F.col("place") == 1)
+        for order in (F.asc, F.desc)
+    )
+    return distinct_quotes(first.union(last))
 
 
 def complete_outlines(quotes: DataFrame, outlines: DataFrame) -> DataFrame:
@@ -119,9 +142,9 @@ def local_day_bars(quotes: DataFrame, zone: str = PACIFIC) -> DataFrame:
 
     UTC orders the quotes, so the hour that a clock change repeats is safe.
     """
-    distinct = distinct_quotes(quotes).withColumn("trade_date", to_zone("rate_time", zone).cast("date"))
-    outlines = pin(day_outlines(distinct, F.count("*").alias("quote_count")))
-    return complete_outlines(quotes, outlines).withColumnRenamed("trade_date", "local_date")
+    local_date = {"trade_date": to_zone("rate_time", zone).cast("date")}
+    outlines = pin(day_outlines(distinct_quotes(quotes).withColumns(local_date), F.count("*").alias("quote_count")))
+    return complete_outlines(quotes.withColumns(local_date), outlines).withColumnRenamed("trade_date", "local_date")
 
 
 def deciding_quotes(edges: DataFrame, outlines: DataFrame) -> DataFrame:
@@ -136,6 +159,13 @@ def deciding_quotes(edges: DataFrame, outlines: DataFrame) -> DataFrame:
     return edges.select("trade_date", *QUOTE_COLUMNS).distinct().unionByName(extremes, allowMissingColumns=True)
 
 
+def fewer_deciding_quotes(deciding: DataFrame) -> DataFrame:
+    """Several results of :func:`deciding_quotes` reduced to one."""
+    outlines = day_outlines(deciding)
+    edges = deciding.join(with_edge_times(outlines), [*TICKER_DAY, "rate_time"], "semi")
+    return deciding_quotes(edges, outlines)
+
+
 def bars_of_deciding_quotes(deciding: DataFrame) -> DataFrame:
     """The eight metrics per ticker and day from the result of :func:`deciding_quotes`."""
     return bars(deciding, TICKER_DAY).drop("quote_count")

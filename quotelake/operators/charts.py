@@ -4,20 +4,34 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 from datetime import datetime
+from itertools import product
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from quotelake.functions.form_fields import chosen_metrics, chosen_ticker, parse_date_text, within_bounds
 from quotelake.functions.prices import METRICS, SIDES, metrics_as_doubles
-from quotelake.functions.times import DAY, MINUTE, PACIFIC, as_utc, date_of, to_zone, units_between, utc_literal
+from quotelake.functions.times import (
+    DAY,
+    MICROSECOND,
+    MINUTE,
+    PACIFIC,
+    as_utc,
+    date_of,
+    to_zone,
+    units_between,
+    utc_literal,
+)
 from quotelake.operators.as_of import join_greatest_known
-from quotelake.operators.csv_lines import lines_for_tickers, quotes_of_lines
-from quotelake.operators.joins import broadcast_if_small, serve_series
-from quotelake.operators.quotes import minute_means, upper_tickers
+from quotelake.operators.csv_lines import lines_of_days, quotes_of_lines
+from quotelake.operators.joins import broadcast_if_small, prefilter, serve_series
+from quotelake.operators.quotes import TICKER_MINUTE, minute_means, upper_tickers, with_minute
 from quotelake.session import MAX_SERIES_POINTS
 from quotelake.sources.scratch import pin
 
+# A longer ticker has too many mixtures of upper and lower case to list them.
+LONGEST_SPELLED = 6
+
 
 def checked_metrics(metrics: Sequence[str]) -> list[str]:
     """``metrics`` without repeats; a name that is no daily metric is refused."""
@@ -89,47 +103,75 @@ def historical_series(requests: DataFrame, history: DataFrame) -> DataFrame:
     place = F.array_position(F.lit(list(METRICS)), F.col("metric")).alias("place")
     wanted = wanted.select("request_id", "ticker", _series_label("metric"), place, "from_date", "to_date")
     stored = upper_tickers(history).select("ticker", "trade_date", *metrics_as_doubles())
+    bounds = F.col("from_date"), F.col("to_date")
 
     def points(days: DataFrame) -> DataFrame:
         price = F.coalesce(*[F.when(F.col("place") == n, F.col(metric)) for n, metric in enumerate(METRICS, 1)])
-        in_range = days.where(within_bounds(F.col("trade_date"), F.col("from_date"), F.col("to_date")))
-        return in_range.select("request_id", "series", "trade_date", price.alias("price"))
+        return days.select("request_id", "series", "trade_date", price.alias("price"))
 
     too_long = stored.groupBy("ticker").count().where(F.col("count") > MAX_SERIES_POINTS.get(history.sparkSession))
     if too_long.isEmpty():
-        return points(serve_series(wanted, stored, ["ticker"], "trade_date"))
+        return points(serve_series(wanted, stored, ["ticker"], "trade_date", bounds))
     of_short, of_long = (wanted.join(too_long, "ticker", how) for how in ("anti", "semi"))
-    long_series = points(of_long.join(stored, "ticker")).orderBy("request_id", "series", "trade_date")
-    return points(serve_series(of_short, stored, ["ticker"], "trade_date")).union(long_series)
+    long_days = of_long.join(stored, "ticker").where(within_bounds(F.col("trade_date"), *bounds))
+    long_series = points(long_days).orderBy("request_id", "series", "trade_date")
+    return points(serve_series(of_short, stored, ["ticker"], "trade_date", bounds)).union(long_series)
+
+
+def last_days_wanted(requests: DataFrame) -> DataFrame:
+    """Each ``ticker`` and ``trade_date`` that a last-24-hours request needs: its own date and the one before."""
+    dates = F.array(date_of("requested_at"), F.date_sub(date_of("requested_at"), 1))
+    return _tickers_wanted(requests, "last_24h").select("ticker", F.explode(dates).alias("trade_date")).distinct()
+
+
+def _with_last_day(asked: DataFrame, minutes: DataFrame) -> DataFrame:
+    """Each row of ``asked`` with its ticker's ``minutes`` of the 24 hours up to ``requested_at``, in order.
+
+    A minute is filed under its own date and the next, so a request finds all of its 24 hours among the
+    2880 minutes under its own date.
+    """
+    own_date, moment = date_of("quote_minute"), F.col("requested_at")
+    filed = minutes.withColumn("request_date", F.explode(F.array(own_date, F.date_add(own_date, 1))))
+    dated = asked.withColumn("request_date", date_of("requested_at"))
+    bounds = moment - F.lit(DAY - MICROSECOND), moment
+    return serve_series(dated, filed, ["ticker", "request_date"], "quote_minute", bounds)
 
 
 def last_day_series(requests: DataFrame, lines: DataFrame, zone: str = PACIFIC) -> DataFrame:
     """For each last-24-hours request, its tickers' mean bid and ask per minute of the CSV ``lines``, by time.
 
-    A minute is filed under its own date and the next, so a request finds all of its 24 hours among the
-    2880 minutes under its own date and never looks at the rest of the history.
+    Lines of ticker days that no request needs aren't parsed.
     """
-    wanted = _tickers_wanted(requests, "last_24h")
-    quotes = quotes_of_lines(lines_for_tickers(lines, wanted.select("ticker").distinct()))
-    minute, own_date = F.col("quote_minute"), date_of("quote_minute")
-    minutes = (
-        minute_means(quotes)
-        .select("ticker", minute, to_zone("quote_minute", zone).alias("local_minute"), *SIDES)
-        .withColumn("request_date", F.explode(F.array(own_date, F.date_add(own_date, 1))))
-    )
-    series = wanted.withColumn("side", F.explode(F.lit(list(SIDES)))).select(
-        "request_id",
-        "ticker",
-        _series_label("side"),
-        (F.col("side") == "bid").alias("is_bid"),
-        date_of("requested_at").alias("request_date"),
-        (F.col("requested_at") - F.lit(DAY)).alias("day_before"),
-        "requested_at",
-    )
-    served = serve_series(series, minutes, ["ticker", "request_date"], "quote_minute")
-    price = F.when(F.col("is_bid"), F.col("bid")).otherwise(F.col("ask"))
-    in_last_day = served.where((minute > F.col("day_before")) & (minute <= F.col("requested_at")))
-    return in_last_day.select("request_id", "series", minute.alias("utc_minute"), "local_minute", price.alias("price"))
+    quotes = quotes_of_lines(lines_of_days(lines, last_days_wanted(requests)))
+    minutes = minute_means(quotes).select(*TICKER_MINUTE, to_zone("quote_minute", zone).alias("local_minute"), *SIDES)
+    sides = _tickers_wanted(requests, "last_24h").withColumn("side", F.explode(F.lit(list(SIDES))))
+    is_bid = (F.col("side") == "bid").alias("is_bid")
+    series = sides.select("request_id", "ticker", _series_label("side"), is_bid, "requested_at")
+    served = _with_last_day(series, minutes)
+    price = F.when(F.col("is_bid"), F.col("bid")).otherwise(F.col("ask")).alias("price")
+    return served.select("request_id", "series", F.col("quote_minute").alias("utc_minute"), "local_minute", price)
+
+
+def last_day_as_known(requests: DataFrame, quotes: DataFrame, zone: str = PACIFIC) -> DataFrame:
+    """For each last-24-hours request, its tickers' minute means of just the quotes that had arrived by then.
+
+    Requests are never paired with quotes. They are sorted in among each minute's arrivals, and take the
+    running totals at their place.
+    """
+    wanted = _tickers_wanted(requests, "last_24h").select("request_id", "ticker", "requested_at")
+    needed = prefilter(quotes.withColumn("trade_date", date_of("rate_time")), last_days_wanted(requests))
+    arrivals = with_minute(needed).groupBy(*TICKER_MINUTE, F.col("arrived_at").alias("moment"))
+    arrivals = arrivals.agg(*[F.sum(side).alias(side) for side in SIDES], F.count("*").alias("rows"))
+    asked = _with_last_day(wanted, with_minute(needed).select(*TICKER_MINUTE).distinct())
+    questions = asked.select("request_id", *TICKER_MINUTE, F.col("requested_at").alias("moment"))
+
+    so_far = Window.partitionBy(*TICKER_MINUTE).orderBy("moment")
+    means = {side: F.sum(side).over(so_far) / F.sum("rows").over(so_far) for side in SIDES}
+    events = arrivals.unionByName(questions, allowMissingColumns=True)
+    answers = events.withColumns(means).dropna(subset=["request_id", "bid"])
+    times = F.col("quote_minute").alias("utc_minute"), to_zone("quote_minute", zone).alias("local_minute")
+    series = answers.select("request_id", "ticker", *times, *SIDES).repartition("request_id")
+    return series.sortWithinPartitions("request_id", "ticker", "utc_minute")
 
 
 def date_range(
@@ -158,6 +200,10 @@ def overlay_by_date(
 def _stored_rows(history: DataFrame, tickers: Sequence[str], start: str | None, end: str | None) -> DataFrame:
     first, last = (parse_date_text(F.lit(text).cast("string")) for text in (start, end))
     chosen = F.lower("ticker").isin([ticker.lower() for ticker in tickers])
+    if all(ticker.isascii() and len(ticker) <= LONGEST_SPELLED for ticker in tickers):
+        # Unlike a test on the lower-cased ticker, a list of its spellings lets the scan skip row groups.
+        cases = (product(*zip(ticker.lower(), ticker.upper())) for ticker in tickers)
+        chosen = F.col("ticker").isin(["".join(letters) for spellings in cases for letters in spellings])
     return history.where(chosen & within_bounds(F.col("trade_date"), first, last))
 
 

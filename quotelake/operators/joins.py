@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 import logging
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -25,7 +25,10 @@ def fits_broadcast(rows: DataFrame) -> bool:
 
 
 def broadcast_if_small(rows: DataFrame) -> DataFrame:
-    """``rows`` marked for broadcast if they fit; otherwise the join shuffles, and Spark splits its hot keys."""
+    """``rows`` marked for broadcast if they fit; otherwise the join shuffles.
+
+    Spark then splits its hot keys, unless the next step groups by the join's keys.
+    """
     return F.broadcast(rows) if fits_broadcast(rows) else rows
 
 
@@ -37,11 +40,18 @@ def prefilter(rows: DataFrame, wanted: DataFrame) -> DataFrame:
     return rows.join(F.broadcast(wanted), wanted.columns, "semi") if fits_broadcast(wanted) else rows
 
 
-def serve_series(requests: DataFrame, points: DataFrame, keys: Sequence[str], order: str) -> DataFrame:
-    """Give each row of ``requests`` all ``points`` with its ``keys``, one after another by ``order``.
+def serve_series(
+    requests: DataFrame,
+    points: DataFrame,
+    keys: Sequence[str],
+    order: str,
+    bounds: tuple[Column, Column] | None = None,
+) -> DataFrame:
+    """Give each row of ``requests`` the ``points`` with its ``keys``, one after another by ``order``.
 
     The result is far larger than either input, so it is neither shuffled nor sorted: each series is
-    sorted once into an array, which every request unpacks. The caller must know the series to be short.
+    sorted once into an array, of which every request unpacks just the slice within its ``bounds``. These
+    are inclusive, and open where null. The caller must know the series to be short.
 
     Spark's skew handling goes by input size and would leave all requests for the euro in one task. So a
     key's requests are dealt into lanes by ``request_id``, and its array is copied into each lane.
@@ -55,4 +65,20 @@ def serve_series(requests: DataFrame, points: DataFrame, keys: Sequence[str], or
     tasks = shuffle_partitions(requests.sparkSession)
     dealt, copied = (side.drop("lanes").repartition(tasks, *keys, "lane") for side in (dealt, copied))
     # Spark underrates arrays by far, and left to itself might broadcast all of them.
-    return dealt.join(copied.hint("merge"), [*keys, "lane"]).select(*requests.columns, F.inline("points"))
+    served = dealt.join(copied.hint("merge"), [*keys, "lane"])
+    if bounds is None:
+        return served.select(*requests.columns, F.inline("points"))
+    first, last = bounds
+    skipped = _count_leading(lambda point: point[order] < first)
+    reached = F.when(last.isNull(), F.size("points")).otherwise(_count_leading(lambda point: point[order] <= last))
+    wanted = F.slice("points", F.col("skipped") + 1, F.greatest(F.col("reached") - F.col("skipped"), F.lit(0)))
+    return served.withColumns({"skipped": skipped, "reached": reached}).select(*requests.columns, F.inline(wanted))
+
+
+def _count_leading(test: Callable[[Column], Column]) -> Column:
+    """How many of the sorted ``points`` pass ``test`` before the first that fails it, by binary search."""
+
+    def advance(passed: Column, step: Column) -> Column:
+        return F.when(test(F.get("points", passed + step - 1)), passed + step).otherwise(passed)
+
+    return F.aggregate(F.lit([2**power for power in reversed(range(30))]), F.lit(0), advance)

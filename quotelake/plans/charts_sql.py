@@ -23,9 +23,22 @@ RESOLVED_REQUESTS = f"""(
 
 WANTED_TICKERS = f"(SELECT *, unnest(list_distinct([ticker_one, ticker_two])) AS ticker FROM {RESOLVED_REQUESTS})"
 
-STORED_VALUES = f"""(
+
+def values_of(days: str) -> str:
+    return f"""(
     SELECT upper(ticker) AS ticker, trade_date, metric, CAST(price AS DOUBLE) AS price
-    FROM daily_history UNPIVOT INCLUDE NULLS (price FOR metric IN ({METRIC_COLUMNS})))"""
+    FROM {days} UNPIVOT INCLUDE NULLS (price FOR metric IN ({METRIC_COLUMNS})))"""
+
+
+def historical_series(days: str) -> str:
+    return f"""
+SELECT request_id, ticker || '_' || metric AS series, trade_date, price
+FROM (SELECT *, unnest(names) AS metric FROM {WANTED_TICKERS} WHERE chart = 'historical')
+JOIN {values_of(days)} USING (ticker, metric)
+WHERE trade_date BETWEEN coalesce(from_date, trade_date) AND coalesce(to_date, trade_date)"""
+
+
+STORED_VALUES = values_of("daily_history")
 
 ROUTE_CHART_REQUESTS = f"""
 SELECT request_id, chart, ticker_one, ticker_two,
@@ -36,11 +49,7 @@ SELECT request_id, chart, ticker_one, ticker_two,
             WHEN chart = 'historical' AND len(names) = 0 THEN 'no_metrics' ELSE 'ok' END AS status
 FROM {RESOLVED_REQUESTS}"""
 
-HISTORICAL_CHART = f"""
-SELECT request_id, ticker || '_' || metric AS series, trade_date, price
-FROM (SELECT *, unnest(names) AS metric FROM {WANTED_TICKERS} WHERE chart = 'historical')
-JOIN {STORED_VALUES} USING (ticker, metric)
-WHERE trade_date BETWEEN coalesce(from_date, trade_date) AND coalesce(to_date, trade_date)"""
+HISTORICAL_CHART = historical_series("daily_history")
 
 LAST_24H_CHART = f"""
 WITH minutes AS (

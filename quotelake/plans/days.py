@@ -41,13 +41,15 @@ def daily_time_weighted_price(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def upsert_daily_history(spark: SparkSession, data_dir: str) -> DataFrame:
     """Merge metrics recomputed from the quotes into a copy of the daily table; return all of it."""
-    table = Lake.scratch(spark).daily(spark, by_month=True)
+    lake = Lake.scratch(spark)
+    table = lake.daily(spark, by_month=True)
     table.replace_partitions(inputs.history(spark, data_dir))
-    outcomes = daily.upsert_from_quotes(inputs.stored_quotes(spark, data_dir), table)
+    outcomes = daily.upsert_from_quotes(inputs.stored_quotes(spark, data_dir), table, lake.quarantine)
     merged = table.read(spark).join(outcomes, list(TICKER_DAY), "left")
     return merged.select(*TICKER_DAY, *metrics_as_doubles(), F.coalesce("outcome", F.lit("kept")).alias("outcome"))
 
 
 def late_recompute(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write the ticker days that got quotes after their midnight to a daily table, and return them."""
-    return daily.repair_late_days(inputs.stored_quotes(spark, data_dir), Lake.scratch(spark).daily(spark))
+    lake = Lake.scratch(spark)
+    return daily.repair_late_days(inputs.stored_quotes(spark, data_dir), lake.daily(spark), lake.quarantine)

@@ -8,13 +8,15 @@ from pyspark.sql import functions as F
 from quotelake.functions.prices import metrics_as_doubles
 from quotelake.jobs.daily import backfill
 from quotelake.jobs.publish import publish_responses
-from quotelake.operators.csv_lines import parse_lines
+from quotelake.jobs.serving import last_days_as_known
+from quotelake.operators.charts import historical_series
+from quotelake.operators.csv_lines import added_lines, parse_lines
 from quotelake.operators.quotes import QUOTE_COLUMNS, TICKER_DAY
 from quotelake.plans import inputs
 from quotelake.sources.lake import Lake
 from quotelake.sources.readers import read_table, stream_table
 from quotelake.sources.scratch import new_folder
-from quotelake.streaming import consumers, daily, dedup, views
+from quotelake.streaming import consumers, daily, dedup, poll_delivery, views
 from quotelake.streaming.runner import await_all
 
 
@@ -59,6 +61,40 @@ def stream_to_daily_table(spark: SparkSession, data_dir: str) -> DataFrame:
     return table.read(spark)
 
 
+def stream_to_history_chart(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Load the stream into a copy of the daily table, and answer the historical requests from that table."""
+    lake, records = Lake.scratch(spark), stream_table(spark, data_dir, "stream_records")
+    table = lake.daily(spark, by_month=True)
+    table.replace_partitions(inputs.history(spark, data_dir))
+    daily.start_records_to_history(records, table, lake.quarantine).awaitTermination()
+    return historical_series(inputs.requests(spark, data_dir), table.read(spark))
+
+
+def stream_to_24h_chart(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Store the stream's quotes, and answer each 24-hour request with what had arrived when it was made."""
+    lake, records = Lake.scratch(spark), stream_table(spark, data_dir, "stream_records")
+    consumers.start_quote_logger(records, lake.delivered_quotes, lake.quarantine).awaitTermination()
+    return last_days_as_known(inputs.requests(spark, data_dir), lake.delivered_quotes)
+
+
+def stream_append_day_files(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Add the stream's quotes to a copy of the CSV store, leaving one file per key; report on each file."""
+    lake, records = Lake.scratch(spark), stream_table(spark, data_dir, "stream_records")
+    before = inputs.csv_lines(spark, data_dir).where(F.col("csv_line").rlike(r"\A[^\r\n]+\z"))
+    lake.store.write_files(before, order=())
+    consumers.start_processor(records, lake.store, lake.quarantine).awaitTermination()
+    lake.store.join_pieces(spark)
+    return added_lines(before, lake.store.read_lines(spark))
+
+
+def stream_poll_delivery(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Keep track of how often each polled quote has reached the stream, and when first."""
+    view = poll_delivery.polled_quotes(new_folder(spark, "polled-quotes"))
+    streams = [stream_table(spark, data_dir, name) for name in ("poll_responses", "stream_records")]
+    view.start(poll_delivery.both_streams(*streams)).awaitTermination()
+    return view.read(spark)
+
+
 def stream_daily_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
     """Keep each ticker's daily metrics current as quotes arrive; return the daily table."""
     table = Lake.scratch(spark).live_daily("daily_metrics")

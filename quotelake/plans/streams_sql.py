@@ -1,9 +1,11 @@
 """DuckDB SQL that states, over the tables at rest, what each stream has written once its input ends."""
 
+from quotelake.plans.charts_sql import WANTED_TICKERS, historical_series
 from quotelake.plans.inputs_sql import (
     BEST_QUOTES,
     DATED_QUOTES,
     DELIVERED_QUOTES,
+    METRIC_COLUMNS,
     MINUTE_MEANS,
     STORED_QUOTES,
     as_double,
@@ -12,6 +14,7 @@ from quotelake.plans.inputs_sql import (
     day_bars,
     holds_price,
     in_dollars,
+    pacific,
 )
 
 STREAM_INGEST_RAW = f"""
@@ -86,3 +89,35 @@ FROM (SELECT *, {holds_price("response_text")} AS is_priced,
              coalesce(json_type({as_json("response_text")}, '$.code') <> 'NULL', false) AS has_code
       FROM poll_responses)
 GROUP BY ALL"""
+
+STREAM_TO_HISTORY_CHART = f"""
+WITH delivered AS {day_bars(DELIVERED_QUOTES)},
+merged AS (
+    SELECT * FROM (SELECT upper(ticker) AS ticker, trade_date, {METRIC_COLUMNS} FROM daily_history)
+    ANTI JOIN delivered USING (ticker, trade_date)
+    UNION ALL FROM delivered)
+{historical_series("merged")}"""
+
+STREAM_TO_24H_CHART = f"""
+SELECT request_id, ticker, utc_minute, {pacific("utc_minute")} AS local_minute, avg(bid) AS bid, avg(ask) AS ask
+FROM {WANTED_TICKERS}
+JOIN (SELECT *, date_trunc('minute', rate_time) AS utc_minute FROM {DELIVERED_QUOTES}) USING (ticker)
+WHERE chart = 'last_24h' AND arrived_at <= requested_at
+  AND utc_minute > requested_at - INTERVAL 24 HOUR AND utc_minute <= requested_at
+GROUP BY request_id, ticker, utc_minute"""
+
+STREAM_APPEND_DAY_FILES = f"""
+SELECT object_key, count(*) AS line_count, count(bid) AS added_lines, avg(bid) AS added_bid, avg(ask) AS added_ask,
+       1 AS file_count
+FROM (SELECT ticker || strftime(rate_time, '/%Y/%m/%d/TODAYS-DATA.csv') AS object_key, bid, ask FROM {DELIVERED_QUOTES}
+      UNION ALL
+      SELECT object_key, NULL, NULL FROM quote_lines
+      WHERE csv_line <> '' AND NOT contains(csv_line, chr(10)) AND NOT contains(csv_line, chr(13)))
+GROUP BY object_key"""
+
+STREAM_POLL_DELIVERY = f"""
+WITH answers AS (SELECT response_id, response_text AS payload FROM poll_responses)
+SELECT response_id, pair AS instrument, rate_time, count(DISTINCT sequence_number) AS record_count,
+       min(arrived_at) AS first_arrival
+FROM {in_dollars("answers")} LEFT JOIN {DELIVERED_QUOTES} USING (pair, rate_time, quoted_bid, quoted_ask)
+GROUP BY response_id, pair, rate_time"""

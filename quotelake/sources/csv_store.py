@@ -2,29 +2,31 @@
 
 from __future__ import annotations
 
+import hashlib
+import re
+from collections import Counter
 from collections.abc import Sequence
 from dataclasses import dataclass
 from datetime import date
-from functools import reduce
 from itertools import product
+from urllib.parse import quote, quote_plus, unquote
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from quotelake.functions.times import date_folders, date_of, minute_text
 from quotelake.session import shuffle_partitions
-from quotelake.sources import files, schemas
-from quotelake.sources.readers import no_rows
-from quotelake.sources.table import write_partitions
+from quotelake.sources import files
+from quotelake.sources.table import Table, write_partitions
 
 # The name that a day file has always had in the store.
 DAY_FILE = "TODAYS-DATA.csv"
 FOLDERS = ("ticker", "year", "month", "day", "part")
 DAY_KEY = r"\A[^/]+/\d{4}/\d\d/\d\d/[^/]+\z"
-# What every file system takes as a folder name, even after Spark has escaped each character.
-PORTABLE_NAME = r"\A[ -~]{0,80}\z"
-# A part that was appended is named ``batch-<name>`` or ``batch-<name>-arrived-<date>``.
-APPENDED, ARRIVED = "batch-", "-arrived-"
+# The longest name that every file system takes for a folder, even after Spark has escaped each character.
+LONGEST_NAME = 80
+# No escaped name has a tilde, so it marks the folders that are named otherwise.
+DIGEST, ARRIVED = "~sha256-", "~arrived-"
 
 
 def is_file_of(day: date) -> Column:
@@ -38,82 +40,101 @@ def is_file_of(day: date) -> Column:
 class CsvStore:
     """Day files named ``TICKER/yyyy/MM/dd/file``.
 
-    Spark writes a day file as the folder ``ticker=T/year=Y/month=M/day=D`` with one ``part`` folder
-    per batch, so appending never rewrites a line. Plain ``TICKER/yyyy/MM/dd/file`` files under the
-    same root are read as well.
+    Spark writes a day file as the folder ``ticker=T/year=Y/month=M/day=D/part=file``. Appending adds a piece
+    to it and rewrites no line; :meth:`join_pieces` makes them one again. Each part of a key is escaped on
+    its own, so any key is read back as it was. Plain ``TICKER/yyyy/MM/dd/file`` files under the same root
+    are read as well. One job writes at a time.
     """
 
     path: str
 
-    def append(self, quotes: DataFrame, batch: str, note_arrival: bool = False) -> None:
-        """File dollar quotes under their own date. Appending a ``batch`` again replaces its lines.
+    def append(self, quotes: DataFrame, batch: str | None = None, note_arrival: bool = False) -> None:
+        """File dollar quotes under their own date. The last ``batch`` is appended only once.
 
-        A line doesn't say when it arrived. With ``note_arrival`` its part's name does.
+        A line doesn't say when it arrived. With ``note_arrival`` its folder's name does.
         """
-        arrival = [F.lit(ARRIVED), date_of("arrived_at")] if note_arrival else []
+        part = F.concat(F.lit(ARRIVED), date_of("arrived_at")) if note_arrival else F.lit(DAY_FILE)
         lines = quotes.select(
-            "ticker",
+            F.url_encode("ticker").alias("ticker"),
             *date_folders("rate_time"),
-            F.concat(F.lit(APPENDED + batch), *arrival).alias("part"),
+            part.alias("part"),
             F.concat_ws(",", "ticker", minute_text(F.col("rate_time")), "bid", "ask").alias("value"),
         )
         # A quiet ticker's lines meet in one task, and so in one file a day; Spark splits a busy ticker's.
-        write_partitions(lines.hint("rebalance", "ticker"), self.path, FOLDERS, "text")
+        self._table().append(lines.hint("rebalance", "ticker"), batch and f"batch-{batch}")
 
-    def write_files(self, lines: DataFrame) -> None:
-        """Write ``csv_line`` in ``quote_minute`` order as the day files that ``object_key`` names.
+    def join_pieces(self, spark: SparkSession, days: Sequence[date] | None = None) -> None:
+        """Make each day file that is in several pieces one file, in place and with all its lines.
 
-        Ranges of key and time cut a large file into numbered pieces, so no task writes it alone.
+        Only those files are read. They are staged first, so a run that breaks off loses no line.
         """
-        key = F.col("object_key")
-        # A key of another shape goes whole into the first folder's name, or its digest if it can't.
-        names = (
-            F.when(~key.rlike(PORTABLE_NAME), F.array(F.sha2(key, 256)))
-            .when(key.rlike(DAY_KEY), F.split(key, "/"))
-            .otherwise(F.array(key))
-        )
-        folders = {name: F.get(F.col("names"), position) for position, name in enumerate(FOLDERS)}
+        table = self._table(single_files=True)
+        table.recover(spark)
+        pieces = table.read_folders(spark, *_written_folders(days, None)).inputFiles()
+        folders = Counter("/".join(unquote(piece).split("/")[-len(FOLDERS) - 1 : -1]) for piece in pieces)
+        if scattered := [files.escape_pattern(folder) for folder, count in folders.items() if count > 1]:
+            table.rewrite(table.read_folders(spark, *scattered))
+
+    def write_files(self, lines: DataFrame, order: Sequence[str] = ("quote_minute", "csv_line")) -> None:
+        """Write each ``csv_line``, in ``order``, to the file that its ``object_key`` names, in that file's place.
+
+        Ranges of key and order cut a large file into numbered pieces, so no task writes it alone.
+        """
+        spark, key = lines.sparkSession, F.col("object_key")
+        self._table().recover(spark)
+        # A key of another shape goes whole into the first folder's name.
+        parts = F.when(key.rlike(DAY_KEY), F.split(key, "/")).otherwise(F.array(key))
+        long_parts = lines.where(_is_too_long(key)).select(F.explode(parts).alias("text"))
+        long_parts = long_parts.where(_is_too_long(F.col("text"))).distinct()
+        if not long_parts.isEmpty():
+            self._long_names.append(long_parts.withColumn("name", _folder_name(F.col("text"))))
         ordered = (
-            lines.select("object_key", "quote_minute", "csv_line")
-            .repartitionByRange(shuffle_partitions(lines.sparkSession), "object_key", "quote_minute", "csv_line")
-            .withColumn("names", names)
-            .withColumns(folders)
-            .sortWithinPartitions(*FOLDERS, "quote_minute", "csv_line")
+            lines.repartitionByRange(shuffle_partitions(spark), key, *order)
+            .withColumn("parts", parts)
+            .withColumns({name: _folder_name(F.get("parts", place)) for place, name in enumerate(FOLDERS)})
+            .sortWithinPartitions(*FOLDERS, *order)
         )
         write_partitions(ordered.select(*FOLDERS, "csv_line"), self.path, FOLDERS, "text")
 
     def read_lines(
         self, spark: SparkSession, days: Sequence[date] | None = None, tickers: Sequence[str] | None = None
     ) -> DataFrame:
-        """``object_key``, ``csv_line`` and, where it was noted, ``ingest_date`` of the lines.
+        """``object_key``, ``csv_line``, the ``piece`` that holds it and, where it was noted, its ``ingest_date``.
 
         Given ``days`` or ``tickers``, no other folders are opened. Missing files count as empty.
         """
-        names = None if tickers is None else {files.escape_pattern(ticker) for ticker in tickers}
-        dates = None if days is None else [day.isoformat().split("-") for day in set(days)]
-        written = product(
-            ["ticker=*"] if names is None else [f"ticker={name}" for name in names],
-            [""] if dates is None else ["/year={}/month={}/day={}".format(*day) for day in dates],
-        )
+        written = self._read_written(spark, _written_folders(days, tickers))
         plain = product(
-            ["[^_.]*"] if names is None else names,
-            ["/[0-9]*"] if dates is None else ["/{}/{}/{}".format(*day) for day in dates],
+            ["[^_.]*"] if tickers is None else {files.escape_pattern(ticker) for ticker in tickers},
+            ["/[0-9]*"] if days is None else {"/{}/{}/{}".format(*day.isoformat().split("-")) for day in days},
         )
-        layouts = [no_rows(spark, f"{schemas.QUOTE_LINES}, ingest_date date")]
-        for folders, read in ((written, self._read_written), (plain, self._read_plain)):
-            if found := [path for ticker, day in folders for path in files.expand(spark, f"{self.path}/{ticker}{day}")]:
-                layouts.append(read(spark, found))
-        return reduce(DataFrame.unionByName, layouts)
+        patterns = [f"{self.path}/{ticker}{day}" for ticker, day in plain if re.fullmatch(r"[^/:.][^/:]*", ticker)]
+        found = [path for pattern in patterns for path in files.expand(spark, pattern)]
+        return written.unionByName(self._read_plain(spark, found)) if found else written
 
-    def _read_written(self, spark: SparkSession, paths: list[str]) -> DataFrame:
+    def _table(self, single_files: bool = False) -> Table:
         schema = ", ".join(f"{name} string" for name in ("value", *FOLDERS))
-        lines = spark.read.schema(schema).option("basePath", self.path).text(paths, lineSep="\n")
-        part = F.col("part")
-        appended = part.startswith(APPENDED)
+        return Table(self.path, schema, FOLDERS, rebalance=False, single_files=single_files, file_format="text")
+
+    @property
+    def _long_names(self) -> Table:
+        """What each folder stands for whose ``text`` is too long for a ``name``."""
+        return Table(f"{self.path}/_long_names/table", "name string, text string", ())
+
+    def _read_written(self, spark: SparkSession, folders: Sequence[str]) -> DataFrame:
+        lines = self._table().read_folders(spark, *folders).withColumn("piece", F.input_file_name())
+        texts = {name: F.try_url_decode(name) for name in ("ticker", "part")}
+        if files.exists(spark, self._long_names.path):
+            for name in texts:
+                lines = lines.join(self._long_names.read(spark).distinct().toDF(name, f"long_{name}"), name, "left")
+                texts[name] = F.coalesce(f"long_{name}", texts[name])
+        has_arrival = F.col("part").startswith(ARRIVED)
+        file_name = F.when(has_arrival, DAY_FILE).otherwise(texts["part"])
         return lines.select(
-            F.concat_ws("/", *FOLDERS[:-1], F.when(appended, DAY_FILE).otherwise(part)).alias("object_key"),
+            F.concat_ws("/", texts["ticker"], "year", "month", "day", file_name).alias("object_key"),
             F.col("value").alias("csv_line"),
-            F.when(appended, F.substring_index(part, ARRIVED, -1).try_cast("date")).alias("ingest_date"),
+            F.when(has_arrival, F.substring_index("part", ARRIVED, -1).cast("date")).alias("ingest_date"),
+            "piece",
         )
 
     def _read_plain(self, spark: SparkSession, paths: list[str]) -> DataFrame:
@@ -121,4 +142,27 @@ class CsvStore:
             F.substring_index("_metadata.file_path", "/", -len(FOLDERS)).alias("object_key"),
             F.col("value").alias("csv_line"),
             F.lit(None).cast("date").alias("ingest_date"),
+            F.col("_metadata.file_path").alias("piece"),
         )
+
+
+def _is_too_long(text: Column) -> Column:
+    return F.length(F.url_encode(text)) > LONGEST_NAME
+
+
+def _folder_name(text: Column) -> Column:
+    return F.when(_is_too_long(text), F.concat(F.lit(DIGEST), F.sha2(text, 256))).otherwise(F.url_encode(text))
+
+
+def _ticker_folder(ticker: str) -> str:
+    """The folder that :func:`_folder_name` gives a ticker, once Spark has escaped it for the file system."""
+    name = quote_plus(ticker, safe="*").replace("~", "%7E")
+    if len(name) > LONGEST_NAME:
+        name = DIGEST + hashlib.sha256(ticker.encode()).hexdigest()
+    return f"ticker={quote(name, safe='+')}"
+
+
+def _written_folders(days: Sequence[date] | None, tickers: Sequence[str] | None) -> list[str]:
+    dates = {"/year={}/month={}/day={}".format(*day.isoformat().split("-")) for day in days or ()}
+    names = ["ticker=*"] if tickers is None else set(map(_ticker_folder, tickers))
+    return [name + day for name, day in product(names, [""] if days is None else dates)]

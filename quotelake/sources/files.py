@@ -59,3 +59,22 @@ def touch(spark: SparkSession, path: str) -> None:
     """Create an empty file, with its parent folders, unless it is there already."""
     system, location = locate(spark, path)
     system.createNewFile(location)
+
+
+def move(spark: SparkSession, source: str, target: str) -> None:
+    """Give a file or folder a name that isn't in use."""
+    system, location = locate(spark, source)
+    if not system.rename(location, locate(spark, target)[1]):
+        raise OSError(f"Can't move {source} to {target}.")
+
+
+def move_contents(spark: SparkSession, source: str, target: str) -> None:
+    """Move the data files below ``source`` to the same places below ``target``, whole folders where possible.
+
+    Nothing is replaced, and calling this again after it broke off moves the rest.
+    """
+    present = set(children(spark, target))
+    for name in children(spark, source):
+        if not name.startswith(("_", ".")):
+            step = move_contents if name in present else move
+            step(spark, f"{source}/{name}", f"{target}/{name}")

@@ -11,6 +11,7 @@ from quotelake.functions.times import date_of
 from quotelake.sources import files, schemas
 from quotelake.sources.csv_store import CsvStore
 from quotelake.sources.landing import Landing
+from quotelake.sources.log import Log
 from quotelake.sources.quarantine import Quarantine
 from quotelake.sources.raw_archive import RawArchive
 from quotelake.sources.scratch import new_folder
@@ -75,20 +76,22 @@ class Lake:
         return self._quote_table("replayed_quotes", "sequence_number string, copies bigint")
 
     @property
-    def delivered_quotes(self) -> Table:
+    def delivered_quotes(self) -> Log:
         """Every valid delivery of the stream as a dollar quote, repeats included."""
-        return self.quote_log("delivered_quotes", "arrived_at timestamp_ntz", "sequence_number string")
+        return self.quote_log("delivered_quotes", "arrived_at timestamp_ntz, sequence_number string", sort_by="ticker")
 
-    def quote_log(self, name: str, *extra_columns: str) -> Table:
-        """Dollar quotes that one stream appends: one folder per quote date and, inside it, per batch."""
-        return self._quote_table(name, ", ".join((*extra_columns, "batch_id bigint")), "batch_id")
+    def quote_log(self, name: str, *extra_columns: str, sort_by: str = "rate_time") -> Log:
+        """Dollar quotes that one stream appends, by quote date."""
+        schema = ", ".join((schemas.QUOTE, *extra_columns, "quote_date date, era bigint"))
+        derived = {"quote_date": date_of("rate_time")}
+        return Log(self.path(name), schema, ("quote_date", "era"), (sort_by,), derived, rebalance=False)
 
     def live_daily(self, name: str) -> Table:
         """The daily metrics as one stream keeps them: tickers as quoted, one folder per date."""
         return Table(self.path(name), schemas.DAILY_METRICS, ("trade_date",), ("ticker",))
 
-    def _quote_table(self, name: str, extra_columns: str, *subfolders: str) -> Table:
+    def _quote_table(self, name: str, extra_columns: str) -> Table:
         """Dollar quotes by quote date. Its writers hold them evenly spread, so they aren't shuffled again."""
         schema = f"{schemas.QUOTE}, {extra_columns}, quote_date date"
         derived = {"quote_date": date_of("rate_time")}
-        return Table(self.path(name), schema, ("quote_date", *subfolders), ("ticker",), derived, rebalance=False)
+        return Table(self.path(name), schema, ("quote_date",), ("ticker",), derived, rebalance=False)

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import re
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -9,17 +10,19 @@ from pyspark.sql import functions as F
 
 from quotelake.sources import files
 from quotelake.sources.readers import no_rows
+from quotelake.sources.scratch import cached
+from quotelake.sources.table import Table
 
-SCHEMA = "origin string, arrived_at timestamp_ntz, content string, reason string, copies bigint, load string"
+REJECT = "origin string, arrived_at timestamp_ntz, content string, reason string, copies bigint"
+SCHEMA = f"{REJECT}, load string"
 
 
 @dataclass(frozen=True)
 class Quarantine:
-    """Rejected input with its reason, in one folder per load, so a repeated load replaces its own.
+    """Rejected input with its reason, in one folder per load. Nothing is ever taken out.
 
     ``origin`` says where the content came from, such as a sequence number or a file. Equal rejects
-    share a row and are counted in ``copies``. A load without rejects writes nothing, so what an earlier
-    one of its name set aside stays on record.
+    are counted in ``copies``. A load that runs again adds only what it hasn't set aside before.
     """
 
     path: str
@@ -36,21 +39,22 @@ class Quarantine:
         copies: str | None = None,
     ) -> None:
         """Store ``rejects`` as the load named ``load``; the keywords say which columns hold what."""
+        if not re.fullmatch(r"[A-Za-z0-9_.-]+", load):
+            raise ValueError(f"A load's name may hold letters, digits, dots, dashes and underscores: {load!r}")
+        spark, folder = rejects.sparkSession, Table(f"{self.path}/load={load}", REJECT, ())
         arrival = F.lit(None) if arrived_at is None else arrived_at
-        described = rejects.select(origin, arrival, content, reason, copies or F.lit(1))
-        rows = (
-            described.toDF("origin", "arrived_at", "content", "reason", "copies")
-            .groupBy(
-                F.col("origin").cast("string").alias("origin"),
-                F.col("arrived_at").cast("timestamp_ntz").alias("arrived_at"),
-                "content",
-                "reason",
-            )
-            .agg(F.sum("copies").alias("copies"))
-        )
-        # Each such write stages its files apart from all others, so several jobs may write at once.
-        writer = rows.withColumn("load", F.lit(load)).write.partitionBy("load")
-        writer.option("partitionOverwriteMode", "dynamic").mode("overwrite").parquet(self.path)
+        described = F.struct(origin, arrival, content, reason, copies or F.lit(1)).cast(f"struct<{REJECT}>")
+        rows = rejects.select(described.alias("reject")).select("reject.*")
+        if files.exists(spark, folder.path):
+            folder.recover(spark)
+            surplus = _counted(rows.union(folder.read(spark).withColumn("copies", -F.col("copies"))))
+            with cached(surplus.where(F.col("copies") > 0)) as new:
+                if not new.isEmpty():
+                    folder.append(new)
+        else:
+            # Each such write stages its files apart from all others, so several jobs may write at once.
+            writer = _counted(rows).withColumn("load", F.lit(load)).write.partitionBy("load")
+            writer.option("partitionOverwriteMode", "dynamic").mode("overwrite").parquet(self.path)
 
     def put_records(self, checked: DataFrame, load: str) -> None:
         """Store the stream records among ``checked`` that have a reason for rejection."""
@@ -65,3 +69,7 @@ class Quarantine:
         if not files.exists(spark, self.path):
             return no_rows(spark, SCHEMA)
         return spark.read.schema(SCHEMA).parquet(self.path)
+
+
+def _counted(rejects: DataFrame) -> DataFrame:
+    return rejects.groupBy("origin", "arrived_at", "content", "reason").agg(F.sum("copies").alias("copies"))

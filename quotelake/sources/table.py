@@ -9,14 +9,17 @@ from dataclasses import dataclass, field
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
+from pyspark.sql.types import DataType, DecimalType, StructField, StructType
 
+from quotelake.session import shuffle_partitions
 from quotelake.sources import files
 from quotelake.sources.readers import no_rows
 
 log = logging.getLogger(__name__)
 
 Combine = Callable[[DataFrame, DataFrame], DataFrame]
+# The folder that holds a change's staged rows says how they are published.
+ADDED, REPLACING = "added", "rows"
 
 
 def write_partitions(rows: DataFrame, path: str, partition_by: Sequence[str], file_format: str = "parquet") -> None:
@@ -38,7 +41,11 @@ class Table:
     ``schema`` includes the partition columns. ``derived`` holds the expressions of those that
     follow from other columns, so writers need not supply them. Files are sorted by ``sort_by``,
     which lets readers skip row groups. Unless ``rebalance`` is off, rows are shuffled before writing so
-    that small partitions become one file and large ones several.
+    that small partitions become one file and large ones several, or with ``single_files`` one as well.
+
+    A change to stored rows is staged in full before the table is touched, and one that broke off after
+    that is completed by the next writer. A ``change_id`` that is offered again before any other, as a
+    stream's batch is after a stop, is applied only once.
     """
 
     path: str
@@ -47,6 +54,8 @@ class Table:
     sort_by: tuple[str, ...] = ()
     derived: Mapping[str, Column] = field(default_factory=dict)
     rebalance: bool = True
+    single_files: bool = False
+    file_format: str = "parquet"
 
     @property
     def columns(self) -> list[str]:
@@ -58,12 +67,13 @@ class Table:
         Only the folders asked for are listed. A table that was never written is empty.
         """
         if partitions is None:
-            paths = [self.path] if files.exists(spark, self.path) else []
-        else:
-            paths = self._folders(spark, partitions)
-        if not paths:
-            return no_rows(spark, self.schema)
-        return spark.read.schema(self.schema).option("basePath", self.path).parquet(*paths).select(self.columns)
+            return self._load(spark, [self.path] if files.exists(spark, self.path) else [])
+        return self._load(spark, self._folders(spark, partitions))
+
+    def read_folders(self, spark: SparkSession, *patterns: str) -> DataFrame:
+        """The rows in the folders that match any of the glob ``patterns``, which start at the table's root."""
+        paths = [path for pattern in patterns for path in files.expand(spark, f"{self.path}/{pattern}")]
+        return self._load(spark, paths)
 
     def partitions_of(self, rows: DataFrame) -> list[str]:
         """The values of the first partition column that ``rows`` fall into: one per folder."""
@@ -75,72 +85,110 @@ class Table:
         self.recover(rows.sparkSession)
         write_partitions(self._laid_out(rows), self.path, self.partition_by)
 
+    def append(self, rows: DataFrame, change_id: str | None = None) -> None:
+        """Add ``rows`` as new files. They are written once and moved into place; no stored row is read."""
+        self.recover(rows.sparkSession)
+        if not self._is_marked(rows.sparkSession, "applied", change_id):
+            self._stage_and_publish(rows, ADDED, change_id)
+
+    def rewrite(self, rows: DataFrame, change_id: str | None = None) -> None:
+        """As :meth:`replace_partitions`, for ``rows`` that are read from those partitions after :meth:`recover`."""
+        self._stage_and_publish(rows, REPLACING, change_id)
+
     def merge(self, changes: DataFrame, combine: Combine, change_id: str | None = None) -> list[str]:
         """Replace the partitions that ``changes`` touch with ``combine(their rows, changes)``.
 
         Returns those partitions. ``changes`` is read twice, so it should be cheap, cached or pinned.
-
-        Replacing a partition isn't atomic, and here the partition is the only copy of its old rows.
-        So the result is staged in full before the table is touched, and a merge that broke off is
-        completed from its staged rows by the next one. A ``change_id`` is applied once however often
-        it is offered, which makes a stream's repeated batch harmless even if ``combine`` adds.
         """
         spark = changes.sparkSession
-        change_id = change_id or uuid.uuid4().hex
         self.recover(spark)
         partitions = self.partitions_of(changes)
-        if not partitions or files.exists(spark, self._marker("applied", change_id)):
+        if not partitions or self._is_marked(spark, "applied", change_id):
             return partitions
-
         # Where there are no old rows to lose, staging is skipped; a marker tells a retry that it is so.
-        opening = self._marker("opening", change_id)
-        if files.exists(spark, opening) or not self._folders(spark, partitions):
-            files.touch(spark, opening)
+        if self._is_marked(spark, "opening", change_id) or not self._folders(spark, partitions):
+            self._mark(spark, "opening", change_id)
             self.replace_partitions(combine(no_rows(spark, self.schema).drop(*self.derived), changes))
-            files.touch(spark, self._marker("applied", change_id))
-            return partitions
-
-        merged = combine(self.read(spark, partitions).drop(*self.derived), changes)
-        staged = f"{self._staging}/{change_id}.{uuid.uuid4().hex}"
-        self._laid_out(merged).write.partitionBy(*self.partition_by).parquet(f"{staged}/rows")
-        files.touch(spark, f"{staged}/complete")
-        self._publish(spark, staged, change_id)
-        system, location = files.locate(spark, staged)
-        system.delete(location, True)
+            self._mark(spark, "applied", change_id)
+        else:
+            self.rewrite(combine(self.read(spark, partitions).drop(*self.derived), changes), change_id)
         return partitions
 
     def recover(self, spark: SparkSession) -> None:
-        """Complete a merge that broke off after its rows were staged."""
-        for name in files.children(spark, self._staging):
-            staged, change_id = f"{self._staging}/{name}", name.rpartition(".")[0]
-            is_applied = files.exists(spark, self._marker("applied", change_id))
-            if not is_applied and files.exists(spark, f"{staged}/complete"):
-                log.warning("Completing the merge %s into %s, which had broken off.", change_id, self.path)
-                self._publish(spark, staged, change_id)
-
-    @property
-    def _staging(self) -> str:
-        return f"{self.path}/_merges/staged"
-
-    def _marker(self, kind: str, change_id: str) -> str:
-        return f"{self.path}/_merges/{kind}/{change_id}"
+        """Complete a change that broke off after its rows were staged. Its folder is another run's, and stays."""
+        for name in files.children(spark, f"{self.path}/_merges/staged"):
+            staged = f"{self.path}/_merges/staged/{name}"
+            if files.exists(spark, f"{staged}/complete"):
+                self._publish(spark, staged, name.rpartition(".")[0])
+                log.warning("Completed a change that had broken off; %s is no longer needed.", staged)
+
+    def _load(self, spark: SparkSession, paths: list[str], root: str | None = None) -> DataFrame:
+        if not paths:
+            return no_rows(spark, self.schema)
+        options = {"basePath": root or self.path, "lineSep": "\n"}
+        return spark.read.load(paths, self.file_format, self.schema, **options).select(self.columns)
+
+    def _is_marked(self, spark: SparkSession, kind: str, change_id: str | None) -> bool:
+        return bool(change_id) and files.exists(spark, f"{self.path}/_merges/{kind}/{change_id}")
+
+    def _mark(self, spark: SparkSession, kind: str, change_id: str | None) -> None:
+        """Pass the one marker of its ``kind`` on to ``change_id``, so that markers don't pile up."""
+        folder = f"{self.path}/_merges/{kind}"
+        if not change_id or change_id in (markers := files.children(spark, folder)):
+            return
+        if markers:
+            files.move(spark, f"{folder}/{markers[0]}", f"{folder}/{change_id}")
+        else:
+            files.touch(spark, f"{folder}/{change_id}")
 
     def _folders(self, spark: SparkSession, partitions: Collection[str]) -> list[str]:
         wanted = {f"{self.partition_by[0]}={value}" for value in partitions}
         return [f"{self.path}/{name}" for name in files.children(spark, self.path) if name in wanted]
 
-    def _publish(self, spark: SparkSession, staged: str, change_id: str) -> None:
-        write_partitions(spark.read.schema(self.schema).parquet(f"{staged}/rows"), self.path, self.partition_by)
-        files.touch(spark, self._marker("applied", change_id))
+    def _stage_and_publish(self, rows: DataFrame, kind: str, change_id: str | None) -> None:
+        spark, staged = rows.sparkSession, f"{self.path}/_merges/staged/{change_id or ''}.{uuid.uuid4().hex}"
+        try:
+            self._laid_out(rows).write.save(f"{staged}/{kind}", self.file_format, partitionBy=list(self.partition_by))
+            files.touch(spark, f"{staged}/complete")
+            self._publish(spark, staged, change_id)
+        finally:
+            # While they are being published, the staged rows may be the only copy of a partition.
+            if not files.exists(spark, f"{staged}/complete"):
+                system, location = files.locate(spark, staged)
+                system.delete(location, True)
+
+    def _publish(self, spark: SparkSession, staged: str, change_id: str | None) -> None:
+        if files.exists(spark, f"{staged}/{ADDED}"):
+            files.move_contents(spark, f"{staged}/{ADDED}", self.path)
+        else:
+            rows = self._load(spark, [f"{staged}/{REPLACING}"], f"{staged}/{REPLACING}")
+            whole = self._laid_out(rows) if self.single_files else rows
+            write_partitions(whole, self.path, self.partition_by, self.file_format)
+        self._mark(spark, "applied", change_id)
+        files.move(spark, f"{staged}/complete", f"{staged}/published")
 
     def _laid_out(self, rows: DataFrame) -> DataFrame:
-        """``rows`` in the table's types and order. A value too large for its type is stored as null."""
-        fields = StructType.fromDDL(self.schema)
-        typed = rows.withColumns(dict(self.derived)).select(
-            [F.col(column.name).try_cast(column.dataType).alias(column.name) for column in fields]
-        )
+        """``rows`` in the table's types and order."""
+        typed = rows.withColumns(dict(self.derived)).select([_stored(each) for each in StructType.fromDDL(self.schema)])
+        if self.single_files:
+            return typed.repartition(shuffle_partitions(rows.sparkSession), *self.partition_by)
         balanced = typed.hint("rebalance", *self.partition_by) if self.rebalance else typed
-        return balanced.sortWithinPartitions(*self.partition_by, *self.sort_by)
+        order = [*self.partition_by, *self.sort_by]
+        return balanced.sortWithinPartitions(order) if order else balanced
+
+
+def survives_cast(value: Column, kind: DataType | str) -> Column:
+    """Whether a number is null, or keeps its sign as a decimal of this ``kind``: neither too large nor too small."""
+    return F.signum(value.try_cast(kind)).eqNullSafe(F.signum(value))
+
+
+def _stored(column: StructField) -> Column:
+    """The column in its stored type. A number that this would turn into null or zero fails the write."""
+    value = F.col(column.name)
+    if isinstance(column.dataType, DecimalType):
+        complaint = F.concat(F.lit(f"{column.name} doesn't fit {column.dataType.simpleString()}: "), value)
+        value = F.when(survives_cast(value, column.dataType), value).otherwise(F.raise_error(complaint))
+    return value.cast(column.dataType).alias(column.name)
 
 
 def replace_keys(*keys: str) -> Combine:
@@ -148,6 +196,6 @@ def replace_keys(*keys: str) -> Combine:
 
     def combine(stored: DataFrame, changes: DataFrame) -> DataFrame:
         kept = stored.join(changes.select(*keys), list(keys), "anti")
-        return kept.unionByName(changes.select(stored.columns))
+        return kept.unionByName(changes.select([_stored(column) for column in stored.schema]))
 
     return combine

@@ -6,31 +6,45 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from quotelake.operators.bars import bars_of_deciding_quotes, day_outlines, deciding_quotes, edge_quotes
+from quotelake.jobs.daily import storable_days
+from quotelake.operators.bars import (
+    bars_of_deciding_quotes,
+    day_outlines,
+    deciding_quotes,
+    edge_quotes,
+    fewer_deciding_quotes,
+)
 from quotelake.operators.payloads import check_records, dollar_quotes, without_valid_payloads
-from quotelake.operators.quotes import QUOTE_COLUMNS, usable_quotes, with_trade_date
+from quotelake.operators.quotes import QUOTE_COLUMNS, TICKER_DAY, lower_tickers, usable_quotes, with_trade_date
 from quotelake.sources import schemas
+from quotelake.sources.log import Log
 from quotelake.sources.quarantine import Quarantine
 from quotelake.sources.scratch import cached, pin
 from quotelake.sources.table import Table
 from quotelake.streaming.runner import start_batches
 
 
-def update_days(daily: Table, quotes: DataFrame, batch_id: int) -> None:
-    """Take a batch of quotes into the dates of ``daily`` that it touches.
+def _take_in(state: str, quotes: DataFrame, batch_id: int) -> tuple[DataFrame, DataFrame]:
+    """The metrics of all tickers on the dates that a batch touches, and the ticker days that it touches.
 
-    Beside the table, a few deciding quotes are kept per ticker and day. A batch is merged into those,
-    so its cost doesn't depend on how many quotes its dates already have.
+    In the folder ``state``, a few deciding quotes are kept per ticker and day. A batch is reduced to its own
+    and merged into those, so its cost doesn't depend on how many quotes its dates already have.
     """
 
     def reduce_again(stored: DataFrame, new: DataFrame) -> DataFrame:
-        both = stored.unionByName(new)
-        outlines = pin(day_outlines(both))
-        return deciding_quotes(edge_quotes(both, outlines), outlines)
+        return fewer_deciding_quotes(stored.unionByName(new))
+
+    dated = with_trade_date(quotes.select(*QUOTE_COLUMNS))
+    outlines = pin(day_outlines(dated))
+    kept = Table(state, f"{schemas.QUOTE}, trade_date date", ("trade_date",))
+    dates = kept.merge(pin(deciding_quotes(edge_quotes(dated, outlines), outlines)), reduce_again, f"batch-{batch_id}")
+    return bars_of_deciding_quotes(kept.read(quotes.sparkSession, dates)), outlines.select(*TICKER_DAY)
 
-    kept = Table(f"{daily.path}/_state/deciding_quotes", f"{schemas.QUOTE}, trade_date date", ("trade_date",))
-    dates = kept.merge(with_trade_date(quotes.select(*QUOTE_COLUMNS)), reduce_again, f"batch-{batch_id}")
-    daily.replace_partitions(bars_of_deciding_quotes(kept.read(quotes.sparkSession, dates)))
+
+def update_days(daily: Table, quotes: DataFrame, batch_id: int) -> None:
+    """Take a batch of quotes, which is read twice, into the dates of ``daily`` that it touches."""
+    metrics, _ = _take_in(f"{daily.path}/_state/deciding_quotes", quotes, batch_id)
+    daily.replace_partitions(metrics)
 
 
 def start_daily_metrics(quotes: DataFrame, daily: Table, *, run_on: bool = False) -> StreamingQuery:
@@ -43,14 +57,39 @@ def start_daily_metrics(quotes: DataFrame, daily: Table, *, run_on: bool = False
 
 
 def start_records_to_daily(
-    records: DataFrame, quotes: Table, daily: Table, quarantine: Quarantine, *, run_on: bool = False
+    records: DataFrame, quotes: Log, daily: Table, quarantine: Quarantine, *, run_on: bool = False
 ) -> StreamingQuery:
     """The whole chain in one stream: check records, store their dollar quotes, update the daily table."""
 
     def write_batch(batch: DataFrame, batch_id: int) -> None:
         with cached(batch):
             quarantine.put_records(batch, f"daily-chain-{batch_id:08}")
-            quotes.replace_partitions(dollar_quotes(batch).withColumn("batch_id", F.lit(batch_id)))
+            quotes.add(dollar_quotes(batch), batch_id)
             update_days(daily, dollar_quotes(batch), batch_id)
 
     return start_batches(without_valid_payloads(check_records(records)), write_batch, daily.path, run_on=run_on)
+
+
+def start_records_to_history(
+    records: DataFrame, history: Table, quarantine: Quarantine, *, run_on: bool = False
+) -> StreamingQuery:
+    """Load the stream into the stored daily table that the charts read.
+
+    A ticker day that the stream has quoted replaces the stored rows of that day, however they spell the
+    ticker. All other rows stay.
+    """
+
+    def replace_days(stored: DataFrame, days: DataFrame) -> DataFrame:
+        replaced = days.select(F.col("ticker").alias("quoted"), "trade_date")
+        kept = stored.withColumn("quoted", F.upper("ticker")).join(replaced, replaced.columns, "anti")
+        return kept.drop("quoted").unionByName(lower_tickers(days))
+
+    def write_batch(batch: DataFrame, batch_id: int) -> None:
+        load = f"history-chain-{batch_id:08}"
+        with cached(batch):
+            quarantine.put_records(batch, load)
+            metrics, touched = _take_in(f"{history.path}/_state/deciding_quotes", dollar_quotes(batch), batch_id)
+        days = pin(metrics.join(touched, touched.columns, "semi"))
+        history.merge(storable_days(days, quarantine, load), replace_days)
+
+    return start_batches(without_valid_payloads(check_records(records)), write_batch, history.path, run_on=run_on)

@@ -1,55 +1,61 @@
-"""Streams that write each quote once. Different prices at one ticker and time all stay."""
+"""A stream that writes each quote once. Different prices at one ticker and time all stay."""
 
 from __future__ import annotations
 
-from datetime import timedelta
+import operator
+from datetime import datetime
+from functools import reduce
+from itertools import pairwise
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from quotelake.functions.times import HOUR, SECOND, as_instant
+from quotelake.functions.times import MINUTE, SECOND, floor_time, utc_literal
 from quotelake.operators.blocks import with_block
 from quotelake.operators.joins import prefilter
 from quotelake.operators.quotes import QUOTE_COLUMNS, distinct_quotes, usable_quotes
-from quotelake.sources.table import Table
+from quotelake.sources.log import Log
+from quotelake.sources.scratch import cached
 from quotelake.streaming.runner import start_batches
 
+# The most time ranges that are pushed to a scan. Beyond that, those closest to each other are made one.
+MAX_RANGES = 32
 
-def start_dedup(quotes: DataFrame, log: Table, *, run_on: bool = False) -> StreamingQuery:
+
+def start_dedup(quotes: DataFrame, log: Log, *, run_on: bool = False) -> StreamingQuery:
     """Append to the quote ``log`` the quotes that it doesn't hold yet, however long ago it got them.
 
     A watermark would forget old quotes, and Spark's state without one would be a second copy of the
-    whole log. So the log itself is the memory: a batch is looked up in the dates that it touches.
+    whole log. So the log itself is the memory.
     """
-    keys = list(QUOTE_COLUMNS)
 
     def write_batch(batch: DataFrame, batch_id: int) -> None:
-        new = distinct_quotes(batch)
-        if batch_id > 0:
-            earlier = log.read(batch.sparkSession, log.partitions_of(batch)).where(F.col("batch_id") < batch_id)
-            # However many quotes a batch has, most lie in a few seconds, and only those have to be shuffled.
-            seconds = with_block(batch, SECOND).select("ticker", "block").distinct()
-            new = new.join(prefilter(with_block(earlier, SECOND), seconds), keys, "anti")
-        log.replace_partitions(new.withColumn("batch_id", F.lit(batch_id)))
-
-    return start_batches(usable_quotes(quotes).select(*keys), write_batch, log.path, run_on=run_on)
-
-
-def start_recent_dedup(
-    quotes: DataFrame, log: Table, within: timedelta = HOUR, *, run_on: bool = False
-) -> StreamingQuery:
-    """Append to the quote ``log`` the quotes that haven't arrived ``within`` this time before.
-
-    The cheaper choice for a busy feed, as it never reads the log and its state is bounded; a repeat that
-    takes longer may get through. The watermark follows ``arrived_at``, so a quote is kept however old it
-    is, but the stream must be in arrival order, give or take ``within``.
-    """
-
-    def write_batch(batch: DataFrame, batch_id: int) -> None:
-        log.replace_partitions(batch.withColumn("batch_id", F.lit(batch_id)))
-
-    arrivals = usable_quotes(quotes).withColumn("arrival", as_instant("arrived_at"))
-    watched = arrivals.withWatermark("arrival", f"{within // SECOND} seconds")
-    first_copies = watched.dropDuplicatesWithinWatermark(list(QUOTE_COLUMNS)).select(*QUOTE_COLUMNS)
-    return start_batches(first_copies, write_batch, log.path, run_on=run_on)
+        add_new_quotes(log, batch, batch_id)
+
+    return start_batches(usable_quotes(quotes).select(*QUOTE_COLUMNS), write_batch, log.path, run_on=run_on)
+
+
+def add_new_quotes(log: Log, batch: DataFrame, batch_id: int) -> None:
+    """Add the quotes that ``log`` lacks. Its files are in time order, so only the batch's minutes are read."""
+    spark = batch.sparkSession
+    if batch_id == 0:
+        log.add(distinct_quotes(batch), batch_id)
+        return
+    log.recover(spark)
+    with cached(distinct_quotes(batch)) as quotes:
+        minutes = sorted(start for (start,) in quotes.select(floor_time("rate_time", MINUTE)).distinct().collect())
+        known = log.read(spark, {start.date().isoformat() for start in minutes}).where(_covering(minutes))
+        # However many quotes a batch has, most lie in a few seconds, and only those have to be shuffled.
+        seconds = with_block(quotes, SECOND).select("ticker", "block").distinct()
+        log.add(quotes.join(prefilter(with_block(known, SECOND), seconds), list(QUOTE_COLUMNS), "anti"), batch_id)
+
+
+def _covering(minutes: list[datetime]) -> Column:
+    """Whether ``rate_time`` lies in one of a few ranges that together cover the sorted ``minutes``."""
+    gaps = [(before, after) for before, after in pairwise(minutes) if after - before > MINUTE]
+    widest = sorted(sorted(gaps, key=lambda gap: gap[0] - gap[1])[: MAX_RANGES - 1])
+    firsts, lasts = minutes[:1] + [after for _, after in widest], [before for before, _ in widest] + minutes[-1:]
+    time = F.col("rate_time")
+    tests = [(time >= utc_literal(first)) & (time < utc_literal(last) + MINUTE) for first, last in zip(firsts, lasts)]
+    return reduce(operator.or_, tests, F.lit(False))

@@ -13,6 +13,7 @@ from quotelake.sources.instruments import listed_instruments
 from quotelake.sources.lake import Lake
 from quotelake.sources.table import Table
 from quotelake.streaming import daily, dedup, views
+from quotelake.streaming.poll_delivery import polled_quotes
 
 
 @dataclass(frozen=True)
@@ -30,14 +31,16 @@ class StreamedTable:
         return self.table.read(spark)
 
 
+LiveTable = StreamedTable | views.LiveView | views.Board
+
+
 def _range_breakouts(lake: Lake, name: str) -> views.LiveView:
     return views.range_breakouts(lake.path(name), lambda spark: lake.daily(spark).read(spark))
 
 
-LIVE_TABLES: dict[str, Callable[[Lake, str], StreamedTable | views.LiveView]] = {
+LIVE_TABLES: dict[str, Callable[[Lake, str], LiveTable]] = {
     "daily_metrics": lambda lake, name: StreamedTable(lake.live_daily(name), daily.start_daily_metrics),
     "distinct_quotes": lambda lake, name: StreamedTable(lake.quote_log(name), dedup.start_dedup),
-    "recently_distinct_quotes": lambda lake, name: StreamedTable(lake.quote_log(name), dedup.start_recent_dedup),
     "minute_means": lambda lake, name: views.minute_means(lake.path(name)),
     "euro_rates": lambda lake, name: views.euro_rates(lake.path(name)),
     "sliding_summaries": lambda lake, name: views.sliding_summaries(lake.path(name)),
@@ -46,7 +49,16 @@ LIVE_TABLES: dict[str, Callable[[Lake, str], StreamedTable | views.LiveView]] =
     "quote_sessions": lambda lake, name: views.quote_sessions(lake.path(name)),
     "poll_health": lambda lake, name: views.poll_health(lake.path(name)),
 }
+# The live tables that have a command of their own, as they are fed by the stream's records.
+RECORD_TABLES: dict[str, Callable[[Lake, str], Table | views.LiveView]] = {
+    "delivered_daily": Lake.live_daily,
+    "polled_quotes": lambda lake, name: polled_quotes(lake.path(name)),
+}
 
 
-def live_table(lake: Lake, name: str) -> StreamedTable | views.LiveView:
+def live_table(lake: Lake, name: str) -> LiveTable:
     return LIVE_TABLES[name](lake, name)
+
+
+def read_live(spark: SparkSession, lake: Lake, name: str) -> DataFrame:
+    return (LIVE_TABLES | RECORD_TABLES)[name](lake, name).read(spark)

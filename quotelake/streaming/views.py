@@ -1,8 +1,8 @@
 """Tables that a stream keeps current, however late its rows come.
 
 A watermark would drop late rows, and Spark's aggregation state without one would grow for ever. So
-each view keeps its running totals in its own table: a batch is summarised, and the summary is merged
-into the partitions that it touches. Partitions that get no more rows cost nothing.
+each view keeps its totals in its own table. A batch is summarised and the summary is appended, so its cost
+doesn't depend on what is stored. Summaries are added up when the view is read, and when the log packs an era.
 """
 
 from __future__ import annotations
@@ -30,16 +30,17 @@ from quotelake.operators.quotes import (
     with_minute,
     with_trade_date,
 )
+from quotelake.sources.log import Log
 from quotelake.sources.schemas import POLL_RESPONSES, QUOTE, USD_QUOTES
 from quotelake.sources.scratch import cached, pin
-from quotelake.sources.table import Combine, Table, replace_keys
+from quotelake.sources.table import Table, replace_keys
 from quotelake.streaming.runner import start_batches
 
 Transform = Callable[[DataFrame], DataFrame]
 # Side tables are read anew for each batch, so a running stream sees what other jobs write to them.
 Read = Callable[[SparkSession], DataFrame]
 
-# Views with a few rows per ticker and no date to go by are spread over this many folders.
+# The board has one row per ticker and no date to go by, so it is spread over this many folders.
 TICKER_BUCKETS = 8
 
 
@@ -49,43 +50,57 @@ def _unchanged(rows: DataFrame) -> DataFrame:
 
 @dataclass(frozen=True)
 class LiveView:
-    """A table and the steps that keep it current.
+    """A log of totals and the steps that keep it current.
 
-    ``prepare`` runs on the stream, ``summarise`` on each batch, ``combine`` merges a summary with the
-    stored rows, and ``present`` turns the stored rows into what readers see.
+    ``prepare`` runs on the stream, and ``measure`` gives a batch's rows the columns of ``keys`` and
+    ``merges``, by which they are added up. ``present`` turns the totals into what readers see.
     """
 
-    table: Table
-    summarise: Transform
-    combine: Combine
+    table: Log
+    keys: tuple[str, ...]
+    merges: Merges
+    measure: Transform = _unchanged
     present: Transform = _unchanged
     prepare: Transform = usable_quotes
-    output_mode: str = "append"
     source_schema: str = USD_QUOTES
 
     def start(self, stream: DataFrame, *, run_on: bool = False) -> StreamingQuery:
-        prepared = self.prepare(stream)
-        return start_batches(prepared, self.update, self.table.path, run_on=run_on, output_mode=self.output_mode)
+        return start_batches(self.prepare(stream), self.update, self.table.path, run_on=run_on)
 
     def update(self, batch: DataFrame, batch_id: int) -> None:
-        with cached(self.summarise(batch)) as summary:
-            self.table.merge(summary, self.combine, f"batch-{batch_id}")
+        self.table.add(self._add_up(self.measure(batch)), batch_id, self._add_up)
 
     def read(self, spark: SparkSession) -> DataFrame:
-        return self.present(self.table.read(spark).drop(*self.table.derived))
+        return self.present(self._add_up(self.table.read(spark)))
+
+    def _add_up(self, rows: DataFrame) -> DataFrame:
+        return merge_rows(rows, self.keys, self.merges)
 
 
-def _by_date(path: str, schema: str, time: str, sort_by: str = "ticker") -> Table:
-    return Table(path, f"{schema}, date date", ("date",), (sort_by,), {"date": date_of(time)})
+@dataclass(frozen=True)
+class Board:
+    """Each ticker's newest quote. That is one row per ticker, so Spark's state holds it."""
 
+    table: Table
+    read_instruments: Read
+    source_schema: str = USD_QUOTES
 
-def _by_ticker(path: str, schema: str) -> Table:
-    bucket = F.pmod(F.xxhash64("ticker"), F.lit(TICKER_BUCKETS))
-    return Table(path, f"{schema}, bucket int", ("bucket",), ("ticker",), {"bucket": bucket})
+    def start(self, quotes: DataFrame, *, run_on: bool = False) -> StreamingQuery:
+        newest = usable_quotes(quotes).groupBy("ticker").agg(F.max(F.struct("rate_time", *SIDES)).alias("quote"))
+        changes = newest.select("ticker", "quote.*")
+        return start_batches(changes, self.update, self.table.path, run_on=run_on, output_mode="update")
 
+    def update(self, changed: DataFrame, batch_id: int) -> None:
+        names = merge_rows(self.read_instruments(changed.sparkSession), ["ticker"], {"display_name": F.min})
+        with cached(changed.join(names, "ticker", "left")) as named:
+            self.table.merge(named, replace_keys("ticker"), f"batch-{batch_id}")
 
-def _add_up(keys: tuple[str, ...], merges: Merges) -> Combine:
-    return lambda stored, summary: merge_rows(stored.unionByName(summary), keys, merges)
+    def read(self, spark: SparkSession) -> DataFrame:
+        return self.table.read(spark).select("ticker", "display_name", "rate_time", *SIDES)
+
+
+def log_by_date(path: str, schema: str, time: str, sort_by: str = "ticker") -> Log:
+    return Log(path, f"{schema}, date date, era bigint", ("date", "era"), (sort_by,), {"date": date_of(time)})
 
 
 def _one() -> Column:
@@ -96,16 +111,15 @@ def minute_means(path: str) -> LiveView:
     """The mean bid and ask of each ticker and minute, repeats included."""
     sums = dict.fromkeys(("bid_sum", "ask_sum", "row_count"), F.sum)
 
-    def summarise(quotes: DataFrame) -> DataFrame:
-        rows = with_minute(quotes).withColumns({"bid_sum": F.col("bid"), "ask_sum": F.col("ask"), "row_count": _one()})
-        return merge_rows(rows, TICKER_MINUTE, sums)
+    def measure(quotes: DataFrame) -> DataFrame:
+        return with_minute(quotes).withColumns({"bid_sum": F.col("bid"), "ask_sum": F.col("ask"), "row_count": _one()})
 
     def present(totals: DataFrame) -> DataFrame:
         means = [(F.col(f"{side}_sum") / F.col("row_count")).alias(side) for side in SIDES]
         return totals.select(*TICKER_MINUTE, *means, "row_count")
 
     schema = "ticker string, quote_minute timestamp_ntz, bid_sum double, ask_sum double, row_count bigint"
-    return LiveView(_by_date(path, schema, "quote_minute"), summarise, _add_up(TICKER_MINUTE, sums), present)
+    return LiveView(log_by_date(path, schema, "quote_minute"), TICKER_MINUTE, sums, measure, present)
 
 
 def euro_rates(path: str) -> LiveView:
@@ -113,72 +127,48 @@ def euro_rates(path: str) -> LiveView:
     sums = dict.fromkeys(("mid_sum", "row_count"), F.sum)
     is_euro = F.col("ticker") == "EUR"
 
-    def summarise(quotes: DataFrame) -> DataFrame:
-        rows = with_minute(quotes).withColumns({"mid_sum": mid_price(), "row_count": _one()})
-        return merge_rows(rows, TICKER_MINUTE, sums)
+    def measure(quotes: DataFrame) -> DataFrame:
+        return with_minute(quotes).withColumns({"mid_sum": mid_price(), "row_count": _one()})
 
-    def combine(stored: DataFrame, summary: DataFrame) -> DataFrame:
-        totals = merge_rows(stored.select(summary.columns).unionByName(summary), TICKER_MINUTE, sums)
+    def present(totals: DataFrame) -> DataFrame:
         mids = totals.withColumn("usd_mid", F.col("mid_sum") / F.col("row_count"))
         euro = mids.where(is_euro).select("quote_minute", F.col("usd_mid").alias("euro_mid"))
-        return mids.join(euro, "quote_minute", "left").withColumn("euro_rate", F.col("usd_mid") / F.col("euro_mid"))
+        euro_rate = (F.col("usd_mid") / F.col("euro_mid")).alias("euro_rate")
+        return mids.where(~is_euro).join(euro, "quote_minute").select(*TICKER_MINUTE, "usd_mid", euro_rate)
 
-    def present(rates: DataFrame) -> DataFrame:
-        return rates.where(~is_euro & F.col("euro_rate").isNotNull()).select(*TICKER_MINUTE, "usd_mid", "euro_rate")
-
-    schema = (
-        "ticker string, quote_minute timestamp_ntz, mid_sum double, row_count bigint, usd_mid double, euro_rate double"
-    )
-    return LiveView(_by_date(path, schema, "quote_minute"), summarise, combine, present)
+    schema = "ticker string, quote_minute timestamp_ntz, mid_sum double, row_count bigint"
+    return LiveView(log_by_date(path, schema, "quote_minute"), TICKER_MINUTE, sums, measure, present)
 
 
 def sliding_summaries(path: str, hours: int = 24) -> LiveView:
     """A summary per ticker of every window of ``hours`` that starts on a full hour.
 
-    Quotes are reduced to hours first, so it is those, not the quotes, that enter many windows.
+    Totals are kept by the hour, so it is those, not the quotes, that enter many windows.
     """
-    keys = ("ticker", "window_start")
     merges = {"row_count": F.sum, "max_bid": F.max, "min_bid": F.min, "mid_sum": F.sum}
 
-    def summarise(quotes: DataFrame) -> DataFrame:
+    def measure(quotes: DataFrame) -> DataFrame:
         values = {"row_count": _one(), "max_bid": F.col("bid"), "min_bid": F.col("bid"), "mid_sum": mid_price()}
-        hourly = merge_rows(with_block(quotes, HOUR).withColumns(values), ("ticker", "block"), merges)
-        windows = hourly.withColumn("window_start", F.window("block", f"{hours} hours", "1 hour").start)
-        return merge_rows(windows, keys, merges)
+        return with_block(quotes, HOUR).withColumns(values)
 
-    def present(totals: DataFrame) -> DataFrame:
+    def present(hourly: DataFrame) -> DataFrame:
+        windows = hourly.withColumn("window_start", F.window("block", f"{hours} hours", "1 hour").start)
+        totals = merge_rows(windows, ("ticker", "window_start"), merges)
         return totals.withColumn("mean_mid", F.col("mid_sum") / F.col("row_count")).drop("mid_sum")
 
-    schema = (
-        "ticker string, window_start timestamp_ntz, row_count bigint, max_bid double, min_bid double, mid_sum double"
-    )
-    return LiveView(_by_date(path, schema, "window_start"), summarise, _add_up(keys, merges), present)
-
-
-def latest_quotes(path: str, read_instruments: Read) -> LiveView:
-    """A board of each ticker's newest quote. That is one row per ticker, so Spark's state holds it."""
+    schema = "ticker string, block timestamp_ntz, row_count bigint, max_bid double, min_bid double, mid_sum double"
+    return LiveView(log_by_date(path, schema, "block"), ("ticker", "block"), merges, measure, present)
 
-    def newest(quotes: DataFrame) -> DataFrame:
-        board = usable_quotes(quotes).groupBy("ticker").agg(F.max(F.struct("rate_time", *SIDES)).alias("quote"))
-        return board.select("ticker", "quote.*")
 
-    def with_names(changed: DataFrame) -> DataFrame:
-        names = merge_rows(read_instruments(changed.sparkSession), ["ticker"], {"display_name": F.min})
-        return changed.join(names, "ticker", "left")
-
-    return LiveView(
-        _by_ticker(path, f"{QUOTE}, display_name string"),
-        summarise=with_names,
-        combine=replace_keys("ticker"),
-        present=lambda board: board.select("ticker", "display_name", "rate_time", *SIDES),
-        prepare=newest,
-        output_mode="update",
-    )
+def latest_quotes(path: str, read_instruments: Read) -> Board:
+    """A board of each ticker's newest quote, with its name on the page."""
+    bucket = {"bucket": F.pmod(F.xxhash64("ticker"), F.lit(TICKER_BUCKETS))}
+    table = Table(path, f"{QUOTE}, display_name string, bucket int", ("bucket",), ("ticker",), bucket)
+    return Board(table, read_instruments)
 
 
 def range_breakouts(path: str, read_history: Read, lower: float = 0.9995, upper: float = 1.0005) -> LiveView:
     """One alert per ticker, day and direction in which a bid left the previous day's stored range."""
-    keys = (*TICKER_DAY, "direction")
     bid, rising = F.col("bid"), F.col("direction") == "up"
 
     def furthest(name: str) -> Column:
@@ -195,59 +185,57 @@ def range_breakouts(path: str, read_history: Read, lower: float = 0.9995, upper:
             F.min(F.when(F.col("min_bid") > 0, F.col("min_bid"))).cast("double").alias("low"),
         )
 
-    def summarise(quotes: DataFrame) -> DataFrame:
+    def measure(quotes: DataFrame) -> DataFrame:
         dated = with_trade_date(upper_tickers(quotes))
         tests = F.array(F.when(bid > upper * F.col("high"), "up"), F.when(bid < lower * F.col("low"), "down"))
         limits = broadcast_if_small(pin(limits_for(dated)))
         tested = dated.join(limits, list(TICKER_DAY)).withColumn("direction", F.explode(tests))
         limit = F.when(rising, F.col("high")).otherwise(F.col("low"))
         values = {"limit_price": limit, "first_time": F.col("rate_time"), "furthest_bid": bid}
-        return merge_rows(tested.dropna(subset="direction").withColumns(values), keys, merges)
+        return tested.dropna(subset="direction").withColumns(values)
 
     schema = (
         "ticker string, trade_date date, direction string, "
         "limit_price double, first_time timestamp_ntz, furthest_bid double"
     )
-    return LiveView(Table(path, schema, ("trade_date",), ("ticker",)), summarise, _add_up(keys, merges))
+    return LiveView(log_by_date(path, schema, "trade_date"), (*TICKER_DAY, "direction"), merges, measure)
 
 
 def quote_sessions(path: str, silence: timedelta = 30 * MINUTE) -> LiveView:
     """The stretches in which a ticker was never silent for longer than ``silence``.
 
-    Quotes in one block of that length always belong together, so a batch is reduced to such blocks.
-    These and the stored sessions are intervals, and those that come close enough become one.
+    Quotes in one block of that length always belong together, so totals are kept by such blocks. A block
+    whose first quote follows the one before closely enough continues its session.
     """
     merges = {"session_start": F.min, "session_end": F.max, "row_count": F.sum, "min_bid": F.min, "max_bid": F.max}
 
-    def summarise(quotes: DataFrame) -> DataFrame:
+    def measure(quotes: DataFrame) -> DataFrame:
         time, bid = F.col("rate_time"), F.col("bid")
         values = {"session_start": time, "session_end": time, "row_count": _one(), "min_bid": bid, "max_bid": bid}
-        return merge_rows(with_block(quotes, silence).withColumns(values), ("ticker", "block"), merges).drop("block")
+        return with_block(quotes, silence).withColumns(values)
 
-    def combine(stored: DataFrame, summary: DataFrame) -> DataFrame:
-        order = Window.partitionBy("ticker").orderBy("session_start", "session_end")
-        reached = F.max("session_end").over(order.rowsBetween(Window.unboundedPreceding, -1))
-        intervals = stored.unionByName(summary).withColumn("opens", F.col("session_start") - reached > F.lit(silence))
-        numbered = intervals.withColumn("session", F.count_if("opens").over(order))
-        return merge_rows(numbered, ("ticker", "session"), merges)
+    def present(blocks: DataFrame) -> DataFrame:
+        order = Window.partitionBy("ticker").orderBy("block")
+        opens = F.col("session_start") - F.lag("session_end").over(order) > F.lit(silence)
+        numbered = blocks.withColumn("opens", opens).withColumn("session", F.count_if("opens").over(order))
+        return merge_rows(numbered, ("ticker", "session"), merges).drop("session")
 
     schema = (
-        "ticker string, session_start timestamp_ntz, session_end timestamp_ntz, "
+        "ticker string, block timestamp_ntz, session_start timestamp_ntz, session_end timestamp_ntz, "
         "row_count bigint, min_bid double, max_bid double"
     )
-    return LiveView(_by_ticker(path, schema), summarise, combine)
+    return LiveView(log_by_date(path, schema, "block"), ("ticker", "block"), merges, measure, present)
 
 
 def poll_health(path: str) -> LiveView:
     """How many of the price service's answers per pair and hour were priced, refused or broken."""
-    keys, kinds = ("pair", "hour_start"), ("priced", "refused", "broken")
+    kinds = ("priced", "refused", "broken")
     sums = dict.fromkeys(("polls", *kinds), F.sum)
 
-    def summarise(responses: DataFrame) -> DataFrame:
+    def measure(responses: DataFrame) -> DataFrame:
         counts = {"polls": _one(), **{kind: (F.col("kind") == kind).cast("bigint") for kind in kinds}}
-        hourly = responses.withColumn("hour_start", floor_time("polled_at", HOUR))
-        return merge_rows(hourly.withColumns(counts), keys, sums)
+        return responses.withColumn("hour_start", floor_time("polled_at", HOUR)).withColumns(counts)
 
     schema = "pair string, hour_start timestamp_ntz, polls bigint, priced bigint, refused bigint, broken bigint"
-    table = _by_date(path, schema, "hour_start", "pair")
-    return LiveView(table, summarise, _add_up(keys, sums), prepare=answer_kinds, source_schema=POLL_RESPONSES)
+    table = log_by_date(path, schema, "hour_start", "pair")
+    return LiveView(table, ("pair", "hour_start"), sums, measure, prepare=answer_kinds, source_schema=POLL_RESPONSES)

@@ -2,9 +2,11 @@
 
 from __future__ import annotations
 
+import io
 import json
 from collections import Counter
 from collections.abc import Mapping, Sequence
+from contextlib import redirect_stdout
 from datetime import date, datetime
 from decimal import Decimal
 from pathlib import Path
@@ -53,6 +55,12 @@ def bag_of(result: DataFrame, *columns: str) -> Counter:
     return Counter(rows_of(result, *columns))
 
 
+def plan_of(result: DataFrame) -> str:
+    with redirect_stdout(io.StringIO()) as text:
+        result.explain("formatted")
+    return text.getvalue()
+
+
 def price_object(pair: str, time: datetime, bid: object, ask: object) -> dict:
     return {"instrument": pair, "time": str((time - EPOCH) // MICROSECOND), "bid": bid, "ask": ask}
 

@@ -94,7 +94,9 @@ def test_recovery_and_upkeep_from_outside_tables(spark, lake, quotelake, tmp_pat
     quotelake(f"reprocess --records {records}")
     quotelake(f"records-to-daily --records {records}")
     assert lake.replayed_quotes.read(spark).count() == lake.store.read_lines(spark).count() == 1
-    assert rows_of(lake.live_daily("delivered_daily").read(spark), "close_bid") == [(1.5,)]
+    assert quotelake("show --table delivered_daily", "close_bid") == [(1.5,)]
+    assert quotelake("history-chart --daily-table delivered_daily --tickers eur", "eur_close_bid") == [(1.5,)]
+    quotelake("join-pieces")
 
     quotelake(f"import-quotes --quotes {quotes}")
     quotelake(f"merge-quotes --records {records}")
@@ -103,6 +105,17 @@ def test_recovery_and_upkeep_from_outside_tables(spark, lake, quotelake, tmp_pat
     assert quotelake("upsert-daily", "ticker", "outcome") == [("eur", "replaced"), ("gbp", "inserted")]
     closes = rows_of(lake.daily(spark).read(spark), "ticker", "close_bid")
     assert sorted(closes) == [("eur", 1.5), ("gbp", 3), ("xau", 9)]
+    assert quotelake("repair-history", "outcome") == [("beyond_repair",)] * 3
+
+
+def test_from_stream_records_to_the_stored_history_and_the_delivery_report(quotelake, tmp_path):
+    text = payload("USD_JPY", NOON, 125, 128)
+    records = write_table(tmp_path / "records.parquet", schemas.STREAM_RECORDS, [record(1, NOON, text)])
+    polls = write_table(tmp_path / "polls.parquet", schemas.POLL_RESPONSES, [(7, "USD_JPY", NOON, text)])
+    quotelake(f"records-to-history --records {records}")
+    assert quotelake("history-chart --tickers jpy", "jpy_close_bid") == [(0.008,)]
+    quotelake(f"poll-delivery --responses {polls} --records {records}")
+    assert quotelake("show --table polled_quotes", "response_id", "record_count") == [(7, 1)]
 
 
 def test_every_live_table_can_be_kept_shown_and_read_as_plain_parquet(spark, lake, quotelake, odd_dir, pool):

@@ -10,6 +10,7 @@ import pytest
 
 from quotelake.functions.times import MINUTE
 from quotelake.jobs import compaction, daily, publish, quote_table, recovery
+from quotelake.operators.history_quality import faulty_days
 from quotelake.operators.quotes import QUOTE_COLUMNS
 from quotelake.sources import schemas
 from quotelake.sources.csv_store import CsvStore
@@ -100,7 +101,7 @@ def test_recomputed_days_replace_their_rows_and_no_others(spark, lake, job, yen)
     table = lake.daily(spark)
     table.replace_partitions(frame(spark, schemas.DAILY_HISTORY, stored))
     for _ in range(2):
-        job(frame(spark, schemas.USD_QUOTES, quotes), table)
+        job(frame(spark, schemas.USD_QUOTES, quotes), table, lake.quarantine)
         assert [row[::2] for row in closes_in(spark, table)] == [("eur", 2), ("gbp", 7), ("gbp", 7), ("jpy", yen)]
 
 
@@ -150,12 +151,20 @@ def test_compacted_files_are_in_time_order_and_have_nothing_left_to_drop(spark,
     assert sorted(rows_of(again, "object_key", "lines_read", "lines_kept")) == sorted(kept)
 
 
-def test_compaction_keeps_the_lines_of_files_whose_keys_are_no_folder_names(spark, lake):
-    keys = ["", "%" * 80, "x" * 400, "x" * 401, "Ünï/2015/11/03/a.csv", "../2015/11/03/..", "*/2015/11/03/a b:c"]
+def test_compaction_keeps_every_key_and_day_reads_find_odd_ones(spark, lake):
+    days = [f"{ticker}/2015/11/03/{name}" for ticker, name in (("Ünï", "a.csv"), ("..", ".."), ("*", "a b:c+%41~"))]
+    days += [f"{'é' * 300}/2015/11/03/{'x' * 400}", "EUR/2015/11/03/~arrived-2015-11-03"]
+    keys = [*days, "", "%" * 80, "x" * 400, "x" * 401, "a/b/2015/11/03/c"]
     lines = frame(spark, schemas.QUOTE_LINES, [(key, "EUR,2015-11-03 10:00,1,2") for key in keys * 2])
-    report = compaction.compact_files(lines, lake.store, lake.quarantine)
+    for _ in range(2):
+        report = compaction.compact_files(lines, lake.store, lake.quarantine)
     assert dict(rows_of(report, "object_key", "lines_kept")) == dict.fromkeys(keys, 1)
-    assert list(bag_of(lake.store.read_lines(spark), "object_key").values()) == [1] * len(keys)
+
+    def keys_found(*choice):
+        return sorted(key for (key,) in rows_of(lake.store.read_lines(spark, *choice), "object_key"))
+
+    assert keys_found() == sorted(keys)
+    assert keys_found([TUESDAY]) == keys_found([TUESDAY], [key.split("/")[0] for key in days]) == sorted(days)
 
 
 def test_a_compacted_archive_replays_to_the_same_quotes_and_has_nothing_left_to_drop(spark, lake, odd_dir, tmp_path):
@@ -179,3 +188,39 @@ def test_reprocessing_adds_each_record_of_a_missing_minute_once(spark, lake):
         recovery.reprocess_missed(frame(spark, schemas.STREAM_RECORDS, records), lake.store)
     expected = ["EUR,2015-11-03 12:00,7.0,9.0", "EUR,2015-11-03 12:01,2.0,9.0", "EUR,2015-11-03 12:01,3.0,9.0"]
     assert sorted(rows_of(lake.store.read_lines(spark), "csv_line")) == [(line,) for line in expected]
+
+
+def test_two_publishes_keep_both_sets_of_rejects_and_a_rerun_adds_none(spark, lake):
+    for number, text in ((1, "down"), (2, "still down"), (2, "still down")):
+        responses = frame(spark, schemas.POLL_RESPONSES, [(number, "EUR_USD", NOON, text)])
+        publish.publish_responses(responses, lake.landing, lake.quarantine)
+    assert sorted(rows_of(lake.quarantine.read(spark), "content", "copies")) == [("down", 1), ("still down", 1)]
+
+
+@pytest.mark.parametrize("price", [2e18, 1e-21])
+def test_a_price_that_the_table_cannot_hold_never_overwrites_a_row(spark, lake, price):
+    table = lake.daily(spark)
+    table.replace_partitions(frame(spark, schemas.DAILY_HISTORY, [daily_row("eur", TUESDAY, 7)]))
+    quotes = frame(spark, schemas.USD_QUOTES, [("EUR", NOON, price, 1.0, NOON), ("JPY", NOON, 3.0, 4.0, NOON)])
+    daily.upsert_from_quotes(quotes, table, lake.quarantine)
+    lines = lines_of(spark, f"EUR,2015-11-03 10:00,{price},1", "JPY,2015-11-03 10:00,3,4")
+    daily.load_yesterday(lines, WEDNESDAY, table, lake.quarantine)
+    with pytest.raises(Exception, match="doesn't fit decimal"):
+        daily.upsert_days(frame(spark, schemas.DAILY_METRICS, [("eur", TUESDAY, *[price] * 8)]), table)
+    assert closes_in(spark, table) == [("eur", TUESDAY, 7), ("jpy", TUESDAY, 3)]
+    assert bag_of(lake.quarantine.read(spark), "origin", "reason") == {("eur/2015-11-03", "price_out_of_range"): 2}
+
+
+def test_an_audit_of_the_stored_repair_finds_only_days_beyond_repair(spark, lake, data_dir):
+    table = lake.daily(spark, by_month=True)
+    table.replace_partitions(read_table(spark, data_dir, "daily_history"))
+    changed = daily.repair_stored_days(spark, table)
+    assert set(rows_of(changed, "outcome")) == {("repaired",), ("beyond_repair",)}
+    hopeless = rows_of(changed.where("outcome = 'beyond_repair'"), "ticker", "trade_date")
+    assert set(rows_of(faulty_days(table.read(spark)), "ticker", "trade_date")) == set(hopeless)
+
+
+def test_a_backfill_of_one_day_does_not_look_at_the_lines_of_others(spark, lake):
+    lines = lines_of(spark, *[f"EUR,2015-11-0{day} 10:00,{bid},9" for day in (2, 3, 4) for bid in (1, None)])
+    daily.backfill(lines, lake.daily(spark), lake.quarantine, TUESDAY, TUESDAY)
+    assert rows_of(lake.quarantine.read(spark), "content") == [("EUR,2015-11-03 10:00,None,9",)]

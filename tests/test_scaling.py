@@ -2,33 +2,29 @@
 
 from __future__ import annotations
 
-import io
 import random
 import re
 import statistics
-from contextlib import redirect_stdout
 
 import pytest
-from pyspark.sql import Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from quotelake.functions.times import DAY, HOUR, MINUTE, SECOND
+from quotelake.jobs.serving import last_days_from_files
 from quotelake.operators import blocks, charts
+from quotelake.operators.csv_lines import lines_of_days
 from quotelake.operators.joins import broadcast_if_small, prefilter
 from quotelake.operators.quantiles import summarise_distinct
 from quotelake.plans.catalog import QUERIES
+from quotelake.session import MAX_BLOCK_ROWS
 from quotelake.sources import schemas
-from tests.tables import at, bag_of, daily_row, frame, on, rows_of
+from tests.compare import assert_same_rows, run_sql, sql_of
+from tests.tables import at, bag_of, daily_row, frame, on, plan_of, rows_of, write_tables
 
 START = at("2015-10-01")
 
 
-def plan_of(result) -> str:
-    with redirect_stdout(io.StringIO()) as text:
-        result.explain("formatted")
-    return text.getvalue()
-
-
 def steps_of(result) -> list[str]:
     return re.findall(r"^\(\d+\) (\w+)", plan_of(result), re.MULTILINE)
 
@@ -47,7 +43,7 @@ def test_a_third_of_the_quotes_in_one_hour_is_too_much_even_below_the_limit(spar
     assert blocks.plan_blocks(frame(spark, schemas.QUOTE, quotes), ["ticker"]).length == SECOND
 
 
-def test_only_the_crowded_ticker_day_is_cut_into_seconds(cramped):
+def test_only_the_crowded_hour_is_cut_into_seconds(cramped):
     quotes = frame(cramped, schemas.QUOTE, quotes_every(SECOND / 10, 300) * 3 + quotes_every(MINUTE, 120, "JPY"))
     sizes = blocks.points_in_blocks(quotes, {"bid": F.max}).groupBy("ticker", "block").count()
     assert bag_of(sizes, "ticker", "count") == {("EUR", 10): 30, ("JPY", 60): 2}
@@ -143,3 +139,56 @@ def test_a_date_range_reads_only_its_folders_and_metrics(spark, lake):
     plan = plan_of(charts.date_range(table.read(spark), "eur", ["max_ask"], "2015/1/1", "2015/1/3"))
     assert re.search(r"PartitionFilters: .*>= 2015-01-01.*<= 2015-01-03", plan)
     assert "ReadSchema: struct<ticker:string,max_ask:decimal(38,20)>" in plan
+
+
+@pytest.mark.parametrize("query", ["historical_range", "historical_overlay"])
+def test_a_historical_read_pushes_its_tickers_to_the_scan(spark, odd_dir, query):
+    assert re.search(r"PushedFilters: .*In\(ticker, .*eur", plan_of(QUERIES[query](spark, odd_dir)))
+
+
+@pytest.mark.parametrize("query", ["historical_chart", "last_24h_chart"])
+def test_a_request_unpacks_only_the_points_within_its_bounds(spark, odd_dir, query):
+    assert "inline(slice(points" in plan_of(QUERIES[query](spark, odd_dir))
+
+
+def test_only_the_ticker_days_that_requests_need_are_opened_and_parsed(spark, lake):
+    lake.store.append(frame(spark, schemas.QUOTE, quotes_every(DAY, 5) + quotes_every(DAY, 5, "JPY")))
+    requests = frame(spark, schemas.CHART_REQUESTS, [(1, START + 2 * DAY, "eur", None, "daily", None, None, None)])
+    needed = lines_of_days(lake.store.read_lines(spark), charts.last_days_wanted(requests))
+    assert sorted(line[:14] for (line,) in rows_of(needed, "csv_line")) == ["EUR,2015-10-02", "EUR,2015-10-03"]
+    assert len(last_days_from_files(requests, lake.store).inputFiles()) == 2
+
+
+def test_daily_metrics_beyond_the_broadcast_limit_reduce_the_quotes_before_any_shuffle(cramped, odd_dir):
+    result = QUERIES["daily_metrics"](cramped, odd_dir)
+    steps = steps_of(result)
+    assert steps.index("WindowGroupLimit") < steps.index("Exchange")
+    assert plan_of(result).count("usd_quotes") == len(re.findall(r"rank\(.*\), 1, Partial", plan_of(result))) == 2
+
+
+def window_sizes(result):
+    """For each window in the plan of ``result``, the most rows that one of its partitions holds."""
+    spark, waiting = result.sparkSession, [result._jdf.queryExecution().analyzed()]
+    sql = spark._jvm.org.apache.spark.sql
+    while waiting:
+        node = waiting.pop()
+        waiting += [node.children().apply(place) for place in range(node.children().size())]
+        if node.nodeName() == "Window":
+            keys = sql.catalyst.plans.logical.Project(node.partitionSpec(), node.child())
+            rows = DataFrame(sql.classic.Dataset.ofRows(spark._jsparkSession, keys), spark)
+            yield rows.groupBy(rows.columns).count().agg(F.max("count")).first()[0]
+
+
+@pytest.mark.parametrize("query", ["price_spikes", "stale_price_runs"])
+def test_no_window_holds_a_busy_ticker_whole(spark, tmp_path, query):
+    session, limit = spark.newSession(), 15_000
+    session.conf.set(MAX_BLOCK_ROWS.setting, limit)
+    times = [START + n * SECOND / 4 for n in range(4 * 3600 * 5)]
+    times += [START + HOUR + n * SECOND / 999 for n in range(9000)]
+    quotes = [("EUR", time, 1.1 if n % 9001 == 9000 else 1.0, 2.0, time) for n, time in enumerate(times)]
+    data_dir = write_tables(tmp_path, {"usd_quotes": quotes})
+    result = QUERIES[query](session, data_dir)
+    assert_same_rows(result.toArrow(), run_sql(sql_of(query), data_dir))
+    sizes = list(window_sizes(result))
+    assert len(sizes) >= 3
+    assert max(sizes) <= limit

@@ -50,6 +50,24 @@ def test_a_change_is_applied_once_however_often_it_is_offered(spark, table):
     for change in ("first", "first", "second", "second"):
         table.merge(frame(spark, COUNTS, [("a", 1, 1)]), add_up, change)
     assert rows_of(table.read(spark)) == [("a", 2, 1)]
+    left = [path.relative_to(table.path).as_posix() for path in Path(table.path).glob("_merges/*/*")]
+    assert sorted(left) == ["_merges/applied/second", "_merges/opening/first"]
+
+
+def test_an_append_that_breaks_off_between_two_folders_is_completed_once(spark, table, monkeypatch):
+    rows, move = frame(spark, COUNTS, [("a", 1, 1), ("b", 1, 2)]), files.move
+    table.append(rows, "first")
+
+    def fail_at_second_folder(session, source, target):
+        if "day=2" in target:
+            raise OSError("made-up failure")
+        move(session, source, target)
+
+    with monkeypatch.context() as patch, pytest.raises(OSError):
+        patch.setattr(files, "move", fail_at_second_folder)
+        table.append(rows, "second")
+    table.append(rows, "second")
+    assert bag_of(table.read(spark)) == {("a", 1, 1): 2, ("b", 1, 2): 2}
 
 
 @pytest.mark.parametrize(
@@ -80,12 +98,32 @@ def test_a_merge_that_breaks_off_is_completed_by_its_retry(spark, table, monkeyp
 
 
 def test_the_csv_store_keeps_every_digit_and_takes_a_batch_once(spark, lake):
-    for batch in ("1", "1", "2"):
+    for batch in ("1", "1", "2", "2"):
         lake.store.append(frame(spark, schemas.QUOTE, QUOTES), batch)
     expected = {(ticker, time.replace(second=0), bid, ask): 2 for ticker, time, bid, ask in QUOTES}
     assert bag_of(quotes_of_lines(lake.store.read_lines(spark))) == expected
-    (file,) = Path(lake.store.path).glob("ticker=EUR/year=2015/month=10/day=31/part=batch-1/part-*")
-    assert file.read_text() == "EUR,2015-10-31 23:59,1.1,1.2\n"
+    pieces = Path(lake.store.path).glob("ticker=EUR/year=2015/month=10/day=31/part=TODAYS-DATA.csv/part-*")
+    assert [piece.read_text() for piece in pieces] == ["EUR,2015-10-31 23:59,1.1,1.2\n"] * 2
+
+
+def test_joining_pieces_leaves_one_file_a_day_even_if_it_breaks_off(spark, lake, monkeypatch):
+    for quotes in (QUOTES, QUOTES[1:], QUOTES[1:]):
+        lake.store.append(frame(spark, schemas.QUOTE, quotes))
+    lines = bag_of(lake.store.read_lines(spark), "object_key", "csv_line")
+    whole = lake.store.read_lines(spark, [on("2015-10-31")]).inputFiles()
+
+    def die_between_dropping_and_moving(*arguments):
+        for piece in Path(lake.store.path).glob("ticker=JPY/*/*/*/*/part-*"):
+            piece.unlink()
+        raise OSError("made-up failure")
+
+    with monkeypatch.context() as patch, pytest.raises(OSError):
+        patch.setattr("quotelake.sources.table.write_partitions", die_between_dropping_and_moving)
+        lake.store.join_pieces(spark)
+    lake.store.join_pieces(spark)
+    assert bag_of(lake.store.read_lines(spark), "object_key", "csv_line") == lines
+    assert len(lake.store.read_lines(spark).inputFiles()) == 3
+    assert lake.store.read_lines(spark, [on("2015-10-31")]).inputFiles() == whole
 
 
 def test_the_csv_store_opens_only_the_day_files_asked_for_in_either_layout(spark, lake):
@@ -114,13 +152,14 @@ def test_the_archive_returns_records_character_for_character(spark, lake):
     assert (keys.total(), keys["2015/10/27/RAW-DATA-1",]) == (6, 2)
 
 
-def test_a_repeated_load_replaces_only_its_own_rejects(spark, lake):
+def test_a_repeated_load_keeps_its_earlier_rejects_and_adds_none_twice(spark, lake):
     assert lake.quarantine.read(spark).isEmpty()
-    for load, text in (("one", "old"), ("two", "other"), ("one", "new")):
-        rejects = frame(spark, "file string, text string, reason string", [("f", text, "why")] * 2)
+    loads = ("one", "old", 2), ("two", "old", 2), ("one", None, 2), ("one", None, 2), ("one", "old", 3)
+    for load, text, copies in loads:
+        rejects = frame(spark, "file string, text string, reason string", [("f", text, "why")] * copies)
         lake.quarantine.put(rejects, load, origin="file", content="text")
-    stored = rows_of(lake.quarantine.read(spark), "load", "content", "copies")
-    assert sorted(stored) == [("one", "new", 2), ("two", "other", 2)]
+    stored = lake.quarantine.read(spark).groupBy("load", "content").sum("copies")
+    assert set(rows_of(stored)) == {("one", "old", 3), ("one", None, 2), ("two", "old", 2)}
 
 
 def test_pinned_rows_lie_in_the_shared_folder_until_their_scope_ends(spark):

@@ -4,23 +4,27 @@ from __future__ import annotations
 
 import random
 import time
+from dataclasses import replace
 from pathlib import Path
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
 from pyspark.sql import functions as F
 
 from quotelake.functions.times import DAY, HOUR, MINUTE
+from quotelake.jobs.serving import last_days_as_known
+from quotelake.operators.charts import historical_series
 from quotelake.operators.csv_lines import parse_lines
 from quotelake.operators.quotes import QUOTE_COLUMNS
 from quotelake.sources import schemas
 from quotelake.sources.lake import Lake
-from quotelake.sources.readers import read_table, stream_folder
-from quotelake.streaming import consumers, daily, dedup, views
+from quotelake.sources.readers import read_table, stream_folder, stream_table
+from quotelake.streaming import consumers, daily, dedup, poll_delivery, views
 from quotelake.streaming.runner import await_all, start_batches
 from tests.compare import assert_same_rows, run_sql, sql_of
 from tests.odd_tables import ODD_TABLES
-from tests.tables import at, payload, record, rows_of, write_table
+from tests.tables import at, frame, payload, plan_of, record, rows_of, write_table
 
 NOON = at("2015-11-03 12:00")
 
@@ -48,6 +52,25 @@ def run_chain(spark, records, lake, data_dir):
     return table.read(spark)
 
 
+def run_history_chart(spark, records, lake, data_dir):
+    table = lake.daily(spark, by_month=True)
+    if not Path(table.path).exists():
+        table.replace_partitions(read_table(spark, data_dir, "daily_history"))
+    daily.start_records_to_history(records, table, lake.quarantine).awaitTermination()
+    return historical_series(read_table(spark, data_dir, "chart_requests"), table.read(spark))
+
+
+def run_24h_chart(spark, records, lake, data_dir):
+    consumers.start_quote_logger(records, lake.delivered_quotes, lake.quarantine).awaitTermination()
+    return last_days_as_known(read_table(spark, data_dir, "chart_requests"), lake.delivered_quotes)
+
+
+def run_poll_delivery(spark, records, lake, data_dir):
+    view = poll_delivery.polled_quotes(lake.path("view"))
+    view.start(poll_delivery.both_streams(stream_table(spark, data_dir, "poll_responses"), records)).awaitTermination()
+    return view.read(spark)
+
+
 def run_daily_metrics(spark, quotes, lake, data_dir):
     daily.start_daily_metrics(quotes, lake.live_daily("daily")).awaitTermination()
     return lake.live_daily("daily").read(spark)
@@ -76,6 +99,9 @@ STREAMS = {
     "stream_ingest_processed": ("stream_records", run_processor),
     "stream_two_consumers": ("stream_records", run_both_consumers),
     "stream_to_daily_table": ("stream_records", run_chain),
+    "stream_to_history_chart": ("stream_records", run_history_chart),
+    "stream_to_24h_chart": ("stream_records", run_24h_chart),
+    "stream_poll_delivery": ("stream_records", run_poll_delivery),
     "stream_daily_metrics": ("usd_quotes", run_daily_metrics),
     "stream_dedup": ("usd_quotes", run_dedup),
     "stream_minute_means": ("usd_quotes", run_view(views.minute_means)),
@@ -151,13 +177,54 @@ def test_a_late_record_revises_its_own_date_and_rewrites_no_other(spark, lake, l
     assert rows_of(lake.quarantine.read(spark), "reason") == [("bad_price",)]
 
 
-def test_recent_dedup_drops_prompt_repeats_and_keeps_old_quotes(spark, lake, land):
-    quote, rival, old = ("EUR", NOON, 1.0, 2.0), ("EUR", NOON, 1.0, 3.0), ("EUR", NOON - 9 * DAY, 1.0, 2.0)
-    log = lake.quote_log("log")
-    for arrival, quotes in ((NOON, [quote, quote]), (NOON + 30 * MINUTE, [quote, rival, old])):
-        stream = land(schemas.USD_QUOTES, [(*entry, arrival) for entry in quotes])
-        dedup.start_recent_dedup(stream, log).awaitTermination()
-    assert sorted(rows_of(log.read(spark), *QUOTE_COLUMNS)) == [old, quote, rival]
+def data_files(path):
+    return set(Path(path).glob("*=*/**/part-*"))
+
+
+@pytest.mark.parametrize("build", [views.minute_means, views.euro_rates, views.sliding_summaries, views.quote_sessions])
+def test_a_batch_neither_reads_nor_rewrites_what_a_view_has_stored(spark, lake, build):
+    view = build(lake.path("view"))
+    view.update(frame(spark, schemas.QUOTE, [("EUR", NOON - n * MINUTE, 1.0, 2.0) for n in range(700)]), 0)
+    stored = data_files(view.table.path)
+    for file in stored:
+        # Made-up damage, which any read would trip over.
+        file.write_bytes(b"damaged")
+    view.update(frame(spark, schemas.QUOTE, [("EUR", NOON, 1.0, 2.0)]), 1)
+    (added,) = data_files(view.table.path) ^ stored
+    assert pq.read_metadata(added).num_rows == 1
+
+
+def test_packing_an_era_leaves_a_file_a_date_and_the_same_totals(spark, lake):
+    view = views.minute_means(lake.path("view"))
+    view = replace(view, table=replace(view.table, batches_per_era=3))
+    for batch_id in (0, 1, 2, 2, 3):
+        quotes = [("EUR", time, 1.0 + batch_id, 9.0) for time in (NOON, NOON - DAY)]
+        view.update(frame(spark, schemas.QUOTE, quotes), batch_id)
+    assert rows_of(view.read(spark), "bid", "row_count") == [(2.5, 4)] * 2
+    assert len(data_files(view.table.path)) == view.table.read(spark).count() == 4
+
+
+def test_dedup_pushes_the_minutes_of_a_batch_to_the_scan_of_its_log(spark, lake, monkeypatch):
+    log, offered = lake.quote_log("log"), []
+    quotes = [("EUR", NOON - n * MINUTE, 1.0, 2.0) for n in range(700)]
+    dedup.add_new_quotes(log, frame(spark, schemas.QUOTE, quotes), 0)
+    dedup.add_new_quotes(log, frame(spark, schemas.QUOTE, [*quotes[::7], ("EUR", NOON, 1.0, 3.0)]), 1)
+    assert log.read(spark).count() == 701
+
+    monkeypatch.setattr(type(log), "add", lambda self, rows, batch_id: offered.append(plan_of(rows)))
+    dedup.add_new_quotes(log, frame(spark, schemas.QUOTE, quotes[:1]), 2)
+    assert "GreaterThanOrEqual(rate_time,2015-11-03T12:00), LessThan(rate_time,2015-11-03T12:01)" in offered[0]
+
+
+def test_many_batches_leave_few_pieces_of_a_day_file_and_one_marker(spark, lake, tmp_path):
+    for number in range(9):
+        rows = [record(number, NOON, payload("EUR_USD", NOON, number + 1, 10))]
+        write_table(tmp_path / "source" / f"{number}.parquet", schemas.STREAM_RECORDS, rows)
+    records = stream_folder(spark, str(tmp_path / "source"), schemas.STREAM_RECORDS, files_per_batch=1)
+    consumers.start_processor(records, lake.store, lake.quarantine, join_every=4).awaitTermination()
+    assert sorted(rows_of(parse_lines(lake.store.read_lines(spark)), "bid")) == [(bid,) for bid in range(1, 10)]
+    assert len(data_files(lake.store.path)) == 2
+    assert [path.name for path in Path(lake.store.path).glob("_merges/*/*")] == ["batch-00000008"]
 
 
 def test_running_consumers_wait_for_more_and_can_be_stopped_alone(spark, lake, land):

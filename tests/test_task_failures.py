@@ -42,7 +42,7 @@ def backfilled(spark, lines, lake):
 
 
 def logged(spark, quotes, lake):
-    lake.quote_log("log").replace_partitions(usable_quotes(quotes).withColumn("batch_id", F.lit(0)))
+    lake.quote_log("log").add(usable_quotes(quotes), 0)
     return lake.quote_log("log").read(spark)
 
 
