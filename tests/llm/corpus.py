@@ -38,5 +38,6 @@ def sample_rows(data_dir: str, table: str) -> list[dict]:
 def run_sql(sql: str, data_dir: str | Path) -> pa.Table:
     with duckdb.connect() as connection:
         for name in ("documents", "pages", "embeddings"):
-            connection.register(name, pq.read_table(Path(data_dir, f"{name}.parquet")))
+            if (path := Path(data_dir, f"{name}.parquet")).exists():
+                connection.register(name, pq.read_table(path))
         return connection.sql(sql).to_arrow_table()
