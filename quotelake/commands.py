@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from quotelake.functions.times import DAY, PACIFIC, as_utc
-from quotelake.jobs import compaction, daily, quote_table, recovery, serving
+from quotelake.jobs import compaction, daily, quote_table, recovery, retirement, serving
 from quotelake.jobs.publish import publish_responses
 from quotelake.operators import charts
 from quotelake.operators.csv_lines import quotes_of_lines
@@ -170,6 +170,12 @@ def join_pieces(spark: SparkSession, lake: Lake, day: date | None = None) -> Non
     lake.store.join_pieces(spark, [day] if day else None)
 
 
+def retire(spark: SparkSession, lake: Lake, run_date: date | None = None) -> DataFrame:
+    """Take the day files from before yesterday to the cold store, if the daily table has their rows."""
+    run_date, history = run_date or datetime.now(UTC).date(), lake.daily(spark).read(spark)
+    return retirement.retire_files(lake.store, lake.cold_store, history, run_date)
+
+
 def compact(spark: SparkSession, lake: Lake, into: str, day: date | None = None, lines: str | None = None) -> DataFrame:
     """Write the CSV store, or one day of it, anew in another folder, without re-sent and bad lines."""
     _refuse_same(spark, into, lake.store.path)
@@ -283,6 +289,7 @@ COMMANDS = (
     reprocess,
     replay,
     join_pieces,
+    retire,
     compact,
     compact_archive,
     history_chart,

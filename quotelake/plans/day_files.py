@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from quotelake.functions.times import PACIFIC
-from quotelake.jobs import compaction, daily
+from quotelake.jobs import compaction, daily, retirement
 from quotelake.operators.charts import minute_series
 from quotelake.operators.csv_lines import parse_lines
 from quotelake.plans import inputs
@@ -43,3 +43,10 @@ def compact_quote_files(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write each day file anew without re-sent and bad lines; report what each one lost."""
     lake, lines = Lake.scratch(spark), inputs.csv_lines(spark, data_dir)
     return compaction.compact_files(lines, lake.store, lake.quarantine)
+
+
+def retire_day_files(spark: SparkSession, data_dir: str, run_date: date = date(2015, 11, 4)) -> DataFrame:
+    """Take the old, loaded day files of a copy of the CSV store to a cold store; report on each file."""
+    lake = Lake.scratch(spark)
+    lake.store.write_files(inputs.storable_lines(spark, data_dir), order=())
+    return retirement.retire_files(lake.store, lake.cold_store, inputs.history(spark, data_dir), run_date)

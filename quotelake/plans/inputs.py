@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from quotelake.operators.csv_lines import quotes_of_lines
 from quotelake.operators.payloads import check_records, dollar_quotes
@@ -19,6 +20,11 @@ def csv_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, "quote_lines")
 
 
+def storable_lines(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The CSV lines that a text file can hold as one line each, bad ones included."""
+    return csv_lines(spark, data_dir).where(F.col("csv_line").rlike(r"\A[^\r\n]+\z"))
+
+
 def csv_quotes(spark: SparkSession, data_dir: str) -> DataFrame:
     """The good lines of the CSV store, as quotes."""
     return quotes_of_lines(csv_lines(spark, data_dir))

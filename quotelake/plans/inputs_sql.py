@@ -30,6 +30,7 @@ PARSED_LINES = f"""(
                try_strptime(fields[2], '%Y-%m-%d %H:%M') AS rate_time,
                TRY_CAST(fields[3] AS DOUBLE) AS bid, TRY_CAST(fields[4] AS DOUBLE) AS ask
         FROM quote_lines))"""
+STORABLE_LINES = r"(FROM quote_lines WHERE regexp_full_match(csv_line, '[^\r\n]+'))"
 CSV_QUOTES = f"(SELECT object_key, ticker, rate_time, bid, ask FROM {PARSED_LINES} WHERE good)"
 
 

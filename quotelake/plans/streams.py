@@ -80,7 +80,7 @@ def stream_to_24h_chart(spark: SparkSession, data_dir: str) -> DataFrame:
 def stream_append_day_files(spark: SparkSession, data_dir: str) -> DataFrame:
     """Add the stream's quotes to a copy of the CSV store, leaving one file per key; report on each file."""
     lake, records = Lake.scratch(spark), stream_table(spark, data_dir, "stream_records")
-    before = inputs.csv_lines(spark, data_dir).where(F.col("csv_line").rlike(r"\A[^\r\n]+\z"))
+    before = inputs.storable_lines(spark, data_dir)
     lake.store.write_files(before, order=())
     consumers.start_processor(records, lake.store, lake.quarantine).awaitTermination()
     lake.store.join_pieces(spark)

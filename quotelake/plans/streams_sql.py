@@ -7,6 +7,7 @@ from quotelake.plans.inputs_sql import (
     DELIVERED_QUOTES,
     METRIC_COLUMNS,
     MINUTE_MEANS,
+    STORABLE_LINES,
     STORED_QUOTES,
     as_double,
     as_json,
@@ -110,9 +111,7 @@ STREAM_APPEND_DAY_FILES = f"""
 SELECT object_key, count(*) AS line_count, count(bid) AS added_lines, avg(bid) AS added_bid, avg(ask) AS added_ask,
        1 AS file_count
 FROM (SELECT ticker || strftime(rate_time, '/%Y/%m/%d/TODAYS-DATA.csv') AS object_key, bid, ask FROM {DELIVERED_QUOTES}
-      UNION ALL
-      SELECT object_key, NULL, NULL FROM quote_lines
-      WHERE csv_line <> '' AND NOT contains(csv_line, chr(10)) AND NOT contains(csv_line, chr(13)))
+      UNION ALL SELECT object_key, NULL, NULL FROM {STORABLE_LINES})
 GROUP BY object_key"""
 
 STREAM_POLL_DELIVERY = f"""

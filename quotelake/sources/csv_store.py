@@ -14,7 +14,9 @@ from urllib.parse import quote, quote_plus, unquote
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from quotelake.functions.form_fields import parse_date_text
 from quotelake.functions.times import date_folders, date_of, minute_text
+from quotelake.operators.joins import broadcast_if_small
 from quotelake.session import shuffle_partitions
 from quotelake.sources import files
 from quotelake.sources.table import Table, write_partitions
@@ -36,6 +38,12 @@ def is_file_of(day: date) -> Column:
     return F.col("object_key").contains(folder) & F.col("object_key").rlike(rf"\A[^/]+{folder}[^/]+\z")
 
 
+def file_date() -> Column:
+    """The real date in the ``object_key`` of a day file; null for any other key."""
+    key = F.col("object_key")
+    return F.when(key.rlike(DAY_KEY), parse_date_text(F.substring_index(F.substring_index(key, "/", 4), "/", -3)))
+
+
 @dataclass(frozen=True)
 class CsvStore:
     """Day files named ``TICKER/yyyy/MM/dd/file``.
@@ -73,7 +81,7 @@ class CsvStore:
         pieces = table.read_folders(spark, *_written_folders(days, None)).inputFiles()
         folders = Counter("/".join(unquote(piece).split("/")[-len(FOLDERS) - 1 : -1]) for piece in pieces)
         if scattered := [files.escape_pattern(folder) for folder, count in folders.items() if count > 1]:
-            table.rewrite(table.read_folders(spark, *scattered))
+            table.rewrite(self._unless_retired(self._read_pieces(spark, scattered)))
 
     def write_files(self, lines: DataFrame, order: Sequence[str] = ("quote_minute", "csv_line")) -> None:
         """Write each ``csv_line``, in ``order``, to the file that its ``object_key`` names, in that file's place.
@@ -96,6 +104,10 @@ class CsvStore:
         )
         write_partitions(ordered.select(*FOLDERS, "csv_line"), self.path, FOLDERS, "text")
 
+    def retire(self, pieces: DataFrame) -> None:
+        """Take each ``piece`` out of the store. Its file stays for the storage's own clean-up to remove."""
+        self._retired.append(pieces)
+
     def read_lines(
         self, spark: SparkSession, days: Sequence[date] | None = None, tickers: Sequence[str] | None = None
     ) -> DataFrame:
@@ -110,7 +122,7 @@ class CsvStore:
         )
         patterns = [f"{self.path}/{ticker}{day}" for ticker, day in plain if re.fullmatch(r"[^/:.][^/:]*", ticker)]
         found = [path for pattern in patterns for path in files.expand(spark, pattern)]
-        return written.unionByName(self._read_plain(spark, found)) if found else written
+        return self._unless_retired(written.unionByName(self._read_plain(spark, found)) if found else written)
 
     def _table(self, single_files: bool = False) -> Table:
         schema = ", ".join(f"{name} string" for name in ("value", *FOLDERS))
@@ -121,8 +133,22 @@ class CsvStore:
         """What each folder stands for whose ``text`` is too long for a ``name``."""
         return Table(f"{self.path}/_long_names/table", "name string, text string", ())
 
+    @property
+    def _retired(self) -> Table:
+        return Table(f"{self.path}/_retired/table", "piece string", ())
+
+    def _unless_retired(self, lines: DataFrame) -> DataFrame:
+        if not files.exists(lines.sparkSession, self._retired.path):
+            return lines
+        retired = broadcast_if_small(self._retired.read(lines.sparkSession))
+        return lines.join(retired, "piece", "anti").select(lines.columns)
+
+    def _read_pieces(self, spark: SparkSession, folders: Sequence[str]) -> DataFrame:
+        piece = F.substring_index(F.input_file_name(), "/", -len(FOLDERS) - 1)
+        return self._table().read_folders(spark, *folders).withColumn("piece", piece)
+
     def _read_written(self, spark: SparkSession, folders: Sequence[str]) -> DataFrame:
-        lines = self._table().read_folders(spark, *folders).withColumn("piece", F.input_file_name())
+        lines = self._read_pieces(spark, folders)
         texts = {name: F.try_url_decode(name) for name in ("ticker", "part")}
         if files.exists(spark, self._long_names.path):
             for name in texts:
@@ -138,11 +164,13 @@ class CsvStore:
         )
 
     def _read_plain(self, spark: SparkSession, paths: list[str]) -> DataFrame:
+        piece = F.substring_index("_metadata.file_path", "/", -len(FOLDERS))
         return spark.read.text(paths, lineSep="\n", recursiveFileLookup=True).select(
-            F.substring_index("_metadata.file_path", "/", -len(FOLDERS)).alias("object_key"),
+            F.url_decode(F.replace(piece, F.lit("+"), F.lit("%2B"))).alias("object_key"),
             F.col("value").alias("csv_line"),
             F.lit(None).cast("date").alias("ingest_date"),
-            F.col("_metadata.file_path").alias("piece"),
+            # Another program may add to a plain file, which then counts as a new piece.
+            F.concat_ws("#", piece, "_metadata.file_size").alias("piece"),
         )
 
 

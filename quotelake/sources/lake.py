@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from quotelake.functions.times import date_of
 from quotelake.sources import files, schemas
-from quotelake.sources.csv_store import CsvStore
+from quotelake.sources.csv_store import CsvStore, file_date
 from quotelake.sources.landing import Landing
 from quotelake.sources.log import Log
 from quotelake.sources.quarantine import Quarantine
@@ -47,6 +47,12 @@ class Lake:
         """The dollar quotes as day files."""
         return CsvStore(self.path("csv_store"))
 
+    @property
+    def cold_store(self) -> Table:
+        """The lines of retired day files, unchanged, with their keys and the pieces that they came from."""
+        schema = f"{schemas.QUOTE_LINES}, piece string, file_date date"
+        return Table(self.path("cold_store"), schema, ("file_date",), ("object_key",), {"file_date": file_date()})
+
     @property
     def quarantine(self) -> Quarantine:
         """The input that no job could use."""

@@ -5,11 +5,12 @@ from __future__ import annotations
 import json
 from decimal import Decimal
 from pathlib import Path
+from unittest.mock import Mock
 
 import pytest
 
 from quotelake.functions.times import MINUTE
-from quotelake.jobs import compaction, daily, publish, quote_table, recovery
+from quotelake.jobs import compaction, daily, publish, quote_table, recovery, retirement
 from quotelake.operators.history_quality import faulty_days
 from quotelake.operators.quotes import QUOTE_COLUMNS
 from quotelake.sources import schemas
@@ -224,3 +225,20 @@ def test_a_backfill_of_one_day_does_not_look_at_the_lines_of_others(spark, lake)
     lines = lines_of(spark, *[f"EUR,2015-11-0{day} 10:00,{bid},9" for day in (2, 3, 4) for bid in (1, None)])
     daily.backfill(lines, lake.daily(spark), lake.quarantine, TUESDAY, TUESDAY)
     assert rows_of(lake.quarantine.read(spark), "content") == [("EUR,2015-11-03 10:00,None,9",)]
+
+
+def test_retiring_survives_a_failure_and_takes_late_lines_along_next_time(spark, lake, monkeypatch):
+    history = frame(spark, schemas.DAILY_HISTORY, [daily_row("eur", day, 1) for day in (MONDAY, TUESDAY)])
+    quotes = [(ticker, time, 1.0, 2.0) for ticker in ("EUR", "JPY") for time in (NOON, at("2015-11-02 23:59"))]
+    lake.store.append(frame(spark, schemas.QUOTE, quotes * 2))
+    with monkeypatch.context() as patch, pytest.raises(OSError):
+        patch.setattr(CsvStore, "retire", Mock(side_effect=OSError("made-up failure")))
+        retirement.retire_files(lake.store, lake.cold_store, history, WEDNESDAY)
+    retirement.retire_files(lake.store, lake.cold_store, history, WEDNESDAY)
+
+    lake.store.append(frame(spark, schemas.QUOTE, quotes[1:2]))
+    lake.store.join_pieces(spark)
+    assert lake.store.read_lines(spark, [MONDAY], ["EUR"]).count() == 1
+    report = retirement.retire_files(lake.store, lake.cold_store, history, WEDNESDAY)
+    expected = [("retired", 0, 3), ("recent", 2, 0), ("not_loaded", 2, 0), ("recent", 2, 0)]
+    assert [row[2:] for row in sorted(rows_of(report))] == expected
