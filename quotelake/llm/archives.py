@@ -49,7 +49,8 @@ def convert_arcs(spark: SparkSession, source: str, target: str, precedence: Colu
     By default it is the earliest; nulls come last, and ties go by file and place.
 
     Returns, per ``file``, its ``warc_file`` and ``COUNTS``. A damaged stretch shows as ``skipped_bytes``, and
-    a record that breaks off is marked as truncated. Empty files are passed over. ``target`` must be empty.
+    a record that breaks off is marked as truncated; a gzip member that can't be unpacked is an error.
+    Empty files are passed over. ``target`` must be empty.
     """
     if files.children(spark, target):
         raise FileExistsError(f"{target} isn't empty.")

@@ -25,6 +25,8 @@ MARKUP = re.compile(
     r"""<(/?)([a-zA-Z][^\s/>]*+)((?:[^>=]++|=\s*+"[^"]*+"|=\s*+'[^']*+'|=)*+)>?|<!--.*?(?:-->|\Z)|<[!?/][^>]*+>?""",
     re.DOTALL,
 )
+# Eight digits are already beyond Unicode, and Python refuses to read a number of thousands.
+LONG_REFERENCE = re.compile(r"&#(?=[0-9]{9})0*([0-9]{1,8})[0-9]*")
 NAMING_ATTRIBUTE = re.compile(r"""\s(?:class|id|role)\s*=\s*("[^"]*"|'[^']*'|\S+)""", re.IGNORECASE)
 NAME_WORD = re.compile(r"[A-Z]?[a-z]+|[A-Z]+")
 
@@ -81,7 +83,7 @@ class _Page:
 
     def add_text(self, text: str) -> None:
         if text:
-            self.parts.append(unescape(text))
+            self.parts.append(unescape(LONG_REFERENCE.sub(r"&#\1", text)) if "&" in text else text)
             self.linked += len(text.strip()) if self.in_link else 0
 
     def end_leaf(self) -> None:

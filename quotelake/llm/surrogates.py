@@ -68,7 +68,7 @@ def assign_surrogates(mentions: DataFrame, key: str) -> DataFrame:
     In every pass, each entity still without one claims the value that the key gives for that attempt. It
     gets it unless the value is taken or a smaller identity claims it too. Few are left after the first pass.
     """
-    # Plans and logs show literals, so they get a digest and never the key itself.
+    # Query plans show this digest, which is as good as the key for testing guesses; keep event logs private.
     secret = hashlib.sha256(key.encode()).hexdigest()
     real = mentions.where(F.col("kind").isNotNull()).select("kind", "identity")
     waiting = real.distinct()

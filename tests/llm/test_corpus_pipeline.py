@@ -13,8 +13,8 @@ ADDRESS = "nobody.1@mail.example.org"
 
 def test_every_stage_takes_effect_on_odd_rows(spark):
     long = prose(30_000, 1)
-    rows = [(1, long, "a"), (2, f"{long} again", "b"), (3, f"{prose(90, 3)} {ADDRESS}", None), (None, prose(90, 4), "b")]
-    rows += [(4, None, "a"), (5, "", "a"), (6, "spam " * 99, "a"), rows[2]]
+    rows = [(1, long, "a"), (2, f"{long} again", "b"), (3, f"{prose(90, 3)} {ADDRESS}", None)]
+    rows += [(None, prose(90, 4), "b"), (4, None, "a"), (5, "", "a"), (6, "spam " * 99, "a"), rows[2]]
     docs = frame(spark, DOCUMENTS, [(doc, text, None, source, None) for doc, text, source in rows])
     tables = [with_clashing_columns(docs, ["size", "match", "n_words", "fingerprint", "copies", "digest"])]
     for _, stage in corpus_pipeline.STAGES:

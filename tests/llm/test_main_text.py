@@ -51,6 +51,7 @@ def texts_of(spark, labeller, pages):
         ('<title>t</title><script>a="</p>"</script ><style>p{}</style>a<!-- <p> -->b', ["ab"]),
         ("""<div title="a > b" id=it's>x</div></div></p>1 < 2""", ["x", "1 < 2"]),
         ("<div>a<div>b</div>c</div><svg/>d<script>never closed", ["a", "b", "c", "d"]),
+        (f"&#{'0' * 5000}65;&#{'9' * 5000};", ["A\ufffd"]),
         ("<div>" * 50_000 + "deep<a href='", ["deep"]),
     ],
     ids=lambda value: str(value)[:12],

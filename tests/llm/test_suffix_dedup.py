@@ -35,7 +35,7 @@ def brute_force(rows, window):
 
 
 def outcome(result):
-    return Counter((row.doc_id, tuple(map(tuple, row.removed_spans)), bytes(row.kept_bytes)) for row in result.collect())
+    return Counter((row.doc_id, tuple(map(tuple, row.removed_spans)), row.kept_bytes) for row in result.collect())
 
 
 @settings(deadline=None, database=None)
@@ -68,7 +68,7 @@ def test_fifty_bytes_are_a_repeat_and_forty_nine_are_not(spark):
 )
 def test_odd_rows_match_brute_force(spark, sort):
     random, passage = Random(1), prose(60, 0)
-    rows = [(doc, prose(20, doc) + passage[random.randrange(80) : random.randrange(99, 300)] + "!") for doc in range(40)]
+    rows = [(doc, prose(20, doc) + passage[random.randrange(80) : random.randint(99, 299)] + "!") for doc in range(40)]
     rows += [(100 + doc, "".join(random.choices("ab\0", [9, 1, 1], k=random.randrange(300)))) for doc in range(40)]
     rows += [(-5, None), (-4, ""), (None, passage), (7, rows[7][1]), (7, prose(50, 77)), (200, prose(30, 5) * 3)]
     rows += [(201, "a" * 70_000), (202, "x" + "a" * 40_000 + "yz" * 300), (203, "é" * 90), (2**62, "ũé" + "é" * 40)]
