@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import re
 from collections import Counter
+from dataclasses import dataclass
 from html import unescape
 from typing import NamedTuple
 
@@ -34,7 +35,9 @@ NAME_WORD = re.compile(r"[A-Z]?[a-z]+|[A-Z]+")
 class Leaf(NamedTuple):
     """``path`` has the enclosing tags and, after a dot, the words of their classes, ids and roles.
 
-    ``linked`` counts the characters inside links, and ``climb`` the elements closed since the leaf before.
+    Those of an element that holds a headline and most of the page's text get a star in front: it is the
+    article or a wrapper, whatever it is called. ``linked`` counts the characters inside links, and ``climb``
+    the elements closed since the leaf before.
     """
 
     text: str
@@ -67,16 +70,25 @@ def leaves(html: str) -> list[Leaf]:
             elif tag not in EMPTY:
                 page.open(tag, attributes)
     page.add_text(html[position:])
-    page.end_leaf()
-    return page.leaves
+    return page.finish()
+
+
+@dataclass(slots=True)
+class _Element:
+    """``chars`` and ``headlines`` count what it holds; that of a child is added when the child is closed."""
+
+    tag: str
+    marks: list[str]
+    chars: int = 0
+    headlines: int = 0
 
 
 class _Page:
     """The open elements and the text gathered since the last block-level tag."""
 
     def __init__(self) -> None:
-        self.leaves: list[Leaf] = []
-        self.elements: list[tuple[str, ...]] = [("body",)]
+        self.found: list[tuple[str, list[_Element], int, int]] = []
+        self.elements, self.with_headline = [_Element("body", ["body"])], []
         self.open_tags: Counter[str] = Counter()
         self.parts: list[str] = []
         self.in_link, self.linked, self.climb = False, 0, 0
@@ -88,20 +100,38 @@ class _Page:
 
     def end_leaf(self) -> None:
         if self.parts and (text := " ".join("".join(self.parts).split())):
-            path = frozenset().union(*self.elements[:PATH_ENDS], *self.elements[-PATH_ENDS:])
-            self.leaves.append(Leaf(text, self.elements[-1][0], path, min(self.linked, len(text)), self.climb))
+            self.elements[-1].chars += len(text)
+            around = self.elements[:PATH_ENDS] + self.elements[max(PATH_ENDS, len(self.elements) - PATH_ENDS) :]
+            self.found.append((text, around, min(self.linked, len(text)), self.climb))
             self.climb = 0
         self.parts, self.linked = [], 0
 
     def open(self, tag: str, attributes: str) -> None:
-        while self.elements[-1][0] in ("p", *CLOSES.get(tag, ())):
-            self.close(self.elements[-1][0])
+        while self.elements[-1].tag in ("p", *CLOSES.get(tag, ())):
+            self.close(self.elements[-1].tag)
         words = NAME_WORD.findall(" ".join(NAMING_ATTRIBUTE.findall(attributes))) if attributes else ()
-        self.elements.append((tag, *(f".{word.lower()}" for word in words)))
+        self.elements.append(_Element(tag, [tag, *(f".{word.lower()}" for word in words)], headlines=tag == "h1"))
         self.open_tags[tag] += 1
 
     def close(self, tag: str) -> None:
         remaining = self.open_tags[tag] - 1
         while 0 <= remaining < self.open_tags[tag]:
-            self.open_tags[self.elements.pop()[0]] -= 1
+            element = self.elements.pop()
+            self.open_tags[element.tag] -= 1
+            self.elements[-1].chars += element.chars
+            self.elements[-1].headlines += element.headlines
+            if element.headlines and element.tag != "h1":
+                self.with_headline.append(element)
             self.climb += 1
+
+    def finish(self) -> list[Leaf]:
+        self.end_leaf()
+        while len(self.elements) > 1:
+            self.close(self.elements[-1].tag)
+        for element in self.with_headline:
+            if 2 * element.chars > self.elements[0].chars:
+                element.marks = [f"*{mark}" for mark in element.marks]
+        return [
+            Leaf(text, around[-1].tag, frozenset(mark for element in around for mark in element.marks), linked, climb)
+            for text, around, linked, climb in self.found
+        ]

@@ -52,7 +52,7 @@ def labelled_by_markup(page: list[Leaf]) -> LabelledPage | None:
     def is_main(leaf: Leaf) -> bool:
         marks = leaf.path & BOILERPLATE_MARKS
         is_headline = leaf.tag == "h1" and marks <= {"header", ".header"}
-        return not leaf.path.isdisjoint(("article", "main")) and (not marks or is_headline)
+        return not leaf.path.isdisjoint(("article", "main", "*article", "*main")) and (not marks or is_headline)
 
     labels = [is_main(leaf) for leaf in page]
     return (page, labels) if any(labels) else None
@@ -76,6 +76,10 @@ class Layouts:
         centre = self._some(*middle)
         centre = self._region("article", centre) if self.random.random() < 0.3 else self._wrapped(centre)
         found = leaves(self._wrapped(top + centre + bottom))
+        if self.random.random() < 0.2:
+            # As if a wrapper of the whole page were a form, or had a class like "with-sidebar".
+            misleading = {f"*{self.random.choice(sorted(BOILERPLATE_MARKS))}"}
+            found = [leaf._replace(path=leaf.path | misleading) for leaf in found]
         return [leaf._replace(text=leaf.text.lstrip(MAIN)) for leaf in found], [leaf.text[0] == MAIN for leaf in found]
 
     def _some(self, *parts: tuple[float, Callable[[], str]]) -> str:
@@ -170,7 +174,7 @@ class Layouts:
 
     def _article(self) -> str:
         headline = self._some((0.85, lambda: self._block("h1 h1 h1 h2", MAIN + self._or_stock(self._text(1, 14)))))
-        if headline.startswith("<h1") and self.tagged == 1 and self.random.random() < 0.3:
+        if headline.startswith("<h1") and 1 in (self.tagged, self.named) and self.random.random() < 0.3:
             headline = self._region("header", headline)
         tag = self.random.choice(["p", "p", "p", "p", "div"])
         short_share = self.random.choice([0.1, 0.2, 0.3, max(self.tagged, 0.2)])

@@ -29,6 +29,9 @@ OTHER_LAYOUTS = [
     </form></main><footer><p>{prose(30, 7)}.</p></footer>""",
     f"""<table><tr><td><ul>{LINKS}</ul><td><h1>{ARTICLE[0]}</h1>{PARAGRAPHS}</table>
     <div><a href="/a">About</a> <a href="/b">Terms</a></div>""",
+    f"""<form><div class="topnav"><ul>{LINKS}</ul></div><div class="layout with-sidebar"><div class="story no-ads">
+    <div class="story-header"><h1>{ARTICLE[0]}</h1></div>{PARAGRAPHS}</div><div class="sidebar"><h3>More</h3>
+    <p>{prose(30, 8)}.</p></div></div><p class="copyright">{prose(9, 9)}.</p></form>""",
 ]
 
 
@@ -88,7 +91,7 @@ def test_held_out_pages_give_their_article(spark, sample_dir, labeller):
 
 
 def test_layouts_that_training_never_saw(spark, labeller):
-    assert texts_of(spark, labeller, OTHER_LAYOUTS) == ["\n\n".join(ARTICLE)] * 3
+    assert texts_of(spark, labeller, OTHER_LAYOUTS) == ["\n\n".join(ARTICLE)] * len(OTHER_LAYOUTS)
 
 
 def test_a_label_does_not_depend_on_the_other_pages_of_its_batch(labeller):
