@@ -85,25 +85,32 @@ def near_links(fingerprints: DataFrame, radius: int) -> DataFrame:
     half, is_odd = divmod(radius, 2)
     each = sum(math.comb(BITS, flips) for flips in range(half + 1)) + is_odd * math.comb(BITS // 2, half + 1)
     tasks = max(shuffle_partitions(fingerprints.sparkSession), fingerprints.count() * each // VARIANTS_PER_TASK)
-    distinct = fingerprints.select("fingerprint").distinct().repartition(tasks)
-    value, mask = F.col("fingerprint"), F.col("mask")
-    variant = value.bitwiseXOR(mask).alias("variant")
+    value = F.col("fingerprint")
+    distinct = fingerprints.select(value).where(value.isNotNull()).distinct().repartition(tasks)
 
-    ball = _with_masks(distinct, range(half + 1)).select(variant, value).repartition(tasks, "variant")
+    ball = _shuffled_variants(distinct, range(half + 1), tasks)
     met = ball.withColumn("hub", F.min(value).over(Window.partitionBy("variant")))
     if is_odd:
-        rim = _with_masks(distinct, [half + 1]).where(value.bitwiseAND(mask) == mask).select(variant, value)
+        rim = _shuffled_variants(distinct, [half + 1], tasks, only_clearing=True)
         hubs = ball.groupBy("variant").agg(F.min(value).alias("hub"))
-        met = met.union(rim.repartition(tasks, "variant").join(hubs.hint("shuffle_hash"), "variant"))
+        met = met.union(rim.join(hubs.hint("shuffle_hash"), "variant"))
     pairs = met.where(value != F.col("hub")).select(value, "hub").distinct()
     return pairs.where(F.bit_count(value.bitwiseXOR(F.col("hub"))) <= radius)
 
 
-def _with_masks(rows: DataFrame, sizes: Iterable[int]) -> DataFrame:
-    """Each row with every ``mask`` that has one of ``sizes`` bits set."""
+def _shuffled_variants(rows: DataFrame, flips: Iterable[int], tasks: int, only_clearing: bool = False) -> DataFrame:
+    """Each ``fingerprint`` with every ``variant`` that differs from it in so many bits, partitioned by variant.
+
+    A variant travels as the number of its mask, which takes two bytes beside the fingerprint instead of eight.
+    """
     bits = [1 << bit for bit in range(BITS - 1)] + [-(1 << BITS - 1)]
-    masks = ", ".join(f"{sum(chosen)}L" for size in sizes for chosen in combinations(bits, size))
-    return rows.withColumn("mask", F.explode(F.expr(f"array({masks})")))
+    listed = ", ".join(f"{sum(chosen)}L" for count in flips for chosen in combinations(bits, count))
+    value, masks = F.col("fingerprint"), F.expr(f"array({listed})")
+    flipped = rows.select(value, F.posexplode(masks).alias("number", "mask"))
+    if only_clearing:
+        flipped = flipped.where(value.bitwiseAND(F.col("mask")) == F.col("mask"))
+    variant = F.coalesce(value.bitwiseXOR(masks[F.col("number")]), F.lit(0))
+    return flipped.drop("mask").repartition(tasks, variant).select(variant.alias("variant"), value)
 
 
 def link_roots(links: DataFrame, links_per_task: int = LINKS_PER_TASK) -> DataFrame:
@@ -112,13 +119,13 @@ def link_roots(links: DataFrame, links_per_task: int = LINKS_PER_TASK) -> DataFr
     Bounded shares of the links are first reduced to stars, which saves most of the passes over the cluster.
     """
 
-    def contract(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def reduce_share(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         if share := [np.array([batch[0], batch[1]]) for batch in batches]:
             yield pa.record_batch(list(_stars(np.hstack(share))), ["node", "root"])
 
     stored = pin(links)
     shares = stored.repartition(1 + stored.count() // links_per_task)
-    return component_roots(shares.mapInArrow(contract, "node long, root long"))
+    return component_roots(shares.mapInArrow(reduce_share, "node long, root long"))
 
 
 def _stars(links: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
