@@ -143,21 +143,22 @@ def euro_rates(path: str) -> LiveView:
 def sliding_summaries(path: str, hours: int = 24) -> LiveView:
     """A summary per ticker of every window of ``hours`` that starts on a full hour.
 
-    Totals are kept by the hour, so it is those, not the quotes, that enter many windows.
+    Quotes are reduced to hours first, so it is those, not the quotes, that enter many windows.
     """
     merges = {"row_count": F.sum, "max_bid": F.max, "min_bid": F.min, "mid_sum": F.sum}
 
     def measure(quotes: DataFrame) -> DataFrame:
         values = {"row_count": _one(), "max_bid": F.col("bid"), "min_bid": F.col("bid"), "mid_sum": mid_price()}
-        return with_block(quotes, HOUR).withColumns(values)
+        hourly = merge_rows(with_block(quotes, HOUR).withColumns(values), ("ticker", "block"), merges)
+        return hourly.withColumn("window_start", F.window("block", f"{hours} hours", "1 hour").start)
 
-    def present(hourly: DataFrame) -> DataFrame:
-        windows = hourly.withColumn("window_start", F.window("block", f"{hours} hours", "1 hour").start)
-        totals = merge_rows(windows, ("ticker", "window_start"), merges)
+    def present(totals: DataFrame) -> DataFrame:
         return totals.withColumn("mean_mid", F.col("mid_sum") / F.col("row_count")).drop("mid_sum")
 
-    schema = "ticker string, block timestamp_ntz, row_count bigint, max_bid double, min_bid double, mid_sum double"
-    return LiveView(log_by_date(path, schema, "block"), ("ticker", "block"), merges, measure, present)
+    schema = (
+        "ticker string, window_start timestamp_ntz, row_count bigint, max_bid double, min_bid double, mid_sum double"
+    )
+    return LiveView(log_by_date(path, schema, "window_start"), ("ticker", "window_start"), merges, measure, present)
 
 
 def latest_quotes(path: str, read_instruments: Read) -> Board:

@@ -190,8 +190,8 @@ def test_a_batch_neither_reads_nor_rewrites_what_a_view_has_stored(spark, lake,
         # Made-up damage, which any read would trip over.
         file.write_bytes(b"damaged")
     view.update(frame(spark, schemas.QUOTE, [("EUR", NOON, 1.0, 2.0)]), 1)
-    (added,) = data_files(view.table.path) ^ stored
-    assert pq.read_metadata(added).num_rows == 1
+    written = sum(pq.read_metadata(file).num_rows for file in data_files(view.table.path) ^ stored)
+    assert written == (24 if build is views.sliding_summaries else 1)
 
 
 def test_packing_an_era_leaves_a_file_a_date_and_the_same_totals(spark, lake):
