@@ -56,7 +56,8 @@ def _signals(quotes: DataFrame, lookbacks: Sequence[int]) -> DataFrame:
 
         return {"move": F.log(bid / F.lag(bid).over(window)), "signals": F.array(*map(signal, set(lookbacks)))}
 
-    latest = with_minute(quotes).groupBy(*TICKER_MINUTE).agg(F.max(F.struct("rate_time", *SIDES)).alias("quote"))
+    quote = F.max(F.struct("rate_time", *SIDES)).alias("quote")
+    latest = with_minute(quotes).groupBy("quote_minute", "ticker").agg(quote)
     half_spread = F.abs(F.log(F.col("quote.ask") / F.col("quote.bid"))) / 2
     minutes = latest.select(*TICKER_MINUTE, "quote.bid", half_spread.alias("half_spread"))
     signalled = with_neighbours(with_block(minutes, BLOCK, "quote_minute"), "quote_minute", max(lookbacks), columns)

@@ -73,10 +73,13 @@ def minute_mids(quotes: DataFrame) -> DataFrame:
 
 
 def minute_prices(quotes: DataFrame) -> DataFrame:
-    """Each ticker and minute's latest ``bid``, the highest on ties, and its ``max_bid`` and ``min_bid``."""
+    """Each ticker and minute's latest ``bid``, the highest on ties, and its ``max_bid`` and ``min_bid``.
+
+    Settling ties makes each task sort its quotes. That is quickest with the most selective key first.
+    """
     return (
         with_minute(quotes)
-        .groupBy(*TICKER_MINUTE)
+        .groupBy("quote_minute", "ticker")
         .agg(
             F.max(F.struct("rate_time", "bid"))["bid"].alias("bid"),
             F.max("bid").alias("max_bid"),
