@@ -25,7 +25,7 @@ def replace_entities(docs: DataFrame, key: str, count_as: str | None = None) ->
     """``docs`` with surrogates in ``text``; ``count_as`` names a column for the number of mentions replaced.
 
     Texts without a mention, null and empty ones among them, come back unchanged and are never shuffled.
-    Equal texts are rewritten once, whatever their ids, so a flood of copies costs no more than one.
+    Ids play no part: equal texts share their mentions and get equal results, and repeated rows stay repeated.
     """
     if not key:
         raise ValueError("Surrogates need a key.")

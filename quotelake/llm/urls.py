@@ -5,6 +5,8 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from quotelake.llm.columns import let
+
 PARTS = r"://([^/?#]*)([^?#]*)\??([^#]*)"
 # Query parameters that only tell where a visitor came from.
 TRACKING = r"\A(?:utm_[a-z]+|fbclid|gclid|msclkid|ref)(?:=|\z)"
@@ -32,7 +34,7 @@ def canonical(url: Column) -> Column:
     escapes are undone, and the remaining parameters are sorted.
     """
     site = F.regexp_replace(host(url), r"\A(?:.*@)?(?:www\.)?|\.?(?::(?:80|443)?)?\z", "")
-    segments = F.aggregate(F.split(_unescaped(path(url)), "/"), F.array().cast("array<string>"), _walk)
+    segments = let(F.filter(F.split(_unescaped(path(url)), "/"), lambda step: ~step.isin("", ".")), _resolved)
     parameters = F.filter(F.split(_unescaped(_part(url, 3)), "&"), lambda pair: (pair != "") & ~pair.rlike(TRACKING))
     query = F.nullif(F.array_join(F.array_sort(parameters), "&"), F.lit(""))
     page = F.concat(F.lit("//"), site, F.lit("/"), F.array_join(segments, "/"))
@@ -43,9 +45,15 @@ def _part(url: Column, number: int) -> Column:
     return F.coalesce(F.regexp_extract(url, PARTS, number), F.lit(""))
 
 
-def _walk(segments: Column, step: Column) -> Column:
-    parent = F.slice(segments, 1, F.greatest(F.size(segments) - 1, F.lit(0)))
-    return F.when(step.isin("", "."), segments).when(step == "..", parent).otherwise(F.array_append(segments, step))
+def _resolved(steps: Column) -> Column:
+    """The segments that are left when each ``..`` has taken the one before it along."""
+
+    def walk(segments: Column, step: Column) -> Column:
+        parent = F.slice(segments, 1, F.greatest(F.size(segments) - 1, F.lit(0)))
+        return F.when(step == "..", parent).otherwise(F.array_append(segments, step))
+
+    walked = F.aggregate(steps, F.array().cast("array<string>"), walk)
+    return F.when(F.array_contains(steps, ".."), walked).otherwise(steps)
 
 
 def _unescaped(text: Column) -> Column:

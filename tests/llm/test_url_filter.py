@@ -33,7 +33,7 @@ CASES = [
     ("http://spam.example:80/./w%69n?a=1&utm_source=x&b=2", "spam.example:80", "/./w%69n", None, True, "block"),
     ("http://spam.example/win?a=1", "spam.example", "/win", None, False, "allow"),
     ("see ://É.example/a://b", "É.example", "/a://b", None, False, "allow"),
-    ("http://long.example/" + "a/" * 3000, "long.example", "/" + "a/" * 3000, None, False, "allow"),
+    ("http://long.example/" + "a/" * 200_000, "long.example", "/" + "a/" * 200_000, None, False, "allow"),
     *[(url, "", "", None, False, "allow") for url in (None, "", "no address", "example.org/es/")],
 ]
 
