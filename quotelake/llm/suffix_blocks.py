@@ -66,7 +66,7 @@ class Block:
         depth = np.zeros(len(self.text) + 1, np.int32)
         np.add.at(depth, spans["start"], 1)
         np.add.at(depth, spans["stop"], -1)
-        is_covered, data = depth.cumsum(dtype=np.int32) > 0, np.frombuffer(self.text, np.uint8)
+        is_covered, data = depth.cumsum(dtype=np.int32, out=depth) > 0, np.frombuffer(self.text, np.uint8)
         runs, kept = [], []
         for start, stop in pairwise(self.bounds.tolist()):
             edges = np.flatnonzero(np.diff(is_covered[start:stop], prepend=False, append=False)).tolist()

@@ -33,6 +33,8 @@ from quotelake.sources.scratch import pin
 # The most splitters that are broadcast. A corpus that needs more ranges deals each to several lanes.
 MAX_RANGES = 2**15
 SAMPLES_PER_RANGE = 32
+# Spans that a run has settled by itself pass through the merge under this range.
+SETTLED = -1
 RESULTS = "removed_spans array<struct<start: int, stop: int>>, kept_bytes binary"
 SEGMENTS = pa.schema(
     {"block": pa.int64(), "range": pa.int64(), "lane": pa.int64(), "suffixes": pa.binary(), "settled": pa.binary()}
@@ -105,11 +107,11 @@ def _repeated_spans(blocks: DataFrame, sort: SuffixSort) -> DataFrame:
         ):
             for run in runs:
                 rows += [(number, *segment, None) for segment in run.segments(splitters.value, spread)]
-                rows.append((number, -1, number, None, run.settled.tobytes()))
+                rows.append((number, SETTLED, number, None, run.settled.tobytes()))
         return pa.Table.from_pylist([dict(zip(SEGMENTS.names, row)) for row in rows], SEGMENTS)
 
     def merge(rows: pa.Table) -> pa.Table:
-        if rows["range"][0].as_py() < 0:
+        if rows["range"][0].as_py() == SETTLED:
             return pa.table({"block": rows["block"], "spans": rows["settled"]})
         spans = repeats_in(rows["suffixes"].to_pylist(), sort.window)
         return pa.table({"block": rows["block"], "spans": [each.tobytes() for each in spans]})

@@ -56,7 +56,7 @@ def _unpack(segment: bytes, reach: int) -> tuple[FrontCoded, np.ndarray, np.ndar
     layout = np.dtype([("shared", "<u2", (count,)), *columns, ("before", "u1", (count, reach))])
     fields = np.frombuffer(packed, layout, count=1, offset=4)[0]
     places = np.rec.fromarrays([fields[name] for name in PLACE.names], dtype=PLACE)
-    return FrontCoded(fields["shared"], packed[4 + layout.itemsize :]), places, fields["before"]
+    return FrontCoded(fields["shared"], packed[4 + layout.itemsize :]), places, fields["before"].copy()
 
 
 class RunMaker:
@@ -117,33 +117,46 @@ class RunMaker:
 
 
 def repeats_in(segments: Sequence[bytes], window: int) -> list[np.ndarray]:
-    """Merge the segments of one range; return for each the spans of windows that an earlier document has too.
+    """Merge the segments of one range; return for each the spans of windows that an earlier document has too."""
+    places, before, shared, origins = _merged(segments, window)
+    nearest, farthest = _repeated_offsets(places, before, shared, window)
+    found = np.flatnonzero(farthest >= 0)
+    found = found[np.argsort(origins[found])]
+    spans = _spans(places[found], farthest[found], window - nearest[found])
+    return np.split(spans, np.searchsorted(origins[found], np.arange(1, len(segments))))
+
+
+def _merged(segments: Sequence[bytes], window: int) -> tuple[np.ndarray, ...]:
+    """Of the suffixes that share a seed with another, in order: place, bytes before, common prefix and segment."""
+    seed = seed_length(window)
+    runs, places, before = zip(*(_unpack(segment, window - seed) for segment in segments))
+    order, shared = merge_runs(runs, window)
+    del runs
+    in_company = (shared >= seed) | np.roll(shared >= seed, -1)
+    order, origins = order[in_company], np.repeat(np.arange(len(segments), dtype=np.int32), list(map(len, places)))
+    return np.concatenate(places)[order], np.concatenate(before)[order], shared[in_company], origins[order]
+
+
+def _repeated_offsets(
+    places: np.ndarray, before: np.ndarray, shared: np.ndarray, window: int
+) -> tuple[np.ndarray, np.ndarray]:
+    """How far before each suffix its nearest and its farthest repeated window start; the latter is -1 if none does.
 
     Two windows that start ``offset`` bytes before their suffixes are equal if the suffixes share the rest
     of a window, which the merge has told, and the bytes before them agree that far.
     """
-    reach = window - seed_length(window)
-    runs, places, before = zip(*(_unpack(segment, reach) for segment in segments))
-    order, shared = merge_runs(runs, window)
-    shares_seed = shared >= seed_length(window)
-    in_company = shares_seed | np.roll(shares_seed, -1)
-    order, shared = order[in_company], shared[in_company]
-    places, before = np.concatenate(places)[order], np.concatenate(before)[order]
-
     by_before = np.argsort(as_strings(before))
     shared_before = common_prefixes(before[by_before])
-    docs, same_before = places["doc"].copy(), np.empty(len(order), np.int64)
-    nearest, farthest = np.full(len(order), window), np.full(len(order), -1)
-    for offset in range(reach + 1):
+    docs, same_before = places["doc"], np.empty(len(places), np.int32)
+    nearest, farthest = np.full(len(places), window, np.int16), np.full(len(places), -1, np.int16)
+    for offset in range(before.shape[1] + 1):
         rows = np.flatnonzero(_has_window(places, offset, window))
-        same_before[by_before] = np.cumsum(shared_before < offset)
+        same_before[by_before] = np.cumsum(shared_before < offset, dtype=np.int32)
         strings = np.cumsum(shared < window - offset)[rows] << 32 | same_before[rows]
-        repeats = rows[docs[rows] > _least_per_key(strings, docs[rows])]
+        own = docs[rows]
+        repeats = rows[own > _least_per_key(strings, own)]
         nearest[repeats], farthest[repeats] = np.minimum(nearest[repeats], offset), offset
-    found = np.flatnonzero(farthest >= 0)
-    found = found[np.argsort(order[found])]
-    segment_ends = np.searchsorted(order[found], np.cumsum([len(run.shared) for run in runs]))
-    return np.split(_spans(places[found], farthest[found], window - nearest[found]), segment_ends[:-1])
+    return nearest, farthest
 
 
 def _parts(count: int) -> Iterator[slice]:
