@@ -3,9 +3,10 @@
 from __future__ import annotations
 
 import math
-import re
 import struct
-from collections.abc import Iterable, Iterator
+import sys
+from array import array
+from collections.abc import Callable, Iterable, Iterator
 from dataclasses import dataclass
 from pathlib import Path
 
@@ -16,7 +17,7 @@ NORMAL, UNKNOWN, CONTROL, BYTE = 1, 2, 3, 6
 UNIGRAM, BPE = 1, 2
 UNKNOWN_PENALTY = 10.0
 UNKNOWN_SURFACE = " ⁇ "
-MAX_REMEMBERED_PAIRS = 300_000
+MAX_MEMO_ENTRIES = 500_000
 
 
 @dataclass(frozen=True)
@@ -33,7 +34,7 @@ class PieceModel:
 
     @classmethod
     def load(cls, path: str | Path) -> PieceModel:
-        """Read a unigram or BPE model with byte fallback. One that rewrites text or joins words is refused."""
+        """Read a unigram or BPE model with byte fallback. One that rewrites text is refused."""
         fields = list(_fields(Path(path).read_bytes()))
         trainer, normalizer = (dict(_fields(b"".join(v for n, v in fields if n == number))) for number in (2, 3))
         if trainer.get(3, UNIGRAM) not in (UNIGRAM, BPE) or trainer.get(24) or normalizer.get(2):
@@ -41,7 +42,7 @@ class PieceModel:
         ids, scores, surfaces, byte_ids = {}, {}, [], {}
         for number, entry in enumerate(dict(_fields(value)) for field, value in fields if field == 1):
             piece, kind = entry[1].decode().replace(MARK, " "), entry.get(3, NORMAL)
-            if kind == NORMAL and not re.search("[^ ] ", piece):
+            if kind == NORMAL:
                 ids[piece], scores[piece] = number, struct.unpack("<f", entry.get(2, bytes(4)))[0]
                 surfaces.append(piece.encode())
             elif kind == BYTE:
@@ -50,7 +51,7 @@ class PieceModel:
             elif kind in (UNKNOWN, CONTROL):
                 surfaces.append(UNKNOWN_SURFACE.encode() if kind == UNKNOWN else b"")
             else:
-                raise ValueError(f"The piece {piece!r} is user-defined, unused or spans words.")
+                raise ValueError(f"The piece {piece!r} is user-defined or unused.")
         if len(byte_ids) != 256:
             raise ValueError("The model has no byte fallback, so it can't encode every text.")
         flags = trainer.get(3) == BPE, bool(normalizer.get(3, True)), bool(normalizer.get(4, True))
@@ -79,6 +80,19 @@ def _fields(message: bytes) -> Iterator[tuple[int, int | bytes]]:
             yield field, message[position - size : position]
 
 
+class _Memo(dict):
+    """The results of ``compute`` by argument, forgotten when they get too many."""
+
+    def __init__(self, compute: Callable[[str], object]) -> None:
+        self.compute = compute
+
+    def __missing__(self, text: str) -> object:
+        if len(self) >= MAX_MEMO_ENTRIES:
+            self.clear()
+        self[text] = result = self.compute(text)
+        return result
+
+
 class Segmenter:
     """Viterbi search over the trie of a set of words.
 
@@ -91,19 +105,18 @@ class Segmenter:
         self.model = model
         self.beginnings = {piece[:end] for piece in model.ids for end in range(1, len(piece) + 1)}
         self.unknown_score = min(model.scores.values()) - UNKNOWN_PENALTY
-        self.stay_apart: dict[tuple[str, str], bool] = {}
+        self.steps, self.last_merged = _Memo(self._steps), _Memo(self._last_merged)
         self.nodes_scored = 0
 
-    def segment(self, words: Iterable[str]) -> Iterator[tuple[str, tuple[int, ...]]]:
-        """Each of ``words`` with its ids, in sorted order.
+    def segment(self, words: Iterable[str]) -> Iterator[tuple[str, bytes]]:
+        """Each of ``words``, in sorted order, with its ids as 32-bit integers in the machine's byte order.
 
         Sorted words are the trie's leaves in depth-first order. ``path`` has a node for every prefix of the
-        current word: its forward score, the last piece and the ids of its best path, and its ends that
+        current word: its forward score, the last piece of its best path with its ids, and its longest end that
         may yet grow into a piece. The next word climbs back to the common prefix and scores only the rest.
         """
-        path, previous = [(0.0, "", (), [])], ""
-        beginnings, ids = self.beginnings, self.model.ids
-        best_step = self._merged_step if self.model.by_merges else self._likeliest_step
+        path, previous = [(0.0, "", b"", "")], ""
+        steps_after, last_merged, by_merges = self.steps, self.last_merged, self.model.by_merges
         for word in sorted(words):
             shared = 0
             for own, other in zip(word, previous):
@@ -111,47 +124,57 @@ class Segmenter:
                     break
                 shared += 1
             del path[shared + 1 :]
+            growing = path[-1][3]
             for character in word[shared:]:
-                ends = [longer for end in path[-1][3] if (longer := end + character) in beginnings]
-                ends.append(character)
-                score, piece = best_step(path, ends)
-                added = (ids[piece],) if piece in ids else tuple(map(self.model.byte_ids.get, piece.encode()))
-                path.append((score, piece, path[-len(piece)][2] + added, ends))
+                (growing, steps), best = steps_after[growing + character], None
+                for back, piece, gain, piece_ids in steps:
+                    score, before, _, _ = path[back]
+                    if not by_merges:
+                        if best is None or score + gain > best[0]:
+                            best = score + gain, piece, piece_ids, growing
+                    elif back == -1 or last_merged[before + piece] == piece:
+                        best = score + gain, piece, piece_ids, growing
+                        break
+                path.append(best)
             self.nodes_scored += len(word) - shared
             previous = word
-            yield word, path[-1][2]
-
-    def _likeliest_step(self, path: list[tuple], ends: list[str]) -> tuple[float, str]:
-        """The best forward score and its last piece; the longer piece wins a tie."""
-        scores, best = self.model.scores, (-math.inf, "")
-        for piece in ends:
-            if piece in scores or len(piece) == 1:
-                score = path[-len(piece)][0] + scores.get(piece, self.unknown_score)
-                if score > best[0]:
-                    best = score, piece
-        return best
-
-    def _merged_step(self, path: list[tuple], ends: list[str]) -> tuple[float, str]:
-        """The forward score and the last piece of the only step that isn't barred."""
-        scores, known = self.model.scores, self.stay_apart
-        for piece in ends[:-1]:
-            if piece in scores:
-                score, before, _, _ = path[-len(piece)]
-                allowed = known.get((before, piece))
-                if allowed or allowed is None and self._learn_pair(before, piece):
-                    return score + scores[piece], piece
-        return path[-1][0] + scores.get(ends[-1], self.unknown_score), ends[-1]
-
-    def _learn_pair(self, before: str, piece: str) -> bool:
-        """Whether merging the characters of both, best rank first and then leftmost, ends in ``piece``."""
-        parts, rank = list(before + piece), self.model.scores.get
-        while len(parts) > 1:
-            ranks = [rank(left + right, -math.inf) for left, right in zip(parts, parts[1:])]
-            if (best := max(ranks)) == -math.inf:
-                break
+            yield word, _best_ids(path)
+
+    def _steps(self, text: str) -> tuple[str, tuple[tuple[int, str, float, bytes], ...]]:
+        """The longest end of ``text`` that begins a piece, and the steps that lead to its end, longest first.
+
+        A step says how far back it starts, its piece, its score and its ids. The last one is a single character.
+        """
+        model, ends = self.model, [text[start:] for start in range(len(text))]
+        steps = [(-len(end), end, model.scores[end], _packed([model.ids[end]])) for end in ends if end in model.ids]
+        if text[-1] not in model.ids:
+            steps.append((-1, text[-1], self.unknown_score, _packed(map(model.byte_ids.get, text[-1].encode()))))
+        return next((end for end in ends if end in self.beginnings), ""), tuple(steps)
+
+    def _last_merged(self, text: str) -> str:
+        """The last piece that is left after merging the characters of ``text``, best rank first and then leftmost."""
+        parts, rank, never = list(text), self.model.scores.get, -math.inf
+        ranks = [rank(left + right, never) for left, right in zip(text, text[1:])]
+        while ranks and (best := max(ranks)) > never:
             at = ranks.index(best)
-            parts[at : at + 2] = [parts[at] + parts[at + 1]]
-        if len(self.stay_apart) >= MAX_REMEMBERED_PAIRS:
-            self.stay_apart.clear()
-        self.stay_apart[before, piece] = allowed = parts[-1] == piece
-        return allowed
+            parts[at] += parts.pop(at + 1)
+            del ranks[at]
+            if at:
+                ranks[at - 1] = rank(parts[at - 1] + parts[at], never)
+            if at < len(ranks):
+                ranks[at] = rank(parts[at] + parts[at + 1], never)
+        return sys.intern(parts[-1])
+
+
+def _packed(ids: Iterable[int]) -> bytes:
+    return array("i", ids).tobytes()
+
+
+def _best_ids(path: list[tuple[float, str, bytes, str]]) -> bytes:
+    """The ids along the best way to the last node, traced back piece by piece."""
+    found, at = [], len(path) - 1
+    while at:
+        _, piece, ids, _ = path[at]
+        found.append(ids)
+        at -= len(piece)
+    return b"".join(found[::-1])

@@ -6,20 +6,21 @@ segmented (``piece_model.Segmenter``), and Arrow puts their ids back in the text
 
 from __future__ import annotations
 
-from collections.abc import Iterator
-from itertools import islice
+from collections.abc import Callable
+from itertools import islice, pairwise
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from quotelake.llm.columns import spare_name, use_small_batches
 from quotelake.llm.piece_model import MARK, UNKNOWN_SURFACE, PieceModel, Segmenter
 
-# A task remembers the ids of the first so many words that it meets, which include the frequent ones.
-MAX_REMEMBERED_WORDS = 300_000
+# A worker remembers the ids of the first so many short words that it meets, which include the frequent ones.
+MAX_REMEMBERED_WORDS, LONGEST_REMEMBERED = 300_000, 32
+IDS = "array<int>"
 
 
 def encode(docs: DataFrame, model: PieceModel) -> DataFrame:
@@ -28,24 +29,7 @@ def encode(docs: DataFrame, model: PieceModel) -> DataFrame:
     A null text gives null and an empty one no ids. A character that the model lacks becomes its bytes, a
     byte that isn't UTF-8 counts as U+FFFD, and the word mark ``▁`` counts as a space. Rows are independent.
     """
-    use_small_batches(docs.sparkSession)
-    shared = docs.sparkSession.sparkContext.broadcast(vars(model))
-
-    @F.arrow_udf("array<int>")
-    def token_ids(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        segmenter, remembered = Segmenter(PieceModel(**shared.value)), {}
-        cuts_lines = not any("\n" in piece for piece in segmenter.model.ids)
-        for texts in batches:
-            words, first_words = _marked_words(_normalised(texts, segmenter.model), cuts_lines)
-            coded = words.dictionary_encode()
-            distinct = coded.dictionary.to_numpy(zero_copy_only=False).tolist()
-            new = dict(segmenter.segment(word for word in distinct if word not in remembered))
-            known = pa.array([remembered.get(word) or new[word] for word in distinct], pa.list_(pa.int32()))
-            remembered.update(islice(new.items(), MAX_REMEMBERED_WORDS - len(remembered)))
-            ids = known.take(coded.indices)
-            yield pa.ListArray.from_arrays(ids.offsets.take(first_words), ids.values, mask=texts.is_null())
-
-    return docs.withColumn("token_ids", token_ids(F.make_valid_utf8("text")))
+    return docs.withColumn("token_ids", _in_batches(docs, model, _Codec.encode, F.make_valid_utf8("text"), IDS))
 
 
 def decode(rows: DataFrame, model: PieceModel, into: str = "text") -> DataFrame:
@@ -54,30 +38,70 @@ def decode(rows: DataFrame, model: PieceModel, into: str = "text") -> DataFrame:
     Null gives null. Control ids spell nothing, an id that is null or not the model's spells the sign for
     unknown text, and bytes that aren't UTF-8 become U+FFFD.
     """
-    use_small_batches(rows.sparkSession)
-    shared = rows.sparkSession.sparkContext.broadcast([*model.surfaces, UNKNOWN_SURFACE.encode()])
-
-    @F.arrow_udf("binary")
-    def spell(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        surfaces, unknown = pa.array(shared.value), len(shared.value) - 1
-        for lists in batches:
-            ids = lists.flatten().fill_null(unknown).to_numpy()
-            bounds = np.append(0, np.cumsum(lists.value_lengths().fill_null(0)))
-            pieces = surfaces.take(np.minimum(ids.view(np.uint32), unknown))
-            yield pc.binary_join(pa.ListArray.from_arrays(bounds, pieces, mask=lists.is_null()), b"")
-
-    spelled = spell(F.col("token_ids").cast("array<int>"))
-    if model.adds_first_mark:
-        spelled = F.when(spelled.startswith(F.lit(b" ")), F.substr(spelled, F.lit(2))).otherwise(spelled)
+    spelled = _in_batches(rows, model, _Codec.decode, F.col("token_ids").cast(IDS), "binary")
     return rows.withColumn(into, F.make_valid_utf8(spelled.cast("string")))
 
 
 def encode_checked(docs: DataFrame, model: PieceModel) -> DataFrame:
     """Add ``token_ids``, ``n_tokens`` (0 for a null text) and ``round_trip``: whether the ids decode to the text."""
-    name = spare_name(docs, "decoded")
-    decoded = decode(encode(docs, model), model, into=name)
-    n_tokens = F.coalesce(F.array_size("token_ids"), F.lit(0)).cast("long")
-    return decoded.withColumns({"n_tokens": n_tokens, "round_trip": F.col(name).eqNullSafe(F.col("text"))}).drop(name)
+    name, text = spare_name(docs, "encoded"), F.make_valid_utf8("text")
+    encoded = _in_batches(docs, model, _Codec.encode_checked, text, f"ids {IDS}, round_trip boolean")
+    ids, is_valid = F.col(name)["ids"], F.coalesce(F.is_valid_utf8("text"), F.lit(True))
+    n_tokens = F.coalesce(F.array_size(ids), F.lit(0)).cast("long")
+    results = {"token_ids": ids, "n_tokens": n_tokens, "round_trip": F.col(name)["round_trip"] & is_valid}
+    return docs.withColumn(name, encoded).withColumns(results).drop(name)
+
+
+def _in_batches(
+    rows: DataFrame, model: PieceModel, work: Callable[[_Codec, pa.Array], pa.Array], column: Column, result_type: str
+) -> Column:
+    """``work`` applied to ``column`` batch by batch.
+
+    A worker keeps its copy of a broadcast from task to task, and so also the codec that it puts there.
+    """
+    use_small_batches(rows.sparkSession)
+    shared = rows.sparkSession.sparkContext.broadcast({"model": vars(model)})
+
+    @F.arrow_udf(result_type)
+    def with_codec(batch: pa.Array) -> pa.Array:
+        if "codec" not in shared.value:
+            shared.value["codec"] = _Codec(PieceModel(**shared.value["model"]))
+        return work(shared.value["codec"], batch)
+
+    return with_codec(column)
+
+
+class _Codec:
+    def __init__(self, model: PieceModel) -> None:
+        self.model, self.segmenter, self.remembered = model, Segmenter(model), {}
+        self.joins = _joining_bytes(model)
+        self.surfaces = pa.array([*model.surfaces, UNKNOWN_SURFACE.encode()])
+
+    def encode(self, texts: pa.Array) -> pa.Array:
+        words, first_words = _marked_words(_normalised(texts, self.model), self.joins)
+        coded, remembered = words.dictionary_encode(), self.remembered
+        distinct = coded.dictionary.to_numpy(zero_copy_only=False).tolist()
+        known = list(map(remembered.get, distinct))
+        new = dict(self.segmenter.segment(word for word, ids in zip(distinct, known) if not ids))
+        short = (entry for entry in new.items() if len(entry[0]) <= LONGEST_REMEMBERED)
+        remembered.update(islice(short, MAX_REMEMBERED_WORDS - len(remembered)))
+        packed = pa.array([ids or new[word] for word, ids in zip(distinct, known)], pa.binary())
+        starts, content = _buffers(packed.take(coded.indices))
+        ids = content.view(np.int32)
+        return pa.ListArray.from_arrays(starts[first_words] // ids.itemsize, ids, mask=texts.is_null())
+
+    def decode(self, lists: pa.Array) -> pa.Array:
+        unknown = len(self.surfaces) - 1
+        ids = np.minimum(lists.flatten().fill_null(unknown).to_numpy().view(np.uint32), unknown)
+        bounds = np.append(0, np.cumsum(lists.value_lengths().fill_null(0)))
+        spelled = pc.binary_join(pa.ListArray.from_arrays(bounds, self.surfaces.take(ids), mask=lists.is_null()), b"")
+        has_mark = pc.and_(pc.starts_with(spelled, " "), self.model.adds_first_mark)
+        return pc.if_else(has_mark, pc.binary_replace_slice(spelled, 0, 1, b""), spelled)
+
+    def encode_checked(self, texts: pa.Array) -> pa.Array:
+        ids = self.encode(texts)
+        is_same = pc.equal(self.decode(ids), texts.cast(pa.binary())).fill_null(True)
+        return pa.StructArray.from_arrays([ids, is_same], ["ids", "round_trip"])
 
 
 def _normalised(texts: pa.Array, model: PieceModel) -> pa.Array:
@@ -89,22 +113,31 @@ def _normalised(texts: pa.Array, model: PieceModel) -> pa.Array:
     return pc.binary_join_element_wise(first_mark, texts, "")
 
 
-def _marked_words(texts: pa.Array, cuts_lines: bool) -> tuple[pa.Array, np.ndarray]:
+def _joining_bytes(model: PieceModel) -> np.ndarray:
+    """For any two bytes, whether they can follow each other inside a piece or a character."""
+    joins = np.zeros((256, 256), bool)
+    joins[:, 0x80:0xC0] = True
+    for pair in {pair for piece in model.ids for pair in pairwise(piece.encode())}:
+        joins[pair] = True
+    return joins
+
+
+def _marked_words(texts: pa.Array, joins: np.ndarray) -> tuple[pa.Array, np.ndarray]:
     """All words, each with the marks before it, and the number of each text's first word and of the end.
 
-    If no piece holds a line feed, that is a word of its own, which leaves far fewer distinct words.
+    A word ends wherever no piece can go on: at the next mark, and mostly also at punctuation and line feeds.
     """
-    _, offsets, content = texts.buffers()
-    text_starts = np.frombuffer(offsets, np.int32, len(texts) + 1)
-    content = content or pa.py_buffer(b"")
-    data = np.frombuffer(content, np.uint8, text_starts[-1])
+    text_starts, data = _buffers(texts)
     is_start = np.zeros(len(data) + 1, bool)
-    is_mark = data == ord(" ")
-    is_start[1:-1] = is_mark[1:] & ~is_mark[:-1]
-    if cuts_lines:
-        feeds = np.flatnonzero(data == ord("\n"))
-        is_start[feeds] = is_start[feeds + 1] = True
+    is_start[1:-1] = ~joins[data[:-1], data[1:]]
     is_start[text_starts] = True
     starts = np.flatnonzero(is_start).astype(np.int32)
-    words = pa.StringArray.from_buffers(len(starts) - 1, pa.py_buffer(starts), content)
+    words = pa.StringArray.from_buffers(len(starts) - 1, pa.py_buffer(starts), pa.py_buffer(data))
     return words, np.searchsorted(starts, text_starts)
+
+
+def _buffers(strings: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+    """Where each string of a newly made array starts and the last one ends, and all their bytes."""
+    _, offsets, content = strings.buffers()
+    starts = np.frombuffer(offsets, np.int32, len(strings) + 1)
+    return starts, np.frombuffer(content or b"", np.uint8, starts[-1])

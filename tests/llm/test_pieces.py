@@ -1,6 +1,7 @@
 from __future__ import annotations
 
 import os
+from array import array
 from pathlib import Path
 
 import pytest
@@ -13,7 +14,7 @@ from quotelake.llm.piece_model import PieceModel, Segmenter
 from tests.llm.corpus import documents, prose, sample_rows, with_clashing_columns
 from tests.tables import frame, rows_of
 
-TEXTS = ["", " ", "  two  spaces   ", " " * 70, "tab\tline\nend;\r\n\n x", "<s><0x0A>", "梦 🙂 ǅ\0", "aaaa" * 500]
+TEXTS = ["", " ", "  two  spaces   ", " " * 70, "tab\tline\nend;\r\n\n x", "<s><0x0A>", "梦 🙂 ǅ\0", "a" * 300_000]
 TEXTS += ["unbelievable unbelievably unbelief", prose(30_000, 1)]
 # Fields that, appended to a model file, override its kind to unigram, or make it squeeze spaces and add no mark.
 AS_UNIGRAM, SQUEEZING = b"\x12\x02\x18\x01", b"\x1a\x04\x18\x00\x20\x01"
@@ -43,7 +44,7 @@ def segmenter(model):
 @given(st.sets(st.text("aeinrst.é梦🜁", min_size=1, max_size=14), max_size=30))
 def test_any_set_of_words_is_cut_as_the_library_cuts_each(segmenter, library, words):
     found = dict(segmenter.segment(f" {word}" for word in words))
-    assert found == {f" {word}": tuple(library.encode(word)) for word in words}
+    assert found == {f" {word}": array("i", library.encode(word)).tobytes() for word in words}
 
 
 def test_a_shared_prefix_is_scored_once(model):
@@ -63,9 +64,9 @@ def test_odd_rows_in_small_batches(spark, model, library, monkeypatch):
     session = spark.newSession()
     session.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", 2)
     texts = [None, None, *TEXTS, None, *TEXTS, "a▁mark"]
-    docs = with_clashing_columns(documents(session, [(None, text) for text in texts]), ["decoded", "token_ids"])
-    found = rows_of(pieces.encode_checked(docs.coalesce(1), model), "token_ids", "round_trip", "decoded")
-    assert found == [(None if text is None else library.encode(text), text != "a▁mark", "decoded") for text in texts]
+    docs = with_clashing_columns(documents(session, [(None, text) for text in texts]), ["encoded", "token_ids"])
+    found = rows_of(pieces.encode_checked(docs.coalesce(1), model), "token_ids", "round_trip", "encoded")
+    assert found == [(None if text is None else library.encode(text), text != "a▁mark", "encoded") for text in texts]
 
 
 @pytest.mark.parametrize("changes", [SQUEEZING, AS_UNIGRAM + SQUEEZING])
