@@ -30,7 +30,7 @@ from quotelake.llm.suffix_runs import RunMaker, repeats_in
 from quotelake.session import shuffle_partitions
 from quotelake.sources.scratch import pin
 
-# The most splitters that are broadcast. A corpus that needs more ranges deals each to several lanes.
+# The most splitters that are broadcast. Where corpus or cluster call for more merges, each range has several lanes.
 MAX_RANGES = 2**15
 SAMPLES_PER_RANGE = 32
 # Spans that a run has settled by itself pass through the merge under this range.
@@ -93,8 +93,8 @@ def _repeated_spans(blocks: DataFrame, sort: SuffixSort) -> DataFrame:
     """For each ``block``, arrays of ``spans``, which may overlap, that together cover its repeated windows."""
     spark = blocks.sparkSession
     groups = max(1, math.ceil((blocks.agg(F.sum("size")).first()[0] or 0) / sort.block_bytes))
-    lanes = math.ceil(groups / MAX_RANGES)
-    splitters = spark.sparkContext.broadcast(_splitters(blocks, lanes, sort.window))
+    splitters = spark.sparkContext.broadcast(_splitters(blocks, min(1.0, MAX_RANGES / groups), sort.window))
+    lanes = math.ceil(max(groups, shuffle_partitions(spark)) / min(groups, MAX_RANGES))
 
     def make_runs(packed: pa.Table, seeds: pa.Table) -> pa.Table:
         number, block = packed["block"][0].as_py(), Block.unpack(packed["rows"][0])
@@ -138,9 +138,9 @@ def _blocks(rows: DataFrame, sort: SuffixSort) -> DataFrame:
     return rows.mapInArrow(pack, "block long, size long, rows binary, sample array<binary>")
 
 
-def _splitters(blocks: DataFrame, lanes: int, window: int) -> np.ndarray:
+def _splitters(blocks: DataFrame, share: float, window: int) -> np.ndarray:
     """Evenly spaced suffixes of a sample of at most about ``MAX_RANGES * SAMPLES_PER_RANGE``."""
-    sample = blocks.select(F.explode("sample").alias("suffix")).sample(1 / lanes, seed=0).toArrow()
+    sample = blocks.select(F.explode("sample").alias("suffix")).sample(share, seed=0).toArrow()
     ordered = np.sort(np.array(sample["suffix"].to_pylist(), f"S{window}"))
     return np.unique(ordered[SAMPLES_PER_RANGE::SAMPLES_PER_RANGE])
 
