@@ -91,8 +91,8 @@ def _link_slices(left: pd.DataFrame, right: pd.DataFrame, threshold: float, min_
         linked[: len(left), -len(right) :] = _correlations(x, y, min_days) >= threshold
     linked |= linked.T
     np.fill_diagonal(linked, False)
-    tickers, links = both["ticker"].to_numpy(), linked.sum(axis=1)
-    return pd.DataFrame({"ticker": tickers, "local_root": tickers[_first_reachable(linked)], "links": links})[links > 0]
+    roots, links = both["ticker"].groupby(_first_reachable(linked)).transform("min"), linked.sum(axis=1)
+    return pd.DataFrame({"ticker": both["ticker"], "local_root": roots, "links": links})[links > 0]
 
 
 def _correlations(left: np.ndarray, right: np.ndarray, min_days: int) -> np.ndarray:
