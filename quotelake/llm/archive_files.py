@@ -2,12 +2,11 @@
 
 from __future__ import annotations
 
-import gzip
 import io
 import posixpath
 import uuid
 import zlib
-from collections.abc import Iterable, Iterator
+from collections.abc import Callable, Iterable, Iterator
 from contextlib import contextmanager
 from typing import BinaryIO
 from urllib.parse import quote
@@ -18,6 +17,12 @@ from pyspark.sql import functions as F
 
 from quotelake.sources import files
 
+GZIP_START = b"\x1f\x8b\x08"
+# Packed bytes are read in small steps, as each may unpack to a thousand times its size.
+STEP_BYTES = 2**13
+# So much of a gzip member is held back until its checksum has been seen.
+HELD_BYTES = 64 * 2**20
+
 
 def folder_uri(spark: SparkSession, folder: str) -> str:
     """The folder as a full, escaped URI that ends in a slash, so that executors find the same place."""
@@ -34,29 +39,70 @@ def list_files(spark: SparkSession, folder: str, pattern: str) -> DataFrame:
     return found.select(name.alias("file"))
 
 
-class _UntilDamage(io.RawIOBase):
-    """Gzip members, read up to where the file breaks off."""
+@contextmanager
+def open_archive(uri: str, on_damage: Callable[[int], object] = lambda size: None) -> Iterator[BinaryIO]:
+    """The file's bytes, unpacked by ``sound_members`` if its name ends in ``.gz``."""
+    system, path = _locate(uri)
+    with system.open_input_file(path) as raw:
+        stream = io.BufferedReader(raw, 2**20)
+        yield io.BufferedReader(_Joined(sound_members(stream, on_damage))) if uri.endswith(".gz") else stream
 
-    def __init__(self, packed: BinaryIO) -> None:
-        self.members = gzip.GzipFile(fileobj=packed)
 
-    def readable(self) -> bool:
-        return True
+def sound_members(
+    packed: BinaryIO, on_damage: Callable[[int], object], held_bytes: int = HELD_BYTES
+) -> Iterator[bytes]:
+    """The content of a file of gzip members, part by part, up to where the file ends or breaks off.
 
-    def readinto(self, buffer: memoryview) -> int:
+    A damaged member is left out whole: ``on_damage`` gets its packed size, and reading goes on at the next
+    member. Damage that shows only after ``held_bytes`` is an error, as the member's start has been handed on.
+    """
+    start = 0
+    while True:
+        member, held, size, end = zlib.decompressobj(wbits=31), [], 0, packed.seek(start)
         try:
-            return self.members.readinto1(buffer)
-        except EOFError:
-            return 0
+            while not member.eof and (step := packed.read(STEP_BYTES)):
+                held.append(member.decompress(step))
+                size, end = size + len(held[-1]), end + len(step) - len(member.unused_data)
+                if size > held_bytes:
+                    yield from held
+                    held.clear()
+        except zlib.error:
+            if size > held_bytes:
+                raise
+            end = _next_member(packed, start + 1)
+            on_damage(end - start)
+        else:
+            yield from held
+            if not member.eof:
+                return
+        start = end
+
+
+def _next_member(packed: BinaryIO, position: int) -> int:
+    """The first place from ``position`` on that looks like a member's start, or else the end of the file."""
+    while True:
+        packed.seek(position)
+        step = packed.read(STEP_BYTES + len(GZIP_START))
+        before, found, _ = step.partition(GZIP_START)
+        if found or len(step) <= STEP_BYTES:
+            return position + len(before)
+        position += STEP_BYTES
+
+
+class _Joined(io.RawIOBase):
+    """Byte strings, read as one stream."""
+
+    def __init__(self, parts: Iterable[bytes]) -> None:
+        self.parts, self.part = filter(None, parts), io.BytesIO()
 
+    def readable(self) -> bool:
+        return True
 
-@contextmanager
-def open_archive(uri: str) -> Iterator[BinaryIO]:
-    """The file's bytes, unpacked if its name ends in ``.gz``."""
-    system, path = _locate(uri)
-    with system.open_input_stream(path, compression=None) as raw:
-        stream = io.BufferedReader(raw, 2**20)
-        yield io.BufferedReader(_UntilDamage(stream)) if uri.endswith(".gz") else stream
+    def readinto(self, buffer: memoryview) -> int:
+        if count := self.part.readinto(buffer):
+            return count
+        self.part = io.BytesIO(next(self.parts, b""))
+        return self.part.readinto(buffer)
 
 
 def write_archive(uri: str, records: Iterable[bytes], level: int = 4) -> None:

@@ -98,15 +98,16 @@ class ArcReader:
 
     Content is taken by its declared length. Lines that are no header where one is due are skipped and
     counted, so a damaged stretch costs only itself. A stream that breaks off ends in a truncated record.
+    Where the version block is lost, the first header's own layout stands in for it.
     """
 
     def __init__(self, stream: BinaryIO) -> None:
-        self.stream, self.version, self.skipped_bytes = stream, 1, 0
+        self.stream, self.version, self.skipped_bytes = stream, None, 0
 
     def __iter__(self) -> Iterator[ArcRecord]:
         while line := self.stream.readline(MAX_LINE_BYTES):
             is_version_block = line.startswith(b"filedesc:")
-            layouts = (2, 1) if is_version_block else (self.version,)
+            layouts = (2, 1) if is_version_block or not self.version else (self.version,)
             header = next(filter(None, (ARC_HEADERS[version].fullmatch(line) for version in layouts)), None)
             if not header or not (date := _iso_date(header["date"].decode())):
                 self.skipped_bytes += len(line) if line.strip() else 0
@@ -114,6 +115,8 @@ class ArcReader:
             content = _read(self.stream, int(header["length"]))
             if is_version_block:
                 self.version = 2 if content.startswith(b"2") else 1
+            elif not self.version:
+                self.version = 2 if header.re is ARC_HEADERS[2] else 1
             yield ArcRecord(header.groupdict(), date, content)
 
 

@@ -48,8 +48,8 @@ def convert_arcs(spark: SparkSession, source: str, target: str, precedence: Colu
     ``revisit`` records. ``precedence`` says which is first, from ``target_uri``, ``date`` and ``http_head``.
     By default it is the earliest; nulls come last, and ties go by file and place.
 
-    Returns, per ``file``, its ``warc_file`` and ``COUNTS``. A damaged stretch shows as ``skipped_bytes``, and
-    a record that breaks off is marked as truncated; a gzip member that can't be unpacked is an error.
+    Returns, per ``file``, its ``warc_file`` and ``COUNTS``. A damaged stretch or gzip member costs only
+    itself and shows as ``skipped_bytes`` (see ``sound_members``). A record that breaks off is marked as truncated.
     Empty files are passed over. ``target`` must be empty.
     """
     if files.children(spark, target):
@@ -80,11 +80,13 @@ def read_warcs(spark: SparkSession, folder: str, with_payloads: bool = True) ->
 
     The columns are ``file``, those of ``COLUMN_FIELDS``, ``http_head``, ``payload`` (null if not wanted),
     ``payload_bytes`` as stored, and ``is_intact``: whether the block has its declared length and SHA-1.
+    A stretch that can't be unpacked gives a row that isn't intact and has nothing but its ``file``.
     """
     uri = folder_uri(spark, folder)
 
     def records(file: str) -> Iterator[tuple]:
-        with open_archive(uri + file) as stream:
+        damaged: list[int] = []
+        with open_archive(uri + file, damaged.append) as stream:
             for fields, block in warc_records(stream):
                 head = fields.get("content-type", "").startswith("application/http") and HTTP_HEAD.match(block)
                 payload = block[head.end() :] if head else block
@@ -93,6 +95,8 @@ def read_warcs(spark: SparkSession, folder: str, with_payloads: bool = True) ->
                 is_intact &= not declared.startswith("sha1:") or declared == digest(block)
                 content = head[0].decode("latin-1") if head else None, payload if with_payloads else None
                 yield file, *map(fields.get, COLUMN_FIELDS.values()), *content, len(payload), is_intact
+        for _ in damaged:
+            yield file, *[None] * len(COLUMN_FIELDS), None, None, None, False
 
     texts = ", ".join(f"{name} string" for name in ("file", *COLUMN_FIELDS, "http_head"))
     schema = f"{texts}, payload binary, payload_bytes long, is_intact boolean"
@@ -121,9 +125,9 @@ def _convert_file(source: str, target: str, file: str, originals: dict[int, dict
             counts["truncated"] += record.is_truncated
             own_fields = {"WARC-Record-ID": record.warc_id(file, number), "WARC-Warcinfo-ID": info_id}
             yield record.as_warc(own_fields, originals.get(number))
-        counts["skipped_bytes"] = reader.skipped_bytes
+        counts["skipped_bytes"] += reader.skipped_bytes
 
-    with open_archive(source + file) as stream:
+    with open_archive(source + file, lambda size: counts.update(skipped_bytes=size)) as stream:
         write_archive(target + warc_file, records(ArcReader(stream)))
     return {"file": file, "warc_file": warc_file, **counts}
 

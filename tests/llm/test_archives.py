@@ -10,6 +10,7 @@ from random import Random
 import pytest
 from pyspark.sql import functions as F
 
+from quotelake.llm.archive_files import STEP_BYTES, sound_members
 from quotelake.llm.archive_records import ArcReader, digest, warc_records
 from quotelake.llm.archives import COUNTS, convert_arcs, read_warcs
 from tests.tables import rows_of
@@ -119,6 +120,57 @@ def test_a_changed_block_is_not_intact(spark, converted, tmp_path):
     assert rows_of(read_warcs(spark, str(tmp_path)).where("NOT is_intact"), "record_type") == [("response",)]
 
 
+def flipped(content, place):
+    return content[:place] + bytes([content[place] ^ 0xFF]) + content[place + 1 :]
+
+
+def test_a_member_with_any_byte_flipped_is_read_right_or_left_out_whole():
+    before, member, after = gzip.compress(b"before"), gzip.compress(TRICKY), gzip.compress(LARGE[:70_000])
+    for place in range(len(member)):
+        skipped = []
+        text = b"".join(sound_members(io.BytesIO(before + flipped(member, place) + after), skipped.append))
+        assert text == b"before" + (b"" if skipped else TRICKY) + LARGE[:70_000]
+        assert sum(skipped) in (0, len(member))
+
+
+@pytest.mark.parametrize("size", [1, *range(STEP_BYTES - 3, STEP_BYTES + 5), 5 * STEP_BYTES])
+def test_members_are_found_behind_junk_of_any_length(size):
+    skipped, packed = [], (b"?" * size + gzip.compress(b"sound")) * 2 + b"?" * 9
+    assert b"".join(sound_members(io.BytesIO(packed), skipped.append)) == b"soundsound"
+    assert skipped == [size, size, 9]
+
+
+def test_a_member_too_large_to_hold_back_is_streamed_and_its_damage_is_an_error():
+    member = gzip.compress(LARGE)
+    assert b"".join(sound_members(io.BytesIO(member * 2), pytest.fail, held_bytes=10_000)) == LARGE * 2
+    with pytest.raises(zlib.error):
+        list(sound_members(io.BytesIO(flipped(member, 50_000)), pytest.fail, held_bytes=10_000))
+
+
+def test_damaged_members_cost_only_their_own_records_even_the_version_block(spark, tmp_path):
+    captures = [(f"http://a.example/{name}", "19970101120000", HEAD + name.encode()) for name in "abc"]
+    members = list(map(gzip.compress, arc_records(2, *captures)))
+    members[0], members[2] = flipped(members[0], 30), flipped(members[2], 30)
+    old, new = tmp_path / "old", tmp_path / "new"
+    old.mkdir()
+    (old / "worn.arc.gz").write_bytes(b"".join(members))
+    (old / "junk.arc.gz").write_bytes(b"no gzip")
+    assert sorted(rows_of(convert_arcs(spark, str(old), str(new)), "file", "response", "skipped_bytes")) == [
+        ("junk.arc.gz", 0, 7),
+        ("worn.arc.gz", 2, len(members[0]) + len(members[2])),
+    ]
+    _, *records = warc_records(io.BytesIO(gzip.decompress((new / "worn.arc.gz.warc.gz").read_bytes())))
+    assert [block for _, block in records] == [HEAD + b"a", HEAD + b"c"]
+    assert {fields["arc-checksum"] for fields, _ in records} == {"c0ffee"}
+
+
+def test_a_damaged_warc_member_is_reported_and_the_others_are_read(spark, converted, tmp_path):
+    packed = (converted[0] / "sub 1%" / "one.arc.gz.warc.gz").read_bytes()
+    (tmp_path / "worn.warc.gz").write_bytes(flipped(packed, 40))
+    found = rows_of(read_warcs(spark, str(tmp_path)), "record_type", "is_intact")
+    assert found == [("metadata", True), ("response", True), (None, False)]
+
+
 def test_an_empty_folder_gives_no_rows(spark, tmp_path):
     (tmp_path / "old").mkdir()
     assert convert_arcs(spark, str(tmp_path / "old"), str(tmp_path / "new")).collect() == []
