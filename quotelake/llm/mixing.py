@@ -34,9 +34,17 @@ class Recipe:
 
 
 def cyclic_weights(docs: DataFrame, cycle: Sequence[float]) -> DataFrame:
-    """``source`` and ``weight``: the weights of ``cycle`` in turn, for the sources by code point, null last."""
-    turn = (F.row_number().over(Window.orderBy(F.asc_nulls_last("source"))) - 1) % len(cycle)
-    return docs.select("source").distinct().withColumn("weight", F.lit([float(weight) for weight in cycle])[turn])
+    """``source`` and ``weight``: the weights of ``cycle`` in turn, for the sources by code point, null last.
+
+    Sources may be as many as a crawl has hosts, so ranges of them are numbered side by side. Only the
+    ranges' sizes meet in one task and are broadcast, and there is at most one range per shuffle partition.
+    """
+    order, count = F.asc_nulls_last("source"), F.col("count")
+    ranged = pin(docs.select("source").distinct().repartitionByRange(order).withColumn("range", F.spark_partition_id()))
+    starts = ranged.groupBy("range").count().withColumn("before", F.sum(count).over(Window.orderBy("range")) - count)
+    place = F.col("before") + F.row_number().over(Window.partitionBy("range").orderBy(order)) - 1
+    weight = F.lit([float(weight) for weight in cycle])[(place % len(cycle)).cast("int")]
+    return ranged.join(F.broadcast(starts), "range").select("source", weight.alias("weight"))
 
 
 def plan_mix(docs: DataFrame, weights: DataFrame, recipe: Recipe = Recipe()) -> DataFrame:

@@ -3,6 +3,7 @@ from __future__ import annotations
 from collections import Counter
 
 import pytest
+from pyspark.sql import functions as F
 
 from quotelake.llm import queries
 from quotelake.llm.mixing import Recipe, cyclic_weights, mix, plan_mix
@@ -27,6 +28,15 @@ def test_weights_go_round_in_code_point_order_with_null_last(spark):
     assert dict(rows_of(weights)) == {"B": 5, "a": 2, "\uffff": 1, "\U0001f600": 5, None: 2}
 
 
+def test_many_sources_are_numbered_across_ranges(spark):
+    session, names = spark.newSession(), [f"host-{number}.example" for number in range(5000)]
+    session.conf.set("spark.sql.adaptive.coalescePartitions.enabled", False)
+    docs = frame(session, DOCUMENTS, [(0, "", name) for name in [None, *names, *names[:1] * 2500]])
+    weights = cyclic_weights(with_clashing_columns(docs, ["range", "count", "before"]), [5, 2, 1])
+    assert dict(rows_of(weights)) == {name: [5, 2, 1][place % 3] for place, name in enumerate([*sorted(names), None])}
+    assert max(bag_of(weights.select(F.spark_partition_id(), "weight")).values()) < len(names) / 4
+
+
 def test_excess_is_shared_out_until_no_source_is_above_its_cap(spark):
     # Of 600 words, a's 400 are cut to 200. That lifts b to 240, which is cut too; c and d share the last 200.
     weights = frame(spark, WEIGHTS, [("a", 20), ("b", 6), ("c", 3), ("d", 1), ("absent", 9)])
