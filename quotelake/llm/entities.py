@@ -72,6 +72,12 @@ def _other_secret(secret: Column, seed: Column, slack: int) -> Column:
     return F.when(is_hex, _scramble(longer, seed, HEX_DIGITS)).otherwise(_scramble(longer, seed, LETTERS_AND_DIGITS))
 
 
+def _other_key_block(block: Column, seed: Column, slack: int) -> Column:
+    """The lines keep their lengths and their breaks, also those that are escaped as in JSON."""
+    lines = F.split(_longer(block, slack), r"\\n")
+    return F.array_join(F.transform(lines, lambda line, place: _other_secret(line, F.xxhash64(seed, place), 0)), r"\n")
+
+
 def _other_email(email: Column, seed: Column, slack: int) -> Column:
     """Only the punctuation and the top-level domain stay."""
     front = _longer(F.regexp_replace(email, r"\.[^.]+\z", ""), slack)
@@ -117,6 +123,10 @@ def _in_case_of(value: Column, surrogate: Column) -> Column:
     return F.array_join(F.zip_with(_characters(surrogate), _characters(value), cased), "")
 
 
+def _in_capitals_like(value: Column, surrogate: Column) -> Column:
+    return F.when(value == F.upper(value), F.upper(surrogate)).otherwise(surrogate)
+
+
 def _unspaced(value: Column) -> Column:
     return F.regexp_replace(value, "[^0-9A-Z]", "")
 
@@ -142,6 +152,7 @@ class Format(NamedTuple):
 EXACT = Format(lambda value: value, lambda value, surrogate: surrogate)
 ANY_CASE = Format(F.lower, _in_case_of)
 GROUPED = Format(_unspaced, _in_groups_of)
+PROPER_NOUN = Format(lambda value: F.initcap(F.upper(value)), _in_capitals_like)
 
 
 class Kind(NamedTuple):
@@ -172,6 +183,20 @@ STRUCTURED_KINDS = (
         _other_secret,
     ),
     Kind("access_key", "AKIA|gh[opsu]_|sk-|[sr]k_live_", "[A-Za-z0-9]{16,255}", EXACT, _other_secret),
+    Kind(
+        "access_key",
+        r"(?:Bearer )?(?:eyJ|xox[abps]-|AIza|glpat-|github_pat_)|Bearer (?=[\w.+/-]{0,64}\d)",
+        r"[\w.+/-]{16,8192}[A-Za-z0-9]",
+        EXACT,
+        _other_secret,
+    ),
+    Kind(
+        "private_key",
+        r"BEGIN [A-Z ]{0,12}PRIVATE KEY-----(?:\s|\\n){1,4}+",
+        r"[A-Za-z0-9+/\\\s]{32,16384}[A-Za-z0-9]",
+        EXACT,
+        _other_key_block,
+    ),
     Kind(
         "iban",
         "",
@@ -200,13 +225,13 @@ STRUCTURED_KINDS = (
     Kind("phone", r"(?:\+?1[ .-]|\+1)?", r"(?:\(\d{3}\) ?|\d{3}[.-])\d{3}[ .-]\d{4}", GROUPED, _other_number),
     Kind("phone", r"\+(?:[17]|\d{2,3}(?=[ .-])|\d{2})[ .-]?", r"\(?\d(?:[ .()-]{0,2}\d){6,11}", GROUPED, _other_number),
 )
-KINDS = (*STRUCTURED_KINDS, Kind("name", "", ".+", EXACT, other_name))
+KINDS = (*STRUCTURED_KINDS, Kind("name", "", ".+", PROPER_NOUN, other_name))
 
 # A mention starts and ends outside words, and not among a number's decimals.
 START, END = r"(?<![\p{L}\p{N}])(?!(?<=\d\.)\d)", r"(?![\p{L}\p{N}])"
 STRUCTURED = "|".join(f"(?:{kind.lead}){kind.value}" for kind in STRUCTURED_KINDS)
 # Every structured mention holds one of these, and looking for them is far quicker than the whole pattern.
-CLUES = (*string.digits, "@", "=", ":", "_", "AKIA", "sk-")
+CLUES = (*string.digits, "@", "=", ":", "_", "AKIA", "sk-", "eyJ", "xox", "AIza", "glpat-", "KEY-")
 
 
 def has_mentions(text: Column) -> Column:

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from typing import NamedTuple
 
 from pyspark.sql import Column
@@ -68,21 +68,42 @@ SCRIPTS = (
     ),
 )
 GIVEN_NAMES = [name for script in SCRIPTS for kind in (script.female, script.male) for name in kind.given_names.split()]
-TITLES = "Mr Mrs Ms Dr Prof Herr Herrn Frau Mme Mlle Monsieur Madame Sr Sra Señor Señora Господин Госпожа".split()
+FEMALE_TITLES = "Mrs Ms Frau Mme Mlle Madame Госпожа Κυρία".split()
+MALE_TITLES = "Mr Herr Herrn Monsieur Господин Κύριος".split()
+# These don't tell a given name's gender; the Spanish ones are as often followed by two family names.
+OTHER_TITLES = "Dr Prof Sr Sra Señor Señora".split()
+TITLES = [*FEMALE_TITLES, *MALE_TITLES, *OTHER_TITLES]
 
 NAME_WORD = r"(?:O'|Mc|Mac)?\p{Lu}\p{Ll}{1,30}(?:-\p{Lu}\p{Ll}{1,30})?(?![\p{L}\p{N}])"
+INITIAL = r"(?:\p{Lu}\. )?"
 # A person is named by a title or a known given name, and one or two capitalised words after it.
 PERSON = (
     r"(?=\p{Lu}\p{Ll}{1,12}+\.? \p{Lu})(?<![\p{L}\p{N}])"
     rf"(?:(?:(?:{'|'.join(TITLES)})\.? ){{1,3}}|(?:{'|'.join(GIVEN_NAMES)}) )"
-    rf"(?:\p{{Lu}}\. )?{NAME_WORD}(?: {NAME_WORD})?"
+    rf"{INITIAL}{NAME_WORD}(?: {INITIAL}{NAME_WORD})?"
 )
 
 
 def name_words(text: Column) -> Column:
-    """The distinct given and family names of the persons that ``text`` names."""
+    """The distinct given and family names of the persons that ``text`` names, also in capitals."""
     persons = F.array_join(F.regexp_extract_all(text, F.lit(PERSON), 0), " ")
-    return F.array_except(F.regexp_extract_all(persons, F.lit(NAME_WORD), 0), _words(TITLES))
+    names = F.array_except(F.regexp_extract_all(persons, F.lit(NAME_WORD), 0), _words(TITLES))
+    return F.flatten(F.transform(names, lambda name: F.array(name, F.upper(name))))
+
+
+def given_names_after(titles: Sequence[str], text: Column) -> Column:
+    """The words of ``text`` that stand between one of ``titles`` and a family name."""
+    title = rf"(?=\p{{Lu}})(?<![\p{{L}}\p{{N}}])(?:{'|'.join(titles)})\.? (?:(?:{'|'.join(TITLES)})\.? ){{0,2}}+"
+    return F.regexp_extract_all(text, F.lit(f"{title}({NAME_WORD}) {INITIAL}{NAME_WORD}"), 1)
+
+
+def known_name_like(name: Column, is_female: Column) -> Column:
+    """``name`` if it is a known given name, or else a known one of its script and of that gender."""
+
+    def in_script(script: Script) -> Column:
+        return F.when(is_female, script.female.given_names.split()[0]).otherwise(script.male.given_names.split()[0])
+
+    return F.when(name.isin(GIVEN_NAMES), name).otherwise(_by_script(name, in_script))
 
 
 def pick(choices: Sequence[str], *entropy: Column) -> Column:
@@ -116,7 +137,11 @@ def other_name(name: Column, seed: Column, slack: int) -> Column:
         ending = F.when(is_female, script.female.family_ending).otherwise(script.male.family_ending)
         return F.coalesce(*given, made_up(script, ending))
 
-    return F.coalesce(*[F.when(name.rlike(script.letters), in_script(script)) for script in SCRIPTS])
+    return _by_script(name, in_script)
+
+
+def _by_script(name: Column, expression: Callable[[Script], Column]) -> Column:
+    return F.coalesce(*[F.when(name.rlike(script.letters), expression(script)) for script in SCRIPTS])
 
 
 def _words(words: Sequence[str]) -> Column:

@@ -12,7 +12,7 @@ import hashlib
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from quotelake.llm import entities
+from quotelake.llm import entities, person_names
 from quotelake.llm.columns import look_up, spare_name
 from quotelake.sources.scratch import pin
 
@@ -32,7 +32,7 @@ def replace_entities(docs: DataFrame, key: str, count_as: str | None = None) ->
     text, count = F.col("text"), count_as or spare_name(docs, "replaced")
     suspects = pin(docs.where(entities.has_mentions(text)))
     mentions = find_mentions(suspects)
-    surrogates = assign_surrogates(mentions, key)
+    surrogates = assign_surrogates(mentions, name_models(suspects), key)
 
     value = F.col("value")
     formatted = entities.by_kind(F.col("kind"), lambda kind: kind.format.apply(value, F.col("surrogate")))
@@ -62,17 +62,31 @@ def find_mentions(docs: DataFrame) -> DataFrame:
     return pin(mentions.select("*", F.inline(F.array(entities.describe(F.col("mention"))))))
 
 
-def assign_surrogates(mentions: DataFrame, key: str) -> DataFrame:
+def name_models(docs: DataFrame) -> DataFrame:
+    """For each given name that follows a title, a known ``model`` of the gender that most of its titles tell."""
+    female, male = (
+        F.transform(person_names.given_names_after(titles, F.col("text")), entities.PROPER_NOUN.strip)
+        for titles in (person_names.FEMALE_TITLES, person_names.MALE_TITLES)
+    )
+    titled = docs.select(F.explode(F.create_map(F.lit(1), female, F.lit(-1), male)).alias("vote", "names"))
+    votes = titled.select(F.lit("name").alias("kind"), F.explode("names").alias("identity"), "vote")
+    model = person_names.known_name_like(F.col("identity"), F.sum("vote") >= 0)
+    return votes.groupBy("kind", "identity").agg(model.alias("model"))
+
+
+def assign_surrogates(mentions: DataFrame, models: DataFrame, key: str) -> DataFrame:
     """A ``surrogate`` for each ``kind`` and ``identity``, distinct from all others and from all identities.
 
     In every pass, each entity still without one claims the value that the key gives for that attempt. It
     gets it unless the value is taken or a smaller identity claims it too. Few are left after the first pass.
+    A surrogate takes its form from the entity's row of ``models``, or else from the entity itself.
     """
     # Query plans show this digest, which is as good as the key for testing guesses; keep event logs private.
     secret = hashlib.sha256(key.encode()).hexdigest()
     real = mentions.where(F.col("kind").isNotNull()).select("kind", "identity")
-    waiting = real.distinct()
-    assigned = waiting.withColumn("surrogate", F.col("identity")).limit(0)
+    waiting = real.distinct().join(pin(models), ["kind", "identity"], "left")
+    waiting = waiting.withColumn("model", F.coalesce("model", "identity"))
+    assigned = real.withColumn("surrogate", F.col("identity")).limit(0)
     for attempt in range(MAX_ATTEMPTS):
         seed = F.sha2(F.concat_ws("\n", F.lit(f"{secret} {attempt}"), "kind", "identity"), 256)
         claims = waiting.withColumn("seed", seed).select("kind", "identity", _invented(attempt // ATTEMPTS_PER_SLACK))
@@ -88,5 +102,5 @@ def assign_surrogates(mentions: DataFrame, key: str) -> DataFrame:
 
 
 def _invented(slack: int) -> Column:
-    invented = entities.by_kind(F.col("kind"), lambda kind: kind.invent(F.col("identity"), F.col("seed"), slack))
+    invented = entities.by_kind(F.col("kind"), lambda kind: kind.invent(F.col("model"), F.col("seed"), slack))
     return invented.alias("surrogate")

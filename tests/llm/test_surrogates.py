@@ -12,6 +12,7 @@ from quotelake.llm.surrogates import replace_entities
 from tests.llm.corpus import documents, prose, sample_rows, with_clashing_columns
 from tests.tables import bag_of, plan_of, rows_of
 
+KEY_BEGIN, KEY_END = (f"-----{word} RSA PRIVATE KEY-----" for word in ("BEGIN", "END"))
 # Each text with the pattern that its rewritten form must match. Back references demand coreference.
 FORMS = {
     "Write to Ada.Q7@Mail.example.org, ada.q7@mail.example.org.": (
@@ -30,9 +31,23 @@ FORMS = {
     "Dr. Mary Quill met John Quill. Quill thanked Mary.": r"Dr\. (\w+) (\w+) met \w+ \2\. \2 thanked \1\.",
     "Ольга Пробова и Иван Пробов": r"[А-Я][а-я]+ [А-Я][а-я]+ова и [А-Я][а-я]+ [А-Я][а-я]+ов",
     "Νίκος Δοκιμάκης": r"[Α-Ω][ά-ώ]+ [Α-Ω][ά-ώ]+ος",
+    "QUILL, MARY: ask Mary Quill": r"([A-Z]+), ([A-ZÀ-Ü]+): ask (?=[A-Z][a-z])(?i:\2 \1)",
+    "Herr Weißgerb, WEISSGERB": r"Herr ([A-Z][a-z]+), (?=[A-Z]+$)(?i:\1)",
+    "Mrs Zenobia K. Nib, Herr Dr. Ottokar Nib, Госпожа Агния Пробова": (
+        r"Mrs \w+ K\. (?!Nib)(\w+), Herr Dr\. \w+ \1, Госпожа [А-Я][а-я]+ [А-Я][а-я]+ова"
+    ),
+    "Bearer eyJmadeUP00.made-UP.00madeUP": (
+        r"Bearer eyJ[a-z]{4}[A-Z]{2}\d\d\.[a-z]{4}-[A-Z]{2}\.\d\d[a-z]{4}[A-Z]{2}"
+    ),
+    **{
+        end.join([KEY_BEGIN, "madeUP/0" * 5, "madeUP==", KEY_END]): re.escape(end).join(
+            [KEY_BEGIN, r"((?!madeUP)[a-z]{4}[A-Z]{2}/\d){5}", "(?!madeUP)[a-z]{4}[A-Z]{2}==", KEY_END]
+        )
+        for end in ("\n", r"\n")
+    },
 }
 CLEAN = [None, "", "Version 4.0 of 1.2.3.4.5 at 10:30, 0.4111111111111111", "The secret: patience. Mary slept."]
-CLEAN += ["Order 4111111111111112 for 999.1.1.1"]
+CLEAN += ["Order 4111111111111112 for 999.1.1.1", "Bearer of-extraordinarily-bad-news", "QUILL PENS"]
 LONG = prose(100_000, 1)
 TEXTS = [*FORMS, *CLEAN, f"{LONG} Mrs Quill {LONG} 192.0.2.17"]
 
@@ -73,6 +88,12 @@ def test_names_keep_their_gender_and_entities_their_surrogate_across_documents(r
     assert rewritten[TEXTS[-1]] == f"{LONG} Mrs {family} {LONG} {rewritten[TEXTS[6]][5:-1]}"
 
 
+def test_titles_tell_the_gender_of_given_names_that_are_not_listed(rewritten):
+    words = rewritten[TEXTS[16]].split()
+    for name, gender in ((words[1], SCRIPTS[-1].female), (words[6], SCRIPTS[-1].male), (words[9], SCRIPTS[0].female)):
+        assert name in gender.given_names.split() or name.endswith(gender.given_ending)
+
+
 def test_repeated_rows_null_ids_and_other_columns(replaced, rewritten):
     found = bag_of(replaced.where("doc_id = 0 OR doc_id IS NULL"))
     rest = rewritten[TEXTS[0]], "digest", "match", "replaced", "kind", 2, "odd. name"
