@@ -1,15 +1,24 @@
 """From raw documents to training tokens: filter, deduplicate, protect personal data, mix and encode.
 
 Each stage takes a session, the documents that the stage before kept, and the data folder.
+``python corpus_pipeline.py --data-dir FOLDER --output FOLDER`` runs them, and goes on where a run broke off.
 """
 
 from __future__ import annotations
 
+import argparse
+import logging
+import uuid
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from quotelake.llm import inputs, mixing, pieces, quality, simhash, surrogates
-from quotelake.sources.scratch import pin
+from quotelake.session import build_session
+from quotelake.sources import files, scratch
+
+log = logging.getLogger(__name__)
 
 
 def filter_by_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -52,5 +61,38 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Apply the stages to ``documents``. Each hands on a Parquet table in the shared folder."""
     docs = inputs.documents(spark, sf_dir)
     for _, stage in STAGES[:-1]:
-        docs = pin(stage(spark, docs, sf_dir))
+        docs = scratch.pin(stage(spark, docs, sf_dir))
     return STAGES[-1][1](spark, docs, sf_dir)
+
+
+def run_into(spark: SparkSession, sf_dir: str, folder: str) -> DataFrame:
+    """Like ``run``, but each stage's table stays in ``folder`` under the stage's name.
+
+    A table gets its name only once it is whole, and a call starts after the last table that it finds. So a
+    run that broke off loses one stage's work at most, and other documents or settings need a new folder.
+    """
+    tables = [f"{folder}/{name}" for name, _ in STAGES]
+    done = max((number for number, table in enumerate(tables, 1) if files.exists(spark, table)), default=0)
+    docs = spark.read.parquet(tables[done - 1]) if done else inputs.documents(spark, sf_dir)
+    for (name, stage), table in zip(STAGES[done:], tables[done:]):
+        unfinished = f"{table}.unfinished-{uuid.uuid4().hex}"
+        with scratch.scope():
+            stage(spark, docs, sf_dir).write.parquet(unfinished)
+        files.move(spark, unfinished, table)
+        docs = spark.read.parquet(table)
+        log.info("%s left %d rows in %s.", name, docs.count(), table)
+    return docs
+
+
+def main(arguments: Sequence[str] | None = None) -> None:
+    parser = argparse.ArgumentParser(description="Take raw documents to training tokens.")
+    parser.add_argument("--data-dir", required=True, metavar="FOLDER", help="holds documents.parquet")
+    parser.add_argument("--output", required=True, metavar="FOLDER", help="gets a table per stage; reuse it to resume")
+    options = parser.parse_args(arguments)
+    logging.basicConfig()
+    log.setLevel(logging.INFO)
+    run_into(build_session("quotelake corpus pipeline"), options.data_dir, options.output)
+
+
+if __name__ == "__main__":
+    main()

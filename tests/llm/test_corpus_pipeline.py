@@ -1,5 +1,8 @@
 from __future__ import annotations
 
+import pytest
+from pyspark.sql import functions as F
+
 import corpus_pipeline
 from quotelake.llm import inputs, pieces
 from quotelake.sources.scratch import pin
@@ -28,6 +31,27 @@ def test_every_stage_takes_effect_on_odd_rows(spark):
     assert "@" in decoded[3] and ADDRESS not in decoded[3]
 
 
+def test_a_run_that_broke_off_goes_on_after_its_last_whole_table(spark, tmp_path, monkeypatch):
+    started = []
+
+    def stage(name):
+        def mark(spark, docs, data_dir):
+            started.append(name)
+            fails = F.lit(started == ["a", "b"]) & (F.col("doc_id") == 2)
+            return docs.withColumn("text", F.concat("text", F.when(fails, F.raise_error("made-up")).otherwise(name)))
+
+        return name, mark
+
+    monkeypatch.setattr(corpus_pipeline, "STAGES", [stage(name) for name in "abc"])
+    write_table(tmp_path / "documents.parquet", DOCUMENTS, [(doc, "", None, None, 0) for doc in (1, 2)])
+    arguments = spark, str(tmp_path), str(tmp_path / "out")
+    with pytest.raises(Exception, match="made-up"):
+        corpus_pipeline.run_into(*arguments)
+    for _ in range(2):
+        assert sorted(rows_of(corpus_pipeline.run_into(*arguments), "doc_id", "text")) == [(1, "abc"), (2, "abc")]
+    assert started == ["a", "b", "b", "c"]
+
+
 def test_an_empty_corpus_gives_no_tokens(spark, tmp_path):
     write_table(tmp_path / "documents.parquet", DOCUMENTS, [])
     tokens = corpus_pipeline.run(spark, str(tmp_path))
