@@ -1,4 +1,4 @@
-"""``python -m quotelake.llm QUERY --data-dir FOLDER`` runs one of the ready-made corpus queries."""
+"""``python -m quotelake.llm COMMAND`` runs a ready-made corpus query or a job on a crawl."""
 
 from __future__ import annotations
 
@@ -6,31 +6,59 @@ import argparse
 import inspect
 from collections.abc import Sequence
 
-from quotelake.llm import queries
+from pyspark.sql import DataFrame, SparkSession
+
+from quotelake.llm import archives, inputs, queries, url_filter
 from quotelake.session import build_session
 from quotelake.sources import scratch
 
-QUERIES = dict(inspect.getmembers(queries, inspect.isfunction))
+
+def convert_arcs(spark: SparkSession, source: str, target: str) -> DataFrame:
+    """Convert a folder of ARC files to WARC, and count each file's records and damaged bytes."""
+    return archives.convert_arcs(spark, source, target)
+
+
+def filter_urls(spark: SparkSession, data_dir: str, rules: str, block_list: str | None = None) -> DataFrame:
+    """Per page, whether the site rules and the block list allow its URL."""
+    pages = inputs.pages(spark, data_dir).select("page_id", "url")
+    listed = spark.read.parquet(block_list) if block_list else None
+    return url_filter.judge_urls(pages, spark.read.parquet(rules), listed)
+
+
+COMMANDS = [*dict(inspect.getmembers(queries, inspect.isfunction)).values(), convert_arcs, filter_urls]
+# A command's parameters are its options.
+OPTIONS = {
+    "data_dir": "holds the tables as <table>.parquet",
+    "source": "holds .arc and .arc.gz files, at any depth",
+    "target": "gets the WARC files; it must be new or empty",
+    "rules": "a Parquet table of host, path and verdict",
+    "block_list": "a Parquet table with a url column",
+}
 
 
 def main(arguments: Sequence[str] | None = None) -> None:
-    parser = argparse.ArgumentParser(
-        prog="quotelake.llm",
-        description="Prepare a text corpus for training language models.",
-        epilog="queries:\n" + "\n".join(f"  {name}\n      {inspect.getdoc(run)}" for name, run in QUERIES.items()),
-        formatter_class=argparse.RawDescriptionHelpFormatter,
-    )
-    parser.add_argument("query", choices=list(QUERIES), metavar="QUERY", help="one of the queries below")
-    parser.add_argument("--data-dir", required=True, metavar="FOLDER", help="holds the tables as <table>.parquet")
-    parser.add_argument("--output", metavar="FOLDER", help="write the whole result to a new Parquet folder")
-    options = parser.parse_args(arguments)
+    options = vars(_parser().parse_args(arguments))
+    command, output = options.pop("command"), options.pop("output")
     with scratch.scope():
-        result = QUERIES[options.query](build_session(f"quotelake {options.query}"), options.data_dir)
-        if options.output:
-            result.write.parquet(options.output)
+        result = command(build_session(f"quotelake {command.__name__}"), **options)
+        if output:
+            result.write.parquet(output)
         else:
             result.show()
 
 
+def _parser() -> argparse.ArgumentParser:
+    parser = argparse.ArgumentParser("quotelake.llm", description="Prepare a text corpus for training language models.")
+    choices = parser.add_subparsers(required=True, metavar="COMMAND")
+    for command in COMMANDS:
+        choice = choices.add_parser(command.__name__, help=command.__doc__, description=command.__doc__)
+        choice.set_defaults(command=command)
+        for name, parameter in list(inspect.signature(command).parameters.items())[1:]:
+            is_required = parameter.default is parameter.empty
+            choice.add_argument(f"--{name.replace('_', '-')}", required=is_required, metavar="PATH", help=OPTIONS[name])
+        choice.add_argument("--output", metavar="PATH", help="write the whole result to a new Parquet folder")
+    return parser
+
+
 if __name__ == "__main__":
     main()

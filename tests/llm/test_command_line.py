@@ -1,11 +1,40 @@
 from __future__ import annotations
 
+import pytest
+
 from quotelake.llm import __main__ as command_line
-from tests.tables import bag_of
+from tests.tables import bag_of, rows_of, write_table
 
 
-def test_a_corpus_query_is_written_to_a_new_folder(spark, sample_dir, tmp_path, monkeypatch):
+@pytest.fixture
+def command(spark, tmp_path, monkeypatch):
+    """Runs a command and returns the table that it wrote."""
     monkeypatch.setattr(command_line, "build_session", lambda name: spark)
-    command_line.main(["quality_ablations", "--data-dir", sample_dir, "--output", str(tmp_path / "result")])
-    rules_per_policy = bag_of(spark.read.parquet(str(tmp_path / "result")), "policy")
+
+    def run(*arguments):
+        command_line.main([*map(str, arguments), "--output", str(tmp_path / "result")])
+        return spark.read.parquet(str(tmp_path / "result"))
+
+    return run
+
+
+def test_a_corpus_query_is_written_to_a_new_folder(command, sample_dir):
+    rules_per_policy = bag_of(command("quality_ablations", "--data-dir", sample_dir), "policy")
     assert rules_per_policy == {("v1-minimal",): 2, ("v2-standard",): 8, ("v3-strict",): 10}
+
+
+def test_urls_are_judged_by_stored_lists(command, tmp_path):
+    write_table(tmp_path / "pages.parquet", "page_id long, url string", [(n, f"http://{n}.example/") for n in range(3)])
+    rules = write_table(tmp_path / "rules", "host string, path string, verdict string", [("0.example", "/", "block")])
+    listed = write_table(tmp_path / "listed", "url string", [("https://www.1.example",)])
+    judged = command("filter_urls", "--data-dir", tmp_path, "--rules", rules, "--block-list", listed)
+    assert sorted(rows_of(judged, "page_id", "verdict")) == [(0, "block"), (1, "block"), (2, "allow")]
+
+
+def test_a_folder_of_archives_is_converted(command, tmp_path):
+    (tmp_path / "old").mkdir()
+    # A made-up capture.
+    (tmp_path / "old" / "one.arc").write_text("dns:a.example 192.0.2.1 19970101120000 text/dns 9\n192.0.2.1\n")
+    report = command("convert_arcs", "--source", tmp_path / "old", "--target", tmp_path / "new")
+    assert rows_of(report, "warc_file", "resource") == [("one.arc.warc.gz", 1)]
+    assert (tmp_path / "new" / "one.arc.warc.gz").exists()
