@@ -120,34 +120,70 @@ def reversals(quotes: DataFrame, fall: float = 0.995, rise: float = 1.005) -> Da
     """The peaks and troughs of each ticker's minute price, and the minutes that confirmed them.
 
     A peak is confirmed when the price drops to ``fall`` times it, a trough when it climbs to ``rise``
-    times it. Each turn depends on the one before, so a ticker's minutes are read in order; they
-    stream through the task batch by batch, and only the current extreme is carried over.
+    times it. Each turn depends on the one before, but only within a stretch (``independent_stretches``).
+    A stretch's minutes stream through a task batch by batch, and only the current extreme is carried over.
     """
 
     def follow(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        carried, rising = None, True
+        carried = None
         for batch in batches:
             rows = pd.concat([carried, batch], ignore_index=True)
             tickers, minutes, bids = (rows[name].to_numpy() for name in (*TICKER_MINUTE, "bid"))
-            borders = np.flatnonzero(np.r_[True, tickers[1:] != tickers[:-1], True])
+            stretches, directions = rows["stretch"].to_numpy(), rows["rising"].to_numpy()
+            changes = (tickers[1:] != tickers[:-1]) | (stretches[1:] != stretches[:-1])
+            borders = np.flatnonzero(np.r_[True, changes, True])
             turns = []
             for start, stop in pairwise(borders.tolist()):
-                rising = rising or start > 0
+                rising = bool(directions[start])
                 extreme, confirmed = _leg(bids[:stop], start, fall if rising else rise, rising)
                 while confirmed < stop:
                     turns.append((extreme, confirmed, rising))
                     rising = not rising
                     extreme, confirmed = _leg(bids[:stop], confirmed, fall if rising else rise, rising)
-            carried = rows.iloc[[extreme]]
+            carried = rows.iloc[[extreme]].assign(rising=rising)
             if turns:
                 extremes, ends, peaks = np.array(turns).T
                 kinds = np.where(peaks, "peak", "trough")
                 columns = tickers[ends], minutes[ends], kinds, minutes[extremes], bids[extremes], bids[ends]
                 yield pd.DataFrame(dict(enumerate(columns)))
 
-    prices = minute_prices(quotes).select(*TICKER_MINUTE, "bid")
-    ordered = prices.repartition(shuffle_partitions(quotes.sparkSession), "ticker").sortWithinPartitions(*TICKER_MINUTE)
-    return ordered.mapInPandas(follow, REVERSAL_SCHEMA)
+    prices = independent_stretches(minute_prices(quotes), fall, rise)
+    dealt = prices.repartition(shuffle_partitions(quotes.sparkSession), "ticker", "stretch")
+    return dealt.sortWithinPartitions("ticker", "stretch", "quote_minute").mapInPandas(follow, REVERSAL_SCHEMA)
+
+
+def independent_stretches(minutes: DataFrame, fall: float, rise: float) -> DataFrame:
+    """The minutes that can bear on a turn, each in a numbered ``stretch`` that needs nothing from before it.
+
+    A new high of the day that is far enough above the day's earlier prices confirms any pending trough and
+    beats any pending peak. After it the ticker is rising with that extreme, whatever went before, and the
+    same holds for such a low. Each day is cut at its first such minute, which ends one stretch and starts
+    the next; ``rising`` gives the direction at a stretch's first minute.
+
+    A day too quiet for a turn of its own isn't cut, but only its new highs and lows are kept.
+    """
+    minute, bid, cut = F.col("quote_minute"), F.col("bid"), F.col("cut")
+    earlier_minutes = Window.partitionBy(*TICKER_DAY).orderBy(minute).rowsBetween(Window.unboundedPreceding, -1)
+    earlier_days = Window.partitionBy("ticker").orderBy("trade_date").rowsBetween(Window.unboundedPreceding, -1)
+    high, low = F.col("high"), F.col("low")
+    is_first = high.isNull()
+    # A pending extreme is at least as far out as the day's first price, or one that could confirm the last turn.
+    highest_trough = F.max(F.when(is_first | (bid <= high * fall), bid)).over(earlier_minutes)
+    lowest_peak = F.min(F.when(is_first | (bid >= low * rise), bid)).over(earlier_minutes)
+    breaks_up = (bid > high) & (bid * fall >= low) & (bid >= F.col("highest_trough") * rise)
+    breaks_down = (bid < low) & (bid * rise <= high) & (bid <= F.col("lowest_peak") * fall)
+    is_idle = bid.between(low, high) & (low > high * fall) & (high < low * rise)
+    kept = (
+        minutes.withColumn("trade_date", date_of("quote_minute"))
+        .withColumns({"high": F.max(bid).over(earlier_minutes), "low": F.min(bid).over(earlier_minutes)})
+        .withColumns({"highest_trough": highest_trough, "lowest_peak": lowest_peak})
+        .where(is_first | ~is_idle)
+    )
+    cuts = kept.groupBy(*TICKER_DAY).agg(F.min(F.when(breaks_up | breaks_down, minute)).alias("cut"))
+    numbered = kept.join(cuts.withColumn("earlier_cuts", F.count(cut).over(earlier_days)), list(TICKER_DAY))
+    numbers = [F.col("earlier_cuts") + F.when(is_past, 1).otherwise(0) for is_past in (minute > cut, minute >= cut)]
+    stretch, rising = F.explode(F.sequence(*numbers)), is_first | ~breaks_down
+    return numbered.select(*TICKER_MINUTE, bid, stretch.alias("stretch"), rising.alias("rising"))
 
 
 def _leg(bids: np.ndarray, start: int, factor: float, rising: bool) -> tuple[int, int]:

@@ -10,10 +10,12 @@ import pytest
 
 from quotelake.functions.times import HOUR, MINUTE, SECOND
 from quotelake.models import anomalies, day_profiles, direction
+from quotelake.operators import minutes
+from quotelake.operators.quotes import minute_prices
 from quotelake.plans.catalog import QUERIES
 from quotelake.sources import schemas
 from tests import brute_force
-from tests.tables import at, frame, rows_of
+from tests.tables import at, bag_of, frame, rows_of
 
 CUTOFF = at("2015-11-02")
 SHARES = list(day_profiles.SHARES)
@@ -39,6 +41,28 @@ def test_trend_reversals_however_the_minutes_are_batched(spark, data_dir):
     assert sorted(rows_of(QUERIES["trend_reversals"](session, data_dir))) == expected
 
 
+@pytest.mark.parametrize("step", [0.0005, 0.001, 0.0025, 0.005])
+def test_turns_are_the_same_wherever_the_days_cut_a_series(spark, step):
+    chance, quotes, expected = np.random.default_rng(1), [], []
+    for ticker in map(str, range(100, 160)):
+        moments = [CUTOFF + int(offset) * MINUTE for offset in chance.integers(1, 240, 500).cumsum()]
+        # Prices on a grid tie often, and these factors put some exactly on a threshold.
+        grid = (1 + step) ** chance.integers(-2, 3, 500).cumsum()
+        bids = (grid * chance.choice([1, 0.995, 1.005], 500, p=[0.9, 0.05, 0.05])).tolist()
+        quotes += [(ticker, moment, bid, 9.0) for moment, bid in zip(moments, bids)]
+        expected += [(ticker, *turn) for turn in turns_of(zip(moments, bids))]
+    assert sorted(rows_of(minutes.reversals(frame(spark, schemas.QUOTE, quotes)))) == expected
+
+
+def test_a_moving_ticker_is_cut_every_day_and_a_pegged_one_is_thinned(spark):
+    prices = {"UP": lambda n: 1.00001**n, "DOWN": lambda n: 0.99999**n, "PEG": lambda n: 1 + n % 2 / 1000}
+    quotes = [(ticker, CUTOFF + n * MINUTE, bid(n), 9.0) for ticker, bid in prices.items() for n in range(14_400)]
+    stretches = minutes.independent_stretches(minute_prices(frame(spark, schemas.QUOTE, quotes)), 0.995, 1.005)
+    sizes = bag_of(stretches, "ticker", "stretch")
+    assert max(sizes.values()) == 1441
+    assert sizes["PEG", 0] == 20
+
+
 def test_direction_scores_the_later_examples_no_worse_than_the_last_move_does(run, data_dir):
     prices = brute_force.minute_prices(data_dir).dropna()
     prices = prices.assign(went_up=prices.after > prices.bid, last_move=np.sign(prices.bid - prices.before))
