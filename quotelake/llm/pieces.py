@@ -20,6 +20,8 @@ from quotelake.llm.piece_model import MARK, UNKNOWN_SURFACE, PieceModel, Segment
 
 # A worker remembers the ids of the first so many short words that it meets, which include the frequent ones.
 MAX_REMEMBERED_WORDS, LONGEST_REMEMBERED = 300_000, 32
+# The work takes some 25 times the memory of its input, so a batch is done in slices of about this size.
+SLICE_BYTES = 2 * 2**20
 IDS = "array<int>"
 
 
@@ -66,7 +68,9 @@ def _in_batches(
     def with_codec(batch: pa.Array) -> pa.Array:
         if "codec" not in shared.value:
             shared.value["codec"] = _Codec(PieceModel(**shared.value["model"]))
-        return work(shared.value["codec"], batch)
+        rows = 1 + len(batch) * SLICE_BYTES // (1 + batch.nbytes)
+        slices = [batch.slice(start, rows) for start in range(0, len(batch) or 1, rows)]
+        return pa.concat_arrays([work(shared.value["codec"], part) for part in slices])
 
     return with_codec(column)
 

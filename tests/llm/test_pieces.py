@@ -78,6 +78,14 @@ def test_other_kinds_of_model_match_the_library(spark, model_bytes, tmp_path, ch
     assert [ids for (ids,) in rows_of(encoded, "token_ids")] == expected
 
 
+def test_slices_of_a_batch_are_put_together_in_order(spark, model, library, monkeypatch):
+    monkeypatch.setattr(pieces, "SLICE_BYTES", 300)
+    texts = [prose(number % 9, number) if number % 7 else None for number in range(400)]
+    encoded = pieces.encode_checked(documents(spark, enumerate(texts)), model)
+    found = rows_of(pieces.decode(encoded, model, "again").orderBy("doc_id"), "token_ids", "again", "round_trip")
+    assert found == [(None if text is None else library.encode(text), text, True) for text in texts]
+
+
 def test_decoding_control_unknown_and_broken_ids(spark, model, library):
     (word,) = library.encode("word")
     cases = [([1, word, word, 2], "word word"), ([word, 3 + 0xFF], "word\ufffd"), ([], ""), (None, None)]
