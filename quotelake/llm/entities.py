@@ -25,12 +25,21 @@ LETTERS_AND_DIGITS = (
     (r"\p{IsCyrillic}", "абвгдежзиклмнопрстуфхцчшэюя"),
     (r"\p{IsGreek}", "αβγδεζηθικλμνξοπρστυφχψω"),
     (r"\p{IsArabic}", "ابتثجحخدذرزسشصضطعغفقكلمنهوي"),
+    (r"\p{IsHebrew}", "אבגדהוזחטיכלמנסעפצקרשת"),
+    (r"\p{IsThai}", "กขคงจชดตทนบปพมยรลวสห"),
+    (r"\p{IsHangul}", "가나다라마바사아자차카타파하"),
+    (r"\p{IsHiragana}", "あいうえおかきくけこさしすせそたちつてとなにぬねの"),
+    (r"\p{IsKatakana}", "アイウエオカキクケコサシスセソタチツテトナニヌネノ"),
     (r"\p{IsHan}", "丁万中云仁光冬千华南天山川平文明星春月林水江海田白石秋花金青"),
     (r"\p{Lu}", string.ascii_uppercase),
     (r"\p{L}", string.ascii_lowercase),
 )
+# Thai, kana, Han and Hangul, in which no space sets a number or a foreign word off from the text around it.
+UNSPACED = r"\x{0E00}-\x{0E7F}\x{3040}-\x{30FF}\x{3400}-\x{9FFF}\x{AC00}-\x{D7AF}"
+WORD_CHARACTER = rf"[\p{{L}}\p{{N}}&&[^{UNSPACED}]]"
 OCTET = r"(?:25[0-5]|2[0-4]\d|[01]?\d?\d)"
 HEXTET = r"\p{XDigit}{1,4}"
+STREET_WORDS = "Avenue Ave Boulevard Blvd Court Drive Lane Place Road Rd Square Street St Terrace Way".split()
 
 
 def _characters(text: Column) -> Column:
@@ -116,6 +125,17 @@ def _other_hex_address(address: Column, seed: Column, slack: int) -> Column:
     return _scramble(address, seed, HEX_DIGITS)
 
 
+def _other_street_address(address: Column, seed: Column, slack: int) -> Column:
+    """The house number keeps its length, and the word for the street's kind stays."""
+    digits = _scramble(F.substr(F.substring_index(address, " ", 1), F.lit(2)), seed, DIGITS)
+    street = other_name(F.split(address, " ")[1], seed, slack)
+    return F.concat_ws(" ", F.concat(pick("123456789", seed), digits), street, F.substring_index(address, " ", -1))
+
+
+def _other_passport(number: Column, seed: Column, slack: int) -> Column:
+    return _scramble(_longer(number, slack), seed, LETTERS_AND_DIGITS)
+
+
 def _in_case_of(value: Column, surrogate: Column) -> Column:
     def cased(new: Column, old: Column) -> Column:
         return F.when(old != F.lower(old), F.upper(new)).otherwise(new)
@@ -170,7 +190,9 @@ STRUCTURED_KINDS = (
     Kind(
         "email",
         "",
-        r"[\p{L}\p{N}][\p{L}\p{N}._%+-]{0,63}+@(?:[\p{L}\p{N}-]{1,63}\.){1,8}\p{L}{2,24}",
+        rf"(?:{WORD_CHARACTER}[{WORD_CHARACTER}._%+-]{{0,63}}+|[{UNSPACED}]{{1,16}}+)@"
+        rf"[\p{{L}}\p{{N}}-]{{1,63}}\.(?:[{WORD_CHARACTER}-]{{1,63}}\.){{0,7}}"
+        rf"(?:[\p{{L}}&&[^{UNSPACED}]]{{2,24}}|[{UNSPACED}]{{2,3}})",
         ANY_CASE,
         _other_email,
     ),
@@ -214,6 +236,21 @@ STRUCTURED_KINDS = (
         lambda card: _luhn_sum(card) % 10 == 0,
     ),
     Kind("social_security", "", r"\d{3}-\d{2}-\d{4}", GROUPED, _other_number),
+    Kind(
+        "passport",
+        r"(?i:passport(?: number| no\.?)?(?: is|:)?) {1,3}#?",
+        r"(?=[A-Z]{0,8}\d)[A-Z0-9]{7,12}",
+        EXACT,
+        _other_passport,
+    ),
+    # Without the lead, "in 1929 Wall Street" would be an address.
+    Kind(
+        "street_address",
+        r"(?i:(?:liv|resid)(?:e|es|ed|ing) at|address(?: is|:)|(?:ship|deliver|mail) to:?) {1,3}",
+        rf"\d{{1,5}}(?: \p{{Lu}}\p{{Ll}}{{1,30}}){{1,3}} (?:{'|'.join(STREET_WORDS)})",
+        EXACT,
+        _other_street_address,
+    ),
     Kind("ipv4", "", rf"{OCTET}(?:\.{OCTET}){{3}}(?!\.\d)", EXACT, _other_ipv4),
     Kind(
         "device_address",
@@ -228,7 +265,7 @@ STRUCTURED_KINDS = (
 KINDS = (*STRUCTURED_KINDS, Kind("name", "", ".+", PROPER_NOUN, other_name))
 
 # A mention starts and ends outside words, and not among a number's decimals.
-START, END = r"(?<![\p{L}\p{N}])(?!(?<=\d\.)\d)", r"(?![\p{L}\p{N}])"
+START, END = rf"(?<!{WORD_CHARACTER})(?!(?<=\d\.)\d)", f"(?!{WORD_CHARACTER})"
 STRUCTURED = "|".join(f"(?:{kind.lead}){kind.value}" for kind in STRUCTURED_KINDS)
 # Every structured mention holds one of these, and looking for them is far quicker than the whole pattern.
 CLUES = (*string.digits, "@", "=", ":", "_", "AKIA", "sk-", "eyJ", "xox", "AIza", "glpat-", "KEY-")

@@ -39,6 +39,17 @@ FORMS = {
     "Bearer eyJmadeUP00.made-UP.00madeUP": (
         r"Bearer eyJ[a-z]{4}[A-Z]{2}\d\d\.[a-z]{4}-[A-Z]{2}\.\d\d[a-z]{4}[A-Z]{2}"
     ),
+    "电话是212-555-0147请联系ada.q7@mail.example.org谢谢. 212.555.0147": (
+        r"电话是(?!212-555)(\d{3})-(\d{3})-(\d{4})请联系(?!ada)[a-z]{3}\.[a-z]\d@[a-z.]{12}\.org谢谢\. \1\.\2\.\3"
+    ),
+    "サーバーは192.0.2.17です": r"サーバーは\d{3}\.\d\.\d\.\d\dです",
+    "ada@example.org입니다.감사합니다": r"[a-z]{3}@[a-z]{7}\.org입니다\.감사합니다",
+    "用户@例子.测试, テスト@れい.jp, 시험@예시.한국": r"[一-鿿]{2}@[一-鿿]{2}\.测试, [ア-ノ]{3}@[あ-の]{2}\.jp, [가-하]{2}@[가-하]{2}\.한국",
+    "דוגמה@example.org": r"[א-ת]{5}@[a-z]{7}\.org",
+    "Passport no. AB0000001; her passport is AB0000001": r"Passport no\. ([A-Z]{2}\d{7}); her passport is \1",
+    "She lives at 120 Made Up Lane. Ship to: 120 Made Up Lane": (
+        r"She lives at ([1-9]\d\d (?!Made)[A-Z][a-z]+ Lane)\. Ship to: \1"
+    ),
     **{
         end.join([KEY_BEGIN, "madeUP/0" * 5, "madeUP==", KEY_END]): re.escape(end).join(
             [KEY_BEGIN, r"((?!madeUP)[a-z]{4}[A-Z]{2}/\d){5}", "(?!madeUP)[a-z]{4}[A-Z]{2}==", KEY_END]
@@ -48,6 +59,7 @@ FORMS = {
 }
 CLEAN = [None, "", "Version 4.0 of 1.2.3.4.5 at 10:30, 0.4111111111111111", "The secret: patience. Mary slept."]
 CLEAN += ["Order 4111111111111112 for 999.1.1.1", "Bearer of-extraordinarily-bad-news", "QUILL PENS"]
+CLEAN += ["In 1929 Wall Street crashed", "The passport is EXPIRED since 2015", "版本1.2.3发布于2015年", "x212-555-0147y"]
 LONG = prose(100_000, 1)
 TEXTS = [*FORMS, *CLEAN, f"{LONG} Mrs Quill {LONG} 192.0.2.17"]
 
