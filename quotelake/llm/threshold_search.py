@@ -1,7 +1,9 @@
 """Exact top-k search by inner product, with the threshold algorithm of Fagin, Lotem and Naor (2001).
 
-The candidates are dealt into shards and the queries into blocks, both of bounded size. A task sorts one
-shard's components into a list per dimension and searches it for one block; the shards' best are then merged.
+The candidates are dealt into shards and the queries into blocks. A task sorts one shard's components into a
+list per dimension and searches it for one block; the shards' best are then merged. Shards and blocks are
+measured in components, so a task's memory doesn't grow with the vectors' width, and narrow vectors, of which
+more fit, are copied to fewer tasks.
 """
 
 from __future__ import annotations
@@ -10,6 +12,7 @@ import math
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, GroupedData, Window
 from pyspark.sql import functions as F
 
@@ -29,20 +32,21 @@ def quantise(vectors: DataFrame, scale: int = 1024) -> DataFrame:
 
 
 def top_k(
-    queries: DataFrame, candidates: DataFrame, k: int = 10, shard_rows: int = 16_384, block_rows: int = 4_096
+    queries: DataFrame, candidates: DataFrame, k: int = 10, shard_size: int = 2**22, block_size: int = 2**20
 ) -> DataFrame:
     """``query_id``, ``rank``, ``vec_id`` and ``score``: each query's ``k`` best candidates, or all if fewer.
 
     Both tables have a ``vec_id`` and an ``embedding`` of integers. Ties go to the smaller id, and a query
     never finds its own id. Rows with a null id, vector or component take no part. An id that stands twice
     counts once, with its least vector. Shorter vectors are filled up with zeros. Components so large that
-    a score might not fit 64 bits are an error.
+    a score might not fit 64 bits are an error. An empty table gives no rows, and other columns are ignored.
     """
     if k < 1:
         raise ValueError("k must be at least 1.")
     spark = candidates.sparkSession
-    blocks = max(1, math.ceil(queries.count() / block_rows))
-    shards = max(math.ceil(candidates.count() / shard_rows), math.ceil(spark.sparkContext.defaultParallelism / blocks))
+    blocks = parts_needed(queries, block_size)
+    shards = max(parts_needed(candidates, shard_size), math.ceil(spark.sparkContext.defaultParallelism / blocks))
+    tasks = max(shuffle_partitions(spark), shards * blocks)
 
     def deal(rows: DataFrame, own: str, own_count: int, other: str, other_count: int) -> GroupedData:
         is_whole = F.col("vec_id").isNotNull() & F.forall("embedding", lambda x: x.isNotNull())
@@ -52,7 +56,7 @@ def top_k(
             F.pmod(F.xxhash64("vec_id"), F.lit(own_count)).cast("int").alias(own),
             F.explode(F.sequence(F.lit(0), F.lit(other_count - 1))).alias(other),
         )
-        return dealt.repartition(shuffle_partitions(spark), "shard", "block").groupBy("shard", "block")
+        return dealt.repartition(tasks, "shard", "block").groupBy("shard", "block")
 
     def search(block: pa.Table, shard: pa.Table) -> pa.Table:
         return _search_shard(block, shard, k)
@@ -63,6 +67,12 @@ def top_k(
     return hits.select("query_id", rank.alias("rank"), "vec_id", "score").where(F.col("rank") <= k)
 
 
+def parts_needed(vectors: DataFrame, part_size: int) -> int:
+    """How many parts of about ``part_size`` components the vectors fill. An id counts as a component."""
+    (components,) = vectors.agg(F.sum(F.array_size("embedding") + 1)).first()
+    return math.ceil((components or 1) / part_size)
+
+
 class SortedLists:
     """The rows of a matrix in order of each dimension: first all lists descending, then all ascending."""
 
@@ -111,7 +121,8 @@ def _best(rows: np.ndarray, scores: np.ndarray, k: int) -> tuple[np.ndarray, np.
 def _search_shard(block: pa.Table, shard: pa.Table, k: int) -> pa.Table:
     hits = [np.empty((3, 0), np.int64)]
     if len(block) and len(shard):
-        width = max(1, *(np.max(side["embedding"].combine_chunks().value_lengths()) for side in (block, shard)))
+        # Components beyond the other side's longest vector would only meet zeros.
+        width = max(1, min(np.max(side["embedding"].combine_chunks().value_lengths()) for side in (block, shard)))
         (query_ids, queries), (ids, vectors) = _matrix(block, width), _matrix(shard, width)
         if (np.abs(queries.astype(float)) @ np.abs(vectors.astype(float)).max(axis=0)).max() >= 2.0**63:
             raise OverflowError("The components are too large for scores of 64 bits; choose a smaller scale.")
@@ -123,8 +134,8 @@ def _search_shard(block: pa.Table, shard: pa.Table, k: int) -> pa.Table:
 
 
 def _matrix(rows: pa.Table, width: int) -> tuple[np.ndarray, np.ndarray]:
-    """The distinct ids in order, and their vectors."""
-    ids, lists = rows["vec_id"].to_numpy(), rows["embedding"].combine_chunks()
+    """The distinct ids in order, and the first ``width`` components of their vectors."""
+    ids, lists = rows["vec_id"].to_numpy(), pc.list_slice(rows["embedding"].combine_chunks(), 0, width)
     vectors = np.zeros((len(ids), width), np.int64)
     vectors[np.arange(width) < lists.value_lengths().to_numpy()[:, None]] = lists.flatten().to_numpy()
     distinct, first = np.unique(ids, return_index=True)

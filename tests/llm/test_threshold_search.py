@@ -6,7 +6,7 @@ import numpy as np
 import pytest
 
 from quotelake.llm import queries, queries_sql
-from quotelake.llm.threshold_search import SortedLists, quantise, top_k
+from quotelake.llm.threshold_search import SortedLists, parts_needed, quantise, top_k
 from tests.compare import assert_same_rows
 from tests.llm.corpus import run_sql, with_clashing_columns
 from tests.tables import frame, rows_of
@@ -20,13 +20,24 @@ def brute_force(vectors, k):
         yield from ((query, rank, vec, -score) for rank, (score, vec) in enumerate(sorted(scored)[:k], 1))
 
 
-@pytest.mark.parametrize(("k", "shard_rows", "block_rows"), [(1, 1000, 1000), (5, 40, 60), (500, 70, 1000)])
-def test_tied_repeated_and_odd_vectors_match_brute_force(spark, k, shard_rows, block_rows):
+@pytest.mark.parametrize(("k", "shard_size", "block_size"), [(1, 4000, 4000), (5, 160, 240), (500, 280, 4000)])
+def test_tied_repeated_and_odd_vectors_match_brute_force(spark, k, shard_size, block_size):
     vectors = dict(enumerate(np.random.default_rng(k).integers(-2, 3, (150, 3)).tolist(), -9))
     vectors |= {200: [], 201: [0, 0, 0], 202: [1], 203: [1, 1, 1, 5], 204: [2**30, 1, -(2**30)]}
     odd = [(200, []), (202, [2]), (None, [9, 9, 9]), (300, None), (301, [9, None, 9])]
     table = with_clashing_columns(frame(spark, VECTORS, [*odd, *vectors.items()]), ["shard", "block", "score", "rank"])
-    assert sorted(rows_of(top_k(table, table, k, shard_rows, block_rows))) == list(brute_force(vectors, k))
+    assert sorted(rows_of(top_k(table, table, k, shard_size, block_size))) == list(brute_force(vectors, k))
+
+
+def test_wider_vectors_are_dealt_into_more_parts(spark):
+    tables = [frame(spark, VECTORS, [(vec, [1] * width) for vec in range(100)]) for width in (9, 99, 999)]
+    assert [parts_needed(table, 1000) for table in tables] == [1, 10, 100]
+
+
+def test_one_very_long_candidate_is_scored_like_any_other(spark):
+    vectors = {vec: [vec % 7, 1] for vec in range(2000)} | {2000: [9] * 500_000}
+    found = top_k(frame(spark, VECTORS, [(1, vectors[1])]), frame(spark, VECTORS, list(vectors.items())), k=2)
+    assert sorted(rows_of(found)) == [(1, 1, 2000, 18), (1, 2, 6, 7)]
 
 
 def test_the_search_stops_early_once_the_bound_is_beaten():
