@@ -1,6 +1,8 @@
 """From raw documents to training tokens: filter, deduplicate, protect personal data, mix and encode.
 
-Each stage takes a session, the documents that the stage before kept, and the data folder.
+Each stage takes a session, the documents that the stage before kept, and the data folder. It reads texts whole,
+however long, gives no rows for an empty table, and hands further columns on whatever their names.
+
 ``python corpus_pipeline.py --data-dir FOLDER --output FOLDER`` runs them, and goes on where a run broke off.
 """
 
@@ -22,29 +24,44 @@ log = logging.getLogger(__name__)
 
 
 def filter_by_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """The documents that the standard policy keeps."""
+    """The documents that the standard policy keeps.
+
+    Null and empty texts have too few words and go. Only the text counts, so repeated rows share their fate.
+    """
     return quality.keep_passing(docs, quality.STANDARD)
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """The first document of each group whose fingerprints of three-word shingles link within three bits."""
+    """The first document of each group whose fingerprints of three-word shingles link within three bits.
+
+    Of repeated rows one stays. Texts without words, null among them, form one group. A null id comes last.
+    """
     return simhash.drop_near_duplicates(docs, shingle_words=3, radius=3)
 
 
 def replace_personal_data(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """All documents, with surrogates in their texts and ``n_chars`` brought up to date; null texts stay null."""
+    """All documents, with surrogates in their texts and ``n_chars`` brought up to date; null texts stay null.
+
+    Texts without personal data stay as they are. Repeated rows stay repeated and get the same surrogates.
+    """
     replaced = surrogates.replace_entities(docs, inputs.surrogate_key(spark))
     return replaced.withColumn("n_chars", F.length("text").cast("long")) if "n_chars" in docs.columns else replaced
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Each document as often as the mix takes it: never, once or twice, under its own id."""
+    """Each document as often as the mix takes it: never, once or twice, under its own id.
+
+    Null is a source of its own, null and empty texts weigh nothing, and repeated rows are taken equally often.
+    """
     weights = mixing.cyclic_weights(docs, inputs.SOURCE_WEIGHTS)
     return mixing.mix(docs, weights, mixing.Recipe(volume=1.5, max_epochs=2))
 
 
 def encode_texts(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Each row with its ``token_ids``, ``n_tokens`` and ``round_trip`` in place of its text."""
+    """Each row with its ``token_ids``, ``n_tokens`` and ``round_trip`` in place of its text.
+
+    A null text has null ids and an empty one none. These three replace any columns of the same names.
+    """
     return pieces.encode_checked(docs, inputs.piece_model()).drop("text")
 
 

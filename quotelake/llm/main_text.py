@@ -51,6 +51,7 @@ def extract_text(pages: DataFrame, labeller: BlockLabeller) -> DataFrame:
 
     Character references are decoded and each block's white space is squeezed. A page that is null, empty or
     all boilerplate has an empty text. Pages are read one by one, however long, and nothing is shuffled.
+    So repeated rows stay repeated and an empty table gives no rows. Other columns but ``text`` pass through.
     """
     use_small_batches(pages.sparkSession)
     shared = pages.sparkSession.sparkContext.broadcast(labeller.weights)

@@ -56,7 +56,8 @@ def plan_mix(docs: DataFrame, weights: DataFrame, recipe: Recipe = Recipe()) ->
 
     Null is a source like any other. A source without a positive weight gets nothing, and weights given twice
     add up. A null or blank text has size 0. Rows equal in id and text count each, and are drawn together.
-    The result depends on the rows and the seed alone.
+    The result depends on the rows and the seed alone. An empty table gives no rows. Other columns pass
+    through, unless they are named like a result.
     """
 
     def results(source: Column) -> dict[str, Column]:

@@ -29,7 +29,8 @@ def encode(docs: DataFrame, model: PieceModel) -> DataFrame:
     """Add ``token_ids``, the pieces of the whole ``text``, without markers for its start or end.
 
     A null text gives null and an empty one no ids. A character that the model lacks becomes its bytes, a
-    byte that isn't UTF-8 counts as U+FFFD, and the word mark ``▁`` counts as a space. Rows are independent.
+    byte that isn't UTF-8 counts as U+FFFD, and the word mark ``▁`` counts as a space. Rows are independent,
+    so repeated ones stay repeated and an empty table gives none. Other columns but ``token_ids`` pass through.
     """
     return docs.withColumn("token_ids", _in_batches(docs, model, _Codec.encode, F.make_valid_utf8("text"), IDS))
 

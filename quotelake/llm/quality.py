@@ -87,6 +87,7 @@ def build_ledger(docs: DataFrame, path: str | None = None) -> DataFrame:
 
     ``path`` must not exist yet; without it, the ledger lasts as long as the application. A null or empty
     text measures zero throughout, and so has too few words. Rows are judged one by one, whatever their ids.
+    Texts are measured whole, however long. An empty table gives an empty ledger; other columns are ignored.
     """
     ledger = _entries(docs, F.col("doc_id"))
     if path is None:

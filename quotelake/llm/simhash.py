@@ -37,6 +37,7 @@ def near_duplicate_groups(docs: DataFrame, shingle_words: int = 3, radius: int =
     The component is the smallest id that can be reached over fingerprints at most ``radius`` bits apart.
     A null text, or one without words, has fingerprint zero and links like any other. Repeated rows stay
     repeated. A row without an id links others, and its component is null if no member has an id.
+    Texts count whole, however long. An empty table gives no rows, and other columns are ignored.
     """
     return _grouped(docs, shingle_words, radius).select("doc_id", "fingerprint", "component_id")
 

@@ -66,6 +66,7 @@ def remove_repeats(docs: DataFrame, sort: SuffixSort = SuffixSort()) -> DataFram
 
     A null text counts as empty, and a text shorter than a window loses nothing. Repeats within one id don't
     count, so repeated rows get equal results. A row without an id keeps its text and takes nothing from others.
+    An empty table gives no rows. Other columns pass through, unless they are named like a result.
     """
     use_small_batches(docs.sparkSession)
     others = F.struct("*").withField("text", F.lit("")).alias("row")

@@ -26,6 +26,7 @@ def replace_entities(docs: DataFrame, key: str, count_as: str | None = None) ->
 
     Texts without a mention, null and empty ones among them, come back unchanged and are never shuffled.
     Ids play no part: equal texts share their mentions and get equal results, and repeated rows stay repeated.
+    Texts are searched whole, however long. An empty table gives no rows, and other columns pass through.
     """
     if not key:
         raise ValueError("Surrogates need a key.")

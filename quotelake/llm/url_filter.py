@@ -29,7 +29,8 @@ def judge_urls(
 
     A URL that is null or has no ``://`` has an empty host and path and is allowed. Rules and listed URLs
     without a host are ignored, a rule's null path is empty, and any verdict but ``allow`` blocks.
-    Repeats in the lists change nothing, and repeated pages stay repeated.
+    Repeats in the lists change nothing, and repeated pages stay repeated. Empty lists allow everything, and
+    no pages give no rows. Other columns pass through, unless they are named like a result.
     """
     listed = pin(_entries(rules, block_list))
     bloom = BlockedBloomFilter(listed.select("key"), max_bytes=max_filter_bytes)
