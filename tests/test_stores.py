@@ -6,12 +6,15 @@ from pathlib import Path
 from unittest.mock import Mock
 
 import pytest
+from py4j.protocol import MEMORY_COMMAND_NAME
 from pyspark.sql import functions as F
 
+from quotelake.functions.times import DAY
 from quotelake.operators.csv_lines import quotes_of_lines
 from quotelake.operators.quotes import merge_rows
 from quotelake.sources import files, schemas, scratch
-from quotelake.sources.table import Table, replace_keys
+from quotelake.sources.csv_store import CsvStore
+from quotelake.sources.table import Table, replace_keys, write_partitions
 from tests.tables import at, bag_of, frame, on, record, rows_of
 
 COUNTS = "name string, total bigint, day int"
@@ -126,6 +129,54 @@ def test_joining_pieces_leaves_one_file_a_day_even_if_it_breaks_off(spark, lake,
     assert lake.store.read_lines(spark, [on("2015-10-31")]).inputFiles() == whole
 
 
+@pytest.mark.parametrize(("step", "most_per_file"), [("append", 20), ("join_pieces", 1)])
+def test_a_further_day_file_costs_few_calls_to_the_jvm(spark, tmp_path, monkeypatch, step, most_per_file):
+    def calls_for(days):
+        store, client = CsvStore(str(tmp_path / str(days))), spark.sparkContext._gateway._gateway_client
+        quotes = frame(spark, schemas.QUOTE, [("EUR", at("2015-10-01") + n * DAY, 1.0, 2.0) for n in range(days)])
+        steps = {"append": lambda: store.append(quotes), "join_pieces": lambda: store.join_pieces(spark)}
+        for _ in range(2):
+            store.append(quotes)
+        with monkeypatch.context() as patch:
+            patch.setattr(client, "send_command", sent := Mock(wraps=client.send_command))
+            steps[step]()
+        # Objects are released in the background, at no fixed time.
+        return sum(not call.args[0].startswith(MEMORY_COMMAND_NAME) for call in sent.call_args_list)
+
+    few, many = calls_for(1), calls_for(31)
+    assert many - few <= 30 * most_per_file
+
+
+def test_joining_reads_only_scattered_day_files_and_stages_them_without_folders(spark, lake, monkeypatch):
+    for quotes in (QUOTES, QUOTES[::2]):
+        lake.store.append(frame(spark, schemas.QUOTE, quotes))
+    # Made-up damage: this whole file shares its ticker and its day with scattered ones, and reading it would fail.
+    (whole,) = Path(lake.store.path).glob("ticker=EUR/*/*/day=01/*/part-*")
+    whole.rename(f"{whole}.gz")
+    staged_folders = []
+
+    def note_staged_folders(*arguments):
+        staged_folders.append(list(Path(lake.store.path, "_merges/staged").rglob("*=*")))
+        write_partitions(*arguments)
+
+    monkeypatch.setattr("quotelake.sources.table.write_partitions", note_staged_folders)
+    lake.store.join_pieces(spark)
+    assert staged_folders == [[]]
+    joined = sorted(piece.read_text() for piece in Path(lake.store.path).rglob("part-*.txt"))
+    assert [(text[:14], text.count("\n")) for text in joined] == [("EUR,2015-10-31", 2), ("JPY,2015-11-01", 2)]
+
+
+def test_moving_contents_takes_odd_names_leaves_markers_and_replaces_nothing(spark, tmp_path):
+    source, target = tmp_path / "from [a] {b} %41*", tmp_path / "to é"
+    moved = ["a=1/b=%2A +/new", "a=1/b=2/new", "a=2/b=1/new", "new"]
+    for name in (*moved, "a=1/b=%2A +/kept", "_SUCCESS", "a=1/.hidden"):
+        write_text(source / name, "new")
+    write_text(target / "a=1/b=%2A +/kept", "old")
+    files.move_contents(spark, str(source), str(target))
+    found = {path.relative_to(target).as_posix(): path.read_text() for path in target.rglob("*") if path.is_file()}
+    assert found == {**dict.fromkeys(moved, "new"), "a=1/b=%2A +/kept": "old"}
+
+
 def test_the_csv_store_opens_only_the_day_files_asked_for_in_either_layout(spark, lake):
     lake.store.append(frame(spark, schemas.QUOTE, QUOTES), "1")
     for folder in ("EUR/2015/11/01", "GBP/2015/11/01", "EUR/2015/11/02", "_temporary/0/1/2"):
